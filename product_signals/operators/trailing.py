@@ -19,6 +19,7 @@ from product_signals.operators.frames import merge_by_key
 from product_signals.operators.timeseries import PRODUCT, in_date_order
 
 PRODUCT_DAY = ("product_id", "date")
+_ANY_DATE = "date IS NOT NULL"
 
 # Takes an aggregate, a window length (None for the whole past) and a lag, and names the column that holds it.
 Over = Callable[[str, int | None, int], str]
@@ -37,7 +38,7 @@ class Signal:
     daily: Mapping[str, str]
     prepare: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
-    def rows(self, history: DataFrame, dates: str, grain: Sequence[str]) -> DataFrame:
+    def rows(self, history: DataFrame, dates: str = _ANY_DATE, grain: Sequence[str] = PRODUCT_DAY) -> DataFrame:
         """The values of the history's rows whose date meets the condition ``dates``."""
         rows = history.where(f"product_id IS NOT NULL AND {dates}")
         if self.prepare:
@@ -144,7 +145,7 @@ def measure_on(
     """
     parts = [] if probes is None else [probes]
     for signal, own in _by_signal(measures).items():
-        dates = _dates_read(*map(literal, span), _lookback(own.values())) if span else "date IS NOT NULL"
+        dates = _dates_read(*map(literal, span), _lookback(own.values())) if span else _ANY_DATE
         parts.append(signal.by_day(signal.rows(tables[signal.table], dates, PRODUCT_DAY)))
     windows: dict[str, str] = {}
 

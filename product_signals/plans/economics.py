@@ -19,6 +19,8 @@ from product_signals.operators.catalog import with_catalog
 from product_signals.operators.frames import finite_numbers
 from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.operators.timeseries import (
+    PRODUCT_KEYWORD,
+    PRODUCT_MARKETPLACE,
     DateLike,
     asof_join,
     constant_runs,
@@ -35,8 +37,6 @@ from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.schemas import COSTS, PPC, PRICING, PRODUCTS, SEARCH
 from product_signals.sources.tables import read_table, read_tables
 
-PRODUCT_KEYWORD = ("product_id", "keyword")
-PRODUCT_MARKETPLACE = ("product_id", "marketplace")
 CPC_QUANTILES = {"p50": 0.5, "p70": 0.7, "p90": 0.9}
 # Size of the quantile sketches, which keeps an estimate within about 0.3% of its true rank.
 SKETCH_SIZE = 1_000

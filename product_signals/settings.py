@@ -43,6 +43,14 @@ class Advertising:
     safety_factor: float = 0.8
 
 
+@dataclass(frozen=True)
+class Decisions:
+    """How likely a profit must be for a Go, and how unlikely for a product that fails the gate to be discarded."""
+
+    go_from_probability: float = 0.7
+    discard_below_probability: float = 0.3
+
+
 NO_READINESS_RULES = Readiness(None, None, None)
 
 
@@ -54,6 +62,7 @@ class Settings:
     thresholds: Thresholds = Thresholds()
     stress: Stress = Stress()
     advertising: Advertising = Advertising()
+    decisions: Decisions = Decisions()
     append_history: bool = True
 
     @classmethod
@@ -63,7 +72,7 @@ class Settings:
         A readiness rule that the configuration leaves out is unset, so no listing is judged by a rule nobody
         chose. Anything else that it leaves out keeps its default. A misspelt name is an error.
         """
-        unknown = set(config) - {"readiness", "thresholds", "risk", "advertising", "append_history"}
+        unknown = set(config) - {"readiness", "thresholds", "risk", "advertising", "decisions", "append_history"}
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         try:
@@ -72,6 +81,7 @@ class Settings:
                 thresholds=Thresholds(**_section(config, "thresholds")),
                 stress=Stress(**_section(_section(config, "risk"), "stress")),
                 advertising=Advertising(**_section(config, "advertising")),
+                decisions=Decisions(**_section(config, "decisions")),
                 append_history=config.get("append_history", True),
             )
         except TypeError as error:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.functions.expressions import literal
 from product_signals.operators.frames import inline_table
 from product_signals.sources.schemas import MODEL_RUNS, column_names
-from product_signals.sources.sinks import append_history
+from product_signals.sources.sinks import append_history, write_snapshot
 from product_signals.sources.tables import conform, table_path
 
 
@@ -39,3 +39,11 @@ class ModelRun:
         row = (self.run_id, started_at, self.cutoff, self.model_version, self.notes)
         entry = conform(inline_table(spark, column_names(MODEL_RUNS), [row]), MODEL_RUNS)
         return append_history(entry, table_path(output_dir, MODEL_RUNS))
+
+
+def store_run(rows: DataFrame, run: ModelRun, output_dir: str, table: str) -> DataFrame:
+    """Store any result under a run, register the run, and return the stored rows with its entry in the register."""
+    stored = write_snapshot(run.stamp(rows), table_path(output_dir, table))
+    register = run.register(rows.sparkSession, output_dir)
+    entry = register.where(f"run_id = {literal(run.run_id)}").orderBy("run_ts", ascending=False).limit(1)
+    return stored.join(entry.hint("broadcast"), "run_id")

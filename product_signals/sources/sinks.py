@@ -12,6 +12,8 @@ from product_signals.sources.files import Folder
 from product_signals.sources.schemas import SchemaError
 from product_signals.sources.tables import table_path
 
+_COMPLETE = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class Published:
@@ -32,6 +34,15 @@ def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None)
     return read_back(rows, path, partition_by)
 
 
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which is written from the rows only if no earlier run finished writing it."""
+    folder = Folder(rows.sparkSession, path)
+    if not folder.has(_COMPLETE):
+        rows.write.parquet(path, mode="overwrite")
+        folder.mark(_COMPLETE)
+    return read_back(rows, path)
+
+
 def append_history(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Add the rows to the table at ``path``, creating it if absent, and return the whole table as stored.
 

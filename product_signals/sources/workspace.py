@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,16 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return str(output_dir) if output_dir else unique_path(shared_root(spark), job)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared space that is removed when the block ends."""
+    folder = OwnFolder(spark, shared_root(spark), "scratch")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into shared storage, where they outlive a lost executor, and read them from there.
 
