@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from product_signals.features.family import Family, Tables, snapshot_signal
+from product_signals.features.family import Family, Tables, whole_rows
 from product_signals.functions import economics
 from product_signals.functions.expressions import finite, reaches
 from product_signals.operators.frames import finite_numbers
-from product_signals.operators.trailing import Signal, Trailing
+from product_signals.operators.trailing import Latest, Signal, Trailing
 from product_signals.settings import Advertising
 from product_signals.sources.schemas import COSTS, FEES, PPC, PRICING
 
@@ -19,16 +19,16 @@ CPC_LAGS = (7, 14)
 # The going click cost is affordable once the margin of safety reaches this ratio.
 AFFORDABLE_RATIO = 1.0
 
-COST_ROWS = snapshot_signal(COSTS, "cost", through="landed")
-FEE_ROWS = snapshot_signal(FEES, "fee", through="referral_fee_pct")
-CLICK_ROWS = snapshot_signal(PPC, "click", through="cpc_p70")
+COST_ROWS = whole_rows(COSTS, "cost", through="landed")
+FEE_ROWS = whole_rows(FEES, "fee", through="referral_fee_pct")
+CLICK_ROWS = whole_rows(PPC, "click", through="cpc_p70")
 OFFERS = Signal(
     PRICING,
     values={"price": finite("price"), "offers": f"nvl2({finite('price')}, 1L, 0L)"},
     daily={"price": "sum(price)", "offers": "sum(offers)"},
 )
 
-_LATEST_CLICK = {"latest_click": Trailing(CLICK_ROWS, "max(click)")}
+_LATEST_CPC = {"cpc_now": Latest(CLICK_ROWS, "click.cpc_p70")}
 
 # The plain mean over all marketplaces, with out-of-stock offers included.
 AVERAGE_PRICE = Family(
@@ -40,33 +40,27 @@ AVERAGE_PRICE = Family(
     formulas={"mean_price": "try_divide(week_price_sum, week_offers)"},
 )
 
-# Economics start from the cost row: a product without one has no price or click cost here either.
-_INPUTS = {
-    "has_costs": "latest_cost IS NOT NULL",
-    "asp_7d": "IF(has_costs, mean_price, NULL)",
-    "cpc_p70": "IF(has_costs, latest_click.cpc_p70, NULL)",
-    **{name: f"latest_cost.{name}" for name in ("cogs", "freight", "landed", "returns_cost", "promo_drag")},
-    **{name: f"latest_fee.{name}" for name in ("fba_fee", "referral_fee_pct")},
+_COSTS_AND_FEES = {
+    "cost_date": Latest(COST_ROWS, "cost.date"),
+    **{name: Latest(COST_ROWS, f"cost.{name}") for name in ("cogs", "freight", "landed", "returns_cost", "promo_drag")},
+    **{name: Latest(FEE_ROWS, f"fee.{name}") for name in ("fba_fee", "referral_fee_pct")},
 }
 
+# Economics start from the cost row: a product without one has no price or click cost here either.
 ECONOMICS_INPUTS = Family(
-    columns=tuple(_INPUTS),
-    measures={
-        "latest_cost": Trailing(COST_ROWS, "max(cost)"),
-        "latest_fee": Trailing(FEE_ROWS, "max(fee)"),
-        **AVERAGE_PRICE.measures,
-        **_LATEST_CLICK,
+    columns=(*_COSTS_AND_FEES, "asp_7d", "cpc_p70"),
+    measures={**_COSTS_AND_FEES, **AVERAGE_PRICE.measures, **_LATEST_CPC},
+    formulas={
+        **AVERAGE_PRICE.formulas,
+        "asp_7d": "nvl2(cost_date, mean_price, NULL)",
+        "cpc_p70": "nvl2(cost_date, cpc_now, NULL)",
     },
-    formulas={**AVERAGE_PRICE.formulas, **_INPUTS},
 )
 
 CPC_DELTAS = Family(
     columns=("cpc_now", *(f"cpc_delta_{lag}d" for lag in CPC_LAGS)),
-    measures={**_LATEST_CLICK, **{f"click_{lag}d_ago": Trailing(CLICK_ROWS, "max(click)", lag=lag) for lag in CPC_LAGS}},
-    formulas={
-        "cpc_now": "latest_click.cpc_p70",
-        **{f"cpc_delta_{lag}d": f"cpc_now - click_{lag}d_ago.cpc_p70" for lag in CPC_LAGS},
-    },
+    measures={**_LATEST_CPC, **{f"cpc_{lag}d_ago": Latest(CLICK_ROWS, "click.cpc_p70", lag=lag) for lag in CPC_LAGS}},
+    formulas={f"cpc_delta_{lag}d": f"cpc_now - cpc_{lag}d_ago" for lag in CPC_LAGS},
 )
 
 

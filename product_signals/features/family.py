@@ -62,11 +62,8 @@ class Family:
         return measured.selectExpr(*kept, *self.columns)
 
 
-def snapshot_signal(table: str, name: str, through: str) -> Signal:
-    """A history read as "the latest row wins": a struct of its date and other columns up to ``through``.
-
-    The greatest struct is the latest row, and ties go to the greatest other columns in table order.
-    """
+def whole_rows(table: str, name: str, through: str) -> Signal:
+    """A history as the struct ``name``: its date, then its other columns in table order, up to ``through``."""
     fields = [column for column in SCHEMAS[table] if column.name not in PRODUCT_DAY]
     used = fields[: [column.name for column in fields].index(through) + 1]
     members = [f"{finite(c.name)} AS {c.name}" if c.data_type == "double" else c.name for c in used]

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from product_signals.features.family import Family, snapshot_signal
+from product_signals.features.family import Family, whole_rows
 from product_signals.functions.expressions import literal
-from product_signals.operators.trailing import Trailing
+from product_signals.operators.trailing import Latest
 from product_signals.settings import Readiness
 from product_signals.sources.schemas import COMPETITION, READINESS
 
 # The conversion gain credited to a listing with video. It is reported only, and never changes the economics.
 VIDEO_UPLIFT = 0.05
 
-AUDIT_ROWS = snapshot_signal(READINESS, "audit", through="keyword_coverage_pct")
-RIVAL_ROWS = snapshot_signal(COMPETITION, "rivals", through="sov_top_competitors")
+AUDIT_ROWS = whole_rows(READINESS, "audit", through="keyword_coverage_pct")
+RIVAL_ROWS = whole_rows(COMPETITION, "rivals", through="sov_top_competitors")
+
+_LATEST_AUDIT = {
+    "audit_date": Latest(AUDIT_ROWS, "audit.date"),
+    **{name: Latest(AUDIT_ROWS, f"audit.{name}") for name in ("images_count", "has_video", "keyword_coverage_pct")},
+}
 
 COMPETITION_SHARE = Family(
     columns=("observed_date", "sov_top_competitors"),
-    measures={"latest_rivals": Trailing(RIVAL_ROWS, "max(rivals)")},
-    formulas={"observed_date": "latest_rivals.date", "sov_top_competitors": "latest_rivals.sov_top_competitors"},
+    measures={
+        "observed_date": Latest(RIVAL_ROWS, "rivals.date"),
+        "sov_top_competitors": Latest(RIVAL_ROWS, "rivals.sov_top_competitors"),
+    },
 )
 
 
@@ -29,18 +36,18 @@ def readiness_family(rules: Readiness) -> Family:
     """
 
     def check(rule: object, passes: str) -> str:
-        return "boolean(NULL)" if rule is None else f"nvl2(latest_audit, {passes}, NULL)"
+        return "boolean(NULL)" if rule is None else f"nvl2(audit_date, {passes}, NULL)"
 
     images, video, coverage = rules.min_images, rules.require_video, rules.keyword_coverage_min
     checks = {
-        "readiness_images_ok": check(images, f"(latest_audit.images_count >= {literal(images)}) IS TRUE"),
-        "readiness_video_ok": check(video, "latest_audit.has_video IS TRUE" if video else "true"),
-        "readiness_coverage_ok": check(coverage, f"latest_audit.keyword_coverage_pct >= {literal(coverage)}"),
+        "readiness_images_ok": check(images, f"(images_count >= {literal(images)}) IS TRUE"),
+        "readiness_video_ok": check(video, "has_video IS TRUE" if video else "true"),
+        "readiness_coverage_ok": check(coverage, f"keyword_coverage_pct >= {literal(coverage)}"),
     }
     all_known = " AND ".join(f"{name} IS NOT NULL" for name in checks)
     formulas = {
         **checks,
         "readiness_pass": f"IF({all_known}, {' AND '.join(checks)}, NULL)",
-        "readiness_cvr_uplift_pct": f"nvl2(latest_audit, IF(latest_audit.has_video, {literal(VIDEO_UPLIFT)}, 0), NULL)",
+        "readiness_cvr_uplift_pct": f"nvl2(audit_date, IF(has_video, {literal(VIDEO_UPLIFT)}, 0), NULL)",
     }
-    return Family(tuple(formulas), {"latest_audit": Trailing(AUDIT_ROWS, "max(audit)")}, formulas)
+    return Family(tuple(formulas), _LATEST_AUDIT, formulas)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from product_signals.features.family import WINDOWS, Family
 from product_signals.operators.timeseries import last_rows
-from product_signals.operators.trailing import Signal, Total, Trailing
+from product_signals.operators.trailing import Latest, Signal, Total, Trailing
 from product_signals.sources.schemas import REVIEWS
 
 READING_ORDER = ("date", "total_reviews")
@@ -25,7 +25,10 @@ def _last_steps(reviews: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 
 REVIEW_STEPS = Signal(
-    REVIEWS, values={"review_step": "struct(date, step)"}, daily={"review_step": "max(review_step)"}, prepare=_last_steps
+    REVIEWS,
+    values={"review": "struct(date, double(step) AS step)"},
+    daily={"review": "max(review)"},
+    prepare=_last_steps,
 )
 
 REVIEW_READINGS = Signal(
@@ -53,8 +56,4 @@ REVIEW_VELOCITY = Family(
     },
 )
 
-REVIEW_LAST_DELTA = Family(
-    columns=("rv_micro",),
-    measures={"last_review_step": Trailing(REVIEW_STEPS, "max(review_step)")},
-    formulas={"rv_micro": "double(last_review_step.step)"},
-)
+REVIEW_LAST_DELTA = Family(columns=("rv_micro",), measures={"rv_micro": Latest(REVIEW_STEPS, "review.step")})

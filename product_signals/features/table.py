@@ -61,6 +61,16 @@ FEATURE_TYPES = {
 }
 FEATURE_SCHEMA = {"product_id": "string", **FEATURE_TYPES, "date": "date"}
 
+# The features that do arithmetic on floating-point inputs. The others come from counts, and are always finite.
+_MAY_OVERFLOW = (
+    *SOCIAL_ENGAGEMENT.columns,
+    *CPC_DELTAS.formulas,
+    "asp_7d",
+    "unit_margin_pre_ads",
+    "breakeven_cpc",
+    "mos_cpc_ratio",
+)
+
 
 def all_families(settings: Settings = DEFAULTS) -> Family:
     """Every family of the feature table. Search comes first, because it decides which products have a row."""
@@ -132,8 +142,8 @@ def weekly_cutoffs(search: DataFrame) -> list[dt.date]:
 
 
 def _delivered() -> list[str]:
-    """The feature columns in order and with their types. A ratio that overflowed is missing, not infinite."""
+    """The feature columns in order and with their types. A value that overflowed is missing, not infinite."""
     return [
-        f"try_cast({finite(name) if kind == 'double' else name} AS {kind}) AS {name}"
+        f"try_cast({finite(name) if name in _MAY_OVERFLOW else name} AS {kind}) AS {name}"
         for name, kind in FEATURE_TYPES.items()
     ]

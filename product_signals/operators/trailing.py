@@ -21,6 +21,7 @@ from product_signals.operators.timeseries import PRODUCT, in_date_order
 PRODUCT_DAY = ("product_id", "date")
 _ANY_DATE = "date IS NOT NULL"
 
+Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
 # Takes an aggregate, a window length (None for the whole past) and a lag, and names the column that holds it.
 Over = Callable[[str, int | None, int], str]
 
@@ -36,7 +37,7 @@ class Signal:
     table: str
     values: Mapping[str, str]
     daily: Mapping[str, str]
-    prepare: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    prepare: Prepare | None = None
 
     def rows(self, history: DataFrame, dates: str = _ANY_DATE, grain: Sequence[str] = PRODUCT_DAY) -> DataFrame:
         """The values of the history's rows whose date meets the condition ``dates``."""
@@ -111,6 +112,24 @@ class Slope(Trailing):
         return f"try_divide(double({n} * {sum_xy} - {sum_x} * {_wide(sum_y)}), {n} * {sum_xx} - {sum_x} * {sum_x})"
 
 
+class Latest(Trailing):
+    """One field, as in ``cost.freight``, of the latest of a signal's structs, which begin with their date.
+
+    The row wins whole: ties go to its greatest other fields, and a null in it is not filled from an older row.
+    """
+
+    @property
+    def aggregate(self) -> str:
+        return f"max({self.expression.split('.')[0]})"
+
+    def at(self, cutoff: dt.date | None) -> str:
+        return f"({super().at(cutoff)}).{self.expression.split('.')[1]}"
+
+    def rolling(self, over: Over) -> str:
+        row, field = self.expression.split(".")
+        return f"{over(f'last({row}, true)', self.days, self.lag)}.{field}"
+
+
 def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing], cutoff: dt.date | None) -> DataFrame:
     """The measures at one cutoff, for each product that the first measure's signal has a row for.
 
@@ -120,7 +139,7 @@ def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing]
     def reduce_signal(signal: Signal, own: Mapping[str, Trailing]) -> DataFrame:
         dates = _dates_read(literal(cutoff), literal(cutoff), _lookback(own.values()))
         rows = signal.rows(tables[signal.table], dates, PRODUCT)
-        # A sum of daily sums is the sum of the rows, and likewise for min and max: those need no daily shuffle.
+        # A sum of daily sums is the sum of the rows, and likewise for a maximum: those need no daily shuffle.
         if any(measure.aggregate not in signal.daily.values() for measure in own.values()):
             rows = signal.by_day(rows)
         return rows.groupBy(*PRODUCT).agg(*named(**{name: measure.at(cutoff) for name, measure in own.items()}))

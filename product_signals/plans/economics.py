@@ -54,7 +54,7 @@ def daily_unit_economics(spark: SparkSession, data_dir: str, settings: Settings
     family = AVERAGE_PRICE + ECONOMICS_INPUTS + economics_family(settings.advertising)
     return (
         family.on(read_tables(spark, data_dir, family.tables))
-        .where("has_costs")
+        .where("cost_date IS NOT NULL")
         .selectExpr(*PRODUCT_DAY, "asp_7d", "unit_margin_pre_ads", "cpc_p70", "mos_cpc_ratio")
     )
 
