@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from product_signals.functions.expressions import finite, named
 from product_signals.operators.trailing import PRODUCT_DAY, Signal, Trailing, measure_at, measure_on
 from product_signals.sources.schemas import SCHEMAS
-from product_signals.sources.tables import conform
+from product_signals.sources.tables import conform_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -44,18 +44,15 @@ class Family:
 
     def at(self, tables: Tables, cutoff: dt.date | None) -> DataFrame:
         """The features at one cutoff: a row for each product within reach of the first measure's history."""
-        return self._finish(measure_at(self._conformed(tables), self.measures, cutoff), ["product_id"])
+        return self._finish(measure_at(conform_all(tables, self.tables), self.measures, cutoff), ["product_id"])
 
     def on(
         self, tables: Tables, probes: DataFrame | None = None, span: tuple[dt.date, dt.date] | None = None
     ) -> DataFrame:
         """The features on each product and date of ``probes``, or on every day of the first measure's history."""
-        measured = measure_on(self._conformed(tables), self.measures, probes, span)
+        measured = measure_on(conform_all(tables, self.tables), self.measures, probes, span)
         return self._finish(measured, list(PRODUCT_DAY) if probes is None else probes.columns)
 
-    def _conformed(self, tables: Tables) -> Tables:
-        return {table: conform(tables[table], table) for table in self.tables}
-
     def _finish(self, measured: DataFrame, kept: list[str]) -> DataFrame:
         if self.formulas:
             measured = measured.select("*", *named(**self.formulas))

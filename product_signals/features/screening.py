@@ -32,6 +32,29 @@ def with_gate(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     return rows.select("*", *named(**gate_checks(thresholds)))
 
 
+def passing_limits(products: DataFrame, thresholds: Thresholds, advertising: Advertising) -> DataFrame:
+    """The gate solved for price, unit cost and click cost in turn. A limit is null if no value of it would pass."""
+    # The dearest click that one unit of margin pays for, with the margin of safety that the gate asks for.
+    safe_share = literal(advertising.safety_factor * advertising.conversion_rate)
+    cpc_per_margin = f"IF({safe_share} > 0, try_divide({safe_share}, {literal(thresholds.mos_cpc_ratio)}), NULL)"
+    needed = f"greatest({literal(thresholds.unit_margin_min)}, cpc_p70 / cpc_per_margin)"
+    return (
+        with_gate(products, thresholds)
+        .selectExpr("*", f"{cpc_per_margin} AS cpc_per_margin")
+        .selectExpr("*", f"IF(cpc_p70 > 0 AND cpc_per_margin > 0, unit_margin_pre_ads - {needed}, NULL) AS headroom")
+        .selectExpr(
+            "product_id",
+            "gate_pass",
+            "asp_7d",
+            "IF(referral_fee_pct < 1, asp_7d - headroom / (1 - referral_fee_pct), NULL) AS min_price",
+            "coalesce(landed, cogs) AS unit_cost",
+            "IF(unit_cost + headroom >= 0, unit_cost + headroom, NULL) AS max_unit_cost",
+            "cpc_p70",
+            "IF(margin_ok AND unit_margin_pre_ads > 0, unit_margin_pre_ads * cpc_per_margin, NULL) AS max_cpc_p70",
+        )
+    )
+
+
 def standard_scenarios(spark: SparkSession, stress: Stress) -> DataFrame:
     """The fixed scenarios, and ``Stress``, which applies all the configured multipliers at once."""
     columns = ["scenario_name", "cpc_multiplier", "cvr_multiplier", "freight_multiplier"]

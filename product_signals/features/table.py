@@ -13,10 +13,11 @@ from product_signals.features.family import Family, Tables
 from product_signals.features.listing import COMPETITION_SHARE, readiness_family
 from product_signals.features.reviews import REVIEW_LAST_DELTA, REVIEW_VELOCITY
 from product_signals.features.social import SOCIAL_BURSTINESS, SOCIAL_ENGAGEMENT, SOCIAL_HALF_LIFE, SOCIAL_MOMENTUM
-from product_signals.functions.expressions import array_of, finite, literal, named
+from product_signals.functions.expressions import date_array, finite, literal, named
 from product_signals.operators.timeseries import DateLike, as_date, date_span, identified, latest_date
 from product_signals.settings import DEFAULTS, Settings
-from product_signals.sources.schemas import SEARCH
+from product_signals.sources.schemas import HISTORIES, SEARCH
+from product_signals.sources.tables import conform_all
 
 # The feature columns in delivery order, with their types.
 FEATURE_TYPES = {
@@ -88,6 +89,7 @@ def resolve_cutoff(search: DataFrame, cutoff: DateLike | None = None) -> dt.date
 
 def feature_table(tables: Tables, cutoff: DateLike | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per tracked product: ``product_id``, the features at the cutoff, and the cutoff as ``date``."""
+    tables = conform_all(tables, HISTORIES)
     day = resolve_cutoff(tables[SEARCH], cutoff)
     features = all_families(settings).at(tables, day).where(TRACKED)
     return features.selectExpr("product_id", *_delivered(), f"date({literal(day)}) AS date")
@@ -112,6 +114,7 @@ def feature_history(
 
     ``changes`` (``product_id``, ``changed_from``) narrows the result to those products from those dates on.
     """
+    tables = conform_all(tables, HISTORIES)
     probes = tracking_candidates(tables[SEARCH], cutoffs, changes)
     history = features_on(tables, probes, settings, (min(cutoffs, default=None), max(cutoffs, default=None)))
     # Spark pushes this join below the windows, so the timelines of unchanged products are never built.
@@ -128,9 +131,11 @@ def tracking_candidates(search: DataFrame, cutoffs: Sequence[dt.date], changes:
         .agg(*named(since="min(date)", until=f"date_add(max(date), {TRACKING_DAYS - 1})"))
     )
     if changes is not None:
-        spans = spans.join(changes, "product_id").selectExpr("product_id", "greatest(since, changed_from) AS since", "until")
-    days = f"CAST({array_of(sorted(set(cutoffs)))} AS array<date>)"
-    return spans.selectExpr("product_id", f"explode(filter({days}, day -> day >= since AND day <= until)) AS date")
+        spans = spans.join(changes, "product_id").selectExpr(
+            "product_id", "greatest(since, changed_from) AS since", "until"
+        )
+    within_span = f"filter({date_array(cutoffs)}, day -> day >= since AND day <= until)"
+    return spans.selectExpr("product_id", f"explode({within_span}) AS date")
 
 
 def weekly_cutoffs(search: DataFrame) -> list[dt.date]:

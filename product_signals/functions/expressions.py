@@ -38,6 +38,11 @@ def array_of(values: Iterable[str | float | dt.date]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def date_array(days: Iterable[dt.date]) -> str:
+    """Dates as a sorted SQL array without repeats. It is parsed as one string, however many there are."""
+    return f"CAST(array_remove(split('{','.join(map(str, sorted(set(days))))}', ','), '') AS array<date>)"
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity, so one comparison does both."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

@@ -21,6 +21,8 @@ from product_signals.functions.expressions import clamp, literal
 
 # The L2 penalty, which keeps the fit defined when inputs move together or separate the classes.
 PENALTY = 0.005
+# Fitting stops once no weight moves by more than this.
+WEIGHT_TOLERANCE = 1e-3
 # An input counts for at most this many standard deviations, so that one wrong price cannot swing a prediction.
 MAX_DEVIATIONS = 4
 # Inputs whose correlation matrix has an eigenvalue below this are taken to be linearly dependent.
@@ -76,7 +78,8 @@ def fit_log_odds(examples: DataFrame, label: str, scaling: Scaling) -> LinearMod
     If the label never varies there is nothing to learn, and the model gives every row the smoothed base rate.
     """
     if label in scaling.moments and len(scaling.moments) > 1:
-        return _fit(GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-3), examples, label, scaling)
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=WEIGHT_TOLERANCE)
+        return _fit(logistic, examples, label, scaling)
     positives = examples.where(f"{label} > 0").count()
     return LinearModel(scaling, math.log((positives + 1) / (scaling.row_count - positives + 1)), {})
 

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from __future__ import annotations
 
@@ -9,44 +9,44 @@ from product_signals.operators.joins import MIN_ROWS_PER_SLICE, HotKeys, find_ho
 from product_signals.sources.workspace import materialize, materialize_counted
 
 
-def connected_components(links: DataFrame, hot_degree: int = MIN_ROWS_PER_SLICE) -> DataFrame:
+def connected_components(links: DataFrame, hot_rows: int = MIN_ROWS_PER_SLICE) -> DataFrame:
     """Give each ``node`` linked to a ``neighbour`` a ``component``: one of the nodes that it is connected with.
 
-    In every pass each node joins its best-ranked neighbour under a fresh pseudo-random ranking, and the groups
-    become the nodes of the next pass. The graph shrinks by a constant factor each time, so even one long chain
-    takes only a logarithmic number of passes. Nodes with more than ``hot_degree`` links are spread over many tasks.
+    In every pass each node follows the best-ranked node within two links, under a fresh pseudo-random ranking, and
+    the groups become the nodes of the next pass. The graph shrinks by a constant factor each time, so even one long
+    chain takes a logarithmic number of passes. A node with over ``hot_rows`` links is spread over many tasks.
     """
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    edges, edge_count = _stored_edges(both_ways)
-    passes: list[tuple[DataFrame, HotKeys]] = []
-    while edge_count:
-        hot = find_hot_keys(edges, "node", hot_degree) if edge_count > hot_degree else {}
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append((leaders, hot))
-        edges, edge_count = _stored_edges(_contract(edges, leaders, hot))
-    if not passes:
-        return edges.toDF("node", "component")
-    components = passes.pop()[0].toDF("node", "component")
-    for leaders, hot in reversed(passes):
-        followed = salted_join(leaders, components.toDF("leader", "component"), ["leader"], hot, "node", "left")
-        components = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
-
-
-def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counted(edges.where("node != neighbour").distinct())
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    return _components(both_ways, hot_rows, seed=0)
+
+
+def _components(both_ways: DataFrame, hot_rows: int, seed: int) -> DataFrame:
+    edges, edge_count = materialize_counted(both_ways.where("node != neighbour").distinct())
+    if not edge_count:
+        return edges.toDF("node", "component").limit(0)
+
+    def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+        return find_hot_keys(rows, key, hot_rows) if edge_count > hot_rows else {}
+
+    hubs = hot_keys(edges, "node")
+    leaders = materialize(_leaders(edges, hubs, seed))
+    of_leaders = _components(_contract(edges, leaders, hubs), hot_rows, seed + 1).toDF("leader", "component")
+    followed = salted_join(leaders, of_leaders, ["leader"], hot_keys(leaders, "leader"), "node", "left")
+    return followed.selectExpr("node", "coalesce(component, leader) AS component")
+
+
+def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     def ranked(column: str) -> str:
         return f"struct(xxhash64({seed}, {column}) AS rank, {column} AS id)"
 
-    return edges.groupBy("node").agg(*named(leader=f"least({ranked('node')}, min({ranked('neighbour')})).id"))
+    within_one_link = edges.groupBy("node").agg(*named(best=f"least({ranked('node')}, min({ranked('neighbour')}))"))
+    passed_on = salted_join(edges, within_one_link, ["node"], hubs, "neighbour")
+    return passed_on.groupBy("neighbour").agg(*named(leader="min(best).id")).toDF("node", "leader")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges with both ends replaced by their leaders."""
-    one_end = salted_join(edges, leaders, ["node"], hot, "neighbour").selectExpr(
+    one_end = salted_join(edges, leaders, ["node"], hubs, "neighbour").selectExpr(
         "neighbour AS node", "node AS origin", "leader AS neighbour"
     )
-    return salted_join(one_end, leaders, ["node"], hot, "origin").selectExpr("leader AS node", "neighbour")
+    return salted_join(one_end, leaders, ["node"], hubs, "origin").selectExpr("leader AS node", "neighbour")

@@ -76,6 +76,7 @@ from product_signals.plans.quality import (
 from product_signals.plans.scoring import prediction_reasons, product_decisions, score_products
 from product_signals.plans.screening import (
     gate_funnel,
+    gate_targets,
     gate_transitions,
     launch_shortlist,
     stress_scenarios,
@@ -123,6 +124,7 @@ __all__ = [
     "features_with_outcomes",
     "gate_backtest",
     "gate_funnel",
+    "gate_targets",
     "gate_transitions",
     "history_freshness",
     "history_gaps",

@@ -26,7 +26,7 @@ MIN_JACCARD = 0.5
 def demand_by_keyword_intent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the keyword list from the feed, and split each month's searches by the keywords' locale and intent."""
     tables = read_tables(spark, data_dir, [SEARCH, FEED])
-    path = table_path(output_folder(spark, output_dir, KEYWORDS), KEYWORDS)
+    path = table_path(output_folder(spark, data_dir, output_dir, KEYWORDS), KEYWORDS)
     keywords = write_snapshot(latest_records(tables[FEED], KEYWORDS, ["keyword"]).drop(*VERSION), path)
     return (
         identified(tables[SEARCH])
@@ -46,11 +46,13 @@ def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     They are hashed first, because the sketch would skip the empty keyword.
     """
     tables = read_tables(spark, data_dir, [SEARCH, PRODUCTS])
-    sketch = f"hll_sketch_agg(nvl2(keyword, xxhash64(keyword), NULL), {SKETCH_BITS})"
     product_months = (
         identified(tables[SEARCH])
-        .groupBy("product_id", *named(month_start="trunc(date, 'month')"))
-        .agg(*named(row_count="count(*)", keywords=sketch))
+        .selectExpr("*", "trunc(date, 'month') AS month_start", "nvl2(keyword, xxhash64(keyword), NULL) AS term")
+        .groupBy("product_id", "month_start", "term")
+        .count()
+        .groupBy("product_id", "month_start")
+        .agg(*named(row_count="sum(count)", keywords=f"hll_sketch_agg(term, {SKETCH_BITS})"))
     )
     return (
         with_catalog(product_months, tables[PRODUCTS], "category")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.concurrency import for_each
 from product_signals.functions.expressions import named
 from product_signals.operators.frames import finite_numbers, inline_table, union_all
-from product_signals.operators.timeseries import greatest_row, identified
+from product_signals.operators.timeseries import PRODUCT, PRODUCT_MARKETPLACE, greatest_row, identified
 from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.feed import check_records, latest_records, store_routed
 from product_signals.sources.keyed_table import KeyedTable, Partitioning, by_hash, by_month
@@ -18,7 +18,7 @@ from product_signals.sources.sinks import publish, write_snapshot
 from product_signals.sources.tables import read_table, read_tables, table_path
 from product_signals.sources.workspace import output_folder
 
-OFFER_KEY = ("product_id", "marketplace", "date")
+OFFER_KEY = (*PRODUCT_MARKETPLACE, "date")
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def load_raw_tables(
 
     A table that cannot be written is logged and does not hold up the others; the error is raised once they are done.
     """
-    folder = output_folder(spark, output_dir, "raw")
+    folder = output_folder(spark, data_dir, output_dir, "raw")
 
     def load(table: str) -> DataFrame:
         try:
@@ -66,7 +66,7 @@ def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Redelivered records count once. The feed is parsed a single time, into ``checked_records.parquet``.
     """
-    folder = output_folder(spark, output_dir, "feed")
+    folder = output_folder(spark, data_dir, output_dir, "feed")
     records = check_records(read_table(spark, data_dir, FEED).distinct())
     checked = write_snapshot(records, table_path(folder, "checked_records"), partition_by="route")
     store_routed(checked, folder)
@@ -80,9 +80,9 @@ def merge_price_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     whether a row was ``kept`` from there, ``updated`` by the feed or ``inserted`` by it.
     """
     tables = read_tables(spark, data_dir, [PRICING, FEED])
-    offers = finite_numbers(identified(tables[PRICING], ("product_id", "marketplace")))
-    prices = _feed_table(spark, output_dir, PRICING, OFFER_KEY, by_month())
-    prices.seed(lambda: _as_starting_rows(greatest_row(offers, OFFER_KEY, ["price", "in_stock"]), "kept"))
+    offers = finite_numbers(identified(tables[PRICING], PRODUCT_MARKETPLACE))
+    prices = _feed_table(spark, output_folder(spark, data_dir, output_dir, "merged"), PRICING, OFFER_KEY, by_month())
+    prices.seed(_as_starting_rows(greatest_row(offers, OFFER_KEY, ["price", "in_stock"]), "kept"))
     _apply_updates(prices, latest_records(tables[FEED], PRICING, OFFER_KEY), is_update="true")
     return prices.read().selectExpr(*OFFER_KEY, "price", "in_stock", "action")
 
@@ -94,19 +94,20 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     there, was ``updated`` to other values or was ``inserted`` by the feed.
     """
     tables = read_tables(spark, data_dir, [PRODUCTS, FEED])
-    catalog = _feed_table(spark, output_dir, PRODUCTS, ("product_id",), by_hash("product_id"))
-    catalog.seed(lambda: _as_starting_rows(tables[PRODUCTS], "unchanged"))
+    folder = output_folder(spark, data_dir, output_dir, "merged")
+    catalog = _feed_table(spark, folder, PRODUCTS, PRODUCT, by_hash("product_id"))
+    catalog.seed(_as_starting_rows(tables[PRODUCTS], "unchanged"))
     differs = " OR ".join(f"NOT old.{column} <=> new.{column}" for column in column_types(PRODUCTS))
     _apply_updates(catalog, latest_records(tables[FEED], PRODUCTS, catalog.keys), is_update=differs)
     return catalog.read().selectExpr(*column_types(PRODUCTS), "action")
 
 
 def _feed_table(
-    spark: SparkSession, output_dir: str | None, table: str, keys: tuple[str, ...], partitioning: Partitioning
+    spark: SparkSession, folder: str, table: str, keys: tuple[str, ...], partitioning: Partitioning
 ) -> KeyedTable:
     """A stored table whose rows remember the feed record that last set them."""
     columns = {**column_types(table), "received_at": "timestamp", "record_id": "bigint", "action": "string"}
-    return KeyedTable(spark, table_path(output_folder(spark, output_dir, "merged"), table), columns, keys, partitioning)
+    return KeyedTable(spark, table_path(folder, table), columns, keys, partitioning)
 
 
 def _as_starting_rows(rows: DataFrame, action: str) -> DataFrame:

@@ -19,7 +19,7 @@ from product_signals.operators.timeseries import DateLike, trailing_window
 from product_signals.plans.inputs import open_at_cutoff
 from product_signals.sources.schemas import COSTS, PPC, PROFITS, SEARCH
 from product_signals.sources.sinks import write_snapshot
-from product_signals.sources.tables import read_table, read_tables, table_path
+from product_signals.sources.tables import read_table, table_path
 from product_signals.sources.workspace import output_folder
 
 EXPORT_DAYS = 30
@@ -39,13 +39,13 @@ def cpc_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the booked profits with a profitable-or-not label."""
-    path = table_path(output_folder(spark, output_dir, "labelled"), PROFITS)
+    path = table_path(output_folder(spark, data_dir, output_dir, "labelled"), PROFITS)
     return write_snapshot(with_profit_label(read_table(spark, data_dir, PROFITS)), path)
 
 
 def clip_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tables with ratings, shares and scores clamped to their ranges, and count the changes per product."""
-    folder = output_folder(spark, output_dir, "clipped")
+    folder = output_folder(spark, data_dir, output_dir, "clipped")
 
     def clip(table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
@@ -60,7 +60,7 @@ def compact_search_history(spark: SparkSession, data_dir: str, output_dir: str |
 
     The greatest volume of a key is kept. Rows that lack part of the key go to ``quarantine/``.
     """
-    folder = output_folder(spark, output_dir, "compacted")
+    folder = output_folder(spark, data_dir, output_dir, "compacted")
     searches = read_table(spark, data_dir, SEARCH)
     keyed = "product_id IS NOT NULL AND keyword IS NOT NULL AND date IS NOT NULL"
     outputs = {
@@ -82,7 +82,7 @@ def trailing_window_extract(
 ) -> DataFrame:
     """Export the search rows of the days up to the cutoff exactly as they are, replacing the previous export."""
     tables, day = open_at_cutoff(spark, data_dir, [SEARCH], cutoff)
-    path = table_path(output_folder(spark, output_dir, "extract"), SEARCH)
+    path = table_path(output_folder(spark, data_dir, output_dir, "extract"), SEARCH)
     return write_snapshot(trailing_window(tables[SEARCH], day, days), path)
 
 

@@ -34,7 +34,7 @@ def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Valid rows go to ``valid/``, which other jobs can take as their data folder, and the rest to ``quarantine/``.
     """
-    folder = output_folder(spark, output_dir, "validated")
+    folder = output_folder(spark, data_dir, output_dir, "validated")
 
     def check(table: str) -> DataFrame:
         valid, rejected = validate_table(read_as_stored(spark, data_dir, table), table)
@@ -97,11 +97,11 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str, days: int = MIN_GAP_DAYS) -> DataFrame:
     """Outages of a product in the daily histories that are long enough to empty the shortest feature window."""
-    keys = ("table_name", "product_id")
+    previous_day = f"lag(date) {in_date_order(('product_id', 'table_name'))}"
     return (
         identified(stack_tables(read_tables(spark, data_dir, DAILY_TABLES), "product_id", "date"))
         .distinct()
-        .selectExpr(*keys, f"date_add(lag(date) {in_date_order(keys)}, 1) AS gap_start", "date_sub(date, 1) AS gap_end")
+        .selectExpr("table_name", "product_id", f"{previous_day} + 1 AS gap_start", "date - 1 AS gap_end")
         .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS missing_days")
         .where(f"missing_days >= {days}")
     )

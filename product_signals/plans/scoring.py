@@ -36,7 +36,14 @@ RUN_PREFIX = "synth"
 MODEL_VERSION = "linear-1"
 
 _IDENTITY = ("run_id", "product_id", "date")
-_EVIDENCE = ("unit_margin_pre_ads", "mos_cpc_ratio", "gate_pass", "readiness_pass", "worst_mos_ratio", "survives_stress")
+_EVIDENCE = (
+    "unit_margin_pre_ads",
+    "mos_cpc_ratio",
+    "gate_pass",
+    "readiness_pass",
+    "worst_mos_ratio",
+    "survives_stress",
+)
 
 
 def score_products(
@@ -93,7 +100,7 @@ def model_run(
     decided = with_decision(_with_screening(predicted, settings), settings.decisions)
 
     run = ModelRun(prefix, day, MODEL_VERSION, notes=f"learned from {chance.example_count} outcomes")
-    folder = output_folder(spark, output_dir, PREDICTIONS)
+    folder = output_folder(spark, data_dir, output_dir, PREDICTIONS)
     rows = run.stamp(decided).selectExpr(*column_names(PREDICTIONS), "decision_reason", *_EVIDENCE)
     stored = publish(rows, folder, PREDICTIONS, keep_history=settings.append_history, history_partition="date")
     run.register(spark, folder)
@@ -104,7 +111,8 @@ def _past_and_present(tables: Tables, day: dt.date | None, settings: Settings) -
     """The examples whose profit period had closed by the cutoff, and the tracked products as they stand on it."""
     closed = outcomes(tables[PROFITS]).where(f"date <= date_sub({literal(day)}, {PROFIT_DAYS})")
     features = (model_families(settings) + ECONOMICS_INPUTS).at(tables, day)
-    return learning_examples(tables, closed, settings), with_model_inputs(features, "*", f"date({literal(day)}) AS date")
+    current = with_model_inputs(features, "*", f"date({literal(day)}) AS date")
+    return learning_examples(tables, closed, settings), current
 
 
 def _with_screening(products: DataFrame, settings: Settings) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.features.demand import TREND_MOMENTUM
 from product_signals.features.economics import ECONOMICS_INPUTS, economics_family
 from product_signals.features.listing import readiness_family
-from product_signals.features.screening import standard_scenarios, stressed_economics, with_gate, worst_cases
+from product_signals.features.screening import (
+    passing_limits,
+    standard_scenarios,
+    stressed_economics,
+    with_gate,
+    worst_cases,
+)
 from product_signals.functions.expressions import named
 from product_signals.operators.catalog import with_catalog
 from product_signals.operators.timeseries import DateLike, in_date_order
@@ -60,6 +66,17 @@ def gate_funnel(
     return _screened(spark, data_dir, cutoff, settings).groupBy("category").agg(*stages)
 
 
+def gate_targets(
+    spark: SparkSession, data_dir: str, cutoff: DateLike | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The lowest price, and the highest unit cost and click cost, at which each product with costs passes the gate.
+
+    Each target holds the other two as they are, which shows whether to reprice, renegotiate or bid lower.
+    """
+    inputs = family_at_cutoff(spark, data_dir, ECONOMICS_INPUTS + economics_family(settings.advertising), cutoff)
+    return passing_limits(inputs, settings.thresholds, settings.advertising)
+
+
 def gate_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a product began or ceased to pass the gate."""
     ordered = in_date_order()

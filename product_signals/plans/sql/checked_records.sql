@@ -4,7 +4,8 @@ WITH records AS (
     FROM connector_feed
 ), fields AS (
     SELECT record_id, column_name, body ->> column_name AS text,
-        regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AND isfinite(try_cast(text AS DOUBLE)) AS is_number,
+        regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+            AND isfinite(try_cast(text AS DOUBLE)) AS is_number,
         CASE
             WHEN NOT list_contains(json_keys(body), column_name) THEN is_optional
             WHEN text IS NULL THEN is_nullable

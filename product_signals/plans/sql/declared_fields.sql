@@ -8,7 +8,8 @@ WITH stored AS (
         'products')
     UNION ALL SELECT 'keywords', unnest(['keyword', 'locale', 'marketplace', 'intent']), 'VARCHAR', NULL
     UNION ALL SELECT 'stress_test_configs', 'scenario_name', 'VARCHAR', NULL
-    UNION ALL SELECT 'stress_test_configs', unnest(['cpc', 'cvr', 'asp', 'freight', 'fx']) || '_multiplier', 'DOUBLE', NULL
+    UNION ALL SELECT 'stress_test_configs',
+        unnest(['cpc', 'cvr', 'asp', 'freight', 'fx']) || '_multiplier', 'DOUBLE', NULL
 ), described AS (
     SELECT *, column_name = 'landed'
         OR (table_name IN ('products', 'keywords') AND column_name NOT IN ('product_id', 'keyword')) AS is_extra

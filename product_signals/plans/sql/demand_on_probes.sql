@@ -16,7 +16,11 @@ WITH days AS (
 ), seasons AS (
     SELECT product_id, cutoff, count(*) AS observed_months,
         CASE WHEN count(*) >= 3 THEN max(volume) / nullif(median(volume), 0) END AS seasonality_score_12m
-    FROM (SELECT product_id, cutoff, date_trunc('month', date), sum(search_volume)::DOUBLE AS volume FROM days GROUP BY ALL)
+    FROM (
+        SELECT product_id, cutoff, date_trunc('month', date), sum(search_volume)::DOUBLE AS volume
+        FROM days
+        GROUP BY ALL
+    )
     GROUP BY product_id, cutoff
 )
 SELECT * FROM recent JOIN seasons USING (product_id, cutoff)

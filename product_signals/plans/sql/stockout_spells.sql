@@ -4,7 +4,8 @@ WITH days AS (
     WHERE marketplace IS NOT NULL AND in_stock IS NOT NULL
     GROUP BY ALL
 ), out_of_stock AS (
-    SELECT *, min(date) FILTER (available) OVER (PARTITION BY product_id, marketplace ORDER BY date DESC) AS restocked_on
+    SELECT *,
+        min(date) FILTER (available) OVER (PARTITION BY product_id, marketplace ORDER BY date DESC) AS restocked_on
     FROM days
     QUALIFY NOT available
 )

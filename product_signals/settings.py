@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, is_dataclass, replace
 from pathlib import Path
-from typing import Any
+from typing import Any, get_type_hints
 
 
 @dataclass(frozen=True)
@@ -70,22 +70,11 @@ class Settings:
         """Build settings from a parsed configuration.
 
         A readiness rule that the configuration leaves out is unset, so no listing is judged by a rule nobody
-        chose. Anything else that it leaves out keeps its default. A misspelt name is an error.
+        chose. Anything else that it leaves out keeps its default. A wrong name or type is an error.
         """
-        unknown = set(config) - {"readiness", "thresholds", "risk", "advertising", "decisions", "append_history"}
-        if unknown:
-            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
-        try:
-            return cls(
-                readiness=replace(NO_READINESS_RULES, **_section(config, "readiness")),
-                thresholds=Thresholds(**_section(config, "thresholds")),
-                stress=Stress(**_section(_section(config, "risk"), "stress")),
-                advertising=Advertising(**_section(config, "advertising")),
-                decisions=Decisions(**_section(config, "decisions")),
-                append_history=config.get("append_history", True),
-            )
-        except TypeError as error:
-            raise ValueError(f"unknown settings: {error}") from error
+        sections = dict(config)
+        risk = sections.pop("risk", None) or {}
+        return _overridden(cls(readiness=NO_READINESS_RULES), {**sections, **risk})
 
 
 DEFAULTS = Settings()
@@ -103,5 +92,18 @@ def load_settings(path: str | Path) -> Settings:
     return Settings.from_mapping(yaml.safe_load(text) or {})
 
 
-def _section(config: Mapping[str, Any], name: str) -> Mapping[str, Any]:
-    return config.get(name) or {}
+def _overridden(defaults: Any, config: Mapping[str, Any]) -> Any:
+    """A settings object with the configured values, each checked against the type that it is declared with."""
+    declared = get_type_hints(type(defaults))
+    values = {}
+    for name, value in config.items():
+        if name not in declared:
+            raise ValueError(f"unknown setting {name!r}; expected one of {', '.join(declared)}")
+        if is_dataclass(declared[name]) and isinstance(value, Mapping | None):
+            value = _overridden(getattr(defaults, name), value or {})
+        elif type(value) is int and isinstance(0.0, declared[name]):
+            value = float(value)
+        if not isinstance(value, declared[name]):
+            raise ValueError(f"setting {name!r} cannot be {value!r}")
+        values[name] = value
+    return replace(defaults, **values)

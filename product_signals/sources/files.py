@@ -15,6 +15,10 @@ class Folder:
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._location).toString()
+
     def is_folder(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._system.isDirectory(self._location)

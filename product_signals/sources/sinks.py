@@ -85,11 +85,16 @@ def publish(
     snapshot = write_snapshot(rows, snapshot_path)
     if not keep_history:
         return Published(snapshot_path, snapshot, None)
-    history_path = table_path(f"{output_dir}/history", table)
+    path = history_path(output_dir, table)
     try:
-        return Published(snapshot_path, snapshot, append_history(snapshot, history_path, history_partition))
+        return Published(snapshot_path, snapshot, append_history(snapshot, path, history_partition))
     except (SchemaError, PySparkException, Py4JJavaError) as error:
-        raise HistoryAppendError(f"wrote {snapshot_path}, but could not append to {history_path}: {error}") from error
+        raise HistoryAppendError(f"wrote {snapshot_path}, but could not append to {path}: {error}") from error
+
+
+def history_path(output_dir: str, table: str) -> str:
+    """Where ``publish`` keeps a table's history."""
+    return table_path(f"{output_dir}/history", table)
 
 
 def read_back(written: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

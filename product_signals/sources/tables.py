@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.concurrency import for_each
 from product_signals.functions.expressions import literal
 from product_signals.sources.files import Folder
-from product_signals.sources.schemas import SCHEMAS, SchemaError
+from product_signals.sources.schemas import SCHEMAS, SchemaError, column_types
 
 # A valid record has these columns, but some extracts lack them altogether. They are read as null.
 TOLERATED_COLUMNS = ("engagement_rate",)
@@ -28,7 +28,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise SchemaError(f"table {table} is missing: no Parquet data at {path}") from error
+            raise _missing(table, path) from error
         raise
 
 
@@ -47,6 +47,14 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"try_cast({sources[field]} AS {field.data_type}) AS {field.name}" for field in fields))
 
 
+def conform_all(given: Mapping[str, DataFrame], tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The named tables out of those given, each with its declared schema."""
+    try:
+        return {table: conform(given[table], table) for table in tables}
+    except KeyError as error:
+        raise SchemaError(f"table {error.args[0]} is missing") from None
+
+
 def require_columns(table: str, present: Iterable[str]) -> None:
     """Raise a ``SchemaError`` unless every column that the table must have is present."""
     available = set(present)
@@ -66,13 +74,31 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
     return dict(zip(names, for_each(spark, lambda table: read_table(spark, data_dir, table), names)))
 
 
+def read_or_empty(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns, by name and type, of a job's stored table; no rows if nothing has been stored yet."""
+    if Folder(spark, path).is_folder():
+        return spark.read.schema(_ddl(columns)).parquet(path)
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A table with its declared schema, as a stream of the files that arrive in its folder."""
-    reader = spark.readStream.schema(read_as_stored(spark, data_dir, table).schema)
+    # By default the source skips files a week older than the newest, but a late file must count like any other.
+    reader = spark.readStream.schema(_ddl(column_types(table))).option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     path = table_path(data_dir, table)
-    if not Folder(spark, path).is_folder():
-        # The file source takes folders and patterns only, so a single file is named by a pattern that matches just it.
-        path = table_path(data_dir, f"{{{table}}}")
-    return conform(reader.parquet(path), table)
+    if Folder(spark, path).is_folder():
+        return reader.parquet(path)
+    if not Folder(spark, str(data_dir)).has(f"{table}.parquet"):
+        raise _missing(table, path)
+    # The file source takes folders and patterns only, so a single file is named by a pattern that matches just it.
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def _missing(table: str, path: str) -> SchemaError:
+    return SchemaError(f"table {table} is missing: no Parquet data at {path}")

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from product_signals.sources.files import OwnFolder, unique_path
+from product_signals.sources.files import Folder, OwnFolder, unique_path
 from product_signals.sources.sinks import write_snapshot
 
 
@@ -25,9 +25,16 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job stores its tables: ``output_dir``, or a new folder in the shared space if none is given."""
-    return str(output_dir) if output_dir else unique_path(shared_root(spark), job)
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str:
+    """Where a job stores its tables: ``output_dir``, or a new folder in the shared space if none is given.
+
+    The data folder is refused, because many stored tables have the name of the input that they would replace.
+    """
+    if not output_dir:
+        return unique_path(shared_root(spark), job)
+    if Folder(spark, str(output_dir)).uri() == Folder(spark, str(data_dir)).uri():
+        raise ValueError(f"the output folder must not be the data folder: {output_dir}")
+    return str(output_dir)
 
 
 @contextmanager

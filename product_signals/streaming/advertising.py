@@ -31,7 +31,7 @@ def stream_search_cpc_join(
     spend = searches.join(_click_stream(spark, data_dir, pace), _KEYWORD_DAY).selectExpr(
         *_KEYWORD_DAY, "search_volume", "cpc_p70", "search_volume * click_share * cpc_p70 AS est_spend"
     )
-    return append_to_table(spend, table_path(output_folder(spark, output_dir, "stream"), "ad_spend"), pace)
+    return append_to_table(spend, table_path(output_folder(spark, data_dir, output_dir, "stream"), "ad_spend"), pace)
 
 
 def stream_cpc_alerts(
@@ -45,7 +45,7 @@ def stream_cpc_alerts(
 
     The bids are stored by the first run and reused by later ones, so a restart judges rows by the same limits.
     """
-    path = table_path(output_folder(spark, output_dir, "stream"), "cpc_alerts")
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "cpc_alerts")
     tables, day = open_at_cutoff(spark, data_dir, ECONOMICS_INPUTS.tables, None)
     bids = write_once(safe_bids(tables, day, settings.advertising), f"{path}.bids")
     hot = find_hot_keys(tables[PPC], "product_id")

@@ -9,7 +9,7 @@ from product_signals.operators.frames import union_all
 from product_signals.sources.feed import QUARANTINE, check_records, store_routed
 from product_signals.sources.schemas import FEED, FEED_TARGETS
 from product_signals.sources.sinks import write_snapshot
-from product_signals.sources.tables import stream_table, table_path
+from product_signals.sources.tables import read_or_empty, stream_table, table_path
 from product_signals.sources.workspace import output_folder, scratch_folder
 from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch
 
@@ -22,7 +22,7 @@ def stream_ingest_feed(
     The stream remembers every record id, so a redelivery is dropped however late it comes. Each batch adds one
     ``batch_id`` partition to every table, and a replayed batch overwrites its own.
     """
-    folder = output_folder(spark, output_dir, "stream")
+    folder = output_folder(spark, data_dir, output_dir, "stream")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
@@ -35,14 +35,14 @@ def stream_ingest_feed(
 
 
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    def stored(table: str, columns: str) -> DataFrame:
-        return spark.read.schema(columns).parquet(table_path(folder, table))
+    def stored(table: str, **columns: str) -> DataFrame:
+        return read_or_empty(spark, table_path(folder, table), columns)
 
     loaded = (
-        stored(table, "record_id bigint").selectExpr(f"'{table}' AS target", "'valid' AS status")
+        stored(table, record_id="bigint").selectExpr(f"'{table}' AS target", "'valid' AS status")
         for table in FEED_TARGETS
     )
-    set_aside = stored(QUARANTINE, "target_table string, status string").selectExpr(
+    set_aside = stored(QUARANTINE, target_table="string", status="string").selectExpr(
         "IF(status = 'unknown_table', 'unknown', target_table) AS target", "status"
     )
     return union_all([*loaded, set_aside]).groupBy("target", "status").agg(*named(record_count="count(*)"))

@@ -19,7 +19,7 @@ def stream_latest_costs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each product's newest cost row, which a late older row never overwrites, and return it."""
-    path = table_path(output_folder(spark, output_dir, "stream"), "current_costs")
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "current_costs")
     current = KeyedTable(spark, path, column_types(COSTS), PRODUCT, by_hash("product_id"))
     newest = latest_rows(finite_numbers(stream_table(spark, data_dir, COSTS, pace.max_files_per_batch)))
     for_each_batch(newest, lambda changed, _: current.upsert(changed), path, pace)
@@ -41,7 +41,7 @@ def stream_review_last_delta(
         "readings": "array<struct<date: date, total_reviews: bigint>>",
         "batch_id": "bigint",
     }
-    path = table_path(output_folder(spark, output_dir, "stream"), "review_last_delta")
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "review_last_delta")
     current = KeyedTable(spark, path, columns, PRODUCT, by_hash("product_id"))
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_review_last_delta(
 
 def _with_last_delta(products: DataFrame) -> DataFrame:
     return products.selectExpr("*", "slice(sort_array(candidates, false), 1, 2) AS readings").selectExpr(
-        "*",
+        "* EXCEPT (candidates)",
         "readings[0].date AS date",
         "readings[0].total_reviews AS total_reviews",
         "double(readings[0].total_reviews - get(readings, 1).total_reviews) AS rv_micro",

@@ -12,8 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from product_signals.sources.keyed_table import KeyedTable
 from product_signals.sources.sinks import read_back
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires would outgrow the heap, so it goes to RocksDB, which is spared a read before each write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,7 @@ def fold_once(table: KeyedTable, batch_id: int, changes: DataFrame, fold: Callab
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -67,13 +72,13 @@ def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session has chosen a state store: state that never expires would outgrow the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open while a query starts, which is when it copies them."""
+    applied = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in applied:
+            spark.conf.unset(key)

@@ -13,6 +13,7 @@ from product_signals.features.social import BUZZ
 from product_signals.functions.expressions import literal, named
 from product_signals.operators.timeseries import identified, latest_date, trailing_window
 from product_signals.operators.trailing import PRODUCT_DAY
+from product_signals.sources.files import Folder
 from product_signals.sources.keyed_table import KeyedTable, by_month
 from product_signals.sources.schemas import SEARCH, SOCIAL
 from product_signals.sources.sinks import write_snapshot
@@ -27,9 +28,10 @@ def stream_daily_search_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each product's daily search total up to date as keyword rows arrive, and return the stored totals."""
-    totals = _daily_search_table(spark, table_path(output_folder(spark, output_dir, "stream"), "daily_search_volume"))
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "daily_search_volume")
+    totals = _daily_search_table(spark, path)
     searches = identified(stream_table(spark, data_dir, SEARCH, pace.max_files_per_batch))
-    for_each_batch(searches, lambda batch, batch_id: _add_searches(totals, batch, batch_id), totals.path, pace)
+    for_each_batch(searches, lambda batch, batch_id: _add_searches(totals, batch, batch_id), path, pace)
     return totals.read().drop("batch_id")
 
 
@@ -40,7 +42,7 @@ def stream_trend_momentum(
 
     The cutoff only moves forward, so rows that are already outside the window are not even stored.
     """
-    path = table_path(output_folder(spark, output_dir, "stream"), "trend_momentum")
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "trend_momentum")
     recent = _daily_search_table(spark, f"{path}.days")
 
     def momentum() -> DataFrame:
@@ -56,7 +58,7 @@ def stream_trend_momentum(
         write_snapshot(momentum(), path)
 
     for_each_batch(stream_table(spark, data_dir, SEARCH, pace.max_files_per_batch), refresh, path, pace)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if Folder(spark, path).is_folder() else momentum()
 
 
 def stream_sliding_mentions(
@@ -73,7 +75,7 @@ def stream_sliding_mentions(
         "engagement_rows": "bigint",
         "batch_id": "bigint",
     }
-    path = table_path(output_folder(spark, output_dir, "stream"), "sliding_mentions")
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "sliding_mentions")
     windows = KeyedTable(spark, path, columns, keys, by_month("window_end"))
     sums = {**BUZZ.daily, "engagement_avg": "try_divide(sum(engagement), sum(engagement_rows))"}
 

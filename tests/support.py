@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,19 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(column_types(table), rows), place / f"part-{len(list(place.iterdir()))}.parquet")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change Spark settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of the folder."""
     with duckdb.connect() as connection:
@@ -92,7 +106,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _without_time_zones(table: pa.Table) -> pa.Table:
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = pa.timestamp("us")
+    fields = [field.with_type(plain) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields))
 
 
