@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
+_PASSED_AS_GIVEN = ("cutoff", "cutoffs", "days", "max_lateness_days")
+
 log = logging.getLogger("product_signals")
 
 
@@ -55,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
+def _add_options(command: argparse.ArgumentParser, parameters: Container[str]) -> None:
     """Offer a job the options that it has parameters for."""
     stores_tables = "output_dir" in parameters
     command.add_argument("--data", required=True, metavar="FOLDER", help="folder of <table>.parquet inputs")
@@ -70,6 +72,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) ->
     if "settings" in parameters:
         command.add_argument("--config", type=_checked(load_settings), default=DEFAULTS, help="TOML or YAML settings")
         command.add_argument("--no-history", action="store_true", help="do not append to history tables")
+    if "max_lateness_days" in parameters:
+        command.add_argument("--max-lateness-days", type=int, help="bound the state by dropping rows later than this")
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
         command.add_argument("--interval", help="keep running, and look for new files this often, such as '5 minutes'")
@@ -77,7 +81,7 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) ->
 
 def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     given = vars(arguments)
-    options = {name: given[name] for name in ("cutoff", "cutoffs", "days") if given.get(name) is not None}
+    options = {name: given[name] for name in _PASSED_AS_GIVEN if given.get(name) is not None}
     if "output_dir" in inspect.signature(JOBS[arguments.job]).parameters:
         options["output_dir"] = arguments.output
     if "config" in given:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from product_signals.functions.expressions import named
 from product_signals.operators.catalog import with_catalog
 from product_signals.operators.joins import HotKeys, find_hot_keys, salted_join
-from product_signals.sources.workspace import materialize, materialize_counted
+from product_signals.sources.workspace import materialize
 
 ITERATIONS = 20
 # A category of up to this many products is fitted within one row. A larger one takes a shuffle per iteration.
-MAX_PRODUCTS_PER_ROW = 5_000
+MAX_PRODUCTS_PER_ROW = 20_000
 
 _MONTHS = range(12)
 _NO_SEASON = "array_repeat(1D, 12)"
@@ -37,9 +37,9 @@ def season_indexes(daily: DataFrame, products: DataFrame, max_row_products: int
             )
         )
     )
-    profiles, product_count = materialize_counted(with_catalog(by_month, products, "category"))
+    profiles = materialize(with_catalog(by_month, products, "category"))
     large = profiles.groupBy("category").count().where(f"count > {max_row_products}")
-    if product_count <= max_row_products or large.isEmpty():
+    if large.isEmpty():
         fitted = _fit_within_rows(profiles)
     else:
         hot = find_hot_keys(profiles, "category", max_row_products)

@@ -1 +1 @@
-"""General operators from DataFrames to DataFrames. They know nothing about where tables are stored."""
+"""General operators from DataFrames to DataFrames. None of them reads a data folder or knows a job."""

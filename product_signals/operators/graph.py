@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import named
 from product_signals.operators.joins import MIN_ROWS_PER_SLICE, HotKeys, find_hot_keys, salted_join
-from product_signals.sources.workspace import materialize, materialize_counted
+from product_signals.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame, hot_rows: int = MIN_ROWS_PER_SLICE) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, hot_rows: int = MIN_ROWS_PER_SLICE) -
 
 
 def _components(both_ways: DataFrame, hot_rows: int, seed: int) -> DataFrame:
-    edges, edge_count = materialize_counted(both_ways.where("node != neighbour").distinct())
+    edges = materialize(both_ways.where("node != neighbour").distinct())
+    edge_count = edges.count()
     if not edge_count:
         return edges.toDF("node", "component").limit(0)
 

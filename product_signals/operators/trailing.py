@@ -67,16 +67,20 @@ class Trailing:
 
     def at(self, cutoff: dt.date | None) -> str:
         """The measure as an aggregate of one product's rows."""
-        end = f"date_sub({literal(cutoff)}, {self.lag})"
-        return f"{self.aggregate} FILTER (WHERE {_dates_read(end, end, self.days)})"
+        return self._within_window(self.aggregate, cutoff)
 
     def rolling(self, over: Over) -> str:
         """The measure in terms of window functions, with each row's date as its cutoff."""
         return over(self.aggregate, self.days, self.lag)
 
+    def _within_window(self, aggregate: str, cutoff: dt.date | None) -> str:
+        end = f"date_sub({literal(cutoff)}, {self.lag})"
+        return f"({aggregate} FILTER (WHERE {_dates_read(end, end, self.days)}))"
+
     def _growth(self, over: Over, additive: str) -> str:
         """How much a running aggregate grew during the window."""
-        return f"({over(additive, None, self.lag)} - coalesce({over(additive, None, self.lag + self.days)}, 0))"
+        before = "NULL" if self.days is None else over(additive, None, self.lag + self.days)
+        return f"({over(additive, None, self.lag)} - coalesce({before}, 0))"
 
 
 class Total(Trailing):
@@ -91,6 +95,8 @@ class Total(Trailing):
         return f"sum({self.expression})"
 
     def rolling(self, over: Over) -> str:
+        if self.days is None:
+            return super().rolling(over)
         last_seen = over(f"max(nvl2({self.expression}, date, NULL))", None, self.lag)
         return f"IF(datediff(date, {last_seen}) < {self.lag + self.days}, {self._growth(over, self.aggregate)}, NULL)"
 
@@ -101,9 +107,8 @@ class Slope(Trailing):
     Like ``Total`` it rolls on running sums, kept as decimals so that subtracting them loses nothing.
     """
 
-    @property
-    def aggregate(self) -> str:
-        return f"regr_slope({self.expression}, unix_date(date))"
+    def at(self, cutoff: dt.date | None) -> str:
+        return self._within_window(f"regr_slope({self.expression}, datediff(date, {literal(cutoff)}))", cutoff)
 
     def rolling(self, over: Over) -> str:
         x, y = f"nvl2({self.expression}, bigint(unix_date(date)), NULL)", self.expression
@@ -120,10 +125,12 @@ class Latest(Trailing):
 
     @property
     def aggregate(self) -> str:
-        return f"max({self.expression.split('.')[0]})"
+        row, _ = self.expression.split(".")
+        return f"max({row})"
 
     def at(self, cutoff: dt.date | None) -> str:
-        return f"({super().at(cutoff)}).{self.expression.split('.')[1]}"
+        _, field = self.expression.split(".")
+        return f"{super().at(cutoff)}.{field}"
 
     def rolling(self, over: Over) -> str:
         row, field = self.expression.split(".")

@@ -15,20 +15,27 @@ from product_signals.sources.schemas import PPC, SEARCH
 from product_signals.sources.sinks import write_once
 from product_signals.sources.tables import stream_table, table_path
 from product_signals.sources.workspace import output_folder
-from product_signals.streaming.running import CATCH_UP, Pace, append_to_table
+from product_signals.streaming.running import CATCH_UP, Pace, append_to_table, with_event_time
 
-_KEYWORD_DAY = [*PRODUCT_KEYWORD, "date"]
+_KEYWORD_DAY = (*PRODUCT_KEYWORD, "date")
+_STATE_KEY = [*_KEYWORD_DAY, "event_time"]
+# Stored state must mean the same after a restart in another time zone.
+_MIDNIGHT_UTC = "timestamp_seconds(unix_date(date) * 86400L)"
 
 
 def stream_search_cpc_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_lateness_days: int | None = None,
 ) -> DataFrame:
     """Match searches with the click costs of the same product, keyword and day, and store the estimated ad spend.
 
-    Either row of a pair may come first, by any margin, so neither stream has a watermark.
+    Either row of a pair may come first, by any margin unless ``max_lateness_days`` limits it.
     """
-    searches = identified(stream_table(spark, data_dir, SEARCH, pace.max_files_per_batch), PRODUCT_KEYWORD)
-    spend = searches.join(_click_stream(spark, data_dir, pace), _KEYWORD_DAY).selectExpr(
+    searches, clicks = (_keyword_days(spark, data_dir, table, pace, max_lateness_days) for table in (SEARCH, PPC))
+    spend = searches.join(clicks, _STATE_KEY).selectExpr(
         *_KEYWORD_DAY, "search_volume", "cpc_p70", "search_volume * click_share * cpc_p70 AS est_spend"
     )
     return append_to_table(spend, table_path(output_folder(spark, data_dir, output_dir, "stream"), "ad_spend"), pace)
@@ -39,24 +46,27 @@ def stream_cpc_alerts(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    max_lateness_days: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store one alert per product, keyword and day whose click cost is above the product's highest safe bid.
 
-    The bids are stored by the first run and reused by later ones, so a restart judges rows by the same limits.
+    The bids are stored by the first run and reused by later ones, so a restart holds rows to the same limits.
     """
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "cpc_alerts")
     tables, day = open_at_cutoff(spark, data_dir, ECONOMICS_INPUTS.tables, None)
     bids = write_once(safe_bids(tables, day, settings.advertising), f"{path}.bids")
-    hot = find_hot_keys(tables[PPC], "product_id")
+    clicks = _keyword_days(spark, data_dir, PPC, pace, max_lateness_days)
     alerts = (
-        salted_join(_click_stream(spark, data_dir, pace), bids, ["product_id"], hot, "keyword, date")
+        salted_join(clicks, bids, ["product_id"], find_hot_keys(tables[PPC], "product_id"), "keyword, date")
         .where(f"cpc_p70 > 0 AND cpc_p70 - max_cpc > {literal(TOLERANCE)}")
-        .selectExpr(*_KEYWORD_DAY, "max_cpc")
-        .dropDuplicates(_KEYWORD_DAY)
+        .selectExpr(*_STATE_KEY, "max_cpc")
+        .dropDuplicates(_STATE_KEY)
+        .drop("event_time")
     )
     return append_to_table(alerts, path, pace)
 
 
-def _click_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return finite_numbers(identified(stream_table(spark, data_dir, PPC, pace.max_files_per_batch), PRODUCT_KEYWORD))
+def _keyword_days(spark: SparkSession, data_dir: str, table: str, pace: Pace, lateness: int | None) -> DataFrame:
+    rows = identified(stream_table(spark, data_dir, table, pace.max_files_per_batch), PRODUCT_KEYWORD)
+    return with_event_time(finite_numbers(rows), _MIDNIGHT_UTC, lateness)

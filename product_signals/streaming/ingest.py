@@ -11,16 +11,20 @@ from product_signals.sources.schemas import FEED, FEED_TARGETS
 from product_signals.sources.sinks import write_snapshot
 from product_signals.sources.tables import read_or_empty, stream_table, table_path
 from product_signals.sources.workspace import output_folder, scratch_folder
-from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch
+from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch, with_event_time
 
 
 def stream_ingest_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_lateness_days: int | None = None,
 ) -> DataFrame:
     """Route each arriving record, once, to its typed table or the quarantine, and count what is stored.
 
-    The stream remembers every record id, so a redelivery is dropped however late it comes. Each batch adds one
-    ``batch_id`` partition to every table, and a replayed batch overwrites its own.
+    The stream remembers every record id, unless ``max_lateness_days`` limits that, so a redelivery is never stored.
+    Each batch adds one ``batch_id`` partition to every table, and a replayed batch overwrites its own.
     """
     folder = output_folder(spark, data_dir, output_dir, "stream")
 
@@ -29,7 +33,8 @@ def stream_ingest_feed(
             checked = write_snapshot(check_records(batch), scratch, partition_by="route")
             store_routed(checked, folder, f"batch_id={batch_id}")
 
-    records = stream_table(spark, data_dir, FEED, pace.max_files_per_batch).dropDuplicates(["record_id"])
+    feed = stream_table(spark, data_dir, FEED, pace.max_files_per_batch)
+    records = with_event_time(feed, "received_at", max_lateness_days).dropDuplicates(["record_id", "event_time"])
     for_each_batch(records, store, f"{folder}/{FEED}", pace)
     return _stored_counts(spark, folder)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,16 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def with_event_time(stream: DataFrame, timestamp: str, max_lateness_days: int | None) -> DataFrame:
+    """Add ``event_time``, to be made part of the key of a join or of a search for repeats.
+
+    With ``max_lateness_days``, state that much older than the newest row expires, and rows that late are dropped.
+    Without it nothing is dropped, and the state keeps growing.
+    """
+    timed = stream.selectExpr("*", f"{timestamp} AS event_time")
+    return timed if max_lateness_days is None else timed.withWatermark("event_time", f"{max_lateness_days} days")
+
+
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], path: str, pace: Pace) -> None:
     """Pass every micro-batch to ``store``, which writes to ``path`` and must tolerate seeing its last batch again."""
     _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(store), path, pace)
@@ -63,7 +75,7 @@ def fold_once(table: KeyedTable, batch_id: int, changes: DataFrame, fold: Callab
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

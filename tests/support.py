@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from product_signals.concurrency import for_each
 from product_signals.sources.schemas import FEED, RAW_TABLES, column_types
 
 CUTOFF = dt.date(2024, 3, 31)
@@ -105,6 +106,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, wanted)
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, data_dirs: Iterable[str]) -> None:
+    """``assert_matches_sql`` for a job on several folders, which are small enough to run side by side."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
+        except AssertionError as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    for_each(spark, check, data_dirs)
+
+
 def _without_time_zones(table: pa.Table) -> pa.Table:
     plain = pa.timestamp("us")
     fields = [field.with_type(plain) if pa.types.is_timestamp(field.type) else field for field in table.schema]

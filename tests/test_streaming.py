@@ -59,6 +59,18 @@ def test_products_leave_the_momentum_snapshot_as_the_cutoff_advances(spark, tmp_
     assert_rows(snapshot, [("staying", CUTOFF, 2, None, None, None, None)])
 
 
+@pytest.mark.parametrize(("max_lateness_days", "matched_ages"), [(None, [5, 400]), (60, [5])])
+def test_late_rows_are_dropped_only_on_request(spark, tmp_path, max_lateness_days, matched_ages):
+    def click(age: int) -> tuple:
+        return "p", "a", ago(age), 1.0, 2.0, 3.0, 0.5
+
+    data_dir = write_tables(tmp_path / "in", {SEARCH: [("p", "a", ago(age), 4) for age in (5, 400)], PPC: [click(0)]})
+    streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out", max_lateness_days=max_lateness_days)
+    add_file(data_dir, PPC, [click(5), click(400)])
+    spend = streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out", max_lateness_days=max_lateness_days)
+    assert_rows(spend.select("date", "est_spend"), [(ago(age), 4.0) for age in matched_ages])
+
+
 @pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"stream_cpc_alerts"}))
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
     for table in STREAMED_TABLES[name]:
