@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from product_signals import plans, streaming
 from product_signals.operators.timeseries import as_date
-from product_signals.settings import DEFAULTS, Settings, load_settings
-from product_signals.sources.schemas import SchemaError
+from product_signals.settings import DEFAULTS, load_settings
 from product_signals.sources.sinks import HistoryAppendError, write_snapshot
 from product_signals.sources.tables import table_path
 from product_signals.streaming.running import Pace
@@ -22,6 +21,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
+_KEEP_HISTORY = ("publish_features", "load_raw_tables", "score_products", "prediction_reasons", "product_decisions")
 _PASSED_AS_GIVEN = ("cutoff", "cutoffs", "days", "max_lateness_days")
 
 log = logging.getLogger("product_signals")
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _job_options(arguments)
     try:
         result = JOBS[arguments.job](spark, arguments.data, **options)
-    except (SchemaError, HistoryAppendError) as error:
+    except (ValueError, HistoryAppendError) as error:
         log.error("%s failed: %s", arguments.job, error)
         return 1
     if arguments.output and "output_dir" not in options:
@@ -54,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, inspect.signature(job).parameters)
+        if name in _KEEP_HISTORY:
+            command.add_argument("--no-history", action="store_true", help="do not append to the history tables")
     return parser
 
 
@@ -71,7 +73,6 @@ def _add_options(command: argparse.ArgumentParser, parameters: Container[str]) -
         command.add_argument("--days", type=int, help="length of the job's period")
     if "settings" in parameters:
         command.add_argument("--config", type=_checked(load_settings), default=DEFAULTS, help="TOML or YAML settings")
-        command.add_argument("--no-history", action="store_true", help="do not append to history tables")
     if "max_lateness_days" in parameters:
         command.add_argument("--max-lateness-days", type=int, help="bound the state by dropping rows later than this")
     if "pace" in parameters:
@@ -85,8 +86,9 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     if "output_dir" in inspect.signature(JOBS[arguments.job]).parameters:
         options["output_dir"] = arguments.output
     if "config" in given:
-        settings: Settings = arguments.config
-        options["settings"] = replace(settings, append_history=False) if arguments.no_history else settings
+        options["settings"] = arguments.config
+    if given.get("no_history"):
+        options["settings"] = replace(arguments.config, append_history=False)
     if "interval" in given:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     return options

@@ -135,6 +135,24 @@ def constant_runs(daily: DataFrame, value: str, keys: Sequence[str] = PRODUCT, d
     )
 
 
+def gaps(history: DataFrame, min_days: int = 1, keys: Sequence[str] = PRODUCT, date: str = "date") -> DataFrame:
+    """The runs of at least ``min_days`` days without a row between a key's first and last day.
+
+    Such a run cannot lie between two days of one block of ``min_days + 1`` days, so only each block's first and
+    last observed day is shuffled.
+    """
+    if min_days < 1:
+        raise ValueError(f"a gap must span at least one day, got {min_days}")
+    return (
+        identified(history, keys, date)
+        .groupBy(*keys, *named(block=f"floor(unix_date({date}) / {min_days + 1})"))
+        .agg(*named(first_day=f"min({date})", last_day=f"max({date})"))
+        .selectExpr(*keys, f"lag(last_day) {in_date_order(keys, 'block')} + 1 AS gap_start", "first_day - 1 AS gap_end")
+        .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS missing_days")
+        .where(f"missing_days >= {min_days}")
+    )
+
+
 def fill_own_span(daily: DataFrame, value: str, keys: Sequence[str] = PRODUCT, date: str = "date") -> DataFrame:
     """Close the gaps between each key's first and last day with zeros, and mark the added days ``filled``."""
     return (

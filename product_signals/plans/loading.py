@@ -34,7 +34,7 @@ def load_raw_tables(
 
     def load(table: str) -> DataFrame:
         try:
-            stores = publish(read_table(spark, data_dir, table), folder, table, keep_history=settings.append_history)
+            stores = publish(read_table(spark, data_dir, table), folder, table, settings)
         except Exception as error:
             log.error("Could not load %s: %s", table, error)
             raise

@@ -8,7 +8,7 @@ from product_signals.concurrency import for_each
 from product_signals.features.family import WINDOWS
 from product_signals.functions.expressions import literal, named
 from product_signals.operators.frames import inline_table, stack_tables, union_all
-from product_signals.operators.timeseries import DateLike, distinct_products, identified, in_date_order
+from product_signals.operators.timeseries import DateLike, distinct_products, gaps, identified, in_date_order
 from product_signals.operators.validation import validate_table
 from product_signals.plans.inputs import open_at_cutoff
 from product_signals.sources.schemas import (
@@ -97,14 +97,9 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str, days: int = MIN_GAP_DAYS) -> DataFrame:
     """Outages of a product in the daily histories that are long enough to empty the shortest feature window."""
-    previous_day = f"lag(date) {in_date_order(('product_id', 'table_name'))}"
-    return (
-        identified(stack_tables(read_tables(spark, data_dir, DAILY_TABLES), "product_id", "date"))
-        .distinct()
-        .selectExpr("table_name", "product_id", f"{previous_day} + 1 AS gap_start", "date - 1 AS gap_end")
-        .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS missing_days")
-        .where(f"missing_days >= {days}")
-    )
+    observed = stack_tables(read_tables(spark, data_dir, DAILY_TABLES), "product_id", "date")
+    outages = gaps(observed, days, ("product_id", "table_name"))
+    return outages.selectExpr("table_name", "product_id", "gap_start", "gap_end", "missing_days")
 
 
 def review_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def model_run(
     run = ModelRun(prefix, day, MODEL_VERSION, notes=f"learned from {chance.example_count} outcomes")
     folder = output_folder(spark, data_dir, output_dir, PREDICTIONS)
     rows = run.stamp(decided).selectExpr(*column_names(PREDICTIONS), "decision_reason", *_EVIDENCE)
-    stored = publish(rows, folder, PREDICTIONS, keep_history=settings.append_history, history_partition="date")
+    stored = publish(rows, folder, PREDICTIONS, settings, history_partition="date")
     run.register(spark, folder)
     return stored.snapshot
 

@@ -56,7 +56,11 @@ NO_READINESS_RULES = Readiness(None, None, None)
 
 @dataclass(frozen=True)
 class Settings:
-    """Every rule a job may need. ``append_history`` says whether publishing also extends the history tables."""
+    """Every rule a job may need.
+
+    ``append_history`` says whether publishing also extends the history tables. If ``history_database`` names a
+    database of the session's catalog, those tables are listed there too.
+    """
 
     readiness: Readiness = Readiness()
     thresholds: Thresholds = Thresholds()
@@ -64,6 +68,7 @@ class Settings:
     advertising: Advertising = Advertising()
     decisions: Decisions = Decisions()
     append_history: bool = True
+    history_database: str | None = None
 
     @classmethod
     def from_mapping(cls, config: Mapping[str, Any]) -> Settings:

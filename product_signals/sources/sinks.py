@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.files import Folder
 from product_signals.sources.schemas import SchemaError
 from product_signals.sources.tables import table_path
@@ -60,6 +61,21 @@ def append_history(rows: DataFrame, path: str, partition_by: str | None = None)
     return read_back(rows, path, partition_by)
 
 
+def list_in_catalog(stored: DataFrame, name: str, path: str, partition_by: str | None = None) -> None:
+    """Make the table at ``path``, with all its partitions, available in SQL under ``name``.
+
+    This only describes the files. ``saveAsTable`` would empty a folder that the catalog does not know yet.
+    """
+    spark = stored.sparkSession
+    partitioned = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    location = literal(Folder(spark, path).uri())
+    columns = stored.schema.toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioned} LOCATION {location}")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that the rows fall in and keep all others, so that repeating the write is harmless."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -75,7 +91,7 @@ def clustered_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
 
 
 def publish(
-    rows: DataFrame, output_dir: str, table: str, *, keep_history: bool = True, history_partition: str | None = None
+    rows: DataFrame, output_dir: str, table: str, settings: Settings = DEFAULTS, history_partition: str | None = None
 ) -> Published:
     """Replace ``snapshot/<table>.parquet`` and append the same rows to ``history/<table>.parquet``.
 
@@ -83,13 +99,16 @@ def publish(
     """
     snapshot_path = table_path(f"{output_dir}/snapshot", table)
     snapshot = write_snapshot(rows, snapshot_path)
-    if not keep_history:
+    if not settings.append_history:
         return Published(snapshot_path, snapshot, None)
     path = history_path(output_dir, table)
     try:
-        return Published(snapshot_path, snapshot, append_history(snapshot, path, history_partition))
+        history = append_history(snapshot, path, history_partition)
     except (SchemaError, PySparkException, Py4JJavaError) as error:
         raise HistoryAppendError(f"wrote {snapshot_path}, but could not append to {path}: {error}") from error
+    if settings.history_database:
+        list_in_catalog(history, f"{settings.history_database}.{table}", path, history_partition)
+    return Published(snapshot_path, snapshot, history)
 
 
 def history_path(output_dir: str, table: str) -> str:

@@ -12,13 +12,18 @@ from product_signals.sources.files import Folder, OwnFolder, unique_path
 from product_signals.sources.sinks import write_snapshot
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="product-signals-"))
     return context.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from product_signals.sources.keyed_table import KeyedTable
 from product_signals.sources.sinks import read_back
+from product_signals.sources.workspace import on_one_machine
 
 # State that never expires would outgrow the heap, so it goes to RocksDB, which is spared a read before each write.
 _STATE_DEFAULTS = {
@@ -86,9 +87,13 @@ def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open while a query starts, which is when it copies them."""
-    applied = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if on_one_machine(spark):
+        # Each shuffle partition gets state stores of its own, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in applied:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

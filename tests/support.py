@@ -57,7 +57,9 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     """Let one more file of rows arrive in a table's folder."""
     place = Path(folder, f"{table}.parquet")
     place.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(column_types(table), rows), place / f"part-{len(list(place.iterdir()))}.parquet")
+    # Readers skip names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(arrow_table(column_types(table), rows), place / "_arriving")
+    (place / "_arriving").rename(place / f"part-{len(list(place.iterdir()))}.parquet")
 
 
 @contextmanager

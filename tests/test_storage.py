@@ -46,6 +46,14 @@ def test_publishing_replaces_the_snapshot_and_extends_the_history(spark, tmp_pat
     assert_rows(published.history, first + second + second)
 
 
+def test_a_history_can_be_listed_in_the_catalog_with_its_earlier_rows(spark, tmp_path):
+    days = [[("a", ago(age), age)] for age in range(3)]
+    spark.sql(f"CREATE DATABASE listed LOCATION '{tmp_path}/database'")
+    for rows, database in zip(days, [None, "listed", "listed"]):
+        publish(frame(spark, STOCK, rows), str(tmp_path), "stock", Settings(history_database=database), "date")
+    assert_rows(spark.sql("SELECT item, date, units FROM listed.stock"), [row for (row,) in days])
+
+
 def test_a_failed_append_is_reported_and_keeps_the_snapshot(spark, tmp_path):
     (tmp_path / "history").write_text("a file where the folder should be")
     with pytest.raises(HistoryAppendError, match="could not append"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -59,6 +61,19 @@ def test_products_leave_the_momentum_snapshot_as_the_cutoff_advances(spark, tmp_
     assert_rows(snapshot, [("staying", CUTOFF, 2, None, None, None, None)])
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {SEARCH: [("p", "a", CUTOFF, 1)]})
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(streaming.stream_daily_search_volume, spark, data_dir, pace=Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            add_file(data_dir, SEARCH, [("p", "b", CUTOFF, 2)])
+            query.processAllAvailable()
+            query.stop()
+        assert_rows(job.result(), [("p", CUTOFF, 3, 2)])
+
+
 @pytest.mark.parametrize(("max_lateness_days", "matched_ages"), [(None, [5, 400]), (60, [5])])
 def test_late_rows_are_dropped_only_on_request(spark, tmp_path, max_lateness_days, matched_ages):
     def click(age: int) -> tuple:

@@ -53,6 +53,15 @@ def test_runs_treat_nulls_as_equal_and_ignore_gaps(spark):
     assert_rows(timeseries.constant_runs(daily, "sold", **NAMES), expected)
 
 
+@pytest.mark.parametrize("min_days", [1, 3, 7])
+def test_gaps_are_found_wherever_they_fall(spark, min_days):
+    days = sorted(map(ago, random.Random(min_days).sample(range(19_600, 20_000), 90)))
+    between = [(earlier, later, (later - earlier).days - 1) for earlier, later in zip(days, days[1:])]
+    found = timeseries.gaps(frame(spark, SALES, [("a", day, 1) for day in days * 2]), min_days, **NAMES)
+    expected = [gap for gap in between if gap[2] >= min_days]
+    assert_rows(found.selectExpr("gap_start - 1", "gap_end + 1", "missing_days"), expected)
+
+
 def test_calendars_fill_gaps_with_zero(spark):
     daily = frame(spark, SALES, [("a", ago(3), 5), ("a", ago(1), 0), ("b", ago(0), 2)])
     own_span = [("a", ago(3), 5, False), ("a", ago(2), 0, True), ("a", ago(1), 0, False), ("b", ago(0), 2, False)]
