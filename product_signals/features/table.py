@@ -15,6 +15,7 @@ from product_signals.features.reviews import REVIEW_LAST_DELTA, REVIEW_VELOCITY
 from product_signals.features.social import SOCIAL_BURSTINESS, SOCIAL_ENGAGEMENT, SOCIAL_HALF_LIFE, SOCIAL_MOMENTUM
 from product_signals.functions.expressions import date_array, finite, literal, named
 from product_signals.operators.timeseries import DateLike, as_date, date_span, identified, latest_date
+from product_signals.operators.trailing import PRODUCT_DAY, Scope
 from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.schemas import HISTORIES, SEARCH
 from product_signals.sources.tables import conform_all
@@ -96,14 +97,14 @@ def feature_table(tables: Tables, cutoff: DateLike | None = None, settings: Sett
 
 
 def features_on(
-    tables: Tables, probes: DataFrame, settings: Settings = DEFAULTS, span: tuple[dt.date, dt.date] | None = None
+    tables: Tables, probes: DataFrame, settings: Settings = DEFAULTS, scope: Scope | None = None
 ) -> DataFrame:
     """The feature table's row for each probe (``product_id``, ``date``) on which its product is tracked.
 
     The probes are distinct, need not share dates, and keep their other columns at the end of the row.
     """
-    extras = [column for column in probes.columns if column not in ("product_id", "date")]
-    features = all_families(settings).on(tables, probes, span).where(TRACKED)
+    extras = [column for column in probes.columns if column not in PRODUCT_DAY]
+    features = all_families(settings).on(tables, probes, scope).where(TRACKED)
     return features.selectExpr("product_id", *_delivered(), "date", *extras)
 
 
@@ -115,37 +116,34 @@ def feature_history(
     ``changes`` (``product_id``, ``changed_from``) narrows the result to those products from those dates on.
     """
     tables = conform_all(tables, HISTORIES)
-    probes = tracking_candidates(tables[SEARCH], cutoffs, changes)
-    history = features_on(tables, probes, settings, (min(cutoffs, default=None), max(cutoffs, default=None)))
-    # Spark pushes this join below the windows, so the timelines of unchanged products are never built.
-    return history if changes is None else history.join(changes, "product_id", "left_semi")
+    scope = Scope(min(cutoffs, default=None), max(cutoffs, default=None), changes)
+    return features_on(tables, _probes(tables[SEARCH], cutoffs, scope), settings, scope)
 
 
-def tracking_candidates(search: DataFrame, cutoffs: Sequence[dt.date], changes: DataFrame | None = None) -> DataFrame:
-    """Probes for the cutoffs between each product's first search row and the end of its tracking."""
-    first, last = literal(min(cutoffs, default=None)), literal(max(cutoffs, default=None))
+def weekly_cutoffs(search: DataFrame) -> list[dt.date]:
+    """The latest search date and every seventh day before it, back to the start of the history."""
+    first, last = date_span(search)
+    if last is None:
+        return []
+    return sorted(last - dt.timedelta(days=back) for back in range(0, (last - first).days + 1, 7))
+
+
+def _probes(search: DataFrame, cutoffs: Sequence[dt.date], scope: Scope) -> DataFrame:
+    """The cutoffs between each product's first search row, or first change, and the end of its tracking."""
     spans = (
         identified(search)
-        .where(f"date > date_sub({first}, {TRACKING_DAYS}) AND date <= {last}")
+        .where(f"date > date_sub({literal(scope.first)}, {TRACKING_DAYS}) AND date <= {literal(scope.last)}")
         .groupBy("product_id")
         .agg(*named(since="min(date)", until=f"date_add(max(date), {TRACKING_DAYS - 1})"))
     )
-    if changes is not None:
-        spans = spans.join(changes, "product_id").selectExpr(
+    if scope.products is not None:
+        spans = spans.join(scope.products, "product_id").selectExpr(
             "product_id", "greatest(since, changed_from) AS since", "until"
         )
     within_span = f"filter({date_array(cutoffs)}, day -> day >= since AND day <= until)"
     return spans.selectExpr("product_id", f"explode({within_span}) AS date")
 
 
-def weekly_cutoffs(search: DataFrame) -> list[dt.date]:
-    """The latest search date and every seventh day before it, back to the start of the history."""
-    first, last = date_span(search)
-    if last is None:
-        return []
-    return sorted(last - dt.timedelta(days=back) for back in range(0, (last - first).days + 1, 7))
-
-
 def _delivered() -> list[str]:
     """The feature columns in order and with their types. A value that overflowed is missing, not infinite."""
     return [

@@ -137,6 +137,15 @@ class Latest(Trailing):
         return f"{over(f'last({row}, true)', self.days, self.lag)}.{field}"
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What all probes are known to lie within: a range of dates and, if given, a table of products."""
+
+    first: dt.date | None
+    last: dt.date | None
+    products: DataFrame | None = None
+
+
 def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing], cutoff: dt.date | None) -> DataFrame:
     """The measures at one cutoff, for each product that the first measure's signal has a row for.
 
@@ -159,20 +168,24 @@ def measure_on(
     tables: Mapping[str, DataFrame],
     measures: Mapping[str, Trailing],
     probes: DataFrame | None = None,
-    span: tuple[dt.date, dt.date] | None = None,
+    scope: Scope | None = None,
 ) -> DataFrame:
     """The measures on many days, each day being its own cutoff.
 
     ``probes`` has one row per product and date wanted, and keeps its other columns. Without it, the days are those
-    on which the first measure's signal has a row. ``span`` bounds the days wanted, so that less history is read.
+    on which the first measure's signal has a row. A ``scope`` lets the history outside it be skipped.
 
     The signals are rolled up to days and meet in a single shuffle by product. There is no join, and the cost does
     not depend on the number of cutoffs.
     """
     parts = [] if probes is None else [probes]
     for signal, own in _by_signal(measures).items():
-        dates = _dates_read(*map(literal, span), _lookback(own.values())) if span else _ANY_DATE
-        parts.append(signal.by_day(signal.rows(tables[signal.table], dates, PRODUCT_DAY)))
+        dates = _dates_read(literal(scope.first), literal(scope.last), _lookback(own.values())) if scope else _ANY_DATE
+        parts.append(signal.by_day(signal.rows(tables[signal.table], dates)))
+    timeline = merge_by_key([parts[0].selectExpr("*", "true AS wanted"), *parts[1:]], PRODUCT_DAY)
+    if scope and scope.products is not None:
+        # The timeline is already partitioned by product. Spark moves the join down to the scans if it can broadcast.
+        timeline = timeline.join(scope.products, "product_id", "left_semi")
     windows: dict[str, str] = {}
 
     def over(aggregate: str, days: int | None, lag: int) -> str:
@@ -183,8 +196,7 @@ def measure_on(
     results = [f"{measure.rolling(over)} AS {name}" for name, measure in measures.items()]
     kept = PRODUCT_DAY if probes is None else probes.columns
     return (
-        merge_by_key([parts[0].selectExpr("*", "true AS wanted"), *parts[1:]], PRODUCT_DAY)
-        .selectExpr(*kept, "wanted", *(f"{window} AS {name}" for window, name in windows.items()))
+        timeline.selectExpr(*kept, "wanted", *(f"{window} AS {name}" for window, name in windows.items()))
         .where("wanted")
         .selectExpr(*kept, *results)
     )

@@ -13,7 +13,7 @@ from product_signals.features.table import feature_history
 from product_signals.sources.schemas import HISTORIES, PPC, REVIEWS, SEARCH, SOCIAL
 from product_signals.sources.tables import read_tables
 from product_signals.specs import spec_names
-from tests.support import CUTOFF, ago, session_settings, write_tables
+from tests.support import CUTOFF, ago, frame, session_settings, write_tables
 
 READ_ONLY_JOBS = [
     name
@@ -54,6 +54,14 @@ def test_a_backfill_has_no_join(spark, small_dir, capsys):
     assert "Join" not in explained(history, capsys)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_refresh_drops_unchanged_products_before_their_timelines(spark, small_dir, capsys, broadcast_bytes):
+    changes = frame(spark, "product_id string, changed_from date", [("p", CUTOFF)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plan = explained(feature_history(read_tables(spark, small_dir, HISTORIES), [CUTOFF], changes=changes), capsys)
+    assert plan.index("Window") < plan.index("LeftSemi")
+
+
 def test_a_best_sellers_raw_rows_are_never_shuffled(spark, tmp_path):
     days = [(number, ago(number % 20)) for number in range(20_000)]
     tables = {
