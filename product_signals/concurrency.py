@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,7 +17,15 @@ Result = TypeVar("Result")
 
 def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``job(item)`` for every item, in order. The jobs inherit the caller's job group, and an error is raised here."""
+    items = list(items)
+    if len(items) <= 1:
+        return [job(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each job gets its own copy of the caller's properties, because Spark writes to them while a query runs.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """The results of several different jobs, in order."""
+    return for_each(spark, lambda job: job(), jobs)

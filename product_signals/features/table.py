@@ -83,15 +83,13 @@ def all_families(settings: Settings = DEFAULTS) -> Family:
     return demand + reviews + buzz + economics + readiness_family(settings.readiness) + COMPETITION_SHARE
 
 
-def resolve_cutoff(search: DataFrame, cutoff: DateLike | None = None) -> dt.date | None:
-    """The given cutoff, or else the latest search date. ``None``, for a history without dates, selects no rows."""
-    return latest_date(search) if cutoff is None else as_date(cutoff)
-
-
 def feature_table(tables: Tables, cutoff: DateLike | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per tracked product: ``product_id``, the features at the cutoff, and the cutoff as ``date``."""
+    """One row per tracked product: ``product_id``, the features at the cutoff, and the cutoff as ``date``.
+
+    The cutoff is the latest search date unless one is given.
+    """
     tables = conform_all(tables, HISTORIES)
-    day = resolve_cutoff(tables[SEARCH], cutoff)
+    day = latest_date(tables[SEARCH]) if cutoff is None else as_date(cutoff)
     features = all_families(settings).at(tables, day).where(TRACKED)
     return features.selectExpr("product_id", *_delivered(), f"date({literal(day)}) AS date")
 

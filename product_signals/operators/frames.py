@@ -33,7 +33,7 @@ def merge_by_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         part.selectExpr(*keys, *(column if column in own else f"NULL AS {column}" for column in columns))
         for part, own in zip(parts, owned)
     )
-    merged = named(**{column: f"any_value({column}, true)" for column in columns})
+    merged = named(**{column: f"max({column})" for column in columns})
     return union_all(aligned).repartition(keys[0]).groupBy(*keys).agg(*merged)
 
 

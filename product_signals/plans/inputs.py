@@ -7,22 +7,27 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from product_signals.concurrency import side_by_side
 from product_signals.features.family import Family, Tables
-from product_signals.features.table import resolve_cutoff
-from product_signals.operators.timeseries import DateLike, as_date
+from product_signals.operators.timeseries import DateLike, as_date, latest_date
 from product_signals.sources.schemas import SEARCH
-from product_signals.sources.tables import read_tables
+from product_signals.sources.tables import read_table, read_tables
 
 
 def open_at_cutoff(
     spark: SparkSession, data_dir: str, tables: Iterable[str], cutoff: DateLike | None
 ) -> tuple[Tables, dt.date | None]:
-    """The named tables and the cutoff, which is the latest search date unless one is given."""
+    """The named tables and the cutoff, which is the latest search date unless one is given.
+
+    A search history without dates has the cutoff ``None``, which selects no rows.
+    """
     if cutoff is not None:
         day = as_date(cutoff)
         return read_tables(spark, data_dir, tables), day
-    opened = read_tables(spark, data_dir, [SEARCH, *tables])
-    return opened, resolve_cutoff(opened[SEARCH])
+    search = read_table(spark, data_dir, SEARCH)
+    others = [table for table in tables if table != SEARCH]
+    day, opened = side_by_side(spark, lambda: latest_date(search), lambda: read_tables(spark, data_dir, others))
+    return {SEARCH: search, **opened}, day
 
 
 def family_at_cutoff(spark: SparkSession, data_dir: str, family: Family, cutoff: DateLike | None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from product_signals.concurrency import for_each
+from product_signals.concurrency import for_each, side_by_side
 from product_signals.functions.expressions import clamp, finite, literal, named
 from product_signals.operators.frames import union_all
 from product_signals.operators.preparation import (
@@ -63,14 +63,14 @@ def compact_search_history(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, data_dir, output_dir, "compacted")
     searches = read_table(spark, data_dir, SEARCH)
     keyed = "product_id IS NOT NULL AND keyword IS NOT NULL AND date IS NOT NULL"
-    outputs = {
-        folder: searches.where(keyed)
-        .groupBy("product_id", "keyword", "date")
-        .agg(*named(search_volume="max(search_volume)", source_rows="count(*)")),
-        f"{folder}/quarantine": searches.where(f"NOT ({keyed})"),
-    }
-    compacted, _ = for_each(spark, lambda place: write_snapshot(outputs[place], table_path(place, SEARCH)), outputs)
-    return compacted
+    per_key = named(search_volume="max(search_volume)", source_rows="count(*)")
+    compacted = searches.where(keyed).groupBy("product_id", "keyword", "date").agg(*per_key)
+    stored, _ = side_by_side(
+        spark,
+        lambda: write_snapshot(compacted, table_path(folder, SEARCH)),
+        lambda: write_snapshot(searches.where(f"NOT ({keyed})"), table_path(f"{folder}/quarantine", SEARCH)),
+    )
+    return stored
 
 
 def trailing_window_extract(

@@ -74,7 +74,7 @@ class Settings:
     def from_mapping(cls, config: Mapping[str, Any]) -> Settings:
         """Build settings from a parsed configuration.
 
-        A readiness rule that the configuration leaves out is unset, so no listing is judged by a rule nobody
+        A readiness rule that the configuration leaves out is unset, so no listing is held to a rule nobody
         chose. Anything else that it leaves out keeps its default. A wrong name or type is an error.
         """
         sections = dict(config)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from product_signals.sources.files import Folder
 from product_signals.sources.keyed_table import KeyedTable
 from product_signals.sources.sinks import read_back
 from product_signals.sources.workspace import on_one_machine
@@ -75,9 +76,12 @@ def fold_once(table: KeyedTable, batch_id: int, changes: DataFrame, fold: Callab
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
+    checkpoint = f"{path}.checkpoint"
+    if Folder(spark, path).is_folder() and not Folder(spark, checkpoint).is_folder():
+        raise ValueError(f"{path} exists without {checkpoint}, so there is no telling which rows it already holds")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _STARTING, _state_defaults(spark):
-        query = writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

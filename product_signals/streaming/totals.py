@@ -40,7 +40,7 @@ def stream_trend_momentum(
 ) -> DataFrame:
     """Keep a snapshot of search momentum at the latest date seen, and return it. Lapsed products drop out of it.
 
-    The cutoff only moves forward, so rows that are already outside the window are not even stored.
+    The cutoff only moves forward, so a batch's rows from before its own last 30 days are not even stored.
     """
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "trend_momentum")
     recent = _daily_search_table(spark, f"{path}.days")

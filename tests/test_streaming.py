@@ -61,6 +61,12 @@ def test_products_leave_the_momentum_snapshot_as_the_cutoff_advances(spark, tmp_
     assert_rows(snapshot, [("staying", CUTOFF, 2, None, None, None, None)])
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, empty_dir, tmp_path):
+    (tmp_path / "daily_search_volume.parquet").mkdir()
+    with pytest.raises(ValueError, match="exists without"):
+        streaming.stream_daily_search_volume(spark, empty_dir, str(tmp_path))
+
+
 def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {SEARCH: [("p", "a", CUTOFF, 1)]})
     with ThreadPoolExecutor(1) as background:
