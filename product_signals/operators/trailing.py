@@ -161,7 +161,8 @@ def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing]
         return rows.groupBy(*PRODUCT).agg(*named(**{name: measure.at(cutoff) for name, measure in own.items()}))
 
     parts = [reduce_signal(signal, own) for signal, own in _by_signal(measures).items()]
-    return reduce(lambda left, right: left.join(right, "product_id", "left"), parts)
+    joined = reduce(lambda left, right: left.join(right, "product_id", "left"), parts)
+    return joined.selectExpr("product_id", *measures)
 
 
 def measure_on(

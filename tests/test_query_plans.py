@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from product_signals import plans
+from product_signals import plans, streaming
 from product_signals.features.table import feature_history
 from product_signals.sources.schemas import HISTORIES, PPC, REVIEWS, SEARCH, SOCIAL
 from product_signals.sources.tables import read_tables
@@ -49,6 +49,15 @@ def test_windows_and_columns_reach_the_scans(spark, small_dir, capsys):
     assert not re.search("rating_avg|in_stock|cpc_p90|parity_risk", "".join(re.findall("ReadSchema.*", plan)))
 
 
+def test_a_history_partitioned_by_date_is_pruned_to_the_window(spark, tmp_path, capsys):
+    searches = frame(spark, SEARCH, [("p", "a", ago(age), 1) for age in (0, 29, 30)])
+    searches.write.parquet(f"{tmp_path}/{SEARCH}.parquet", partitionBy="date")
+    momentum = plans.trend_momentum(spark, str(tmp_path))
+    assert re.search(f"PartitionFilters: .* > {ago(30)}", explained(momentum, capsys))
+    assert momentum.first().trend_sum_30d == 2
+    assert streaming.stream_trend_momentum(spark, str(tmp_path)).first().trend_sum_30d == 2
+
+
 def test_a_backfill_has_no_join(spark, small_dir, capsys):
     history = feature_history(read_tables(spark, small_dir, HISTORIES), [ago(7 * week) for week in range(10)])
     assert "Join" not in explained(history, capsys)

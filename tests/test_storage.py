@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import logging
 import shutil
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,8 +14,9 @@ from product_signals import plans
 from product_signals.settings import Settings
 from product_signals.sources.keyed_table import BY_DATE, KeyedTable
 from product_signals.sources.runs import ModelRun, store_run
-from product_signals.sources.schemas import FEED, PRICING, PRODUCTS, REVIEWS, SEARCH, SchemaError
+from product_signals.sources.schemas import FEED, PRICING, PRODUCTS, RAW_TABLES, REVIEWS, SEARCH, SchemaError
 from product_signals.sources.sinks import HistoryAppendError, append_history, publish
+from product_signals.sources.workspace import shared_root
 from tests.support import CUTOFF, add_file, ago, assert_rows, frame, write_tables
 
 STOCK = "item string, date date, units bigint"
@@ -73,6 +75,29 @@ def test_the_history_append_can_be_turned_off(spark, tmp_path, caplog):
     assert not (tmp_path / "out" / "history").exists()
 
 
+def test_a_table_that_cannot_be_loaded_is_reported_and_does_not_stop_the_others(spark, empty_dir, tmp_path, caplog):
+    (tmp_path / "history").mkdir()
+    (tmp_path / "history" / f"{SEARCH}.parquet").write_text("a file where the folder should be")
+    with pytest.raises(HistoryAppendError):
+        plans.load_raw_tables(spark, empty_dir, str(tmp_path))
+    assert f"Could not load {SEARCH}" in caplog.text
+    assert {path.stem for path in (tmp_path / "history").iterdir() if path.is_dir()} == set(RAW_TABLES) - {SEARCH}
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_root(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {SEARCH: [("p", "a", ago(40), 1), (None, None, CUTOFF, None)]})
+    assert plans.trailing_window_extract(spark, data_dir, f"{tmp_path}/out", days=90).count() == 2
+    assert_rows(plans.trailing_window_extract(spark, data_dir, f"{tmp_path}/out"), [(None, None, CUTOFF, None)])
+
+
 def test_jobs_refuse_to_write_over_their_inputs(spark, tmp_path):
     with pytest.raises(ValueError, match="must not be the data folder"):
         plans.compact_search_history(spark, str(tmp_path), f"file:{tmp_path}/")
