@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from product_signals import plans
+from product_signals.features.demand import TREND_MOMENTUM, TREND_SLOPE
 from product_signals.features.economics import economics_family
 from product_signals.features.listing import readiness_family
 from product_signals.features.social import SOCIAL_ENGAGEMENT
@@ -180,6 +181,13 @@ def test_economics_follow_the_advertising_settings(tables, advertising, expected
     assert_rows(economics.select("breakeven_cpc", "mos_cpc_ratio", "p70_within_mos"), [expected])
 
 
+def test_families_combine_and_take_any_probes(spark, tables):
+    asked = [("gappy slope", ago(29), "x"), ("never seen", CUTOFF, "y")]
+    probes = frame(spark, "product_id string, date date, note string", asked)
+    demand = (TREND_MOMENTUM + TREND_SLOPE).on(tables, probes)
+    assert_rows(demand.select("note", "trend_sum_3d", "trend_slope_90d"), [("x", 22, 2.0), ("y", None, None)])
+
+
 def test_loosely_typed_histories_are_converted(tables):
     loose = tables[SEARCH].selectExpr("timestamp(date) AS date", "string(search_volume)", "keyword", "product_id")
     assert_rows(feature_table({**tables, SEARCH: loose}), feature_table(tables))

@@ -92,6 +92,11 @@ def test_late_rows_are_dropped_only_on_request(spark, tmp_path, max_lateness_day
     assert_rows(spend.select("date", "est_spend"), [(ago(age), 4.0) for age in matched_ages])
 
 
+@pytest.mark.parametrize("name", ["stream_cpc_alerts", "stream_ingest_feed"])
+def test_bounded_state_loses_no_row_that_comes_in_time(spark, awkward_dir, name):
+    assert_matches_sql(getattr(streaming, name)(spark, awkward_dir, max_lateness_days=1), spec_sql(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"stream_cpc_alerts"}))
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
     for table in STREAMED_TABLES[name]:
