@@ -33,7 +33,15 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file inside."""
-        self._system.create(self._location.suffix(f"/{name}"), True).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file inside."""
+        stream = self._system.create(self._location.suffix(f"/{name}"), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._location.suffix(f"/{pattern}")) or []
