@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def write_token_shards(docs: DataFrame, folder: str, encoder: Encoder, shard_byt
     target = Folder(docs.sparkSession, str(folder))
     if target.has("manifest/_SUCCESS"):
         raise FileExistsError(f"{folder} already holds token shards")
-    shards_uri = f"{target.uri()}/shards"
+    shards_uri = _shards_uri(target)
     id_bytes = 2 if encoder.largest_id() < 1 << 16 else 4
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
@@ -80,7 +81,7 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     ``start`` counts the tokens of all documents before. Only the requested frames are decompressed, files outside
     their range are not opened, and a frame that fails its checksum fails the job.
     """
-    shards_uri = f"{Folder(spark, str(folder)).uri()}/shards"
+    shards_uri = _shards_uri(Folder(spark, str(folder)))
     wanted = None if doc_ids is None else sorted(set(doc_ids))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -98,6 +99,11 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     return map_batches(manifest, read_files, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _shards_uri(folder: Folder) -> str:
+    """Hadoop leaves spaces and the like in its paths, where Arrow wants them escaped."""
+    return quote(f"{folder.uri()}/shards", safe=":/@")
+
+
 def _within(doc_ids: list[int], first: int | None, last: int | None) -> list[int]:
     return [] if first is None else doc_ids[bisect_left(doc_ids, first) : bisect_right(doc_ids, last)]
 
