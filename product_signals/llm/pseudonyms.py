@@ -1,8 +1,9 @@
 """Replace personal data with keyed pseudonyms of the same format.
 
 A value is replaced only if it is valid, by its checksum, its number ranges or the calendar, and its pseudonym is
-valid too and just as long. The pseudonym depends on the key and the value alone, not on separators, so mentions of
-one card or day stay linked across the corpus without a lookup table or a shuffle.
+valid too and just as long. The one exception is an unbroken run of 16 digits, which is taken for a mistyped card
+number if it fails the checksum. A pseudonym depends on the key and the value alone, not on separators, so mentions
+of one card or day stay linked across the corpus without a lookup table or a shuffle.
 
 Whoever has the key can reverse this. Names and street addresses have no format to validate, and are not found.
 """
@@ -33,6 +34,7 @@ DAYS = range(dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal())
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _MAX_MAILBOX_LENGTH = 64
+_USUAL_CARD_DIGITS = 16
 
 
 def _email(value: str, permuter: Permuter) -> str:
@@ -54,14 +56,16 @@ def _iban(value: str, permuter: Permuter) -> str | None:
 
 
 def _card(value: str, permuter: Permuter) -> str | None:
-    def luhn_digit(body: str) -> str:
-        return str(-sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(body[::-1])) % 10)
+    def luhn_sum(digits: str) -> int:
+        return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1]))
 
     digits = _bare(value)
-    if digits[-1] != luhn_digit(digits[:-1]):
+    error = luhn_sum(digits) % 10
+    # A mistyped card number still gives its owner away. Its pseudonym misses the checksum by just as much.
+    if error and not len(value) == len(digits) == _USUAL_CARD_DIGITS:
         return None
     body = digits[0] + _permute_characters(digits[1:-1], f"card {digits[0]}", permuter)
-    return _in_layout_of(value, body + luhn_digit(body))
+    return _in_layout_of(value, f"{body}{(error - luhn_sum(body + '0')) % 10}")
 
 
 def _phone(value: str, permuter: Permuter) -> str:
