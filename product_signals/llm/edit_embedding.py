@@ -20,11 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from product_signals.llm.documents import spare_name
 from product_signals.llm.workers import code_points, ship_package, slice_bounds
 
 # Texts walk side by side, so the more of them share a step, the less it costs each.
-_SLICE_BYTES = 24 << 20
+_SLICE_BYTES = 40 << 20
 _STEPS_PER_STRETCH = 512
 # With fewer walks than this still going, a plain loop takes the same steps faster than NumPy does.
 _FEW_WALKS = 40
@@ -51,18 +53,24 @@ class Embedding:
     def with_fingerprints(self, rows: DataFrame, **text_columns: str) -> DataFrame:
         """Add a binary fingerprint of each text column, as in ``fingerprint="text"``.
 
-        Equal texts have equal fingerprints, and that of a null or empty text is all zeros. Every row stays, with its
-        other columns; one that has the name of a fingerprint is replaced.
+        Equal texts have equal fingerprints, and are walked once where they lie close together, in whichever column.
+        The fingerprint of a null or empty text is all zeros. Every row stays, whatever its id, with its other columns;
+        one that has the name of a fingerprint is replaced. No rows give no rows.
         """
 
-        def fingerprint(texts: pa.Array) -> pa.Array:
+        def fingerprint(*columns: pa.Array) -> pa.Array:
+            coded = pa.chunked_array(columns).dictionary_encode().chunks
+            texts = coded[0].dictionary
             slices = (self.fingerprints(texts[start:stop]) for start, stop in slice_bounds(texts, _SLICE_BYTES))
-            return pa.array([row.tobytes() for some in slices for row in some], pa.binary())
+            distinct = pa.array([row.tobytes() for some in slices for row in some], pa.binary())
+            return pa.StructArray.from_arrays([distinct.take(column.indices) for column in coded], list(text_columns))
 
         ship_package(rows.sparkSession)
-        apply = F.arrow_udf(fingerprint, "binary")
-        texts = {name: F.coalesce(F.col(column).cast("string"), F.lit("")) for name, column in text_columns.items()}
-        return rows.withColumns({name: apply(text) for name, text in texts.items()})
+        apply = F.arrow_udf(fingerprint, StructType([StructField(name, BinaryType()) for name in text_columns]))
+        texts = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in text_columns.values())
+        result = spare_name(rows, "fingerprints")
+        fingerprinted = rows.withColumn(result, apply(*texts))
+        return fingerprinted.withColumns({name: F.col(result)[name] for name in text_columns}).drop(result)
 
     def likeness(self, one: str, other: str) -> str:
         """SQL for the share of samples on which two fingerprint columns agree: 1 for equal texts, near 0 for unrelated."""
