@@ -13,8 +13,8 @@ HORIZON_DAYS = 14
 LEARNING_DAYS = 28
 # A day's weight in the level halves with every this many days of age.
 HALF_LIFE_DAYS = 3
-# Bursts fade and double loads are not demand, so a day counts for at most this multiple of the product's median.
-BURST_CAP = 1.5
+# A rise has lasted once it shows on most of this many last days.
+LASTING_DAYS = 7
 # Each weekday's factor starts from this many days' worth of "no effect", which steadies it on little data.
 PRIOR_DAYS = 10
 
@@ -23,21 +23,25 @@ def forecast_searches(daily: DataFrame, origin: dt.date | None, horizon_days: in
     """``forecast`` for the days after ``origin``, for each product observed in the four weeks up to it.
 
     ``daily`` has ``search_volume`` per product and observed day. Nothing dated after the origin is read.
+
+    The part of the level that has lasted, over most of the last week or throughout the four weeks, is carried forward.
+    The rest may be a burst, and fades over the horizon as fast as old days do.
     """
     recent = trailing_window(daily, origin, LEARNING_DAYS).selectExpr(
         "product_id", "date", "greatest(search_volume, 0) AS volume"
     )
     weekday_factor = f"{array_of(_weekday_factors(recent))}[weekday(date)]"
-    weight = f"pow(0.5, datediff({literal(origin)}, date) / {HALF_LIFE_DAYS})"
+    age = f"datediff({literal(origin)}, date)"
+    last_week = f"median(IF({age} < {LASTING_DAYS}, adjusted, NULL))"
+    all_but_the_peak = "try_divide(sum(adjusted) - max(adjusted), count(*) - 1)"
+    expected = f"least(level, lasting + (level - lasting) * pow(0.5, days_ahead / {HALF_LIFE_DAYS}))"
     return (
-        recent.selectExpr("product_id", f"volume / {weekday_factor} AS adjusted", f"{weight} AS weight")
-        .selectExpr("*", "median(adjusted) OVER (PARTITION BY product_id) AS typical")
+        recent.selectExpr("*", f"volume / {weekday_factor} AS adjusted", f"pow(0.5, {age} / {HALF_LIFE_DAYS}) AS weight")
         .groupBy("product_id")
-        .agg(*named(level=f"sum(weight * least(adjusted, {literal(BURST_CAP)} * typical)) / sum(weight)"))
+        .agg(*named(level="sum(weight * adjusted) / sum(weight)", lasting=f"greatest({last_week}, {all_but_the_peak})"))
         .selectExpr("*", f"explode(sequence(1, {horizon_days})) AS days_ahead")
-        .selectExpr(
-            "product_id", f"date_add({literal(origin)}, days_ahead) AS date", f"level * {weekday_factor} AS forecast"
-        )
+        .selectExpr("*", f"date_add({literal(origin)}, days_ahead) AS date")
+        .selectExpr("product_id", "date", f"{expected} * {weekday_factor} AS forecast")
     )
 
 
