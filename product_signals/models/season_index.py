@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import named
 from product_signals.operators.catalog import with_catalog
-from product_signals.operators.joins import HotKeys, find_hot_keys, salted_join
+from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.sources.workspace import materialize
 
 ITERATIONS = 20
-# A category of up to this many products is fitted within one row. A larger one takes a shuffle per iteration.
-MAX_PRODUCTS_PER_ROW = 20_000
+# The indexes of this many categories take about 20 MB. Any more are joined by a shuffle.
+MAX_BROADCAST_CATEGORIES = 100_000
 
+_ITERATIONS_PER_PLAN = 4
 _MONTHS = range(12)
-_NO_SEASON = "array_repeat(1D, 12)"
 
 
-def season_indexes(daily: DataFrame, products: DataFrame, max_row_products: int = MAX_PRODUCTS_PER_ROW) -> DataFrame:
+def season_indexes(daily: DataFrame, products: DataFrame) -> DataFrame:
     """``season_index`` per ``category`` and ``month_of_year``, from daily searches. A category's mean index is 1."""
     by_month = (
         daily.where("search_volume > 0")
@@ -38,14 +38,7 @@ def season_indexes(daily: DataFrame, products: DataFrame, max_row_products: int
         )
     )
     profiles = materialize(with_catalog(by_month, products, "category"))
-    large = profiles.groupBy("category").count().where(f"count > {max_row_products}")
-    if large.isEmpty():
-        fitted = _fit_within_rows(profiles)
-    else:
-        hot = find_hot_keys(profiles, "category", max_row_products)
-        sized = salted_join(profiles, large, ["category"], hot, "product_id", "left")
-        across_tasks = _fit_across_tasks(materialize(sized.where("count IS NOT NULL")), hot)
-        fitted = _fit_within_rows(sized.where("count IS NULL")).unionByName(across_tasks)
+    fitted = _fit(profiles)
     mean_index = "aggregate(indexes, 0D, (total, index) -> total + index) / size(array_remove(month_days, 0L))"
     return (
         fitted.selectExpr("category", "indexes", "month_days", "posexplode(month_days) AS (month, product_days)")
@@ -56,49 +49,26 @@ def season_indexes(daily: DataFrame, products: DataFrame, max_row_products: int
     )
 
 
-def _fit_within_rows(profiles: DataFrame) -> DataFrame:
-    exposures = f"""aggregate(
-        transform(members, member -> struct(member.days, {_level("member.", "indexes")} AS level)),
-        array_repeat(0D, 12),
-        (sums, member) -> {_per_month(lambda month: f"sums[{month}] + member.days[{month}] * member.level")})"""
-    fitted = f"aggregate(sequence(1, {ITERATIONS}), {_NO_SEASON}, (indexes, step) -> {_next_indexes(exposures)})"
-    return (
-        profiles.groupBy("category")
-        .agg(*named(members="collect_list(struct(volume, days))", **_category_totals()))
-        .selectExpr("category", "month_days", f"{fitted} AS indexes")
+def _fit(profiles: DataFrame) -> DataFrame:
+    """Each category's ``indexes``. An iteration sums the profiles where they lie, and only the indexes move."""
+    level = f"volume / ({' + '.join(f'days[{month}] * indexes[{month}]' for month in _MONTHS)})"
+    # A month's searches over the sum of the levels of its product-days; 0 for a month that has none.
+    sums = named(
+        indexes=_per_month(lambda month: f"coalesce(try_divide(sum(volumes[{month}]), sum(days[{month}] * level)), 0)"),
+        month_days=_per_month(lambda month: f"sum(days[{month}])"),
     )
-
-
-def _fit_across_tasks(profiles: DataFrame, hot: HotKeys) -> DataFrame:
-    exposures = _per_month(lambda month: f"sum(days[{month}] * level)")
-    indexed = profiles.selectExpr("*", f"{_NO_SEASON} AS indexes")
-    for _ in range(ITERATIONS):
-        fitted = materialize(
-            indexed.selectExpr("*", f"{_level('', 'indexes')} AS level")
-            .groupBy("category")
-            .agg(*named(exposures=exposures, **_category_totals()))
-            .selectExpr("category", "month_days", f"{_next_indexes('exposures')} AS indexes")
-        )
-        indexed = salted_join(profiles, fitted.drop("month_days"), ["category"], hot, "product_id")
+    few_categories = profiles.select("category").distinct().count() <= MAX_BROADCAST_CATEGORIES
+    hot = {} if few_categories else find_hot_keys(profiles, "category")
+    indexed = profiles.selectExpr("*", "array_repeat(1D, 12) AS indexes")
+    for iteration in range(1, ITERATIONS + 1):
+        fitted = indexed.selectExpr("*", f"{level} AS level").groupBy("category").agg(*sums)
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            fitted = materialize(fitted)
+        indexes = fitted.drop("month_days")
+        lookup = indexes.hint("broadcast") if few_categories else indexes
+        indexed = salted_join(profiles, lookup, ["category"], hot, "product_id")
     return fitted
 
 
-def _category_totals() -> dict[str, str]:
-    return {
-        "month_days": _per_month(lambda month: f"sum(days[{month}])"),
-        "month_volumes": _per_month(lambda month: f"sum(volumes[{month}])"),
-    }
-
-
-def _level(owner: str, indexes: str) -> str:
-    """A product's searches over the sum of the indexes of its days."""
-    return f"{owner}volume / ({' + '.join(f'{owner}days[{month}] * {indexes}[{month}]' for month in _MONTHS)})"
-
-
-def _next_indexes(exposures: str) -> str:
-    """Each month's searches over the sum of the levels of its product-days; 0 for a month that has none."""
-    return f"zip_with(month_volumes, {exposures}, (volume, exposure) -> IF(volume > 0, volume / exposure, 0))"
-
-
 def _per_month(term: Callable[[int], str]) -> str:
     return f"array({', '.join(map(term, _MONTHS))})"

@@ -72,6 +72,7 @@ def test_season_indexes_equal_a_day_by_day_fit(spark, request, folder):
     assert_rows(plans.category_season_index(spark, data_dir), fitted_day_by_day(data_dir))
 
 
-def test_large_categories_get_the_same_indexes_when_fitted_across_tasks(spark, awkward_dir):
+def test_categories_get_the_same_indexes_when_they_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("product_signals.models.season_index.MAX_BROADCAST_CATEGORIES", 1)
     daily, products = daily_searches(read_table(spark, awkward_dir, SEARCH)), read_table(spark, awkward_dir, PRODUCTS)
-    assert_rows(season_indexes(daily, products, max_row_products=4), fitted_day_by_day(awkward_dir))
+    assert_rows(season_indexes(daily, products), fitted_day_by_day(awkward_dir))
