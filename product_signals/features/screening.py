@@ -33,22 +33,28 @@ def with_gate(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def passing_limits(products: DataFrame, thresholds: Thresholds, advertising: Advertising) -> DataFrame:
-    """The gate solved for price, unit cost and click cost in turn. A limit is null if no value of it would pass."""
+    """The gate solved for price, unit cost and click cost in turn. A limit is null if no value of it would pass.
+
+    A limit does not depend on the present value of what it limits, so a product without a price has a ``min_price``.
+    """
     # The dearest click that one unit of margin pays for, with the margin of safety that the gate asks for.
     safe_share = literal(advertising.safety_factor * advertising.conversion_rate)
     cpc_per_margin = f"IF({safe_share} > 0, try_divide({safe_share}, {literal(thresholds.mos_cpc_ratio)}), NULL)"
-    needed = f"greatest({literal(thresholds.unit_margin_min)}, cpc_p70 / cpc_per_margin)"
+    margin = f"greatest({literal(thresholds.unit_margin_min)}, cpc_p70 / cpc_per_margin)"
+    # What a unit's proceeds must cover besides its cost: the other charges, and the margin that passes both checks.
+    to_cover = f"IF(cpc_p70 > 0 AND cpc_per_margin > 0, fba_fee + returns_cost + promo_drag + {margin}, NULL)"
+    left_for_cost = "asp_7d * (1 - referral_fee_pct) - to_cover"
     return (
         with_gate(products, thresholds)
-        .selectExpr("*", f"{cpc_per_margin} AS cpc_per_margin")
-        .selectExpr("*", f"IF(cpc_p70 > 0 AND cpc_per_margin > 0, unit_margin_pre_ads - {needed}, NULL) AS headroom")
+        .selectExpr("*", f"{cpc_per_margin} AS cpc_per_margin", "coalesce(landed, cogs) AS unit_cost")
+        .selectExpr("*", f"{to_cover} AS to_cover")
         .selectExpr(
             "product_id",
             "gate_pass",
             "asp_7d",
-            "IF(referral_fee_pct < 1, asp_7d - headroom / (1 - referral_fee_pct), NULL) AS min_price",
-            "coalesce(landed, cogs) AS unit_cost",
-            "IF(unit_cost + headroom >= 0, unit_cost + headroom, NULL) AS max_unit_cost",
+            "IF(referral_fee_pct < 1, (unit_cost + to_cover) / (1 - referral_fee_pct), NULL) AS min_price",
+            "unit_cost",
+            f"IF({left_for_cost} >= 0, {left_for_cost}, NULL) AS max_unit_cost",
             "cpc_p70",
             "IF(margin_ok AND unit_margin_pre_ads > 0, unit_margin_pre_ads * cpc_per_margin, NULL) AS max_cpc_p70",
         )

@@ -1,6 +1,6 @@
 WITH needs AS (
     SELECT *, coalesce(landed, cogs) AS unit_cost,
-        CASE WHEN mos_cpc_ratio IS NOT NULL THEN greatest(8, 1.15 * cpc_p70 / (0.8 * 0.05)) END
+        CASE WHEN cpc_p70 > 0 THEN greatest(8, 1.15 * cpc_p70 / (0.8 * 0.05)) END
             + fba_fee + returns_cost + promo_drag AS to_cover
     FROM {{current_economics}}
 )
