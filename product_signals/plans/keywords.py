@@ -42,17 +42,15 @@ def demand_by_keyword_intent(spark: SparkSession, data_dir: str, output_dir: str
 def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct keywords, estimated, and products each category covers per month.
 
-    Keywords are sketched per product and month before the catalogue is joined, so no keyword text is shuffled.
+    Keywords are sketched per product and month where they are read, so only sketches are shuffled.
     They are hashed first, because the sketch would skip the empty keyword.
     """
     tables = read_tables(spark, data_dir, [SEARCH, PRODUCTS])
     product_months = (
         identified(tables[SEARCH])
         .selectExpr("*", "trunc(date, 'month') AS month_start", "nvl2(keyword, xxhash64(keyword), NULL) AS term")
-        .groupBy("product_id", "month_start", "term")
-        .count()
         .groupBy("product_id", "month_start")
-        .agg(*named(row_count="sum(count)", keywords=f"hll_sketch_agg(term, {SKETCH_BITS})"))
+        .agg(*named(row_count="count(*)", keywords=f"hll_sketch_agg(term, {SKETCH_BITS})"))
     )
     return (
         with_catalog(product_months, tables[PRODUCTS], "category")
