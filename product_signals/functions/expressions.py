@@ -43,6 +43,11 @@ def date_array(days: Iterable[dt.date]) -> str:
     return f"CAST(array_remove(split('{','.join(map(str, sorted(set(days))))}', ','), '') AS array<date>)"
 
 
+def utc_day(timestamp: str) -> str:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity, so one comparison does both."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,15 @@ class Folder:
         """The path in full, with its file system."""
         return self._system.makeQualified(self._location).toString()
 
+    def holds(self, uris: Iterable[str]) -> bool:
+        """Whether any of these full paths is this one or lies inside it, also by way of a local symbolic link."""
+        own = _resolved(self.uri())
+        return any(_resolved(uri).startswith(own) for uri in uris)
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._location)
+
     def is_folder(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._system.isDirectory(self._location)
@@ -65,3 +76,9 @@ class OwnFolder(Folder):
 def unique_path(parent: str, label: str) -> str:
     """A path under ``parent`` that no other run uses."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def _resolved(uri: str) -> str:
+    scheme, _, path = uri.partition(":")
+    path = os.path.realpath(path) if scheme == "file" else path
+    return f"{scheme}:/{path.strip('/')}/"

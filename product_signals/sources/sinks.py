@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,7 +32,11 @@ class HistoryAppendError(RuntimeError):
 
 
 def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with the rows, creating missing folders, and return it as stored."""
+    """Replace the table at ``path`` with the rows, creating missing folders, and return it as stored.
+
+    A path that holds any of the rows' own input files is refused, because they would be deleted before being read.
+    """
+    _refuse_own_input(rows, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return read_back(rows, path, partition_by)
 
@@ -40,7 +45,7 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which is written from the rows only if no earlier run finished writing it."""
     folder = Folder(rows.sparkSession, path)
     if not folder.has(_COMPLETE):
-        rows.write.parquet(path, mode="overwrite")
+        write_snapshot(rows, path)
         folder.mark(_COMPLETE)
     return read_back(rows, path)
 
@@ -79,6 +84,7 @@ def list_in_catalog(stored: DataFrame, name: str, path: str, partition_by: str |
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that the rows fall in and keep all others, so that repeating the write is harmless."""
+    _refuse_own_input(rows, path)
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
@@ -98,18 +104,23 @@ def publish(
 
     The history is fed from the stored snapshot, so the rows are computed once.
     """
-    snapshot_path = table_path(f"{output_dir}/snapshot", table)
-    snapshot = write_snapshot(rows, snapshot_path)
+    latest = snapshot_path(output_dir, table)
+    snapshot = write_snapshot(rows, latest)
     if not settings.append_history:
-        return Published(snapshot_path, snapshot, None)
+        return Published(latest, snapshot, None)
     path = history_path(output_dir, table)
     try:
         history = append_history(snapshot, path, history_partition)
     except (SchemaError, PySparkException, Py4JJavaError) as error:
-        raise HistoryAppendError(f"wrote {snapshot_path}, but could not append to {path}: {error}") from error
+        raise HistoryAppendError(f"wrote {latest}, but could not append to {path}: {error}") from error
     if settings.history_database:
         list_in_catalog(history, f"{settings.history_database}.{table}", path, history_partition)
-    return Published(snapshot_path, snapshot, history)
+    return Published(latest, snapshot, history)
+
+
+def snapshot_path(output_dir: str, table: str) -> str:
+    """Where ``publish`` keeps a table's latest rows."""
+    return table_path(f"{output_dir}/snapshot", table)
 
 
 def history_path(output_dir: str, table: str) -> str:
@@ -121,3 +132,9 @@ def read_back(written: DataFrame, path: str, partition_by: str | None = None) ->
     """The table at ``path`` with the columns of the rows written to it, even if there were none."""
     stored = written.sparkSession.read.schema(written.schema).parquet(path)
     return stored.to(written.schema.toNullable()) if partition_by else stored
+
+
+def _refuse_own_input(rows: DataFrame, path: str) -> None:
+    target = Folder(rows.sparkSession, path)
+    if target.exists() and target.holds(map(unquote, rows.inputFiles())):
+        raise ValueError(f"cannot overwrite {path}, which holds this job's input; choose another output folder")

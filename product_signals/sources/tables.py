@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,13 @@ from product_signals.sources.schemas import SCHEMAS, SchemaError, column_types
 TOLERATED_COLUMNS = ("engagement_rate",)
 
 
+class MissingTableError(SchemaError):
+    """A table has no files."""
+
+    def __init__(self, table: str, path: str) -> None:
+        super().__init__(f"table {table} is missing: no Parquet data at {path}")
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"
@@ -28,7 +36,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise _missing(table, path) from error
+            raise MissingTableError(table, path) from error
         raise
 
 
@@ -63,6 +71,17 @@ def require_columns(table: str, present: Iterable[str]) -> None:
         raise SchemaError(f"table {table} lacks the columns: {', '.join(absent)}")
 
 
+def require_types(table: str, stored_types: Mapping[str, str]) -> None:
+    """Raise a ``SchemaError`` unless every declared column that is present has its declared type."""
+    wrong = [
+        f"{field.name} is {stored_types[field.name]}, not {field.data_type}"
+        for field in SCHEMAS[table]
+        if stored_types.get(field.name, "void").removesuffix("_ntz") not in (field.data_type, "void")
+    ]
+    if wrong:
+        raise SchemaError(f"table {table} has columns of other types: {'; '.join(wrong)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with its declared schema."""
     return conform(read_as_stored(spark, data_dir, table), table)
@@ -77,28 +96,30 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
 def read_or_empty(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The given columns, by name and type, of a job's stored table; no rows if nothing has been stored yet."""
     if Folder(spark, path).is_folder():
-        return spark.read.schema(_ddl(columns)).parquet(path)
+        return spark.read.schema(ddl(columns)).parquet(path)
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A table with its declared schema, as a stream of the files that arrive in its folder."""
+    """A table with its declared schema, as a stream of the files that arrive in its folder.
+
+    A column that the files present at the start lack is a ``SchemaError``, where the stream would read it as null.
+    """
+    with suppress(MissingTableError):
+        require_columns(table, [*read_as_stored(spark, data_dir, table).columns, *TOLERATED_COLUMNS])
     # By default the source skips files a week older than the newest, but a late file must count like any other.
-    reader = spark.readStream.schema(_ddl(column_types(table))).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(ddl(column_types(table))).option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     path = table_path(data_dir, table)
     if Folder(spark, path).is_folder():
         return reader.parquet(path)
     if not Folder(spark, str(data_dir)).has(f"{table}.parquet"):
-        raise _missing(table, path)
+        raise MissingTableError(table, path)
     # The file source takes folders and patterns only, so a single file is named by a pattern that matches just it.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
-def _ddl(columns: Mapping[str, str]) -> str:
+def ddl(columns: Mapping[str, str]) -> str:
+    """Names and types as a schema for Spark's readers."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
-
-
-def _missing(table: str, path: str) -> SchemaError:
-    return SchemaError(f"table {table} is missing: no Parquet data at {path}")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,35 +14,40 @@ from product_signals.sources.files import Folder, OwnFolder, unique_path
 from product_signals.sources.sinks import write_snapshot
 
 
-def on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in local mode rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may go without naming one."""
+    """The folder that every executor can reach. Only a session in local mode may go without naming one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not on_one_machine(spark):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="product-signals-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
-def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str:
-    """Where a job stores its tables: ``output_dir``, or a new folder in the shared space if none is given.
+@cache
+def _local_root() -> str:
+    """A new temporary folder, which is removed when the program ends."""
+    folder = tempfile.TemporaryDirectory(prefix="product-signals-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
 
-    The data folder is refused, because many stored tables have the name of the input that they would replace.
-    """
+
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str:
+    """Where a job stores its tables: ``output_dir``, or a new folder in the shared space if none is given."""
     if not output_dir:
         return unique_path(shared_root(spark), job)
-    if Folder(spark, str(output_dir)).uri() == Folder(spark, str(data_dir)).uri():
-        raise ValueError(f"the output folder must not be the data folder: {output_dir}")
+    refuse_data_folder(spark, data_dir, output_dir)
     return str(output_dir)
 
 
+def refuse_data_folder(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Refuse to store tables in the data folder, because many have the name of the input that they would replace."""
+    output, data = Folder(spark, str(folder)), Folder(spark, str(data_dir))
+    if output.holds([data.uri()]) and data.holds([output.uri()]):
+        raise ValueError(f"the output folder must not be the data folder: {folder}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared space that is removed when the block ends."""
