@@ -22,7 +22,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _KEEP_HISTORY = ("publish_features", "load_raw_tables", "score_products", "prediction_reasons", "product_decisions")
-_PASSED_AS_GIVEN = ("cutoff", "cutoffs", "days", "max_lateness_days")
+_PASSED_AS_GIVEN = ("cutoff", "cutoffs", "days", "prefix")
 
 log = logging.getLogger("product_signals")
 
@@ -73,8 +73,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Container[str]) -
         command.add_argument("--days", type=int, help="length of the job's period")
     if "settings" in parameters:
         command.add_argument("--config", type=_checked(load_settings), default=DEFAULTS, help="TOML or YAML settings")
-    if "max_lateness_days" in parameters:
-        command.add_argument("--max-lateness-days", type=int, help="bound the state by dropping rows later than this")
+    if "prefix" in parameters:
+        command.add_argument("--prefix", help="start of the run id, which tells runs on one cutoff apart")
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
         command.add_argument("--interval", help="keep running, and look for new files this often, such as '5 minutes'")

@@ -11,34 +11,51 @@ from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.operators.timeseries import PRODUCT_KEYWORD, identified
 from product_signals.plans.inputs import open_at_cutoff
 from product_signals.settings import DEFAULTS, Settings
+from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.schemas import PPC, SEARCH
 from product_signals.sources.sinks import write_once
-from product_signals.sources.tables import stream_table, table_path
+from product_signals.sources.tables import read_or_empty, stream_table, table_path
 from product_signals.sources.workspace import output_folder
-from product_signals.streaming.running import CATCH_UP, Pace, append_to_table, with_event_time
+from product_signals.streaming.running import CATCH_UP, Pace, append_batch, for_each_batch, on_same_days
 
-_KEYWORD_DAY = (*PRODUCT_KEYWORD, "date")
-_STATE_KEY = [*_KEYWORD_DAY, "event_time"]
-# Stored state must mean the same after a restart in another time zone.
-_MIDNIGHT_UTC = "timestamp_seconds(unix_date(date) * 86400L)"
+_KEYWORD_DAY = {"product_id": "string", "keyword": "string", "date": "date"}
+_MONTH = "trunc(date, 'month') AS month"
+_SPEND = {**_KEYWORD_DAY, "search_volume": "bigint", "cpc_p70": "double", "est_spend": "double"}
+_EITHER_SIDE = {
+    **_KEYWORD_DAY,
+    "search_volume": "bigint",
+    "cpc_p70": "double",
+    "click_share": "double",
+    "is_search": "boolean",
+    "batch_id": "bigint",
+    "arrival": "bigint",
+    "month": "date",
+}
 
 
 def stream_search_cpc_join(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_lateness_days: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match searches with the click costs of the same product, keyword and day, and store the estimated ad spend.
 
-    Either row of a pair may come first, by any margin unless ``max_lateness_days`` limits it.
+    Either row of a pair may come first, by any margin. Both sides are stored by month, and a batch joins only its own
+    rows with the stored ones of the days that it touches.
     """
-    searches, clicks = (_keyword_days(spark, data_dir, table, pace, max_lateness_days) for table in (SEARCH, PPC))
-    spend = searches.join(clicks, _STATE_KEY).selectExpr(
-        *_KEYWORD_DAY, "search_volume", "cpc_p70", "search_volume * click_share * cpc_p70 AS est_spend"
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "ad_spend")
+    sides = ChangeLog(spark, f"{path}.sides", _EITHER_SIDE, partition_by="month")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrival = f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS arrival"
+        sides.add(batch_id, batch.selectExpr("*", *arrival, _MONTH))
+        known = sides.read(batch_id + 1).where(on_same_days(batch))
+        append_batch(_new_matches(known, batch_id), path, batch_id)
+
+    searches, clicks = (
+        _keyword_days(spark, data_dir, table, pace).selectExpr("*", f"{table == SEARCH} AS is_search")
+        for table in (SEARCH, PPC)
     )
-    return append_to_table(spend, table_path(output_folder(spark, data_dir, output_dir, "stream"), "ad_spend"), pace)
+    for_each_batch(searches.unionByName(clicks, allowMissingColumns=True), match, path, pace)
+    return read_or_empty(spark, path, _SPEND).select(*_SPEND)
 
 
 def stream_cpc_alerts(
@@ -46,7 +63,6 @@ def stream_cpc_alerts(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    max_lateness_days: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store one alert per product, keyword and day whose click cost is above the product's highest safe bid.
@@ -56,17 +72,37 @@ def stream_cpc_alerts(
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "cpc_alerts")
     tables, day = open_at_cutoff(spark, data_dir, ECONOMICS_INPUTS.tables, None)
     bids = write_once(safe_bids(tables, day, settings.advertising), f"{path}.bids")
-    clicks = _keyword_days(spark, data_dir, PPC, pace, max_lateness_days)
-    alerts = (
-        salted_join(clicks, bids, ["product_id"], find_hot_keys(tables[PPC], "product_id"), "keyword, date")
-        .where(f"cpc_p70 > 0 AND cpc_p70 - max_cpc > {literal(TOLERANCE)}")
-        .selectExpr(*_STATE_KEY, "max_cpc")
-        .dropDuplicates(_STATE_KEY)
-        .drop("event_time")
-    )
-    return append_to_table(alerts, path, pace)
+    hot = find_hot_keys(tables[PPC], "product_id")
+    raised = ChangeLog(spark, f"{path}.raised", {**_KEYWORD_DAY, "month": "date"}, partition_by="month")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        alerts = (
+            salted_join(batch, bids, ["product_id"], hot, "keyword, date")
+            .where(f"cpc_p70 > 0 AND cpc_p70 - max_cpc > {literal(TOLERANCE)}")
+            .select(*_KEYWORD_DAY, "max_cpc")
+            .distinct()
+            .join(raised.read(batch_id).where(on_same_days(batch)), list(_KEYWORD_DAY), "left_anti")
+        )
+        raised.add(batch_id, append_batch(alerts, path, batch_id).selectExpr("*", _MONTH))
+
+    for_each_batch(_keyword_days(spark, data_dir, PPC, pace), alert, path, pace)
+    return read_or_empty(spark, path, {**_KEYWORD_DAY, "max_cpc": "double"}).drop("batch_id")
+
+
+def _keyword_days(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
+    return finite_numbers(identified(stream_table(spark, data_dir, table, pace.max_files_per_batch), PRODUCT_KEYWORD))
+
+
+def _new_matches(known: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs with a row of this batch. The searches of a much repeated key are spread over many tasks."""
+    keys = ["key_hash", *_KEYWORD_DAY]
+    hashed = known.selectExpr("*", f"xxhash64({', '.join(_KEYWORD_DAY)}) AS key_hash", f"batch_id = {batch_id} AS new")
+    searches, clicks = hashed.where("is_search"), hashed.where("NOT is_search")
+    hot = find_hot_keys(searches, "key_hash")
 
+    def pairs(some_searches: DataFrame, some_clicks: DataFrame) -> DataFrame:
+        costs = some_clicks.select(*keys, "cpc_p70", "click_share")
+        return salted_join(some_searches.select(*keys, "search_volume", "arrival"), costs, keys, hot, "arrival")
 
-def _keyword_days(spark: SparkSession, data_dir: str, table: str, pace: Pace, lateness: int | None) -> DataFrame:
-    rows = identified(stream_table(spark, data_dir, table, pace.max_files_per_batch), PRODUCT_KEYWORD)
-    return with_event_time(finite_numbers(rows), _MIDNIGHT_UTC, lateness)
+    matched = pairs(searches.where("new"), clicks).unionByName(pairs(searches.where("NOT new"), clicks.where("new")))
+    return matched.selectExpr("*", "search_volume * click_share * cpc_p70 AS est_spend").select(*_SPEND)

@@ -4,38 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from product_signals.functions.expressions import named
+from product_signals.functions.expressions import named, utc_day
 from product_signals.operators.frames import union_all
+from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.feed import QUARANTINE, check_records, store_routed
 from product_signals.sources.schemas import FEED, FEED_TARGETS
 from product_signals.sources.sinks import write_snapshot
 from product_signals.sources.tables import read_or_empty, stream_table, table_path
 from product_signals.sources.workspace import output_folder, scratch_folder
-from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch, with_event_time
+from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch, on_same_days
+
+_DAY_RECEIVED = f"{utc_day('received_at')} AS day"
 
 
 def stream_ingest_feed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_lateness_days: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Route each arriving record, once, to its typed table or the quarantine, and count what is stored.
 
-    The stream remembers every record id, unless ``max_lateness_days`` limits that, so a redelivery is never stored.
-    Each batch adds one ``batch_id`` partition to every table, and a replayed batch overwrites its own.
+    A redelivery is a copy, with the time of the original, so a batch is checked only against the stored ids of its
+    own days. Each batch adds one ``batch_id`` partition to every table, and a replayed batch overwrites its own.
     """
     folder = output_folder(spark, data_dir, output_dir, "stream")
+    columns = {"record_id": "bigint", "day": "date", "month": "date"}
+    seen = ChangeLog(spark, f"{folder}/{FEED}", columns, partition_by="month")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        earlier = seen.read(batch_id).where(on_same_days(batch.selectExpr(_DAY_RECEIVED), "day"))
+        new = batch.distinct().join(earlier, "record_id", "left_anti")
         with scratch_folder(spark) as scratch:
-            checked = write_snapshot(check_records(batch), scratch, partition_by="route")
+            checked = write_snapshot(check_records(new), scratch, partition_by="route")
             store_routed(checked, folder, f"batch_id={batch_id}")
+            seen.add(batch_id, checked.selectExpr("record_id", _DAY_RECEIVED, "trunc(day, 'month') AS month"))
 
-    feed = stream_table(spark, data_dir, FEED, pace.max_files_per_batch)
-    records = with_event_time(feed, "received_at", max_lateness_days).dropDuplicates(["record_id", "event_time"])
-    for_each_batch(records, store, f"{folder}/{FEED}", pace)
+    for_each_batch(stream_table(spark, data_dir, FEED, pace.max_files_per_batch), store, seen.path, pace)
     return _stored_counts(spark, folder)
 
 

@@ -8,11 +8,11 @@ from product_signals.features.reviews import READING_ORDER
 from product_signals.functions.expressions import named
 from product_signals.operators.frames import finite_numbers
 from product_signals.operators.timeseries import PRODUCT, identified, last_rows, latest_rows
-from product_signals.sources.keyed_table import KeyedTable, by_hash
+from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.schemas import COSTS, REVIEWS, column_types
 from product_signals.sources.tables import stream_table, table_path
 from product_signals.sources.workspace import output_folder
-from product_signals.streaming.running import CATCH_UP, Pace, fold_once, for_each_batch
+from product_signals.streaming.running import CATCH_UP, Pace, keep_current
 
 
 def stream_latest_costs(
@@ -20,10 +20,8 @@ def stream_latest_costs(
 ) -> DataFrame:
     """Keep a table of each product's newest cost row, which a late older row never overwrites, and return it."""
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "current_costs")
-    current = KeyedTable(spark, path, column_types(COSTS), PRODUCT, by_hash("product_id"))
-    newest = latest_rows(finite_numbers(stream_table(spark, data_dir, COSTS, pace.max_files_per_batch)))
-    for_each_batch(newest, lambda changed, _: current.upsert(changed), path, pace)
-    return current.read()
+    current = ChangeLog(spark, path, column_types(COSTS), latest_rows)
+    return keep_current(current, finite_numbers(stream_table(spark, data_dir, COSTS, pace.max_files_per_batch)), pace)
 
 
 def stream_review_last_delta(
@@ -33,34 +31,17 @@ def stream_review_last_delta(
 
     A product's last two readings are all that any later row can be compared with, so only they are kept.
     """
-    columns = {
-        "product_id": "string",
-        "date": "date",
-        "total_reviews": "bigint",
-        "rv_micro": "double",
-        "readings": "array<struct<date: date, total_reviews: bigint>>",
-        "batch_id": "bigint",
-    }
-    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "review_last_delta")
-    current = KeyedTable(spark, path, columns, PRODUCT, by_hash("product_id"))
-
-    def fold(rows: DataFrame) -> DataFrame:
-        both = named(candidates="flatten(collect_list(readings))", batch_id="max(batch_id)")
-        return _with_last_delta(rows.groupBy(*PRODUCT).agg(*both))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        newest = last_rows(batch, PRODUCT, READING_ORDER, 2).groupBy(*PRODUCT)
-        changes = _with_last_delta(newest.agg(*named(candidates="collect_list(struct(date, total_reviews))")))
-        fold_once(current, batch_id, changes, fold)
 
-    for_each_batch(identified(stream_table(spark, data_dir, REVIEWS, pace.max_files_per_batch)), update, path, pace)
-    return current.read().drop("readings", "batch_id")
+    def last_two(readings: DataFrame) -> DataFrame:
+        return last_rows(readings, PRODUCT, READING_ORDER, 2).drop("recency")
 
-
-def _with_last_delta(products: DataFrame) -> DataFrame:
-    return products.selectExpr("*", "slice(sort_array(candidates, false), 1, 2) AS readings").selectExpr(
-        "* EXCEPT (candidates)",
-        "readings[0].date AS date",
-        "readings[0].total_reviews AS total_reviews",
-        "double(readings[0].total_reviews - get(readings, 1).total_reviews) AS rv_micro",
+    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "review_last_delta")
+    current = ChangeLog(spark, path, {"product_id": "string", "date": "date", "total_reviews": "bigint"}, last_two)
+    reading = f"struct({', '.join(READING_ORDER)})"
+    step = f"IF(count(*) = 2, double(max({reading}).total_reviews - min({reading}).total_reviews), NULL)"
+    return (
+        keep_current(current, identified(stream_table(spark, data_dir, REVIEWS, pace.max_files_per_batch)), pace)
+        .groupBy(*PRODUCT)
+        .agg(*named(last=f"max({reading})", rv_micro=step))
+        .select(*PRODUCT, "last.*", "rv_micro")
     )

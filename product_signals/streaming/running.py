@@ -1,28 +1,20 @@
-"""Start streaming queries so that they can be stopped and resumed at any point."""
+"""Run streaming queries so that they can be stopped and resumed at any point.
+
+A row counts however late it comes, so no watermark could ever expire what a stream knows. The streams therefore keep
+nothing in a state store: each batch is combined with stored tables, of which it reads only what it needs.
+"""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
+from product_signals.functions.expressions import literal
+from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.files import Folder
-from product_signals.sources.keyed_table import KeyedTable
-from product_signals.sources.sinks import read_back
-from product_signals.sources.workspace import on_one_machine
-
-# State that never expires would outgrow the heap, so it goes to RocksDB, which is spared a read before each write.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
+from product_signals.sources.sinks import write_snapshot
 
 
 @dataclass(frozen=True)
@@ -40,66 +32,32 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def with_event_time(stream: DataFrame, timestamp: str, max_lateness_days: int | None) -> DataFrame:
-    """Add ``event_time``, to be made part of the key of a join or of a search for repeats.
-
-    With ``max_lateness_days``, state that much older than the newest row expires, and rows that late are dropped.
-    Without it nothing is dropped, and the state keeps growing.
-    """
-    timed = stream.selectExpr("*", f"{timestamp} AS event_time")
-    return timed if max_lateness_days is None else timed.withWatermark("event_time", f"{max_lateness_days} days")
-
-
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], path: str, pace: Pace) -> None:
     """Pass every micro-batch to ``store``, which writes to ``path`` and must tolerate seeing its last batch again."""
-    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(store), path, pace)
-
-
-def append_to_table(stream: DataFrame, path: str, pace: Pace) -> DataFrame:
-    """Append the stream's rows to a Parquet table exactly once, and return the table."""
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), path, pace)
-    return read_back(stream, path)
-
-
-def fold_once(table: KeyedTable, batch_id: int, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold a batch's changes into a table where counting them twice would be wrong.
-
-    Each row records the last ``batch_id`` that went into it, so a replayed batch skips the rows it already reached.
-    ``fold`` reduces a key's stored row and its change to one row, keeping the greater ``batch_id``.
-    """
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        unseen = new.join(stored.where(f"batch_id >= {batch_id}"), list(table.keys), "left_anti")
-        return fold(stored.unionByName(unseen))
-
-    table.merge(changes.selectExpr("*", f"{batch_id}L AS batch_id"), combine)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
-    checkpoint = f"{path}.checkpoint"
+    spark, checkpoint = stream.sparkSession, f"{path}.checkpoint"
     if Folder(spark, path).is_folder() and not Folder(spark, checkpoint).is_folder():
         raise ValueError(f"{path} exists without {checkpoint}, so there is no telling which rows it already holds")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _STARTING, _state_defaults(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open while a query starts, which is when it copies them."""
-    defaults = dict(_STATE_DEFAULTS)
-    if on_one_machine(spark):
-        # Each shuffle partition gets state stores of its own, and adaptive execution cannot merge them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+def keep_current(table: ChangeLog, changes: DataFrame, pace: Pace) -> DataFrame:
+    """Fold a stream of changes into a table, and return the table."""
+    for_each_batch(changes, lambda batch, batch_id: table.add(batch_id, batch), table.path, pace)
+    return table.read()
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a batch's rows to a table as a partition that a replay of the batch replaces, and return them as stored."""
+    return write_snapshot(rows, f"{path}/batch_id={batch_id}")
+
+
+def on_same_days(batch: DataFrame, date: str = "date") -> str:
+    """A condition for the stored rows, partitioned by ``month``, on a batch's days. The calendar bounds its size."""
+    days = {row[0] for row in batch.select(date).distinct().collect()} - {None}
+    values = {"month": {day.replace(day=1) for day in days}, date: days}
+    return " AND ".join(f"{name} IN ({', '.join(map(literal, some)) or 'NULL'})" for name, some in values.items())

@@ -1,8 +1,4 @@
-"""Running totals of searches and mentions.
-
-A row counts however late it comes, so no watermark could ever expire a total. The totals therefore live in their
-stored tables rather than in a state store: each batch is aggregated alone and added to the months that it touches.
-"""
+"""Running totals of searches and mentions. Each batch is summed alone, and added to the stored sums on reading."""
 
 from __future__ import annotations
 
@@ -13,26 +9,26 @@ from product_signals.features.social import BUZZ
 from product_signals.functions.expressions import literal, named
 from product_signals.operators.timeseries import identified, latest_date, trailing_window
 from product_signals.operators.trailing import PRODUCT_DAY
+from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.files import Folder
-from product_signals.sources.keyed_table import KeyedTable, by_month
 from product_signals.sources.schemas import SEARCH, SOCIAL
 from product_signals.sources.sinks import write_snapshot
 from product_signals.sources.tables import stream_table, table_path
 from product_signals.sources.workspace import output_folder
-from product_signals.streaming.running import CATCH_UP, Pace, fold_once, for_each_batch
+from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch, keep_current
 
 SLIDING_DAYS = 7
 
+_DAILY_SEARCHES = {"product_id": "string", "date": "date", "search_volume": "bigint", "row_count": "bigint"}
+
 
 def stream_daily_search_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each product's daily search total up to date as keyword rows arrive, and return the stored totals."""
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "daily_search_volume")
-    totals = _daily_search_table(spark, path)
-    searches = identified(stream_table(spark, data_dir, SEARCH, pace.max_files_per_batch))
-    for_each_batch(searches, lambda batch, batch_id: _add_searches(totals, batch, batch_id), path, pace)
-    return totals.read().drop("batch_id")
+    searches = identified(_search_counts(spark, data_dir, pace))
+    return keep_current(ChangeLog(spark, path, _DAILY_SEARCHES, _summed_by_day), searches, pace)
 
 
 def stream_trend_momentum(
@@ -40,24 +36,28 @@ def stream_trend_momentum(
 ) -> DataFrame:
     """Keep a snapshot of search momentum at the latest date seen, and return it. Lapsed products drop out of it.
 
-    The cutoff only moves forward, so a batch's rows from before its own last 30 days are not even stored.
+    The cutoff only moves forward, so days that can no longer count are left out whenever daily sums are stored.
     """
+
+    def recent_days(searches: DataFrame) -> DataFrame:
+        # Rows without a product are kept, because they too move the cutoff.
+        return _summed_by_day(trailing_window(searches, latest_date(searches), TRACKING_DAYS))
+
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "trend_momentum")
-    recent = _daily_search_table(spark, f"{path}.days")
+    recent = ChangeLog(spark, f"{path}.days", _DAILY_SEARCHES, recent_days)
 
     def momentum() -> DataFrame:
-        cutoff = latest_date(recent.read(recent.partitions()[-1:]))
         searches = recent.read().selectExpr("*", "string(NULL) AS keyword")
+        cutoff = latest_date(searches)
         return TREND_MOMENTUM.at({SEARCH: searches}, cutoff).selectExpr(
             "product_id", f"date({literal(cutoff)}) AS date", "* EXCEPT (product_id, trend_accel_7to3)"
         )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        # Rows without a product are kept, because they too move the cutoff.
-        _add_searches(recent, trailing_window(batch, latest_date(batch), TRACKING_DAYS), batch_id)
+        recent.add(batch_id, batch)
         write_snapshot(momentum(), path)
 
-    for_each_batch(stream_table(spark, data_dir, SEARCH, pace.max_files_per_batch), refresh, path, pace)
+    for_each_batch(_search_counts(spark, data_dir, pace), refresh, path, pace)
     return spark.read.parquet(path) if Folder(spark, path).is_folder() else momentum()
 
 
@@ -65,48 +65,23 @@ def stream_sliding_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each product's mentions and mean engagement for every seven-day window, and return the stored windows."""
-    keys = ("product_id", "window_end")
-    columns = {
-        "product_id": "string",
-        "window_end": "date",
-        "mentions": "bigint",
-        "engagement_avg": "double",
-        "engagement": "double",
-        "engagement_rows": "bigint",
-        "batch_id": "bigint",
-    }
+    keys = {"product_id": "string", "window_end": "date"}
+    sums = {"mentions": "bigint", "engagement": "double", "engagement_rows": "bigint"}
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "sliding_mentions")
-    windows = KeyedTable(spark, path, columns, keys, by_month("window_end"))
-    sums = {**BUZZ.daily, "engagement_avg": "try_divide(sum(engagement), sum(engagement_rows))"}
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*named(**sums, batch_id="max(batch_id)"))
-
-    def add_mentions(batch: DataFrame, batch_id: int) -> None:
-        fold_once(windows, batch_id, batch.groupBy(*keys).agg(*named(**sums)), fold)
+    windows = ChangeLog(spark, path, keys | sums, lambda rows: rows.groupBy(*keys).agg(*named(**BUZZ.daily)))
 
     social = stream_table(spark, data_dir, SOCIAL, pace.max_files_per_batch)
     window_ends = ", ".join(f"date_add(date, {days})" for days in range(SLIDING_DAYS))
     in_windows = BUZZ.rows(social).selectExpr("*", f"explode(array({window_ends})) AS window_end")
-    for_each_batch(in_windows, add_mentions, path, pace)
-    return windows.read().selectExpr(*keys, "mentions", "engagement_avg")
-
+    return keep_current(windows, in_windows, pace).selectExpr(
+        *keys, "mentions", "try_divide(engagement, engagement_rows) AS engagement_avg"
+    )
 
-def _daily_search_table(spark: SparkSession, path: str) -> KeyedTable:
-    columns = {
-        "product_id": "string",
-        "date": "date",
-        "search_volume": "bigint",
-        "row_count": "bigint",
-        "batch_id": "bigint",
-    }
-    return KeyedTable(spark, path, columns, PRODUCT_DAY, by_month())
 
+def _search_counts(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    searches = stream_table(spark, data_dir, SEARCH, pace.max_files_per_batch)
+    return searches.selectExpr(*PRODUCT_DAY, "coalesce(search_volume, 0) AS search_volume", "1L AS row_count")
 
-def _add_searches(totals: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    def fold(rows: DataFrame) -> DataFrame:
-        sums = named(search_volume="sum(search_volume)", row_count="sum(row_count)", batch_id="max(batch_id)")
-        return rows.groupBy(*PRODUCT_DAY).agg(*sums)
 
-    sums = named(search_volume="sum(coalesce(search_volume, 0))", row_count="count(*)")
-    fold_once(totals, batch_id, batch.groupBy(*PRODUCT_DAY).agg(*sums), fold)
+def _summed_by_day(searches: DataFrame) -> DataFrame:
+    return searches.groupBy(*PRODUCT_DAY).agg(*named(search_volume="sum(search_volume)", row_count="sum(row_count)"))

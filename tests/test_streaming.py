@@ -6,14 +6,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from product_signals import streaming
-from product_signals.sources.schemas import COSTS, FEED, PPC, REVIEWS, SEARCH, SOCIAL
+from product_signals.sources.change_log import ChangeLog
+from product_signals.sources.schemas import COSTS, FEED, PPC, REVIEWS, SEARCH, SOCIAL, SchemaError
 from product_signals.specs import spec_sql
 from product_signals.streaming.running import Pace
 from tests.awkward_data import awkward_tables
-from tests.support import CUTOFF, add_file, ago, assert_matches_sql, assert_rows, write_tables
+from tests.support import CUTOFF, add_file, ago, assert_matches_sql, assert_rows, frame, write_tables
 
 STREAMED_TABLES = {
     "stream_cpc_alerts": [PPC],
@@ -80,21 +82,53 @@ def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark,
         assert_rows(job.result(), [("p", CUTOFF, 3, 2)])
 
 
-@pytest.mark.parametrize(("max_lateness_days", "matched_ages"), [(None, [5, 400]), (60, [5])])
-def test_late_rows_are_dropped_only_on_request(spark, tmp_path, max_lateness_days, matched_ages):
-    def click(age: int) -> tuple:
-        return "p", "a", ago(age), 1.0, 2.0, 3.0, 0.5
+def click(age: int) -> tuple:
+    return "p", "a", ago(age), 1.0, 2.0, 3.0, 0.5
 
+
+def test_a_row_400_days_late_is_matched_once_without_a_state_store(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {SEARCH: [("p", "a", ago(age), 4) for age in (5, 400)], PPC: [click(0)]})
-    streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out", max_lateness_days=max_lateness_days)
+    streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out")
     add_file(data_dir, PPC, [click(5), click(400)])
-    spend = streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out", max_lateness_days=max_lateness_days)
-    assert_rows(spend.select("date", "est_spend"), [(ago(age), 4.0) for age in matched_ages])
-
-
-@pytest.mark.parametrize("name", ["stream_cpc_alerts", "stream_ingest_feed"])
-def test_bounded_state_loses_no_row_that_comes_in_time(spark, awkward_dir, name):
-    assert_matches_sql(getattr(streaming, name)(spark, awkward_dir, max_lateness_days=1), spec_sql(name), awkward_dir)
+    streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out")
+    forget_last_commit(tmp_path / "out")
+    spend = streaming.stream_search_cpc_join(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(spend.select("date", "est_spend"), [(ago(5), 4.0), (ago(400), 4.0)])
+    assert not list((tmp_path / "out").glob("*.checkpoint/state"))
+
+
+def test_every_repeat_of_a_hot_key_is_matched(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {SEARCH: [("p", "a", CUTOFF, 4)] * 25_000, PPC: [click(0)] * 3})
+    assert streaming.stream_search_cpc_join(spark, data_dir).count() == 75_000
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    searches = [(f"p{product}", "a", ago(age), 1) for product in range(50) for age in range(40)]
+    data_dir = write_tables(tmp_path / "in", {SEARCH: searches})
+    streaming.stream_daily_search_volume(spark, data_dir, f"{tmp_path}/out")
+    before = set((tmp_path / "out").rglob("part-*.parquet"))
+    add_file(data_dir, SEARCH, searches[:3])
+    totals = streaming.stream_daily_search_volume(spark, data_dir, f"{tmp_path}/out")
+    after = set((tmp_path / "out").rglob("part-*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 3
+    assert_rows(totals.groupBy("search_volume").count(), [(1, 1997), (2, 3)])
+
+
+def test_a_change_log_folds_old_batches_and_tolerates_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("product_signals.sources.change_log.PARTS_PER_FOLD", 3)
+    log = ChangeLog(spark, str(tmp_path), {"n": "bigint"}, lambda rows: rows.selectExpr("sum(n) AS n"))
+    for batch_id in [0, 0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10, 11, 12]:
+        log.add(batch_id, frame(spark, "n bigint", [(2**batch_id,)]))
+        assert_rows(log.read(), [(2 ** (batch_id + 1) - 1,)])
+    assert_rows(log.read(12), [(2**12 - 1,)])
+    assert len(log.read().inputFiles()) == 3 and len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    searches = frame(spark, SEARCH, [("p", "a", CUTOFF, 1)])
+    searches.drop("search_volume").write.parquet(f"{tmp_path}/{SEARCH}.parquet")
+    with pytest.raises(SchemaError, match="lacks the columns: search_volume"):
+        streaming.stream_daily_search_volume(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"stream_cpc_alerts"}))
