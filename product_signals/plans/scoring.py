@@ -1,12 +1,15 @@
 """Model runs: learn from closed profits, then score, explain and decide on every tracked product.
 
-Each job here is a whole run. It replaces ``snapshot/predictions.parquet``, appends to
-``history/predictions.parquet`` and registers itself in ``model_runs.parquet``; they differ in what they report.
+A run replaces ``snapshot/predictions.parquet``, appends to ``history/predictions.parquet`` and registers itself in
+``model_runs.parquet``, under an id made of a prefix and the cutoff. The jobs here report different sides of one run.
+The first of them to use an output folder does the run, and the others read it; another prefix starts another run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +30,10 @@ from product_signals.models.profit import (
 from product_signals.operators.timeseries import DateLike
 from product_signals.plans.inputs import open_at_cutoff
 from product_signals.settings import DEFAULTS, Settings
+from product_signals.sources.files import Folder
 from product_signals.sources.runs import ModelRun
 from product_signals.sources.schemas import PREDICTIONS, PROFITS, column_names
-from product_signals.sources.sinks import publish
+from product_signals.sources.sinks import history_path, publish, snapshot_path
 from product_signals.sources.workspace import materialize, output_folder
 
 RUN_PREFIX = "synth"
@@ -45,6 +49,8 @@ _EVIDENCE = (
     "survives_stress",
 )
 
+log = logging.getLogger(__name__)
+
 
 def score_products(
     spark: SparkSession,
@@ -52,9 +58,10 @@ def score_products(
     output_dir: str | None = None,
     cutoff: DateLike | None = None,
     settings: Settings = DEFAULTS,
+    prefix: str = RUN_PREFIX,
 ) -> DataFrame:
     """Each tracked product's chance of a profit over the next 30 days, with its median and 90th percentile."""
-    predictions = model_run(spark, data_dir, output_dir, cutoff, settings)
+    predictions = model_run(spark, data_dir, output_dir, cutoff, settings, prefix)
     return predictions.selectExpr(*_IDENTITY, "p_profit", "net_profit_p50", "net_profit_p90")
 
 
@@ -64,9 +71,10 @@ def prediction_reasons(
     output_dir: str | None = None,
     cutoff: DateLike | None = None,
     settings: Settings = DEFAULTS,
+    prefix: str = RUN_PREFIX,
 ) -> DataFrame:
     """The five features that move each product's chance of a profit most, as JSON with their values and effects."""
-    predictions = model_run(spark, data_dir, output_dir, cutoff, settings)
+    predictions = model_run(spark, data_dir, output_dir, cutoff, settings, prefix)
     return predictions.selectExpr(*_IDENTITY, "p_profit", "shap_top5_json")
 
 
@@ -76,9 +84,10 @@ def product_decisions(
     output_dir: str | None = None,
     cutoff: DateLike | None = None,
     settings: Settings = DEFAULTS,
+    prefix: str = RUN_PREFIX,
 ) -> DataFrame:
     """Go, Monitor or Discard for each tracked product, with the reason and the evidence behind it."""
-    predictions = model_run(spark, data_dir, output_dir, cutoff, settings)
+    predictions = model_run(spark, data_dir, output_dir, cutoff, settings, prefix)
     return predictions.selectExpr(*_IDENTITY, "decision", "decision_reason", "p_profit", "net_profit_p50", *_EVIDENCE)
 
 
@@ -90,21 +99,40 @@ def model_run(
     settings: Settings = DEFAULTS,
     prefix: str = RUN_PREFIX,
 ) -> DataFrame:
-    """Do one run, and return its stored predictions with the evidence for their decisions."""
+    """Do a run unless it is registered already, and return its stored predictions with the evidence for each."""
     tables, day = open_at_cutoff(spark, data_dir, [*model_families(settings).tables, PROFITS], cutoff)
+    folder = output_folder(spark, data_dir, output_dir, PREDICTIONS)
+    run = ModelRun(prefix, day, MODEL_VERSION)
+    in_history = _stored_predictions(spark, history_path(folder, PREDICTIONS), run)
+    if run.is_registered(spark, folder):
+        stored = in_history or _stored_predictions(spark, snapshot_path(folder, PREDICTIONS), run)
+        if not stored:
+            raise ValueError(f"run {run.run_id} is registered, but has no stored predictions; choose another prefix")
+        log.warning("Reporting the stored run %s. To run anew on this cutoff, choose another prefix.", run.run_id)
+        return stored
+    if in_history:
+        replace(run, notes="registered after a stop").register(spark, folder)
+        return in_history
+
     examples, current = for_each(spark, materialize, _past_and_present(tables, day, settings))
     chance, quantiles = for_each(spark, lambda model: model.fit(examples), [ProfitChance, ProfitQuantiles])
     predicted = current.select(
         "*", *named(p_profit=chance.probability(), shap_top5_json=chance.reasons(), **quantiles.predictions())
     )
     decided = with_decision(_with_screening(predicted, settings), settings.decisions)
-
-    run = ModelRun(prefix, day, MODEL_VERSION, notes=f"learned from {chance.example_count} outcomes")
-    folder = output_folder(spark, data_dir, output_dir, PREDICTIONS)
     rows = run.stamp(decided).selectExpr(*column_names(PREDICTIONS), "decision_reason", *_EVIDENCE)
-    stored = publish(rows, folder, PREDICTIONS, settings, history_partition="date")
-    run.register(spark, folder)
-    return stored.snapshot
+    published = publish(rows, folder, PREDICTIONS, settings, history_partition="date")
+    replace(run, notes=f"learned from {chance.example_count} outcomes").register(spark, folder)
+    return published.snapshot
+
+
+def _stored_predictions(spark: SparkSession, path: str, run: ModelRun) -> DataFrame | None:
+    """The run's rows in a table of predictions, if it has any."""
+    folder = Folder(spark, path)
+    if not folder.has("*.parquet") and not folder.has("date=*"):
+        return None
+    rows = spark.read.parquet(path).where(f"run_id = {literal(run.run_id)} AND date = {literal(run.cutoff)}")
+    return None if rows.isEmpty() else rows
 
 
 def _past_and_present(tables: Tables, day: dt.date | None, settings: Settings) -> tuple[DataFrame, DataFrame]:

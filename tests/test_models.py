@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from product_signals import plans
+from product_signals.cli import main
 from product_signals.models.decisions import with_decision
 from product_signals.models.linear import least_squares
 from product_signals.models.profit import MODEL_INPUTS
@@ -205,3 +206,34 @@ def test_the_forecast_beats_each_products_recent_mean(spark, medium_dir, cutoff)
 def test_the_outlook_continues_steady_demand(spark, tmp_path):
     data_dir = write_tables(tmp_path, {SEARCH: [("p", "a", ago(age), 40) for age in range(0, 60, 2)]})
     assert_rows(plans.demand_outlook(spark, data_dir, days=3), [("p", ago(-ahead), 40.0) for ahead in (1, 2, 3)])
+
+
+def test_the_outlook_follows_lasting_rises_keeps_intermittent_demand_and_lets_spikes_fade(spark, tmp_path):
+    series = {
+        "launched": lambda age: 500 * (age < 13),
+        "rising": lambda age: 1000 if age < 13 else 10,
+        "intermittent": lambda age: 100 * (age % 3 == 2),
+        "spike": lambda age: 1000 if age == 0 else 10,
+        **{f"steady {number}": lambda age: 20 for number in range(200)},
+    }
+    searches = [(product, "a", ago(age), volume(age)) for product, volume in series.items() for age in range(28)]
+    outlook = plans.demand_outlook(spark, write_tables(tmp_path, {SEARCH: searches})).toPandas()
+    forecast = outlook.pivot(index="date", columns="product_id", values="forecast")
+    assert forecast.launched.between(440, 520).all() and forecast.rising.between(880, 1040).all()
+    assert forecast.intermittent.between(20, 40).all()
+    assert (forecast.spike.diff().dropna() < 0).all() and forecast.spike.iloc[-1] < 20
+
+
+def test_scores_reasons_and_decisions_share_one_stored_run(spark, small_dir, tmp_path):
+    def stored(folder, table):
+        return read_table(spark, f"{tmp_path}/{folder}", table)
+
+    jobs = plans.prediction_reasons, plans.score_products, plans.product_decisions
+    first, *others = (tuples(job(spark, small_dir, str(tmp_path)).select("product_id", "p_profit")) for job in jobs)
+    for rows in (*others, stored("history", PREDICTIONS).select("product_id", "p_profit")):
+        assert_rows(rows, first)
+    assert stored("", MODEL_RUNS).count() == 1
+
+    assert main(["score_products", "--data", small_dir, "--output", str(tmp_path), "--prefix", "retry"]) == 0
+    assert sorted(run.run_id[:6] for run in stored("", MODEL_RUNS).collect()) == ["retry_", "synth_"]
+    assert stored("history", PREDICTIONS).count() == 2 * len(first)
