@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,11 +15,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from product_signals.concurrency import for_each
-from product_signals.sources.schemas import FEED, RAW_TABLES, column_types
+from product_signals.sources.schemas import FEED, MODEL_RUNS, PREDICTIONS, RAW_TABLES, column_types
 
 CUTOFF = dt.date(2024, 3, 31)
 NAN, INF = math.nan, math.inf
-STORED_TABLES = (*RAW_TABLES, FEED)
+STORED_TABLES = (*RAW_TABLES, FEED, MODEL_RUNS, PREDICTIONS)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -35,6 +36,12 @@ def ago(days: int) -> dt.date:
     return CUTOFF - dt.timedelta(days=days)
 
 
+def record(record_id: int, second: int, target: str, **members) -> tuple:
+    """A row of the connector feed, received this many seconds into the day after ``CUTOFF``."""
+    received_at = dt.datetime(2024, 4, 1, tzinfo=dt.UTC) + dt.timedelta(seconds=second)
+    return record_id, received_at, target, json.dumps(members, default=str)
+
+
 def arrow_table(types: Mapping[str, str], rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in types.items()])
     return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 import shutil
 from types import SimpleNamespace
@@ -17,15 +16,11 @@ from product_signals.sources.runs import ModelRun, store_run
 from product_signals.sources.schemas import FEED, PRICING, PRODUCTS, RAW_TABLES, REVIEWS, SEARCH, SchemaError
 from product_signals.sources.sinks import HistoryAppendError, append_history, publish
 from product_signals.sources.workspace import shared_root
-from tests.support import CUTOFF, add_file, ago, assert_rows, frame, write_tables
+from tests.support import CUTOFF, add_file, ago, assert_rows, frame, record, write_tables
 
 STOCK = "item string, date date, units bigint"
 
 
-def record(record_id: int, second: int, target: str, **members) -> tuple:
-    return record_id, dt.datetime(2024, 4, 1, second=second, tzinfo=dt.UTC), target, json.dumps(members, default=str)
-
-
 def stock_table(spark, tmp_path) -> KeyedTable:
     columns = {"item": "string", "date": "date", "units": "bigint"}
     return KeyedTable(spark, f"{tmp_path}/stock", columns, ["item", "date"], BY_DATE)
@@ -103,6 +98,25 @@ def test_jobs_refuse_to_write_over_their_inputs(spark, tmp_path):
         plans.compact_search_history(spark, str(tmp_path), f"file:{tmp_path}/")
 
 
+@pytest.mark.parametrize(
+    ("job", "part"),
+    [
+        (plans.validate_histories, "valid"),
+        (plans.validate_histories, "quarantine"),
+        (plans.validate_model_runs, "valid"),
+        (plans.load_raw_tables, "snapshot"),
+    ],
+)
+def test_a_job_that_would_replace_its_own_input_leaves_it_intact(spark, tmp_path, job, part):
+    data = tmp_path / "out put" / part
+    write_tables(data, {SEARCH: [("p", "a", CUTOFF, 1)]})
+    (tmp_path / "link").symlink_to(data)
+    files = set(data.rglob("*"))
+    with pytest.raises(ValueError, match="output folder"):
+        job(spark, f"{tmp_path}/link", f"{tmp_path}/out put")
+    assert set(data.rglob("*")) == files
+
+
 def test_a_run_tags_its_rows_and_registers_itself(spark, tmp_path):
     rows = frame(spark, "item string", [("a",)])
     for hour, notes in enumerate(["first try", None]):
@@ -159,6 +173,33 @@ def test_a_refresh_keeps_the_stored_cutoffs_and_can_be_repeated(spark, tmp_path)
         assert_rows(stored.select("product_id", "date", "trend_sum_30d"), expected)
 
 
+def feed_of_searches(folder, *volumes):
+    """One stored search, and a feed with a late one of each volume, which is also its record id."""
+    late = [record(volume, 0, SEARCH, product_id="p", keyword="a", date=ago(3), search_volume=volume) for volume in volumes]
+    return write_tables(folder, {SEARCH: [("p", "a", CUTOFF, 1)], FEED: late})
+
+
+def test_successive_feeds_add_up_and_a_known_feed_rewrites_nothing(spark, tmp_path):
+    first, second = feed_of_searches(tmp_path / "first", 10), feed_of_searches(tmp_path / "second", 100)
+    assert plans.refresh_feature_history(spark, first, f"{tmp_path}/out").first().trend_sum_30d == 11
+    assert plans.refresh_feature_history(spark, second, f"{tmp_path}/out").first().trend_sum_30d == 111
+    files = set((tmp_path / "out").rglob("*"))
+    assert plans.refresh_feature_history(spark, first, f"{tmp_path}/out").first().trend_sum_30d == 111
+    assert set((tmp_path / "out").rglob("*")) == files
+    assert plans.feature_backfill(spark, first, f"{tmp_path}/out").first().trend_sum_30d == 111
+
+
+def test_a_stopped_refresh_is_finished_by_the_next_even_without_its_feed(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        plans.refresh_feature_history(spark, feed_of_searches(tmp_path / "first", 10), f"{tmp_path}/out")
+    resumed = plans.refresh_feature_history(spark, feed_of_searches(tmp_path / "second"), f"{tmp_path}/out")
+    assert resumed.first().trend_sum_30d == 11
+
+
 def test_an_older_price_update_never_undoes_a_newer_one(spark, tmp_path):
     def offer(record_id, second, product, price):
         key = {"product_id": product, "date": CUTOFF, "marketplace": "m"}
