@@ -58,6 +58,7 @@ from product_signals.plans.modelling import (
     profit_quantiles_holdout,
     walk_forward_profit_scores,
 )
+from product_signals.plans.monitoring import compare_runs, feed_lateness, run_scorecard, validate_model_runs
 from product_signals.plans.preparation import (
     clip_scores,
     compact_search_history,
@@ -106,6 +107,7 @@ __all__ = [
     "category_season_index",
     "clip_scores",
     "compact_search_history",
+    "compare_runs",
     "competition_share",
     "cost_validity_intervals",
     "cpc_asof_lookup",
@@ -122,6 +124,7 @@ __all__ = [
     "feature_preview",
     "feature_profile",
     "features_with_outcomes",
+    "feed_lateness",
     "gate_backtest",
     "gate_funnel",
     "gate_targets",
@@ -150,6 +153,7 @@ __all__ = [
     "review_count_drops",
     "review_velocity",
     "rolling_trend_momentum",
+    "run_scorecard",
     "running_counter",
     "score_products",
     "seasonality_score",
@@ -170,5 +174,6 @@ __all__ = [
     "upsert_product_catalog",
     "validate_feed",
     "validate_histories",
+    "validate_model_runs",
     "walk_forward_profit_scores",
 ]

@@ -13,9 +13,12 @@ from product_signals.sources.schemas import (
     DATED_TABLES,
     FEED,
     FEED_TARGETS,
+    MODEL_RUNS,
     PPC,
+    PREDICTIONS,
     PRICING,
     PRODUCTS,
+    PROFITS,
     SCHEMAS,
     SEARCH,
     Field,
@@ -24,6 +27,7 @@ from tests.support import INF, NAN
 
 LAST_SEARCH_DAY = dt.date(2024, 12, 10)
 PRODUCT_IDS = ["P1", "p1", "P1 ", "", "it's", "a\\b", "${x}", "～", "😀", *(f"P{number}" for number in range(2, 14))]
+RUN_IDS = ["unregistered", None, "unknown", "", "r1", "R1", "r2", "r3", "～", "😀", "reused", "reused too"]
 # Days before the last search day: the edges of every window, a few later days, and one far in the past.
 EDGE_AGES = [-2, -1, 0, 0, 1, 2, 3, 6, 7, 10, 13, 14, 15, 29, 30, 89, 90, 119, 120, 253, 254, 364, 365, 366, 500]
 
@@ -61,9 +65,24 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     records = [_record(chance, record_id) for record_id in range(900)]
     tables[FEED] = records + chance.sample(records, 60)
+    tables[MODEL_RUNS] = _repeated_in_part(chance, [_run(chance, run_id) for run_id in [*RUN_IDS[1:], *RUN_IDS[-2:]]])
+    tables[PREDICTIONS] = _repeated_in_part(chance, [_prediction(chance, row) for row in tables[PROFITS] * 4])
     return tables
 
 
+def _repeated_in_part(chance: random.Random, rows: list[tuple]) -> list[tuple]:
+    return rows + chance.sample(rows, len(rows) // 4)
+
+
+def _run(chance: random.Random, run_id: str | None) -> tuple:
+    started_at = dt.datetime(2024, 12, 1, chance.randrange(2), tzinfo=dt.UTC)
+    return run_id, started_at, *(_stored_value(chance, field) for field in SCHEMAS[MODEL_RUNS][2:])
+
+
+def _prediction(chance: random.Random, profit: tuple) -> tuple:
+    return chance.choice(RUN_IDS), *profit[:2], *(_stored_value(chance, field) for field in SCHEMAS[PREDICTIONS][3:])
+
+
 def _history(chance: random.Random, table: str) -> list[tuple]:
     rows = []
     for product in [None, *chance.sample(PRODUCT_IDS, len(PRODUCT_IDS) - 2)]:
