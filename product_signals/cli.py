@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from product_signals.sources.sinks import HistoryAppendError, write_snapshot
 from product_signals.sources.tables import table_path
 from product_signals.streaming.running import Pace
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
 _KEEP_HISTORY = ("publish_features", "load_raw_tables", "score_products", "prediction_reasons", "product_decisions")
 _PASSED_AS_GIVEN = ("cutoff", "cutoffs", "days", "prefix")
@@ -27,16 +27,16 @@ _PASSED_AS_GIVEN = ("cutoff", "cutoffs", "days", "prefix")
 log = logging.getLogger("product_signals")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"product-signals {arguments.job}").getOrCreate()
-    options = _job_options(arguments)
+    options = _job_options(arguments, inspect.signature(jobs[arguments.job]).parameters)
     try:
-        result = JOBS[arguments.job](spark, arguments.data, **options)
-    except (ValueError, HistoryAppendError) as error:
+        result = jobs[arguments.job](spark, arguments.data, **options)
+    except (ValueError, FileExistsError, HistoryAppendError) as error:
         log.error("%s failed: %s", arguments.job, error)
         return 1
     if arguments.output and "output_dir" not in options:
@@ -46,10 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="product-signals", description="Run a product signals job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -80,10 +80,10 @@ def _add_options(command: argparse.ArgumentParser, parameters: Container[str]) -
         command.add_argument("--interval", help="keep running, and look for new files this often, such as '5 minutes'")
 
 
-def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
+def _job_options(arguments: argparse.Namespace, parameters: Container[str]) -> dict[str, object]:
     given = vars(arguments)
     options = {name: given[name] for name in _PASSED_AS_GIVEN if given.get(name) is not None}
-    if "output_dir" in inspect.signature(JOBS[arguments.job]).parameters:
+    if "output_dir" in parameters:
         options["output_dir"] = arguments.output
     if "config" in given:
         options["settings"] = arguments.config
