@@ -37,7 +37,7 @@ def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None)
     A path that holds any of the rows' own input files is refused, because they would be deleted before being read.
     """
     _refuse_own_input(rows, path)
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return read_back(rows, path, partition_by)
 
 
