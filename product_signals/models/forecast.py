@@ -32,11 +32,12 @@ def forecast_searches(daily: DataFrame, origin: dt.date | None, horizon_days: in
     )
     weekday_factor = f"{array_of(_weekday_factors(recent))}[weekday(date)]"
     age = f"datediff({literal(origin)}, date)"
+    weight = f"pow(0.5, {age} / {HALF_LIFE_DAYS})"
     last_week = f"median(IF({age} < {LASTING_DAYS}, adjusted, NULL))"
     all_but_the_peak = "try_divide(sum(adjusted) - max(adjusted), count(*) - 1)"
     expected = f"least(level, lasting + (level - lasting) * pow(0.5, days_ahead / {HALF_LIFE_DAYS}))"
     return (
-        recent.selectExpr("*", f"volume / {weekday_factor} AS adjusted", f"pow(0.5, {age} / {HALF_LIFE_DAYS}) AS weight")
+        recent.selectExpr("*", f"volume / {weekday_factor} AS adjusted", f"{weight} AS weight")
         .groupBy("product_id")
         .agg(*named(level="sum(weight * adjusted) / sum(weight)", lasting=f"greatest({last_week}, {all_but_the_peak})"))
         .selectExpr("*", f"explode(sequence(1, {horizon_days})) AS days_ahead")

@@ -1,4 +1,4 @@
-"""Watch the system in use: whether stored model runs are sound, how good and how steady they are, and how late data is."""
+"""Watch the system in use: how sound, good and steady the stored model runs are, and how late the data comes."""
 
 from __future__ import annotations
 
@@ -153,7 +153,8 @@ def _delays(arrivals: DataFrame) -> DataFrame:
 
 def _disorder(arrivals: DataFrame) -> DataFrame:
     def newest_before(keys: str, order: str) -> str:
-        return f"max(date) OVER (PARTITION BY {keys} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        strictly_earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"max(date) OVER (PARTITION BY {keys} ORDER BY {order} {strictly_earlier})"
 
     moments = arrivals.groupBy("target_table", "received", "date").count().selectExpr("*", f"{_TIME_BLOCK} AS block")
     blocks = (

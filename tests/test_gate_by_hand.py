@@ -108,14 +108,18 @@ def test_the_gate_takes_its_thresholds_from_the_settings(spark, shop, ratio, mar
 def test_a_product_without_a_price_has_a_lowest_passing_price(spark, shop):
     # A click cost of 0.5 needs a margin of 0.5 * 1.15 / 0.04 = 14.375, so the price must bring in 30.375.
     targets = plans.gate_targets(spark, shop).where("product_id IN ('star', 'unpriced')")
-    expected = [("star", True, 40, 33.75, 12, 17.625, 0.5, 0.8 / 1.15), ("unpriced", False, None, 33.75, 12, None, 0.5, None)]
+    expected = [
+        ("star", True, 40, 33.75, 12, 17.625, 0.5, 0.8 / 1.15),
+        ("unpriced", False, None, 33.75, 12, None, 0.5, None),
+    ]
     assert_rows(targets, expected)
 
 
 def test_the_gate_passes_at_every_target_and_fails_just_beyond_it(spark, shop, tmp_path):
     trials = {}
     for row in plans.gate_targets(spark, shop).collect():
-        for lever, limit, worse in ("price", row.min_price, -1), ("cost", row.max_unit_cost, 1), ("cpc", row.max_cpc_p70, 1):
+        limits = ("price", row.min_price, -1), ("cost", row.max_unit_cost, 1), ("cpc", row.max_cpc_p70, 1)
+        for lever, limit, worse in limits:
             for step in (0, 1) if limit is not None else ():
                 trial = SHOP[row.product_id]._replace(**{lever: limit + step * worse * 1e-5})
                 trials[f"{'beyond' if step else 'at'} {lever} of {row.product_id}"] = trial
@@ -129,11 +133,13 @@ def test_the_funnel_counts_what_each_stage_leaves(spark, shop):
 
 
 def test_the_shortlist_ranks_ready_products_that_pass(spark, shop):
-    assert_rows(plans.launch_shortlist(spark, shop), [("Home", 1, "edge", 300, 8, 1.28), ("Home", 2, "star", 100, 20, 1.6)])
+    expected = [("Home", 1, "edge", 300, 8, 1.28), ("Home", 2, "star", 100, 20, 1.6)]
+    assert_rows(plans.launch_shortlist(spark, shop), expected)
 
 
 def test_the_shortlist_ends_at_ten_and_breaks_ties_by_id(spark, tmp_path):
-    shortlist = plans.launch_shortlist(spark, write_tables(tmp_path, shop_tables(dict.fromkeys("abcdefghijkZ", SHOP["star"]))))
+    equals = dict.fromkeys("abcdefghijkZ", SHOP["star"])
+    shortlist = plans.launch_shortlist(spark, write_tables(tmp_path, shop_tables(equals)))
     assert_rows(shortlist.select("shortlist_rank", "product_id"), enumerate("Zabcdefghi", 1))
 
 
@@ -160,7 +166,8 @@ def test_the_sweep_selects_fewer_outcomes_as_thresholds_rise(spark, shop):
 
 def test_daily_economics_and_their_transitions_follow_prices_and_costs(spark, tmp_path):
     tables = shop_tables({"p": SHOP["star"]})
-    tables[PRICING] = [("p", ago(age), "m", price, True) for age, price in [(21, 50), (15, 30), (14, 50), (7, 20), (0, 50)]]
+    prices = [(21, 50), (15, 30), (14, 50), (7, 20), (0, 50)]
+    tables[PRICING] = [("p", ago(age), "m", price, True) for age, price in prices]
     tables[COSTS].append(("p", ago(1), 11.0, 2.0, 0.0, 0.5, 0.5, None))
     data_dir = write_tables(tmp_path, tables)
     expected = [(15, 40, 20, 1.6), (14, 40, 20, 1.6), (7, 20, 2, 0.16), (0, 50, 30, 2.4)]
@@ -173,7 +180,8 @@ def test_daily_economics_and_their_transitions_follow_prices_and_costs(spark, tm
 
 def test_each_keyword_is_held_against_its_products_safe_bid(spark, tmp_path):
     clicks = [("a", 9, 9.0), ("a", 2, 0.8), ("a", -1, 9.0), ("b", 300, 1.6), ("free", 0, 0.0), (None, 0, 1.0)]
-    tables = {**shop_tables({"p": SHOP["star"]}), PPC: [("p", word, ago(age), 0.1, cpc, 9.0, 0.1) for word, age, cpc in clicks]}
+    tables = shop_tables({"p": SHOP["star"]})
+    tables[PPC] = [("p", word, ago(age), 0.1, cpc, 9.0, 0.1) for word, age, cpc in clicks]
     expected = [
         ("p", "a", ago(2), 0.8, 0.8, 1.0, True),
         ("p", "b", ago(300), 1.6, 0.8, 0.5, False),

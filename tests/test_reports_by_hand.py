@@ -35,7 +35,11 @@ def run(spark, tmp_path):
 def test_landed_cost_fills_in_but_never_overwrites_a_quote(run):
     parts = [("quoted", 1.0, 9.5), ("filled", 1.0, NAN), (None, None, None)]
     costs = [(product, CUTOFF, 5.0, 2.0, duties, 0.0, 0.0, landed) for product, duties, landed in parts]
-    expected = [("quoted", CUTOFF, 8.0, 9.5, False), ("filled", CUTOFF, 8.0, 8.0, True), (None, CUTOFF, None, None, False)]
+    expected = [
+        ("quoted", CUTOFF, 8.0, 9.5, False),
+        ("filled", CUTOFF, 8.0, 8.0, True),
+        (None, CUTOFF, None, None, False),
+    ]
     assert_rows(run(plans.landed_cost, {COSTS: costs}), expected)
 
 
@@ -47,20 +51,28 @@ def test_click_cost_bands_come_from_the_median_alone(run):
 
 def test_an_unknown_profit_is_no_loss(run):
     profits = [("a", CUTOFF, 0.01), ("b", None, 0.0), ("c", CUTOFF, NAN), (None, CUTOFF, -3.0)]
-    expected = [("a", CUTOFF, 0.01, True), ("b", None, 0.0, False), ("c", CUTOFF, None, None), (None, CUTOFF, -3.0, False)]
+    expected = [
+        ("a", CUTOFF, 0.01, True),
+        ("b", None, 0.0, False),
+        ("c", CUTOFF, None, None),
+        (None, CUTOFF, -3.0, False),
+    ]
     assert_rows(run(plans.profit_label, {PROFITS: profits}), expected)
 
 
 def test_click_costs_are_weighted_by_the_searches_they_were_in_force_for(run):
-    searches = [("p", "a", ago(40), 5), ("p", "a", ago(9), 10), ("p", "a", ago(2), 30), ("p", "b", ago(2), 7), ("p", "a", CUTOFF, -1)]
-    clicks = [("p", word, ago(age), 0.1, cpc, 9.0, 0.1) for word, age, cpc in [("a", 35, 1.0), ("a", 2, 3.0), ("b", 5, 0.0)]]
+    volumes = [("a", 40, 5), ("a", 9, 10), ("a", 2, 30), ("b", 2, 7), ("a", 0, -1)]
+    costs = [("a", 35, 1.0), ("a", 2, 3.0), ("b", 5, 0.0)]
+    searches = [("p", word, ago(age), volume) for word, age, volume in volumes]
+    clicks = [("p", word, ago(age), 0.1, cpc, 9.0, 0.1) for word, age, cpc in costs]
     found = run(plans.demand_weighted_cpc, {SEARCH: searches, PPC: clicks})
     assert_rows(found, [("p", FEBRUARY, 5, 0, None), ("p", MARCH, 47, 40, 2.5)])
 
 
 def test_the_price_spread_compares_the_marketplaces_own_means(run):
-    offers = [(6, "a", 10.0, True), (0, "a", 20.0, None), (1, "b", 30.0, False), (1, None, 0.0, True), (7, "c", 99.0, True)]
-    found = run(plans.marketplace_price_spread, {SEARCH: SETS_THE_CUTOFF, PRICING: [("p", ago(age), *rest) for age, *rest in offers]})
+    offers = [(6, "a", 10, True), (0, "a", 20, None), (1, "b", 30, False), (1, None, 0, True), (7, "c", 99, True)]
+    prices = [("p", ago(age), *offer) for age, *offer in offers]
+    found = run(plans.marketplace_price_spread, {SEARCH: SETS_THE_CUTOFF, PRICING: prices})
     assert_rows(found, [("p", 15.0, 2, 15.0, 30.0, 0.5)])
 
 
@@ -93,7 +105,10 @@ def test_the_rollup_adds_up_at_every_level(run):
 
 def test_demand_takes_the_newest_intent_of_exactly_its_keyword(run):
     searches = [("p", "lamp", CUTOFF, 1), ("q", "lamp", CUTOFF, 2), ("p", "Lamp", CUTOFF, 10), ("p", None, CUTOFF, 20)]
-    feed = [record(2, 0, KEYWORDS, keyword="lamp", locale="de", intent="learn"), record(1, 5, KEYWORDS, keyword="lamp", intent="buy")]
+    feed = [
+        record(2, 0, KEYWORDS, keyword="lamp", locale="de", intent="learn"),
+        record(1, 5, KEYWORDS, keyword="lamp", intent="buy"),
+    ]
     found = run(plans.demand_by_keyword_intent, {SEARCH: searches, FEED: feed})
     assert_rows(found, [(MARCH, "unknown", "buy", 3, 1), (MARCH, "unknown", "unknown", 30, 1)])
 
@@ -107,7 +122,8 @@ def test_top_keywords_hold_a_five_hundredth_of_all_searches(run):
 def test_buzz_that_leads_searches_shows_at_its_lag(run):
     mentions = [("p", ago(age), count, 0, 0, 0, 0.1) for age, count in [(40, 1), (30, 2), (20, 6)]]
     volumes = [(40, 5), (30, 5), (20, 5), (38, 10), (28, 20), (18, 60), (37, 6), (27, 5), (17, 1), (36, 1), (26, 2)]
-    found = run(plans.buzz_lead_lag, {SOCIAL: mentions, SEARCH: [("p", "a", ago(age), volume) for age, volume in volumes]})
+    searches = [("p", "a", ago(age), volume) for age, volume in volumes]
+    found = run(plans.buzz_lead_lag, {SOCIAL: mentions, SEARCH: searches})
     assert_rows(found, [("p", 0, 3, None), ("p", 2, 3, 1.0), ("p", 3, 3, -1.0)])
 
 
@@ -129,11 +145,16 @@ def test_coverage_names_the_histories_that_lack_a_product(run):
         "keyword_competition_stats,marketplace_fees,marketplace_pricing,ppc_estimates,retail_readiness_scores,"
         "social_mention_history,unit_costs"
     )
-    assert_rows(run(plans.source_coverage, tables), [("p", False, 2, lacking), ("P", True, 0, ",".join(sorted(HISTORIES)))])
+    expected = [("p", False, 2, lacking), ("P", True, 0, ",".join(sorted(HISTORIES)))]
+    assert_rows(run(plans.source_coverage, tables), expected)
 
 
 def test_review_drops_say_whether_the_count_came_back(run):
     counts = [(9, 50), (8, 0), (7, 50), (7, 3), (6, None), (5, 40), (4, 45), (0, 44)]
     found = run(plans.review_count_drops, {REVIEWS: [("p", ago(age), count, 4.0) for age, count in counts]})
-    expected = [("p", ago(8), ago(9), 50, 0, True), ("p", ago(5), ago(7), 50, 40, False), ("p", CUTOFF, ago(4), 45, 44, None)]
+    expected = [
+        ("p", ago(8), ago(9), 50, 0, True),
+        ("p", ago(5), ago(7), 50, 40, False),
+        ("p", CUTOFF, ago(4), 45, 44, None),
+    ]
     assert_rows(found, expected)

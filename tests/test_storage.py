@@ -175,7 +175,8 @@ def test_a_refresh_keeps_the_stored_cutoffs_and_can_be_repeated(spark, tmp_path)
 
 def feed_of_searches(folder, *volumes):
     """One stored search, and a feed with a late one of each volume, which is also its record id."""
-    late = [record(volume, 0, SEARCH, product_id="p", keyword="a", date=ago(3), search_volume=volume) for volume in volumes]
+    key = {"product_id": "p", "keyword": "a", "date": ago(3)}
+    late = [record(volume, 0, SEARCH, **key, search_volume=volume) for volume in volumes]
     return write_tables(folder, {SEARCH: [("p", "a", CUTOFF, 1)], FEED: late})
 
 
