@@ -38,6 +38,7 @@ SIGNALS = (
 )
 
 _SPACE, _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = range(6)
+_KIND_BY_CATEGORY = {"Lu": _CAPITAL, "Nd": _DIGIT, **dict.fromkeys(("Ll", "Lt", "Lm", "Lo", "Mn", "Mc"), _SMALL)}
 # The punctuation of running prose. All other marks count as symbols.
 _PROSE_MARKS = """.,;:!?¡¿'"()-–—‘’“”„«»…。、，"""
 # Shares are taken as if a text had this many more unremarkable items, so that very short texts do not look extreme.
@@ -46,7 +47,7 @@ _PADDING = 3
 
 @dataclass(frozen=True, eq=False)
 class TextClassifier:
-    """Weights for the signals and their square roots, and the log-odds of quality among the training rows."""
+    """Weights for the signals and their squares, and the log-odds of quality among the training rows."""
 
     weights: np.ndarray
     intercept: float
@@ -73,7 +74,7 @@ def train_text_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MA
 
 
 def signals_of(text: str) -> list[float]:
-    """The values of ``SIGNALS``, none of which is negative. All are NaN for a text without words."""
+    """The values of ``SIGNALS``. All are NaN for a text without words."""
     words = text.split()
     if not words:
         return [math.nan] * len(SIGNALS)
@@ -93,21 +94,22 @@ def signals_of(text: str) -> list[float]:
         (max(Counter(words).values()) - 1, len(words)),
         (len(lines) - len(set(lines)), len(lines)),
     )
-    return [*(part / (whole + _PADDING) for part, whole in shares), math.log(visible / len(words)), math.log(len(words))]
+    sizes = visible / len(words), len(words)
+    return [*(part / (whole + _PADDING) for part, whole in shares), *map(math.log, sizes)]
 
 
 def _features(texts: pa.Array) -> np.ndarray:
     signals = np.array([signals_of(text.as_py()) for text in texts]).reshape(-1, len(SIGNALS))
-    return np.hstack([signals, np.sqrt(signals)])
+    # With the squares, the model can forgive a little of a bad sign and still reject much of it.
+    return np.hstack([signals, signals**2])
 
 
 @cache
 def _character_kinds() -> np.ndarray:
-    by_category = dict.fromkeys(("Ll", "Lm", "Lo", "Mn", "Mc"), _SMALL) | {"Lu": _CAPITAL, "Lt": _CAPITAL, "Nd": _DIGIT}
-    characters = map(chr, range(sys.maxunicode + 1))
-    kinds = np.fromiter(
-        (_SPACE if one.isspace() else by_category.get(unicodedata.category(one), _SYMBOL) for one in characters), np.uint8
-    )
+    def kind_of(character: str) -> int:
+        return _SPACE if character.isspace() else _KIND_BY_CATEGORY.get(unicodedata.category(character), _SYMBOL)
+
+    kinds = np.fromiter(map(kind_of, map(chr, range(sys.maxunicode + 1))), np.uint8)
     kinds[code_points(_PROSE_MARKS)] = _PUNCTUATION
     return kinds
 
