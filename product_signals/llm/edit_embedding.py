@@ -73,7 +73,7 @@ class Embedding:
         return fingerprinted.withColumns({name: F.col(result)[name] for name in text_columns}).drop(result)
 
     def likeness(self, one: str, other: str) -> str:
-        """SQL for the share of samples on which two fingerprint columns agree: 1 for equal texts, near 0 for unrelated."""
+        """SQL for the share of samples on which two fingerprint columns agree, from 0 to 1 for equal texts."""
         size = self.walks * self.samples
         return f"size(filter(sequence(1, {size}), at -> substring({one}, at, 1) = substring({other}, at, 1))) / {size}"
 

@@ -16,13 +16,16 @@ from product_signals.sources.workspace import materialize
 
 # Near copies differ by at most this many edits per character of the longer text.
 MAX_EDIT_SHARE = 0.05
+# Many edits throw most walks out of step, so a search takes many. These bands propose over 90% of the pairs within
+# 5% of edits, and nearly all within 3%. Longer bands propose fewer unrelated pairs, which a huge corpus needs.
+SEARCH_EMBEDDING = Embedding(walks=24, samples=42, band_samples=7)
 
 # Characters compared at once when diagonals slide, which bounds the memory that a pair takes.
 _CELLS_PER_SLIDE = 1 << 18
 
 
 def edit_groups(
-    docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, embedding: Embedding = Embedding()
+    docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, embedding: Embedding = SEARCH_EMBEDDING
 ) -> DataFrame:
     """For every row: ``doc_id``, and as ``group_id`` the smallest id that a chain of near copies connects it with.
 
@@ -40,10 +43,10 @@ def edit_groups(
     texts = materialize(fingerprinted.selectExpr("*", "monotonically_increasing_id() AS node", "length(text) AS size"))
 
     bands = texts.selectExpr("node", "size", f"explode({embedding.bands('fingerprint')}) AS band")
-    pivots = bands.groupBy("band").agg(*named(pivot="min(node)", members="count(*)")).where("members > 1")
+    pivots = bands.groupBy("band").agg(*named(other="min(struct(node, size))", members="count(*)")).where("members > 1")
     members = materialize(join_balanced(bands, pivots, ["band"], "node"))
-    links = _verified(members.where("node != pivot").selectExpr("node", "pivot AS neighbour"), texts, max_edit_share)
-    open_pairs = _unsettled_pairs(_with_component(members, links), max_edit_share)
+    links = _verified(members.where("node != other.node"), texts, max_edit_share)
+    open_pairs = _unsettled_pairs(_with_component(members.drop("other"), links))
     links = links.unionByName(_verified(open_pairs, texts, max_edit_share))
 
     grouped = _with_component(texts.select("node", "digest", "first_id"), links)
@@ -102,9 +105,11 @@ def _slide(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarra
         width = min(16 * width, 1 + _CELLS_PER_SLIDE // max(len(moving), 1))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """The pairs of ``node`` and ``neighbour`` whose texts are near copies."""
-    pairs, contents = materialize(pairs.distinct()), texts.select("node", "text")
+def _verified(candidates: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
+    """As links, the pairs of a ``node`` and an ``other`` whose texts are near copies."""
+    close = candidates.where(f"abs(size - other.size) <= {literal(float(max_edit_share))} * greatest(size, other.size)")
+    ordered = close.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS neighbour")
+    pairs, contents = materialize(ordered.distinct()), texts.select("node", "text")
     halves = materialize(join_balanced(pairs, contents, ["node"], "neighbour"))
     both = join_balanced(halves, contents.toDF("neighbour", "other"), ["neighbour"], "node")
     measured = with_edits(both, "text", "other", "edits", max_edit_share).select("node", "neighbour", "edits")
@@ -116,15 +121,10 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.withColumn("component", F.coalesce("component", "node")))
 
 
-def _unsettled_pairs(members: DataFrame, max_edit_share: float) -> DataFrame:
-    """The pairs that share a band, are not connected yet, and are close enough in length."""
+def _unsettled_pairs(members: DataFrame) -> DataFrame:
+    """The pairs that share a band and are not connected yet."""
     sizes = members.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(*named(largest="max(struct(count, component)).component"))
     outsiders = join_balanced(members, largest, ["band"], "node").where("component != largest")
     others = outsiders.selectExpr("band", "struct(node, size, component) AS other")
-    return (
-        join_balanced(members, others, ["band"], "node")
-        .where("component != other.component")
-        .where(f"abs(size - other.size) <= {literal(float(max_edit_share))} * greatest(size, other.size)")
-        .selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS neighbour")
-    )
+    return join_balanced(members, others, ["band"], "node").where("component != other.component")

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from product_signals.llm.edit_embedding import Embedding, sample_values, symbols_of
-from product_signals.llm.edit_search import edit_distance, edit_groups
+from product_signals.llm.edit_search import SEARCH_EMBEDDING, edit_distance, edit_groups
 from tests.llm.corpora import components, corpus, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -92,6 +92,17 @@ def test_spark_compares_fingerprints_as_numpy_does(spark):
     assert_rows(found, zip((row[0] for row in rows), wanted))
 
 
+def test_bands_propose_nine_in_ten_near_copies_and_no_unrelated_text():
+    texts = [prose(seed, 200) for seed in range(200)]
+    copies = [with_typos(text, 1 + seed % (len(text) // 20), seed) for seed, text in enumerate(texts)]
+    own, near = (SEARCH_EMBEDDING.fingerprints(pa.array(some)) for some in (texts, copies))
+
+    def proposed(others):
+        return (own == others).reshape(len(texts), -1, SEARCH_EMBEDDING.band_samples).all(axis=2).any(axis=1).mean()
+
+    assert proposed(near) >= 0.9 and proposed(np.roll(near, 1, axis=0)) == 0
+
+
 def test_the_search_finds_the_groups_that_comparing_all_pairs_does(spark):
     texts = [with_typos(prose(family, 60), copy % 4, copy) for family in range(12) for copy in range(8)]
     # These share bands with one another, through their common start, but only the twins among them are near copies.
