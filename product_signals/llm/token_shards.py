@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from product_signals.llm.documents import texts_of, with_total_before
+from product_signals.llm.documents import TEXT, texts_of, with_total_before
 from product_signals.llm.shard_format import ShardReader, ShardWriter
 from product_signals.llm.tokens import ID_TYPE, Encoder
 from product_signals.llm.workers import SLICE_BYTES, map_batches, text_slices
@@ -38,7 +38,7 @@ def write_token_shards(docs: DataFrame, folder: str, encoder: Encoder, shard_byt
 
     The folder must lie on storage that the executors share and that Arrow can open, and must not hold a finished
     corpus. A null or empty text is stored as just the end id. Rows without an id come first, and rows with the same
-    id are all stored, in the order of their texts. Other columns are ignored, and no rows give no files.
+    id are all stored, ordered by a hash of their texts. Other columns are ignored, and no rows give no files.
     """
     target = Folder(docs.sparkSession, str(folder))
     if target.has("manifest/_SUCCESS"):
@@ -68,7 +68,8 @@ def write_token_shards(docs: DataFrame, folder: str, encoder: Encoder, shard_byt
             id_range = min(shard.doc_ids, default=None), max(shard.doc_ids, default=None)
             yield [[value] for value in (name, position, *id_range, shard.n_documents, shard.n_tokens)]
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", "variant"
+    ordered = texts_of(docs, f"xxhash64({TEXT}) AS variant").repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ordered.selectExpr("*", "monotonically_increasing_id() AS position")
     files = materialize(map_batches(placed, write_files, _FILE_COLUMNS))
     manifest = with_total_before(files, ["position"], "n_tokens", "start").drop("position")

@@ -30,8 +30,11 @@ def as_stored(ids):
 
 
 def brute_force(rows):
+    def signed_hash(text):
+        return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
+
     start = 0
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (nulls_first(row[0]), (row[1] or "").encode())):
+    for doc_id, text, *_ in sorted(rows, key=lambda row: (nulls_first(row[0]), signed_hash(row[1]))):
         ids = [*plain_ids(text), 2]
         yield doc_id, start, len(ids), as_stored(ids)
         start += len(ids)
