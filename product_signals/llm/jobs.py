@@ -160,3 +160,20 @@ def store_token_ids(
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into as few training sequences of 4,096 tokens as the search finds."""
     return packing_report(read_documents(spark, data_dir), tokenizer_dir)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        scan_secrets,
+        scan_licenses,
+        pseudonymise_documents,
+        rate_quality,
+        find_exact_copies,
+        find_near_copies,
+        find_edited_copies,
+        plan_source_mix,
+        store_token_ids,
+        pack_documents,
+    )
+}

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from product_signals.cli import main
+from product_signals.llm.jobs import JOBS
 from product_signals.sources.workspace import materialize
 from tests.llm.corpora import corpus, odd_rows, sample_rows, table_of, with_clashing_columns
 
@@ -40,3 +42,9 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert {row.doc_id for row in pieces.collect()} == ({None, -(2**63), 4, 5, 6, 7, 8} if rows else set())
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    assert main(["pack_documents", "--data", small_dir, "--output", str(tmp_path)], JOBS) == 0
+    pieces = spark.read.parquet(f"{tmp_path}/pack_documents.parquet")
+    assert pieces.where("piece = 0").count() == len(sample_rows(small_dir))
