@@ -38,7 +38,7 @@ class Permuter:
 
 
 class _Network:
-    """A balanced Feistel cipher on the smallest square that holds ``size`` numbers, repeated until it lands in range."""
+    """A Feistel cipher on the smallest square that holds ``size`` numbers, repeated until it lands in range."""
 
     def __init__(self, key: bytes, size: int) -> None:
         self._key, self._size, self._side = key, size, math.isqrt(size - 1) + 1

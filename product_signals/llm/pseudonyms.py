@@ -127,7 +127,9 @@ def _standing_alone(*shapes: str) -> str:
 
 KINDS = {
     "email": Kind(r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+", _email),
-    "iban": Kind(_standing_alone(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"), _iban),
+    "iban": Kind(
+        _standing_alone(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"), _iban
+    ),
     "phone": Kind(
         _standing_alone(
             r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
@@ -140,7 +142,8 @@ KINDS = {
     "ssn": Kind(_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Kind(_standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "date": Kind(
-        r"(?a:(?<![^\W_])(?<!\d\.)(?:\d{4}(?P<a>[-/.])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[-/.])\d\d?(?P=b)\d{4})(?!\.?\d))", _date
+        r"(?a:(?<![^\W_])(?<!\d\.)(?:\d{4}(?P<a>[-/.])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[-/.])\d\d?(?P=b)\d{4})(?!\.?\d))",
+        _date,
     ),
 }
 

@@ -80,7 +80,10 @@ def drop_low_quality(
 def _rated(docs: DataFrame, classifier: TextClassifier, site: Site, min_quality: float) -> DataFrame:
     texts = keyed_texts(docs, f"string({site.host}) AS host", f"string({site.path}) AS path")
     scored = materialize(map_texts(texts, lambda some: [classifier.log_odds(some)], "log_odds double")).selectExpr(
-        "*", f"{null_as_value('host')} AS host_key", f"{null_as_value('path')} AS path_key", _chance("log_odds", "p_text")
+        "*",
+        f"{null_as_value('host')} AS host_key",
+        f"{null_as_value('path')} AS path_key",
+        _chance("log_odds", "p_text"),
     )
     paths = materialize(
         scored.groupBy("host_key", "path_key").agg(

@@ -69,10 +69,11 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     kinds, every value gets the ratio 0.
     """
     padded = "binary(concat('  ', regexp_replace(value, '[^A-Za-z0-9+/_-]', ' '))) AS padded"
+    triple = "explode(transform(sequence(1, length(padded) - 2), at -> substring(padded, at, 3))) AS triple"
     counted = (
         samples.where("is_random IS NOT NULL AND value != ''")
         .selectExpr("int(boolean(is_random)) AS kind", padded)
-        .selectExpr("kind", "explode(transform(sequence(1, length(padded) - 2), at -> substring(padded, at, 3))) triple")
+        .selectExpr("kind", triple)
         .groupBy("kind", "triple")
         .count()
         .toArrow()

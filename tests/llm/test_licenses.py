@@ -43,7 +43,8 @@ def test_the_job_matches_brute_force(spark, medium_dir):
         places = [mention[0] for mention in mentions]
         labels = (",".join(sorted({found[1] for found in some})) for some in (mentions, mentions + matches))
         score = max((match[2] for match in matches), default=0.0)
-        wanted.append((doc_id, n_words, len(places), min(places, default=None), max(places, default=None), *labels, score))
+        first, last = min(places, default=None), max(places, default=None)
+        wanted.append((doc_id, n_words, len(places), first, last, *labels, score))
     assert {"gpl", "mit", "apache", "cc-by,cc-by-nc", "all-rights-reserved"} <= {row[6] for row in wanted}
     assert_rows(jobs.scan_licenses(spark, medium_dir), wanted)
 

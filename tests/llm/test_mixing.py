@@ -72,7 +72,8 @@ def test_odd_rows_are_planned_alike_in_any_order_and_mixed_as_planned(spark):
     docs = with_clashing_columns(corpus(spark, rows))
     weights = cyclic_weights(docs, (3, 1, 2))
     plan = plan_mix(docs, weights).collect()
-    assert_rows([(row.doc_id, row.size) for row in plan], [(row[0], len((row[1] or "").encode().split())) for row in rows])
+    sizes = [(row[0], len((row[1] or "").encode().split())) for row in rows]
+    assert_rows([(row.doc_id, row.size) for row in plan], sizes)
     assert_rows(plan_mix(corpus(spark, rows[::-1]).coalesce(1), weights), plan)
     mixed = mix_sources(docs, weights)
     assert mixed.dtypes == docs.dtypes

@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-import string
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 
@@ -73,15 +73,16 @@ def test_the_model_adds_a_bare_key_but_no_name_or_number(spark, model):
     assert [span[:3] for span in find_secrets(docs, model).first().spans] == [("random", 2, 28)]
 
 
-@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_letters + "+/", string.ascii_uppercase, "abcdef"])
+@pytest.mark.parametrize("letters", [ascii_letters, ascii_letters + "+/", ascii_uppercase, "abcdef"])
 def test_held_out_random_strings_are_caught(model, letters):
     draw = random.Random(0)
-    values = ["".join(draw.choices(letters + string.digits, k=draw.randint(24, 40))) for _ in range(500)]
+    values = ["".join(draw.choices(letters + digits, k=draw.randint(24, 40))) for _ in range(500)]
     assert sum(model.log_ratio(value) >= MIN_LOG_RATIO for value in values) >= 490
 
 
 def test_the_model_learns_from_the_labels_it_is_given(spark):
-    rows = [("abababababab", True), ("xyxyxyxyxyxy", False)] * 20 + [(None, True), ("", False), ("é😀", False), ("q", None)]
+    rows = [("abababababab", True), ("xyxyxyxyxyxy", False)] * 20
+    rows += [(None, True), ("", False), ("é😀", False), ("q", None)]
     trained = train_randomness_model(frame(spark, "value string, is_random boolean", rows))
     assert trained.log_ratio("abababab") > 0 > trained.log_ratio("xyxyxyxy")
 

@@ -42,7 +42,8 @@ def test_the_job_matches_brute_force(spark, small_dir):
 def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark):
     rows = [*odd_rows(), (20, "Two WORDS"), (21, "two\nwords"), (22, prose(6, 40_000) + " more")]
     docs, wanted = with_clashing_columns(corpus(spark, rows)), brute_force(rows)
-    assert_rows(simhash_groups(docs).selectExpr("doc_id", "format_string('%016x', fingerprint)", "component_id"), wanted)
+    found = simhash_groups(docs).selectExpr("doc_id", "format_string('%016x', fingerprint)", "component_id")
+    assert_rows(found, wanted)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (None, None, None, -(2**63), 4, 5, 6, 7, 8, 8, 20)])
