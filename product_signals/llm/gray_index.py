@@ -97,8 +97,8 @@ def _search(nodes: DataFrame, count: int, max_bits: int, page_nodes: int, conden
 
 def _pages(nodes: DataFrame, count: int, page_nodes: int) -> DataFrame:
     """Runs of nodes in Gray order, each with the ``key``, ``mask``, ``pattern`` and ``rank`` of a node of its own."""
-    # One range for every few pages, so that most pages are full and each level is much smaller than the one below.
-    ranges = -(-count // (4 * page_nodes))
+    # A range has at least a few pages, so that most pages are full and each level is much smaller than the one below.
+    ranges = min(-(-count // (4 * page_nodes)), int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = nodes.repartitionByRange(ranges, "rank") if ranges > 1 else nodes.repartition(1)
     placed = ranged.sortWithinPartitions("rank").selectExpr("*", "monotonically_increasing_id() AS place")
     runs = placed.groupBy(*named(page=f"place div {page_nodes}")).agg(
