@@ -8,7 +8,7 @@ from product_signals.features.family import WINDOWS, Family
 from product_signals.functions.expressions import finite, rate_ratio
 from product_signals.functions.statistics import halfway_date, sorted_median
 from product_signals.operators.timeseries import daily_sum
-from product_signals.operators.trailing import Signal, Total, Trailing
+from product_signals.operators.trailing import Observed, Signal, Total, Trailing
 from product_signals.sources.schemas import SOCIAL
 
 CHANNELS = ("tiktok_mentions", "ig_mentions", "yt_mentions", "reddit_mentions")
@@ -47,9 +47,7 @@ SOCIAL_ENGAGEMENT = Family(
 )
 
 # One entry per observed day, so the list never holds more than BUZZ_DAYS entries.
-_OBSERVED_DAYS = {
-    "buzz_days": Trailing(BUZZ, "collect_list(nvl2(mentions, struct(date, mentions AS value), NULL))", BUZZ_DAYS)
-}
+_OBSERVED_DAYS = {"buzz_days": Observed(BUZZ, "mentions", BUZZ_DAYS)}
 
 SOCIAL_BURSTINESS = Family(
     columns=("peak_mentions", "median_mentions", "social_burstiness_90d"),

@@ -20,6 +20,16 @@ def stack_tables(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     return union_all(rows.selectExpr(f"'{name}' AS table_name", *columns) for name, rows in tables.items())
 
 
+def stack_with_nulls(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all frames, with null in the columns that a frame lacks."""
+    owned = [part.columns for part in parts]
+    columns = dict.fromkeys(column for own in owned for column in own)
+    return union_all(
+        part.selectExpr(*(column if column in own else f"NULL AS {column}" for column in columns))
+        for part, own in zip(parts, owned)
+    )
+
+
 def merge_by_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of tables that have one row per key, partitioned by the first key.
 
@@ -27,14 +37,9 @@ def merge_by_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """
     if len(parts) == 1:
         return parts[0]
-    owned = [[column for column in part.columns if column not in keys] for part in parts]
-    columns = [column for own in owned for column in own]
-    aligned = (
-        part.selectExpr(*keys, *(column if column in own else f"NULL AS {column}" for column in columns))
-        for part, own in zip(parts, owned)
-    )
-    merged = named(**{column: f"max({column})" for column in columns})
-    return union_all(aligned).repartition(keys[0]).groupBy(*keys).agg(*merged)
+    stacked = stack_with_nulls(parts)
+    merged = named(**{column: f"max({column})" for column in stacked.columns if column not in keys})
+    return stacked.repartition(keys[0]).groupBy(*keys).agg(*merged)
 
 
 def finite_numbers(rows: DataFrame) -> DataFrame:

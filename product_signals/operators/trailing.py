@@ -1,8 +1,8 @@
 """Aggregates over trailing windows of product histories, at one cutoff or on many days at once.
 
-A ``Trailing`` measure is an ordinary SQL aggregate and a number of days. At one cutoff it runs as a filtered
-aggregate; on many days it runs as a window function over each product's timeline. Either way it has one
-definition, so a daily build and a backfill cannot drift apart.
+A ``Trailing`` measure is an ordinary SQL aggregate and a number of days. It runs as a filtered aggregate, whether its
+cutoff is one constant or a column of many, so a daily build and a backfill cannot drift apart. On many days, sums and
+latest values take a shortcut: they are carried along each product's timeline.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import literal, named
-from product_signals.operators.frames import merge_by_key
-from product_signals.operators.timeseries import PRODUCT, in_date_order
+from product_signals.operators.frames import stack_with_nulls
+from product_signals.operators.timeseries import PRODUCT, date_span, in_date_order
 
 PRODUCT_DAY = ("product_id", "date")
 _ANY_DATE = "date IS NOT NULL"
 
 Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
-# Takes an aggregate, a window length (None for the whole past) and a lag, and names the column that holds it.
-Over = Callable[[str, int | None, int], str]
+# Takes an aggregate and a lag, and names the column that holds the aggregate of all days up to that many days back.
+SoFar = Callable[[str, int], str]
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,56 +65,58 @@ class Trailing:
         """The SQL aggregate that defines the measure."""
         return self.expression
 
-    def at(self, cutoff: dt.date | None) -> str:
-        """The measure as an aggregate of one product's rows."""
-        return self._within_window(self.aggregate, cutoff)
+    def at(self, cutoff: str) -> str:
+        """The measure as an aggregate of one product's rows, for a cutoff given in SQL."""
+        return f"({self.aggregate} FILTER (WHERE {self.covers(cutoff)}))"
 
-    def rolling(self, over: Over) -> str:
-        """The measure in terms of window functions, with each row's date as its cutoff."""
-        return over(self.aggregate, self.days, self.lag)
+    def covers(self, cutoff: str, date: str = "date") -> str:
+        """SQL for whether a date lies in the measure's window."""
+        end = f"date_sub({cutoff}, {self.lag})"
+        return _dates_read(end, end, self.days, date)
 
-    def _within_window(self, aggregate: str, cutoff: dt.date | None) -> str:
-        end = f"date_sub({literal(cutoff)}, {self.lag})"
-        return f"({aggregate} FILTER (WHERE {_dates_read(end, end, self.days)}))"
-
-    def _growth(self, over: Over, additive: str) -> str:
-        """How much a running aggregate grew during the window."""
-        before = "NULL" if self.days is None else over(additive, None, self.lag + self.days)
-        return f"({over(additive, None, self.lag)} - coalesce({before}, 0))"
+    def running(self, so_far: SoFar) -> str:
+        """A measure of the whole past in terms of running aggregates, with each row's date as its cutoff."""
+        return so_far(self.aggregate, self.lag)
 
 
 class Total(Trailing):
     """The sum of a whole-number expression; null if the window holds no value.
 
-    Spark adds up a sliding frame afresh for every row. The difference of two running sums is as exact, and costs
-    the same for a year as for a day.
+    As the difference of two running sums, it costs the same for a year as for a day.
     """
 
     @property
     def aggregate(self) -> str:
         return f"sum({self.expression})"
 
-    def rolling(self, over: Over) -> str:
+    def running(self, so_far: SoFar) -> str:
+        total = so_far(self.aggregate, self.lag)
         if self.days is None:
-            return super().rolling(over)
-        last_seen = over(f"max(nvl2({self.expression}, date, NULL))", None, self.lag)
-        return f"IF(datediff(date, {last_seen}) < {self.lag + self.days}, {self._growth(over, self.aggregate)}, NULL)"
+            return total
+        reach = self.lag + self.days
+        last_seen = so_far(f"max(nvl2({self.expression}, date, NULL))", self.lag)
+        growth = f"{total} - coalesce({so_far(self.aggregate, reach)}, 0)"
+        return f"IF(datediff(date, {last_seen}) < {reach}, {growth}, NULL)"
 
 
 class Slope(Trailing):
-    """The least-squares change per day of a whole-number expression; null with fewer than two values.
+    """The least-squares change per day of an expression; null with fewer than two values."""
 
-    Like ``Total`` it rolls on running sums, kept as decimals so that subtracting them loses nothing.
-    """
+    @property
+    def aggregate(self) -> str:
+        return f"regr_slope({self.expression}, unix_date(date))"
 
-    def at(self, cutoff: dt.date | None) -> str:
-        return self._within_window(f"regr_slope({self.expression}, datediff(date, {literal(cutoff)}))", cutoff)
+    def at(self, cutoff: str) -> str:
+        # Days counted from the cutoff are small numbers, which keeps rounding errors small.
+        return f"(regr_slope({self.expression}, datediff(date, {cutoff})) FILTER (WHERE {self.covers(cutoff)}))"
 
-    def rolling(self, over: Over) -> str:
-        x, y = f"nvl2({self.expression}, bigint(unix_date(date)), NULL)", self.expression
-        moments = (f"count({y})", f"sum({x})", f"sum({y})", f"sum({x} * {x})", f"sum({x} * {_wide(y)})")
-        n, sum_x, sum_y, sum_xx, sum_xy = (self._growth(over, moment) for moment in moments)
-        return f"try_divide(double({n} * {sum_xy} - {sum_x} * {_wide(sum_y)}), {n} * {sum_xx} - {sum_x} * {sum_x})"
+
+class Observed(Trailing):
+    """The ``date`` and ``value`` of one of a signal's daily values on each observed day of a window, in any order."""
+
+    @property
+    def aggregate(self) -> str:
+        return f"collect_list(struct(date, {self.expression} AS value))"
 
 
 class Latest(Trailing):
@@ -128,13 +130,13 @@ class Latest(Trailing):
         row, _ = self.expression.split(".")
         return f"max({row})"
 
-    def at(self, cutoff: dt.date | None) -> str:
+    def at(self, cutoff: str) -> str:
         _, field = self.expression.split(".")
         return f"{super().at(cutoff)}.{field}"
 
-    def rolling(self, over: Over) -> str:
+    def running(self, so_far: SoFar) -> str:
         row, field = self.expression.split(".")
-        return f"{over(f'last({row}, true)', self.days, self.lag)}.{field}"
+        return f"{so_far(f'last({row}, true)', self.lag)}.{field}"
 
 
 @dataclass(frozen=True)
@@ -151,14 +153,15 @@ def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing]
 
     Each signal is read only as far back as its measures look, and shrinks to one row per product before any join.
     """
+    day = literal(cutoff)
 
     def reduce_signal(signal: Signal, own: Mapping[str, Trailing]) -> DataFrame:
-        dates = _dates_read(literal(cutoff), literal(cutoff), _lookback(own.values()))
+        dates = _dates_read(day, day, _lookback(own.values()))
         rows = signal.rows(tables[signal.table], dates, PRODUCT)
         # A sum of daily sums is the sum of the rows, and likewise for a maximum: those need no daily shuffle.
         if any(measure.aggregate not in signal.daily.values() for measure in own.values()):
             rows = signal.by_day(rows)
-        return rows.groupBy(*PRODUCT).agg(*named(**{name: measure.at(cutoff) for name, measure in own.items()}))
+        return rows.groupBy(*PRODUCT).agg(*named(**{name: measure.at(day) for name, measure in own.items()}))
 
     parts = [reduce_signal(signal, own) for signal, own in _by_signal(measures).items()]
     joined = reduce(lambda left, right: left.join(right, "product_id", "left"), parts)
@@ -174,37 +177,90 @@ def measure_on(
     """The measures on many days, each day being its own cutoff.
 
     ``probes`` has one row per product and date wanted, and keeps its other columns. Without it, the days are those
-    on which the first measure's signal has a row. A ``scope`` lets the history outside it be skipped.
+    on which the first measure's signal has a row. History that no probe can see is skipped; the probes are read once
+    more to find their dates, unless a ``scope`` gives them.
 
-    The signals are rolled up to days and meet in a single shuffle by product. There is no join, and the cost does
-    not depend on the number of cutoffs.
+    Every signal is first rolled up to days. Measures that cannot run along a timeline are worked out at the probes
+    only, each from the days of its own window.
     """
-    parts = [] if probes is None else [probes]
+    if probes is not None and scope is None:
+        scope = Scope(*date_span(probes))
+    running: dict[str, Trailing] = {}
+    timeline, windowed = [], []
     for signal, own in _by_signal(measures).items():
-        dates = _dates_read(literal(scope.first), literal(scope.last), _lookback(own.values())) if scope else _ANY_DATE
-        parts.append(signal.by_day(signal.rows(tables[signal.table], dates)))
-    timeline = merge_by_key([parts[0].selectExpr("*", "true AS wanted"), *parts[1:]], PRODUCT_DAY)
-    if scope and scope.products is not None:
-        # The timeline is already partitioned by product. Spark moves the join down to the scans if it can broadcast.
-        timeline = timeline.join(scope.products, "product_id", "left_semi")
+        days = _days_in_scope(signal, tables[signal.table], list(own.values()), scope)
+        probes = days.select(*PRODUCT_DAY) if probes is None else probes
+        bounded = {name: measure for name, measure in own.items() if measure.days is not None}
+        if all(isinstance(measure, Total) for measure in bounded.values()):
+            bounded = {}
+        if bounded:
+            windowed += _within_windows(days, bounded, probes)
+        if len(bounded) < len(own):
+            timeline.append(days)
+            running |= {name: measure for name, measure in own.items() if name not in bounded}
+    carried = _along_timeline(timeline, running, probes, scope) if running else probes
+    joined = reduce(lambda left, right: left.join(right, list(PRODUCT_DAY), "left"), windowed, carried)
+    return joined.selectExpr(*probes.columns, *measures)
+
+
+def _days_in_scope(signal: Signal, history: DataFrame, measures: Sequence[Trailing], scope: Scope | None) -> DataFrame:
+    """The days that probes can see. Where only the latest of the far past counts, it becomes one opening day."""
+    if scope is None:
+        return signal.by_day(signal.rows(history))
+    dates = _dates_read(literal(scope.first), literal(scope.last), _lookback(measures))
+    if not all(isinstance(measure, Latest) and measure.days is None for measure in measures):
+        return signal.by_day(signal.rows(history, dates))
+    day = f"greatest(date, date_sub({literal(scope.first)}, {max(measure.lag for measure in measures)}))"
+    rows = signal.rows(history, dates, (*PRODUCT, day))
+    return signal.by_day(rows.selectExpr(*PRODUCT, f"{day} AS date", *signal.values))
+
+
+def _along_timeline(
+    days: Sequence[DataFrame], measures: Mapping[str, Trailing], probes: DataFrame, scope: Scope | None
+) -> DataFrame:
+    """The probes with measures that are carried through the days of several signals."""
     windows: dict[str, str] = {}
 
-    def over(aggregate: str, days: int | None, lag: int) -> str:
-        start = "UNBOUNDED" if days is None else lag + days - 1
-        window = f"{aggregate} {in_date_order(frame=f'RANGE BETWEEN {start} PRECEDING AND {lag} PRECEDING')}"
+    def so_far(aggregate: str, lag: int) -> str:
+        window = f"{aggregate} {in_date_order(frame=f'RANGE BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING')}"
         return windows.setdefault(window, f"window_{len(windows)}")
 
-    results = [f"{measure.rolling(over)} AS {name}" for name, measure in measures.items()]
-    kept = PRODUCT_DAY if probes is None else probes.columns
+    results = [f"{measure.running(so_far)} AS {name}" for name, measure in measures.items()]
+    timeline = stack_with_nulls([probes.selectExpr("*", "true AS wanted"), *days])
+    if scope and scope.products is not None:
+        # The window needs the same shuffle by product. Spark moves the join down to the scans if it can broadcast.
+        timeline = timeline.repartition(*PRODUCT).join(scope.products, "product_id", "left_semi")
     return (
-        timeline.selectExpr(*kept, "wanted", *(f"{window} AS {name}" for window, name in windows.items()))
+        timeline.selectExpr(*probes.columns, "wanted", *(f"{window} AS {name}" for window, name in windows.items()))
         .where("wanted")
-        .selectExpr(*kept, *results)
+        .selectExpr(*probes.columns, *results)
     )
 
 
-def _wide(whole_number: str) -> str:
-    return f"CAST({whole_number} AS decimal(19, 0))"
+def _within_windows(days: DataFrame, measures: Mapping[str, Trailing], probes: DataFrame) -> list[DataFrame]:
+    """One signal's measures at the probes that have a day within reach.
+
+    The calendar is cut into blocks as long as the longest window, so a probe needs its own block and the one before.
+    """
+    reach = _lookback(measures.values())
+    block, keys = f"floor(unix_date(date) / {reach})", [*PRODUCT, "block"]
+    days = days.selectExpr("*", f"{block} AS block")
+    lists = {name: one for name, one in measures.items() if isinstance(one, Observed)}
+    aggregates = {name: one.at("cutoff") for name, one in measures.items() if name not in lists}
+    parts = []
+    if aggregates:
+        asking = probes.selectExpr(*PRODUCT, "date AS cutoff", f"explode(array({block} - 1, {block})) AS block")
+        seen = days.join(asking, keys).where(_dates_read("cutoff", "cutoff", reach))
+        parts.append(seen.groupBy(*PRODUCT, "cutoff").agg(*named(**aggregates)).withColumnRenamed("cutoff", "date"))
+    if lists:
+        # Collecting a list for each probe would be slow, so each block is collected once and the probes pick from it.
+        by_block = days.groupBy(*keys).agg(*named(**{name: one.aggregate for name, one in lists.items()}))
+        offered = by_block.selectExpr(*PRODUCT, *lists, "explode(array(block, block + 1)) AS block")
+        nearby = offered.groupBy(*keys).agg(*named(**{name: f"flatten(collect_list({name}))" for name in lists}))
+        picked = {name: f"filter({name}, day -> {one.covers('date', 'day.date')})" for name, one in lists.items()}
+        asking = probes.selectExpr(*PRODUCT_DAY, f"{block} AS block")
+        parts.append(asking.join(nearby, keys).select(*PRODUCT_DAY, *named(**picked)))
+    return parts
 
 
 def _by_signal(measures: Mapping[str, Trailing]) -> dict[Signal, dict[str, Trailing]]:
@@ -220,6 +276,6 @@ def _lookback(measures: Iterable[Trailing]) -> int | None:
     return None if None in reaches else max(reaches)
 
 
-def _dates_read(first_cutoff: str, last_cutoff: str, days: int | None) -> str:
-    known = f"date <= {last_cutoff}"
-    return known if days is None else f"date > date_sub({first_cutoff}, {days}) AND {known}"
+def _dates_read(first_cutoff: str, last_cutoff: str, days: int | None, date: str = "date") -> str:
+    known = f"{date} <= {last_cutoff}"
+    return known if days is None else f"{date} > date_sub({first_cutoff}, {days}) AND {known}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from product_signals import plans, streaming
 from product_signals.features.table import feature_history
-from product_signals.sources.schemas import HISTORIES, PPC, REVIEWS, SEARCH, SOCIAL
+from product_signals.sources.schemas import HISTORIES, PPC, PROFITS, REVIEWS, SEARCH, SOCIAL
 from product_signals.sources.tables import read_tables
 from product_signals.specs import spec_names
 from tests.support import CUTOFF, ago, frame, session_settings, write_tables
@@ -58,9 +58,20 @@ def test_a_history_partitioned_by_date_is_pruned_to_the_window(spark, tmp_path,
     assert streaming.stream_trend_momentum(spark, str(tmp_path)).first().trend_sum_30d == 2
 
 
-def test_a_backfill_has_no_join(spark, small_dir, capsys):
+def test_a_backfill_carries_only_latest_values_through_every_day(spark, small_dir, capsys):
     history = feature_history(read_tables(spark, small_dir, HISTORIES), [ago(7 * week) for week in range(10)])
-    assert "Join" not in explained(history, capsys)
+    plan = explained(history, capsys)
+    assert len(re.findall(r"last\([^)]*\) windowspecdefinition", plan)) == plan.count("RangeFrame") == 8
+
+
+@pytest.mark.parametrize(
+    ("job", "windows"), [(plans.features_with_outcomes, (365, 90, 30, 7)), (plans.gate_backtest, (7,))]
+)
+def test_the_dates_of_the_outcomes_bound_the_scans(spark, tmp_path, capsys, job, windows):
+    data_dir = write_tables(tmp_path, {PROFITS: [("p", ago(20), 1.0), ("p", ago(10), 1.0)]})
+    plan = explained(job(spark, data_dir), capsys)
+    for days in windows:
+        assert f"GreaterThan(date,{ago(20 + days)}), LessThanOrEqual(date,{ago(10)})" in plan
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
@@ -82,6 +93,7 @@ def test_a_best_sellers_raw_rows_are_never_shuffled(spark, tmp_path):
     data_dir = write_tables(tmp_path, tables)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         backfill = feature_history(read_tables(spark, data_dir, HISTORIES), [ago(7), CUTOFF])
-        for rows in (plans.build_features(spark, data_dir), backfill, plans.latest_product_state(spark, data_dir)):
+        jobs = plans.build_features, plans.latest_product_state, plans.approx_keyword_reach
+        for rows in (backfill, *(job(spark, data_dir) for job in jobs)):
             assert rows.collect()
             assert max(shuffled_row_counts(rows._jdf.queryExecution().executedPlan())) <= 200

@@ -50,9 +50,17 @@ def test_measures_at_one_cutoff(tables):
     assert_rows(measure_at(tables, measures(WINDOWS), ago(10)), expected)
 
 
-@pytest.mark.parametrize(("windows", "ages"), [(WINDOWS, range(-20, 65)), (WINDOWS[:3], range(20, 25))])
+@pytest.mark.parametrize(
+    ("windows", "ages"), [(WINDOWS, range(-20, 65)), (WINDOWS[:3], range(20, 25)), (WINDOWS[3:], range(20, 25))]
+)
 def test_measures_on_every_day_of_a_scope(spark, tables, windows, ages):
     probes = [(product, ago(age)) for product in "abc" for age in ages]
     scope = Scope(ago(ages[-1]), ago(ages[0]))
     measured = measure_on(tables, measures(windows), frame(spark, "product_id string, date date", probes), scope)
     assert_rows(measured, [(*probe, *brute_force(*probe, windows)) for probe in probes])
+
+
+def test_sums_alone_run_along_the_timeline(spark, tables):
+    totals = {name: measure for name, measure in measures(WINDOWS).items() if isinstance(measure, Total)}
+    days = {row[:2] for row in ROWS}
+    assert_rows(measure_on(tables, totals), [(*day, *brute_force(*day, WINDOWS)[:: len(KINDS)]) for day in days])
