@@ -18,6 +18,9 @@ WORD_COUNT = f"bigint(regexp_count({TEXT}, {literal(f'[^{WHITESPACE}]+')}))"
 # Tells rows apart even where ids are null or repeated. Rows with the same key are repeats of one document.
 ROW_KEY = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS variant)"
 
+# A row may carry a whole text, so a key is worth splitting over tasks from far fewer rows on than in other tables.
+HOT_ROWS = 256
+
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """Just ``doc_id``, a ``text`` that is never null, and the given expressions."""
@@ -66,7 +69,7 @@ def join_balanced(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """A join that salts the hot values of its first key. ``rows`` is read twice, so it should be stored."""
-    return salted_join(rows, lookup, keys, find_hot_keys(rows, keys[0]), spread_by, how)
+    return salted_join(rows, lookup, keys, find_hot_keys(rows, keys[0], HOT_ROWS), spread_by, how)
 
 
 def with_total_before(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:

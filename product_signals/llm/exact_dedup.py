@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import literal, named
-from product_signals.llm.documents import WHITESPACE, join_balanced, keep_once, keyed_texts
+from product_signals.llm.documents import HOT_ROWS, WHITESPACE, join_balanced, keep_once, keyed_texts
 from product_signals.llm.workers import map_batches, text_slices
 from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.sources.workspace import materialize
@@ -151,7 +151,7 @@ def _unlike_their_leader(docs: DataFrame, suspects: DataFrame, chunk_bytes: int)
     texts = keyed_texts(docs).join(suspects.select("row", "fingerprint", "leader"), "row")
     chunks = materialize(_chunks(_tidied(texts), chunk_bytes))
     originals = chunks.where("row = leader").selectExpr("fingerprint", "leader", "offset", "text AS original")
-    hot = find_hot_keys(suspects, "fingerprint")
+    hot = find_hot_keys(suspects, "fingerprint", HOT_ROWS)
     keys = ["fingerprint", "leader", "offset"]
     paired = salted_join(chunks.where("row != leader"), originals.distinct(), keys, hot, "row")
     return paired.where("text != original").select("row").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import array_of, finite, literal, named
-from product_signals.llm.documents import TEXT, WORD_COUNT, null_as_value, with_total_before
+from product_signals.llm.documents import HOT_ROWS, TEXT, WORD_COUNT, null_as_value, with_total_before
 from product_signals.operators.joins import HotKeys, find_hot_keys, salted_join
 from product_signals.sources.workspace import materialize
 
@@ -84,7 +84,7 @@ def _thresholds(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Da
     sized = materialize(
         docs.selectExpr("bigint(doc_id) AS doc_id", "source", _ORIGIN, f"{WORD_COUNT} AS size", recipe.ticket)
     )
-    hot = find_hot_keys(sized, "origin")
+    hot = find_hot_keys(sized, "origin", HOT_ROWS)
     targets = _targets(sized, weights, recipe)
     searches = targets.selectExpr("origin", "budget", "0L AS prefix", "target - passes * source_size AS wanted")
     found = _refine(sized.where("size > 0"), searches.where("wanted > 0"), hot)
