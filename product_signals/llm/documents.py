@@ -16,7 +16,8 @@ TEXT = "coalesce(string(text), '')"
 WORD_COUNT = f"bigint(regexp_count({TEXT}, {literal(f'[^{WHITESPACE}]+')}))"
 
 # Tells rows apart even where ids are null or repeated. Rows with the same key are repeats of one document.
-ROW_KEY = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS variant)"
+# The cast gives it the type that it has once stored; a join would otherwise convert it, and shuffle the rows again.
+ROW_KEY = f"CAST(struct(doc_id, xxhash64({TEXT})) AS struct<doc_id: bigint, variant: bigint>)"
 
 # A row may carry a whole text, so a key is worth splitting over tasks from far fewer rows on than in other tables.
 HOT_ROWS = 256

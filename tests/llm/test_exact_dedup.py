@@ -81,5 +81,11 @@ def test_the_filter_keeps_one_untouched_row_of_each_group(spark):
     assert all(row in tuples(docs) for row in found)
 
 
+def test_the_filter_shuffles_the_texts_once_to_apply_its_verdicts(spark, small_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_exact_duplicates(jobs.read_documents(spark, small_dir)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).count() == drop_exact_duplicates(corpus(spark, [])).count() == 0
