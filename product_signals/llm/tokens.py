@@ -94,6 +94,8 @@ class _CachedTokenizer:
         sizes = pc.add(pc.binary_length(recent_words), pc.binary_length(recent_ids)).to_numpy()
         fitting = np.searchsorted(np.cumsum(sizes), CACHE_BYTES)
         self._words, self._ids = recent_words[:fitting], recent_ids[:fitting]
+        # Arrow would otherwise hold on to the memory of the old cache, which the other workers of an executor need.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
