@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from product_signals.functions.expressions import literal
 from product_signals.settings import DEFAULTS, Settings
@@ -43,13 +43,17 @@ def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None)
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which is written from the rows only if no earlier run finished writing it."""
-    folder = Folder(rows.sparkSession, path)
-    if not folder.has(_COMPLETE):
+    if not is_finished(rows.sparkSession, path):
         write_snapshot(rows, path)
-        folder.mark(_COMPLETE)
+        Folder(rows.sparkSession, path).mark(_COMPLETE)
     return read_back(rows, path)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_once`` has written a whole table at ``path``."""
+    return Folder(spark, path).has(_COMPLETE)
+
+
 def append_history(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Add the rows to the table at ``path``, creating it if absent, and return the whole table as stored.
 
