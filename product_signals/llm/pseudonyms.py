@@ -3,7 +3,8 @@
 A value is replaced only if it is valid, by its checksum, its number ranges or the calendar, and its pseudonym is
 valid too and just as long. The one exception is an unbroken run of 16 digits, which is taken for a mistyped card
 number if it fails the checksum. A pseudonym depends on the key and the value alone, not on separators, so mentions
-of one card or day stay linked across the corpus without a lookup table or a shuffle.
+of one card or day stay linked across the corpus without a lookup table or a shuffle. Only a day whose month is
+written in full may get a second pseudonym, because the new month's name must be just as long.
 
 Whoever has the key can reverse this. Names and street addresses have no format to validate, and are not found.
 """
@@ -11,8 +12,11 @@ Whoever has the key can reverse this. Names and street addresses have no format
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import re
+import string
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -35,6 +39,9 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _MAX_MAILBOX_LENGTH = 64
 _USUAL_CARD_DIGITS = 16
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 
 
 def _email(value: str, permuter: Permuter) -> str:
@@ -86,19 +93,65 @@ def _ipv4(value: str, permuter: Permuter) -> str | None:
     return parts and ".".join(parts)
 
 
+def _ipv6(value: str, permuter: Permuter) -> str | None:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    # Zeros that lead a group may be left out, so they stay, and the digit after them never becomes one.
+    groups = list(re.finditer("[1-9a-f][0-9a-f]*", value.lower()))
+    places = [(place, place == group.start()) for group in groups[1:] for place in range(*group.span())]
+    choices = ["abcdef" if value[place].isalpha() else string.digits[leads:] for place, leads in places]
+    digits = permuter.permute("ipv6", [value[place].lower() for place, _ in places], choices)
+    written = list(value)
+    for (place, _), digit in zip(places, digits):
+        written[place] = digit.upper() if value[place].isupper() else digit
+    return "".join(written) if places else None
+
+
 def _date(value: str, permuter: Permuter) -> str | None:
     reading = _read_date(value)
     if not reading:
         return None
     day, order = reading
     first, separator, second, _, third = re.split(r"(\D)", value)
-    # A layout such as 3/7/2020 cannot show every day, so step on until a day fits it and reads back the same.
-    while True:
-        day = dt.date.fromordinal(*permuter.permute("date", [day.toordinal()], [DAYS]))
-        fields = {"y": day.year, "m": day.month, "d": day.day}
-        written = separator.join(f"{fields[name]:0{len(old)}}" for name, old in zip(order, (first, second, third)))
-        if len(written) == len(value) and _read_date(written) == (day, order):
-            return written
+    fields = dict(zip("ymd", _other_day(day, permuter).timetuple()))
+    return separator.join(f"{fields[name]:0{len(old)}}" for name, old in zip(order, (first, second, third)))
+
+
+def _worded_date(value: str, permuter: Permuter) -> str | None:
+    name, (number, year) = re.search("[A-Za-z]+", value)[0], re.findall(r"\d+", value)
+    names = _SHORT_MONTHS if name in _SHORT_MONTHS else _MONTHS
+    reading = _read_date(f"{year}-{names.index(name) + 1}-{number}")
+    if not reading:
+        return None
+    day = _other_day(reading[0], permuter)
+    while len(names[day.month - 1]) != len(name):
+        day = _other_day(day, permuter)
+    fields = {name: names[day.month - 1], number: f"{day.day:0{len(number)}}", year: str(day.year)}
+    return re.sub(r"\w+", lambda old: fields[old[0]], value)
+
+
+def _other_day(day: dt.date, permuter: Permuter) -> dt.date:
+    """A pseudonym that fits every numeric layout that the day itself fits, so that all of them can share it."""
+    form = _form_of(day)
+    alike = _days_of_form(form)
+    [place] = permuter.permute(f"date {form}", [bisect_left(alike, day)], [range(len(alike))])
+    return alike[place]
+
+
+def _form_of(day: dt.date) -> tuple[bool, ...]:
+    """What decides the layouts that fit a day, and so all that its pseudonym gives away.
+
+    That is whether the month and the day take two digits, whether the day cannot be mistaken for a month, and whether
+    the month's name is its own abbreviation.
+    """
+    return day.month > 9, day.day > 9, day.day > 12, _MONTHS[day.month - 1] in _SHORT_MONTHS
+
+
+@cache
+def _days_of_form(form: tuple[bool, ...]) -> list[dt.date]:
+    return [day for day in map(dt.date.fromordinal, DAYS) if _form_of(day) == form]
 
 
 def _read_date(value: str) -> tuple[dt.date, str] | None:
@@ -141,6 +194,9 @@ KINDS = {
     "card": Kind(_standing_alone(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     "ssn": Kind(_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Kind(_standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    # Global, private and link-local addresses. Their first group, which only names the kind, stays.
+    "ipv6": Kind(_standing_alone(r"(?i:(?:[23][\da-f]{3}(?!::)|f[c-e][\da-f]{2})(?:::?[\da-f]{1,4}){1,7})"), _ipv6),
+    "worded_date": Kind(_standing_alone(rf"\d\d? {_MONTH},? \d{{4}}", rf"{_MONTH}\.? \d\d?,? \d{{4}}"), _worded_date),
     "date": Kind(
         r"(?a:(?<![^\W_])(?<!\d\.)(?:\d{4}(?P<a>[-/.])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[-/.])\d\d?(?P=b)\d{4})(?!\.?\d))",
         _date,
