@@ -2,17 +2,24 @@
 
 Each stage takes the session, its predecessor's documents and the data folder. All but the last return documents with
 the columns they came with, so a stage can be rerun, or left out, on its own.
+
+From the command line: ``python corpus_pipeline.py run --data <folder> --output <folder>``.
 """
 
 from __future__ import annotations
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from product_signals.cli import main
 from product_signals.llm import jobs
 from product_signals.llm.exact_dedup import drop_exact_duplicates
 from product_signals.llm.mixing import cyclic_weights, mix_sources
 from product_signals.llm.quality import drop_low_quality
 from product_signals.llm.simhash import drop_near_duplicates
+from product_signals.llm.stages import kept_result
 from product_signals.sources.workspace import materialize
 
 
@@ -50,9 +57,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet. No documents give no pieces."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet. No documents give no pieces.
+
+    With an ``output_dir`` the results stay, each in a data folder that any corpus job can read, and a later run skips
+    the stages whose input has not changed. Without one they are removed when the application ends.
+    """
+    docs, labels = jobs.read_documents(spark, sf_dir), jobs.read_labels(spark, sf_dir)
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        if output_dir:
+            table = "pieces" if stage is pack_sequences else "documents"
+            docs = kept_result(compute, [docs, labels], f"{output_dir}/{name}", table)
+        else:
+            docs = materialize(compute())
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

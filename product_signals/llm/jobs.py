@@ -15,7 +15,7 @@ from product_signals.llm.edit_search import edit_groups
 from product_signals.llm.exact_dedup import exact_duplicates
 from product_signals.llm.licenses import find_licenses
 from product_signals.llm.mixing import Recipe, cyclic_weights, plan_mix
-from product_signals.llm.packing import cut_pieces, pack_pieces
+from product_signals.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from product_signals.llm.pseudonyms import pseudonymise
 from product_signals.llm.quality import Site, rate_documents
 from product_signals.llm.randomness import labelled_samples, train_randomness_model
@@ -49,15 +49,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts on some of a data folder's documents."""
+    return read_as_stored(spark, data_dir, "labels")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
     """A classifier trained on the folder's labelled documents."""
-    return train_text_classifier(read_documents(spark, data_dir), read_as_stored(spark, data_dir, "labels"))
+    return train_text_classifier(read_documents(spark, data_dir), read_labels(spark, data_dir))
 
 
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of the documents in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(tokenize(docs, Encoder.from_file(TOKENIZER_FILE, PACKED_END_ID, tokenizer_dir)))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_pieces(tokenize(docs, Encoder.from_file(TOKENIZER_FILE, PACKED_END_ID, tokenizer_dir)))
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +170,11 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_report(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, for a trainer to read: token ids, and where each document starts."""
+    return assemble_sequences(pack_pieces(_pieces(read_documents(spark, data_dir), tokenizer_dir)))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -175,5 +188,6 @@ JOBS = {
         plan_source_mix,
         store_token_ids,
         pack_documents,
+        training_sequences,
     )
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import corpus_pipeline
 from product_signals.cli import main
 from product_signals.llm.jobs import JOBS
 from product_signals.sources.workspace import materialize
-from tests.llm.corpora import corpus, odd_rows, sample_rows, table_of, with_clashing_columns
+from tests.llm.corpora import corpus, odd_rows, plain_ids, sample_rows, table_of, with_clashing_columns
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir):
@@ -44,6 +45,38 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, rows):
     assert {row.doc_id for row in pieces.collect()} == ({None, -(2**63), 4, 5, 6, 7, 8} if rows else set())
 
 
+def test_a_stopped_run_resumes_and_changed_documents_start_it_anew(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail")
+        return docs.where("raise_error('stopped') IS NULL") if calls.count("fail") == 1 else docs
+
+    def run():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("fail", fail_once)])
+    pq.write_table(table_of([(1, "a"), (2, "b")]), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "quality": [1]}), tmp_path / "labels.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert run() == run() == [2] and calls == ["drop", "fail", "fail"]
+    pq.write_table(table_of([(1, "a"), (2, "b"), (3, "c")]), tmp_path / "documents.parquet")
+    assert run() == [2, 3] and calls[3:] == ["drop", "fail"]
+
+
+def test_training_sequences_hold_every_token_once(spark, tmp_path):
+    rows = odd_rows(long_words=5_000)
+    pq.write_table(table_of(rows), tmp_path / "documents.parquet")
+    sequences = [np.frombuffer(row.ids, "<u4") for row in JOBS["training_sequences"](spark, str(tmp_path)).collect()]
+    assert max(map(len, sequences)) == 4096
+    assert sorted(np.concatenate(sequences)) == sorted(one for row in rows for one in [*plain_ids(row[1]), 1])
+
+
 def test_a_corpus_job_runs_from_the_command_line(spark, small_dir, tmp_path):
     assert main(["pack_documents", "--data", small_dir, "--output", str(tmp_path)], JOBS) == 0
     pieces = spark.read.parquet(f"{tmp_path}/pack_documents.parquet")
