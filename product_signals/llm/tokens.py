@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -22,6 +24,9 @@ ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
 
 _TEXTS_PER_CALL = 256
+# Each text costs the tokenizer about as much as a word, so new words go to it in lines, with a rare mark after each.
+_WORDS_PER_LINE = 48
+_MARK = "^"
 # Words that meet at every kind of ASCII white space, to learn whether a tokenizer looks across it.
 _PROBE = " It's  New York\tin 20 24 .\n\nof the\r\ne ́ \x0b( x )\x0c¿ naïve 東京 "
 
@@ -71,6 +76,7 @@ class _CachedTokenizer:
         self.tokenizer.no_padding()
         whole, *words = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         self._by_word = whole == b"".join(words)
+        [self._mark] = self._id_lists([_MARK])
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
@@ -86,7 +92,7 @@ class _CachedTokenizer:
         places = pc.index_in(self._words, value_set=words)
         known, idle = places.drop_null().to_numpy(), places.is_null()
         new = np.delete(np.arange(len(words)), known)
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), self._encode_each(words.take(new))])
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), self._encode_words(words.take(new))])
         ids = ids.take(np.argsort(np.concatenate([known, new])))
 
         recent_words = pa.concat_arrays([words, self._words.filter(idle)])
@@ -98,16 +104,45 @@ class _CachedTokenizer:
         pa.default_memory_pool().release_unused()
         return ids
 
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word, cut out of its line's ids at the marks."""
+        if len(self._mark) != 1:
+            return self._encode_each(words)
+        [mark], ids, ends = self._mark, array("I"), array("i")
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(listed), _WORDS_PER_LINE):
+            line = listed[start : start + _WORDS_PER_LINE]
+            [marked] = self._id_lists([f" {_MARK} ".join([*line, ""])])
+            # A word that has the mark's id among its own would be cut in two.
+            for own in _cut_at(mark, marked) if marked.count(mark) == len(line) else self._id_lists(line):
+                ids.extend(own)
+                ends.append(len(ids))
+        return _binary(np.asarray(ids, ID_TYPE), ends)
+
     def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
         parts = [pa.array([], pa.binary())]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32) * ID_TYPE.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.fromiter(chain.from_iterable(ids), ID_TYPE))]
-            parts.append(pa.Array.from_buffers(pa.binary(), len(ids), buffers))
+            ids = self._id_lists(texts[start : start + _TEXTS_PER_CALL].to_pylist())
+            parts.append(_binary(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.cumsum([*map(len, ids)])))
         return pa.concat_arrays(parts)
 
+    def _id_lists(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _cut_at(mark: int, ids: list[int]) -> Iterator[list[int]]:
+    start = 0
+    while start < len(ids):
+        end = ids.index(mark, start)
+        yield ids[start:end]
+        start = end + 1
+
+
+def _binary(ids: np.ndarray, ends: Sequence[int]) -> pa.BinaryArray:
+    """The ids as one binary value for each run of them."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32) * ID_TYPE.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
 
 # A worker process outlives its tasks, and so does the cache.
 _load = lru_cache(maxsize=1)(_CachedTokenizer)

@@ -50,12 +50,19 @@ def small_shard():
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85 ́'sΣİe1.<|>")))
+@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85 ́'sΣİe1.<|>^")))
 def test_remembered_words_give_the_tokenizers_own_ids(texts):
     texts = [*texts, "a<|endoftext|> b <|startoftext|>"]
     assert ENCODER.encode(pa.array(texts)).to_pylist() == [as_stored([*plain_ids(text), 2]) for text in texts]
 
 
+def test_new_words_that_hold_the_mark_between_words_keep_their_ids():
+    texts = [f"{prose(500, 300)} ^ x^2 a^ ^^ \u2003 {prose(501, 300)}", "^ a^"]
+    tokens._load.cache_clear()
+    for text in [*texts, " ".join(reversed(texts[0].split(" ")))]:
+        assert ENCODER.encode(pa.array([text])).to_pylist() == [as_stored([*plain_ids(text), 2])]
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 300)
     texts = pa.array([prose(seed) for seed in range(4)])
