@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import literal, named
 from product_signals.llm.documents import join_balanced, texts_of
+from product_signals.llm.edit_distance import edit_distances
 from product_signals.llm.edit_embedding import Embedding
-from product_signals.llm.workers import code_points, ship_package
+from product_signals.llm.workers import SLICE_BYTES, ship_package, slice_bounds
 from product_signals.operators.graph import connected_components
 from product_signals.sources.workspace import materialize
 
@@ -20,9 +22,6 @@ MAX_EDIT_SHARE = 0.05
 # 5% of edits, and nearly all within 3%. Longer bands propose fewer unrelated pairs, which a huge corpus needs.
 SEARCH_EMBEDDING = Embedding(walks=24, samples=42, band_samples=7)
 
-# Characters compared at once when diagonals slide, which bounds the memory that a pair takes.
-_CELLS_PER_SLIDE = 1 << 18
-
 
 def edit_groups(
     docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, embedding: Embedding = SEARCH_EMBEDDING
@@ -60,51 +59,20 @@ def with_edits(pairs: DataFrame, one: str, other: str, name: str, max_edit_share
     """Add the edit distance between two text expressions. It is null unless both are given and are near copies."""
 
     def edits(ones: pa.Array, others: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(ones, others):
-            texts = (a.as_py(), b.as_py()) if a.is_valid and b.is_valid else None
-            found.append(texts and edit_distance(*texts, int(max_edit_share * max(map(len, texts)))))
-        return pa.array(found, pa.int64())
+        given = np.flatnonzero(pc.and_(ones.is_valid(), others.is_valid()))
+        found = np.ma.masked_all(len(ones), np.int64)
+        for start, stop in slice_bounds(ones.take(given), SLICE_BYTES):
+            rows = given[start:stop]
+            coded = pa.concat_arrays([ones.take(rows), others.take(rows)]).dictionary_encode()
+            places = coded.indices.to_numpy().reshape(2, -1)
+            longer = pc.utf8_length(coded.dictionary).to_numpy()[places].max(axis=0)
+            found[rows] = edit_distances(coded.dictionary.to_pylist(), *places, max_edit_share * longer)
+        return pa.array(found)
 
     ship_package(pairs.sparkSession)
     return pairs.withColumn(name, F.arrow_udf(edits, "long")(F.expr(one), F.expr(other)))
 
 
-def edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance, or ``None`` if it is over the limit, by Ukkonen's diagonal method.
-
-    After each further edit it notes how far every diagonal of the table reaches, so the work grows with the distance
-    squared rather than with the length squared.
-    """
-    surplus = len(other) - len(one)
-    if abs(surplus) > limit:
-        return None
-    # Different end marks stop every slide at the end of either text.
-    a, b = np.append(code_points(one), np.uint32(1 << 30)), np.append(code_points(other), np.uint32(1 << 31))
-    reach = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        reach = np.minimum(reach, np.minimum(len(one), len(other) - diagonals))
-        _slide(a, b, reach, diagonals)
-        if abs(surplus) <= edits and reach[surplus + edits] == len(one):
-            return edits
-        before = np.pad(reach, 2, constant_values=-len(a) - len(b))
-        reach = np.maximum(before[:-2], np.maximum(before[1:-1], before[2:]) + 1)
-    return None
-
-
-def _slide(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
-    """Extend each diagonal over equal characters, in windows that grow while it keeps matching."""
-    moving, width = np.flatnonzero((reach >= 0) & (reach + diagonals >= 0)), 4
-    while len(moving):
-        window = reach[moving, None] + np.arange(width)
-        unequal = a.take(window, mode="clip") != b.take(window + diagonals[moving, None], mode="clip")
-        stopped = unequal.any(axis=1)
-        reach[moving] += np.where(stopped, unequal.argmax(axis=1), width)
-        moving = moving[~stopped]
-        width = min(16 * width, 1 + _CELLS_PER_SLIDE // max(len(moving), 1))
-
-
 def _verified(candidates: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
     """As links, the pairs of a ``node`` and an ``other`` whose texts are near copies."""
     close = candidates.where(f"abs(size - other.size) <= {literal(float(max_edit_share))} * greatest(size, other.size)")

@@ -10,8 +10,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from product_signals.llm.edit_distance import edit_distance, edit_distances
 from product_signals.llm.edit_embedding import Embedding, sample_values, symbols_of
-from product_signals.llm.edit_search import SEARCH_EMBEDDING, edit_distance, edit_groups
+from product_signals.llm.edit_search import SEARCH_EMBEDDING, edit_groups
 from tests.llm.corpora import components, corpus, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -82,6 +83,15 @@ def test_the_bounded_distance_is_the_levenshtein_distance(one, other, limit):
     assert edit_distance(one, other, limit) == (distance if distance <= limit else None)
 
 
+def test_pairs_measured_together_each_keep_their_own_limit():
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("ab\0😀", k=draw.randint(0, 14))) for _ in range(200)]
+    pairs = [(draw.randrange(200), draw.randrange(200), draw.randrange(16)) for _ in range(9000)]
+    true = [(levenshtein(texts[one], texts[other]), limit) for one, other, limit in pairs]
+    assert edit_distances(texts, *zip(*pairs)).tolist() == [edits if edits <= limit else None for edits, limit in true]
+    assert edit_distances([], [], [], []).tolist() == []
+
+
 def test_spark_compares_fingerprints_as_numpy_does(spark):
     rows = odd_rows()
     docs = with_clashing_columns(corpus(spark, rows)).selectExpr("*", "substring(text, 2) AS other")
