@@ -12,6 +12,7 @@ from product_signals.functions.expressions import literal, named
 from product_signals.llm.documents import join_balanced, texts_of
 from product_signals.llm.edit_distance import edit_distances
 from product_signals.llm.edit_embedding import Embedding
+from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates
 from product_signals.llm.workers import SLICE_BYTES, ship_package, slice_bounds
 from product_signals.operators.graph import connected_components
 from product_signals.sources.workspace import materialize
@@ -21,21 +22,29 @@ MAX_EDIT_SHARE = 0.05
 # Many edits throw most walks out of step, so a search takes many. These bands propose over 90% of the pairs within
 # 5% of edits, and nearly all within 3%. Longer bands propose fewer unrelated pairs, which a huge corpus needs.
 SEARCH_EMBEDDING = Embedding(walks=24, samples=42, band_samples=7)
+# The texts of a band with more members than this are not paired with one another, but meet through rare segments.
+CROWDED_BAND = 16
 
 
 def edit_groups(
-    docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, embedding: Embedding = SEARCH_EMBEDDING
+    docs: DataFrame,
+    max_edit_share: float = MAX_EDIT_SHARE,
+    embedding: Embedding = SEARCH_EMBEDDING,
+    crowded_band: int = CROWDED_BAND,
 ) -> DataFrame:
     """For every row: ``doc_id``, and as ``group_id`` the smallest id that a chain of near copies connects it with.
 
     Two texts are linked if their fingerprints share a band and their edit distance is small enough. Equal texts are
     searched once. The texts of a band are first checked against one of them, which joins a large group of near copies
     in linear time. Only texts left outside the band's largest group are then checked against the rest, so no link
-    that could join two groups is lost.
+    that could join two groups is lost. In a crowded band, as of pages with the same header, an exact filter picks
+    those pairs, and may add near copies from other crowded bands.
 
     Null and empty texts form one group, and repeated rows each get their row. Null ids name no group. Other columns
     are ignored, and no rows give no rows.
     """
+    if not 0 <= max_edit_share <= WIDEST_EDIT_SHARE:
+        raise ValueError(f"max_edit_share must lie between 0 and {WIDEST_EDIT_SHARE}")
     digested = texts_of(docs).selectExpr("*", "sha2(text, 256) AS digest")
     distinct = digested.groupBy("digest").agg(*named(first_id="min(doc_id)", text="first(text)"))
     fingerprinted = embedding.with_fingerprints(distinct, fingerprint="text")
@@ -45,7 +54,7 @@ def edit_groups(
     pivots = bands.groupBy("band").agg(*named(other="min(struct(node, size))", members="count(*)")).where("members > 1")
     members = materialize(join_balanced(bands, pivots, ["band"], "node"))
     links = _verified(members.where("node != other.node"), texts, max_edit_share)
-    open_pairs = _unsettled_pairs(_with_component(members.drop("other"), links))
+    open_pairs = _unsettled_pairs(_with_component(members.drop("other"), links), texts, max_edit_share, crowded_band)
     links = links.unionByName(_verified(open_pairs, texts, max_edit_share))
 
     grouped = _with_component(texts.select("node", "digest", "first_id"), links)
@@ -59,14 +68,16 @@ def with_edits(pairs: DataFrame, one: str, other: str, name: str, max_edit_share
     """Add the edit distance between two text expressions. It is null unless both are given and are near copies."""
 
     def edits(ones: pa.Array, others: pa.Array) -> pa.Array:
-        given = np.flatnonzero(pc.and_(ones.is_valid(), others.is_valid()))
+        # The size of a null text is NaN, which is close to no other.
+        sizes = np.array([pc.utf8_length(texts).to_numpy(zero_copy_only=False) for texts in (ones, others)])
+        limits = np.floor(max_edit_share * sizes.max(axis=0))
+        close = np.flatnonzero(abs(sizes[0] - sizes[1]) <= limits)
         found = np.ma.masked_all(len(ones), np.int64)
-        for start, stop in slice_bounds(ones.take(given), SLICE_BYTES):
-            rows = given[start:stop]
+        for start, stop in slice_bounds(ones.take(close), SLICE_BYTES):
+            rows = close[start:stop]
             coded = pa.concat_arrays([ones.take(rows), others.take(rows)]).dictionary_encode()
             places = coded.indices.to_numpy().reshape(2, -1)
-            longer = pc.utf8_length(coded.dictionary).to_numpy()[places].max(axis=0)
-            found[rows] = edit_distances(coded.dictionary.to_pylist(), *places, max_edit_share * longer)
+            found[rows] = edit_distances(coded.dictionary.to_pylist(), *places, limits[rows])
         return pa.array(found)
 
     ship_package(pairs.sparkSession)
@@ -89,10 +100,20 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.withColumn("component", F.coalesce("component", "node")))
 
 
-def _unsettled_pairs(members: DataFrame) -> DataFrame:
-    """The pairs that share a band and are not connected yet."""
+def _unsettled_pairs(members: DataFrame, texts: DataFrame, max_edit_share: float, crowded_band: int) -> DataFrame:
+    """Pairs that include all near copies that share a band and are not connected yet."""
+
+    def texts_among(some: DataFrame) -> DataFrame:
+        return texts.join(some.select("node", "component").distinct(), "node")
+
     sizes = members.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(*named(largest="max(struct(count, component)).component"))
-    outsiders = join_balanced(members, largest, ["band"], "node").where("component != largest")
-    others = outsiders.selectExpr("band", "struct(node, size, component) AS other")
-    return join_balanced(members, others, ["band"], "node").where("component != other.component")
+    largest = sizes.groupBy("band").agg(*named(largest="max(struct(count, component)).component", groups="count(*)"))
+    divided = materialize(join_balanced(members, largest.where("groups > 1"), ["band"], "node"))
+    few, crowded = divided.where(f"members <= {crowded_band}"), divided.where(f"members > {crowded_band}")
+
+    others = few.where("component != largest").selectExpr("band", "struct(node, size, component) AS other")
+    pairs = few.join(others, "band").where("component != other.component").select("node", "size", "other")
+    if crowded.isEmpty():
+        return pairs
+    met = segment_candidates(texts_among(crowded.where("component != largest")), texts_among(crowded), max_edit_share)
+    return pairs.unionByName(met.select(*pairs.columns))

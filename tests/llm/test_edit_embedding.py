@@ -7,12 +7,14 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from product_signals.llm.edit_distance import edit_distance, edit_distances
 from product_signals.llm.edit_embedding import Embedding, sample_values, symbols_of
-from product_signals.llm.edit_search import SEARCH_EMBEDDING, edit_groups
+from product_signals.llm.edit_search import CROWDED_BAND, SEARCH_EMBEDDING, edit_groups
+from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates
 from tests.llm.corpora import components, corpus, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -60,6 +62,11 @@ def likeness(ones, others):
     return (EMBEDDING.fingerprints(pa.array(ones)) == EMBEDDING.fingerprints(pa.array(others))).mean(axis=(1, 2))
 
 
+def segment_pairs(spark, texts, max_edit_share):
+    crowd = corpus(spark, enumerate(texts)).selectExpr("doc_id node", "length(text) size", "doc_id component", "text")
+    return set(tuples(segment_candidates(crowd, crowd, max_edit_share).select("node", "other.node").distinct()))
+
+
 def test_fingerprints_are_samples_of_the_plain_walk_in_any_company():
     texts = ["", "a", "\x00", "😀é", *(prose(seed, 5 * seed) for seed in range(40)), prose(0, 1500)]
     together = EMBEDDING.fingerprints(pa.array(texts))
@@ -113,7 +120,28 @@ def test_bands_propose_nine_in_ten_near_copies_and_no_unrelated_text():
     assert proposed(near) >= 0.9 and proposed(np.roll(near, 1, axis=0)) == 0
 
 
-def test_the_search_finds_the_groups_that_comparing_all_pairs_does(spark):
+@pytest.mark.parametrize("share", [0.05, WIDEST_EDIT_SHARE])
+def test_rare_segments_find_every_near_copy_from_either_side(spark, share):
+    originals = [prose(size, 80)[:size] for size in (3, 7, 19, 20, 39, 40, 133, 400)] + ["ab" * 50, "😀" * 40]
+    damaged = [with_typos(text, seed % int(share * len(text) + 2), seed) for text in originals for seed in range(12)]
+    # Edits at even distances damage as many segments as edits can.
+    gap = round(1 / share)
+    spread = ["#".join(text[at : at + gap] for at in range(0, len(text), gap)) for text in originals]
+    shifted = ["#" * int(share * len(text) / (1 - share)) + text for text in originals]
+    texts = sorted({"", *originals, *damaged, *spread, *shifted})
+    pairs = list(combinations(range(len(texts)), 2))
+    limits = [share * max(len(texts[one]), len(texts[other])) for one, other in pairs]
+    near = {pair for pair, edits in zip(pairs, edit_distances(texts, *zip(*pairs), limits).tolist()) if edits}
+    assert len(near) > 100 and near | {pair[::-1] for pair in near} <= segment_pairs(spark, texts, share)
+
+
+def test_a_shared_header_does_not_pair_all_its_pages(spark):
+    pages = [prose(0)[:500] + prose(page)[:500] for page in range(1, 601)]
+    assert len(segment_pairs(spark, pages, 0.05)) < 0.03 * len(pages) ** 2
+
+
+@pytest.mark.parametrize("crowded_band", [1, CROWDED_BAND])
+def test_the_search_finds_the_groups_that_comparing_all_pairs_does(spark, crowded_band):
     texts = [with_typos(prose(family, 60), copy % 4, copy) for family in range(12) for copy in range(8)]
     # These share bands with one another, through their common start, but only the twins among them are near copies.
     texts += [prose(99, 60) + prose(ending, 15) + "!" * twin for ending in range(6) for twin in range(2)]
@@ -122,7 +150,8 @@ def test_the_search_finds_the_groups_that_comparing_all_pairs_does(spark):
         for i, j in combinations(range(len(texts)), 2)
         if edit_distance(texts[i], texts[j], max(len(texts[i]), len(texts[j])) // 20) is not None
     ]
-    assert_rows(edit_groups(corpus(spark, enumerate(texts))), enumerate(components(len(texts), near)))
+    found = edit_groups(corpus(spark, enumerate(texts)), crowded_band=crowded_band)
+    assert_rows(found, enumerate(components(len(texts), near)))
 
 
 def test_odd_rows_are_grouped(spark):
