@@ -12,13 +12,14 @@ step whenever they can. The output itself is never stored.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -27,6 +28,8 @@ from product_signals.llm.workers import code_points, ship_package, slice_bounds
 
 # Texts walk side by side, so the more of them share a step, the less it costs each.
 _SLICE_BYTES = 40 << 20
+# With more walks than this side by side, what they read no longer stays in the processor's cache.
+_WALKS_PER_GROUP = 1 << 15
 _STEPS_PER_STRETCH = 512
 # With fewer walks than this still going, a plain loop takes the same steps faster than NumPy does.
 _FEW_WALKS = 40
@@ -72,10 +75,16 @@ class Embedding:
         fingerprinted = rows.withColumn(result, apply(*texts))
         return fingerprinted.withColumns({name: F.col(result)[name] for name in text_columns}).drop(result)
 
-    def likeness(self, one: str, other: str) -> str:
-        """SQL for the share of samples on which two fingerprint columns agree, from 0 to 1 for equal texts."""
+    def likeness(self, one: str, other: str) -> Column:
+        """The share of samples on which two fingerprint columns agree, from 0 to 1 for equal texts."""
         size = self.walks * self.samples
-        return f"size(filter(sequence(1, {size}), at -> substring({one}, at, 1) = substring({other}, at, 1))) / {size}"
+
+        def shares(ones: pa.Array, others: pa.Array) -> pa.Array:
+            pairs = ((a.as_py(), b.as_py()) for a, b in zip(ones, others))
+            equal = (np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8) if a and b else () for a, b in pairs)
+            return pa.array([np.count_nonzero(samples) / size for samples in equal], pa.float64())
+
+        return F.arrow_udf(shares, "double")(F.expr(one), F.expr(other))
 
     def bands(self, fingerprint: str) -> str:
         """SQL for an array with a hash of each band of a fingerprint column. Near copies are likely to share one."""
@@ -84,19 +93,12 @@ class Embedding:
 
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
         """The samples, by text, walk and place."""
-        symbols, starts = _symbols(texts)
         result = np.zeros((len(texts), self.walks, self.samples), np.uint8)
-        active, positions, step = np.arange(len(texts)), np.tile(starts, (self.walks, 1)), 0
-        for refill_step, walk, place in self.refills():
-            while step < refill_step and len(active):
-                stop = min(refill_step, step + _STEPS_PER_STRETCH)
-                _advance(symbols, positions, self.coins(step, stop))
-                unfinished = symbols[positions].any(axis=0)
-                active, positions, step = active[unfinished], positions.compress(unfinished, axis=1), stop
-            if not len(active):
-                break
-            seen = symbols[positions[walk]]
-            result[active[seen != 0], walk, place] = sample_values(refill_step, seen[seen != 0])
+        sizes = pc.utf8_length(texts).to_numpy()
+        by_size, per_group = np.argsort(sizes), max(1, _WALKS_PER_GROUP // self.walks)
+        for first in range(0, len(texts), per_group):
+            group = by_size[first : first + per_group]
+            result[group] = self._walked(*_symbols(texts.take(group)), int(sizes[group[0]]))
         return result
 
     def coins(self, start: int, stop: int) -> np.ndarray:
@@ -117,6 +119,32 @@ class Embedding:
             samples, steps = samples[steps < _LAST_STEP], steps[steps < _LAST_STEP]
         return sorted(found)
 
+    def _walked(self, symbols: np.ndarray, starts: np.ndarray, shortest: int) -> np.ndarray:
+        """The samples of the texts at these starts, none of which has fewer than ``shortest`` characters."""
+        result = np.zeros((len(starts), self.walks, self.samples), np.uint8)
+        active, positions, step = np.arange(len(starts)), np.tile(starts, (self.walks, 1)), 0
+        for refill_step, walk, place in self._lasting_refills(shortest):
+            while step < refill_step and len(active):
+                if step % _STEPS_PER_STRETCH == 0:
+                    unfinished = symbols[positions].any(axis=0)
+                    active, positions = active[unfinished], positions.compress(unfinished, axis=1)
+                    coins = self.coins(step, step + _STEPS_PER_STRETCH)
+                due, coins = coins[: refill_step - step], coins[refill_step - step :]
+                _advance(symbols, positions, due)
+                step += len(due)
+            if not len(active):
+                break
+            seen = symbols[positions[walk]]
+            result[active[seen != 0], walk, place] = sample_values(refill_step, seen[seen != 0])
+        return result
+
+    def _lasting_refills(self, size: int) -> list[tuple[int, int, int]]:
+        """A walk takes at least a step for each character, so of a sample's refills until then only the last counts."""
+        refills = self.refills()
+        certain = bisect_left(refills, (size,))
+        last = {refill[1:]: refill for refill in refills[:certain]}
+        return sorted(last.values()) + refills[certain:]
+
 
 def symbols_of(text: str) -> np.ndarray:
     """An odd 16-bit hash of each character."""
@@ -141,8 +169,12 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _advance(symbols: np.ndarray, positions: np.ndarray, coins: np.ndarray) -> None:
     """Move the positions, by walk and text, one step for each row of coins."""
     if positions.size >= _FEW_WALKS:
+        seen = np.empty(positions.shape, np.int16)
         for multipliers in coins[:, :, None]:
-            positions += symbols.take(positions) * multipliers < 0
+            # No position is out of range, but this mode spares NumPy a check and a copy.
+            symbols.take(positions, out=seen, mode="clip")
+            seen *= multipliers
+            positions += seen < 0
         return
     plain = memoryview(symbols)
     for walk, multipliers in enumerate(coins.T.tolist()):

@@ -74,6 +74,11 @@ def test_fingerprints_are_samples_of_the_plain_walk_in_any_company():
     assert np.array_equal(together[20:21], EMBEDDING.fingerprints(pa.array(texts[20:21])))
 
 
+def test_texts_too_many_to_walk_together_keep_their_order_and_fingerprints():
+    texts = [prose(seed, 7 * seed % 30) for seed in range(30)]
+    assert np.array_equal(EMBEDDING.fingerprints(pa.array(texts * 900)), [walked(text) for text in texts] * 900)
+
+
 def test_likeness_falls_with_the_share_that_is_edited_wherever_it_lies():
     texts, others = ([prose(seed + shift, 400)[:2000] for seed in range(60)] for shift in (0, 100))
     assert likeness(texts, ["#" + text for text in texts]).mean() > 0.9
@@ -105,7 +110,7 @@ def test_spark_compares_fingerprints_as_numpy_does(spark):
     fingerprinted = EMBEDDING.with_fingerprints(docs, fingerprint="text", second="other")
     texts = [row[1] or "" for row in rows]
     wanted = likeness(texts, [text[1:] for text in texts]).tolist()
-    found = fingerprinted.selectExpr("doc_id", EMBEDDING.likeness("fingerprint", "second"))
+    found = fingerprinted.select("doc_id", EMBEDDING.likeness("fingerprint", "second"))
     assert_rows(found, zip((row[0] for row in rows), wanted))
 
 
