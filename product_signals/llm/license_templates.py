@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a licence. Licences of one ``family`` are worded almost alike, so a block gets only its best."""
+    """A wording of a licence. Licences of one ``family`` are worded almost alike, so a statement gets its best."""
 
     label: str
     family: str

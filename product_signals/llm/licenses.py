@@ -50,8 +50,9 @@ def find_licenses(
     """For every row: ``doc_id``, ``n_words``, its ``mentions`` of phrases and its ``matches`` of templates.
 
     A mention has the ``word`` at which a phrase starts, counted from 0, and its ``label``. A match has the first
-    ``word`` of a block, a ``label`` and the ``containment``. A block keeps only its best match in each family, and
-    blocks overlap, so one statement usually matches twice. Both arrays are sorted.
+    ``word`` of a block, a ``label`` and the ``containment``. A block lists each licence that it states once, with
+    its highest containment, but not the lookalikes that match only through the same words. Blocks overlap, so one
+    statement usually matches twice. Both arrays are sorted.
 
     A null or empty text has no words and empty arrays. Each row is scanned on its own, whatever its id and however
     often it repeats. Other columns are ignored, and no rows give no rows.
@@ -64,10 +65,8 @@ def find_licenses(
     scanned = materialize(_scanned(docs, vocabulary, phrases, stride))
     blocks = scanned.selectExpr("row", "inline(blocks)")
     matches = _similarity_join(blocks, templates, _by_falling_frequency(blocks, vocabulary), min_containment)
-    best = matches.groupBy("row", "word", "family").agg(*named(best="max(struct(containment, overlap, label))"))
-    listed = best.groupBy("row").agg(
-        *named(matches="sort_array(collect_list(struct(word, best.label, best.containment)))")
-    )
+    stated = _without_lookalikes(matches)
+    listed = stated.groupBy("row").agg(*named(matches="sort_array(collect_list(struct(word, label, containment)))"))
     return scanned.join(listed, "row", "left").selectExpr(
         "doc_id", "n_words", "mentions", "coalesce(matches, array()) AS matches"
     )
@@ -79,7 +78,9 @@ def _scanned(docs: DataFrame, vocabulary: Sequence[str], phrases: Mapping[str, s
     first_words = ", ".join(map(literal, sorted({token.split(" ")[0] for token in vocabulary})))
     pair = "concat(word, ' ', get(words, at + 1))"
     token = f"IF(word IN ({first_words}) AND {pair} IN ({', '.join(map(literal, vocabulary))}), {pair}, NULL)"
-    block = f"struct(bigint(at) AS word, array_distinct(array_compact(slice(tokens, at + 1, {2 * stride}))) AS tokens)"
+    held = f"slice(tokens, at + 1, {2 * stride})"
+    in_order = f"array_join({held}, ',', '') AS in_order"
+    block = f"struct(bigint(at) AS word, array_distinct(array_compact({held})) AS tokens, {in_order})"
     starts = f"sequence(0, greatest(size(tokens) - {stride} - 1, 0), {stride})"
     return (
         texts_of(docs)
@@ -118,35 +119,67 @@ def _by_falling_frequency(blocks: DataFrame, vocabulary: Sequence[str]) -> list[
 def _similarity_join(
     blocks: DataFrame, templates: Sequence[Template], commonest_first: Sequence[str], min_containment: float
 ) -> DataFrame:
-    """Every pair of a block and a template with enough ``overlap``, once."""
+    """Every pair of a block and a template with enough ``overlap``, once.
+
+    Each has its ``shared`` tokens, and as ``quotes`` the stretches of the block that are the template word for word.
+    """
     # Ranks are negative, so that sorting puts the rarest first while the commonest are the quickest to look up.
     rank_of = {token: -place for place, token in enumerate(commonest_first, 1)}
     described, least_needed = [], len(rank_of)
     for label, family, text in templates:
         ranks = sorted(rank_of[token] for token in tokens_of(text))
         needed = max(1, math.ceil(min_containment * len(ranks) - TOLERANCE))
-        described.append(f"struct({literal(label)}, {literal(family)}, {array_of(ranks)}, {needed})")
+        wording = array_of([" ".join(pair) for pair in pairwise(words_of(text))])
+        described.append(f"struct({literal(label)}, {literal(family)}, {wording}, {array_of(ranks)}, {needed})")
         least_needed = min(least_needed, needed)
     # Two sets that share n tokens share one that is not among the last n - 1 of either.
     template_prefixes = (
         blocks.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"inline(array({', '.join(described)})) AS (label, family, wanted, needed)")
+        .selectExpr(f"inline(array({', '.join(described)})) AS (label, family, wording, wanted, needed)")
         .selectExpr("*", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, rank)")
     )
     ranks = f"sort_array(transform(tokens, token -> -int(array_position({array_of(commonest_first)}, token))))"
     block_prefixes = (
         blocks.where(f"size(tokens) >= {least_needed}")
-        .selectExpr("row", "word", f"{ranks} AS held")
+        .selectExpr("row", "word", "in_order", f"{ranks} AS held")
         .selectExpr("*", f"posexplode(slice(held, 1, size(held) - {least_needed} + 1)) AS (held_at, rank)")
     )
     long_enough = "size(held) >= needed"
     enough_left = "least(size(held) - held_at, size(wanted) - wanted_at) >= needed"
     first_in_common = "NOT arrays_overlap(slice(held, 1, held_at), slice(wanted, 1, wanted_at))"
+    quoted = "placed[at] = wording[0] AND slice(placed, at + 1, size(wording)) = wording"
+    stretch = "struct(at AS start, at + size(wording) AS stop)"
+    quotes = f"transform(filter(sequence(0, size(placed) - 1), at -> {quoted}), at -> {stretch})"
     return (
         # The broadcast side comes from the templates alone, and does not grow with the corpus.
         block_prefixes.join(F.broadcast(template_prefixes), "rank")
         .where(f"{long_enough} AND {enough_left} AND {first_in_common}")
         .selectExpr("*", "size(array_intersect(held, wanted)) AS overlap")
         .where("overlap >= needed")
-        .selectExpr("row", "word", "family", "label", "overlap", "overlap / size(wanted) AS containment")
+        .selectExpr("*", "array_intersect(held, wanted) AS shared", "split(in_order, ',') AS placed")
+        .selectExpr("*", "overlap / size(wanted) AS containment", f"{quotes} AS quotes")
+        .select("row", "word", "family", "label", "overlap", "containment", "shared", "quotes")
+    )
+
+
+def _without_lookalikes(matches: DataFrame) -> DataFrame:
+    """Each block's labels, without those that a better match of the same family accounts for.
+
+    A match is accounted for if a better one has all its shared tokens, and each of its quotes lies within a quote of a
+    better one. So "CC BY-NC-SA" does not count as "CC BY-NC", but a block that states both keeps both.
+    """
+
+    def some_better(condition: str) -> str:
+        return f"exists(rivals, rival -> rival.merit > own.merit AND {condition})"
+
+    same_tokens = some_better("size(array_except(own.shared, rival.shared)) = 0")
+    same_place = some_better("exists(rival.quotes, wide -> wide.start <= part.start AND part.stop <= wide.stop)")
+    stated = f"filter(rivals, own -> NOT ({same_tokens} AND forall(own.quotes, part -> {same_place})))"
+    return (
+        # A block has at most one rival for each template.
+        matches.groupBy("row", "word", "family")
+        .agg(*named(rivals="collect_list(struct(struct(containment, overlap, label) AS merit, shared, quotes))"))
+        .selectExpr("row", "word", "family", f"inline({stated}.merit)")
+        .groupBy("row", "word", "family", "label")
+        .agg(*named(containment="max(containment)"))
     )

@@ -13,6 +13,11 @@ from tests.llm.corpora import corpus, odd_rows, prose, sample_rows, with_clashin
 from tests.support import assert_rows
 
 
+def quotes(block, wording):
+    words = words_of(wording)
+    return [set(range(at, at + len(words))) for at in range(len(block)) if block[at : at + len(words)] == words]
+
+
 def brute_force(text, templates=TEMPLATES, min_containment=0.8, stride=64):
     words, matches = words_of(text or ""), []
     mentions = [
@@ -23,12 +28,18 @@ def brute_force(text, templates=TEMPLATES, min_containment=0.8, stride=64):
     ]
     wanted = [(template, tokens_of(template.text)) for template in templates]
     for start in range(0, max(len(words) - stride, 1), stride):
-        held, best = tokens_of(" ".join(words[start : start + 2 * stride + 1])), {}
-        for (label, family, _), tokens in wanted:
-            overlap = len(held & tokens)
-            if overlap / len(tokens) >= min_containment:
-                best[family] = max(best.get(family, ()), (overlap / len(tokens), overlap, label))
-        matches += [(start, label, containment) for containment, _, label in best.values()]
+        block = words[start : start + 2 * stride + 1]
+        held, found, best = tokens_of(" ".join(block)), [], {}
+        for (label, family, wording), tokens in wanted:
+            shared = held & tokens
+            if len(shared) / len(tokens) >= min_containment:
+                found.append((family, (len(shared) / len(tokens), len(shared), label), shared, quotes(block, wording)))
+        for family, merit, shared, places in found:
+            better = [rival for rival in found if rival[0] == family and rival[1] > merit]
+            apart = [own for own in places if not any(own <= wide for rival in better for wide in rival[3])]
+            if apart or not any(shared <= rival[2] for rival in better):
+                best[family, merit[2]] = max(best.get((family, merit[2]), 0), merit[0])
+        matches += [(start, label, containment) for (_, label), containment in best.items()]
     return len(words), sorted(mentions), sorted(matches)
 
 
@@ -78,6 +89,20 @@ def test_notices_are_recognised_when_wrapped_or_reworded_and_not_confused(spark)
     assert_rows(found, enumerate(notices))
 
 
+def test_every_licence_that_a_block_states_is_listed_once_and_no_lookalike(spark):
+    # These notices are made up for the test.
+    notices = {
+        "Text: CC BY-SA 4.0. Images: CC BY-NC 4.0": "cc-by-nc,cc-by-sa",
+        "Text: CC BY-NC-SA 4.0. Images: CC BY-NC 4.0": "cc-by-nc,cc-by-nc-sa",
+        "Creative Commons Attribution 4.0, maps Creative Commons Attribution-ShareAlike": "cc-by,cc-by-sa",
+        "Under the GNU General Public License, parts under the GNU Lesser General Public License": "gpl,lgpl",
+        "Text: CC BY-NC-SA 4.0. Images: CC BY-NC-SA 3.0": "cc-by-nc-sa",
+        "CC BY-NC 4.0, see creativecommons.org/licenses/by-nc/4.0": "cc-by-nc",
+    }
+    found = find_licenses(corpus(spark, enumerate(notices))).selectExpr("doc_id", "array_join(matches.label, ',')")
+    assert_rows(found, enumerate(notices.values()))
+
+
 def test_odd_rows_match_brute_force(spark):
     texts = ["cc CC_by cc-BY", "mİt license, mit license, émit license", f"{prose(1, 40_000)} under the MIT license"]
     rows = [*odd_rows(100), *enumerate(texts, 20), (7, "All rights reserved"), (None, "Apache\nLicense")]
