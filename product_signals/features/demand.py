@@ -8,7 +8,7 @@ from product_signals.features.family import WINDOWS, Family
 from product_signals.functions.expressions import rate_ratio
 from product_signals.functions.statistics import sorted_median
 from product_signals.operators.timeseries import daily_sum
-from product_signals.operators.trailing import Signal, Slope, Total, Trailing
+from product_signals.operators.trailing import MonthTotals, Signal, Slope, Total
 from product_signals.sources.schemas import SEARCH
 
 # A product is tracked while it has a search row within this many days of the cutoff.
@@ -18,16 +18,9 @@ TRACKED = "trend_sum_30d IS NOT NULL"
 SLOPE_DAYS = 90
 SEASON_DAYS = 365
 MIN_SEASON_MONTHS = 3
-# A year-long window touches at most 13 calendar months, so the month's number modulo 13 tells them apart.
-_MONTH_SLOTS = range(13)
 
 SEARCH_VOLUME = Signal(
-    SEARCH,
-    values={"search_volume": "coalesce(search_volume, 0)"},
-    daily={
-        "search_volume": "sum(search_volume)",
-        "month_slot": f"pmod(year(date) * 12 + month(date), {len(_MONTH_SLOTS)})",
-    },
+    SEARCH, values={"search_volume": "coalesce(search_volume, 0)"}, daily={"search_volume": "sum(search_volume)"}
 )
 
 TREND_MOMENTUM = Family(
@@ -48,19 +41,16 @@ TREND_MOMENTUM = Family(
 TREND_SLOPE = Family(
     columns=("observed_days", "trend_slope_90d"),
     measures={
-        "observed_days": Trailing(SEARCH_VOLUME, "count(search_volume)", SLOPE_DAYS),
+        "observed_days": Total(SEARCH_VOLUME, "nvl2(search_volume, 1L, NULL)", SLOPE_DAYS),
         "trend_slope_90d": Slope(SEARCH_VOLUME, "search_volume", SLOPE_DAYS),
     },
 )
 
 SEASONALITY = Family(
     columns=("observed_months", "seasonality_score_12m"),
-    measures={
-        f"month_{slot}": Total(SEARCH_VOLUME, f"IF(month_slot = {slot}, search_volume, NULL)", SEASON_DAYS)
-        for slot in _MONTH_SLOTS
-    },
+    measures={"month_totals": MonthTotals(SEARCH_VOLUME, "search_volume", SEASON_DAYS)},
     formulas={
-        "months": f"sort_array(array_compact(array({', '.join(f'month_{slot}' for slot in _MONTH_SLOTS)})))",
+        "months": "sort_array(month_totals)",
         "observed_months": "bigint(size(months))",
         "seasonality_score_12m": f"""IF(
             size(months) >= {MIN_SEASON_MONTHS}, try_divide(array_max(months), {sorted_median("months")}), NULL

@@ -63,8 +63,9 @@ SOCIAL_BURSTINESS = Family(
 # The half-life counts forward from the first observed day: the later the buzz is centred, the greater it is.
 SOCIAL_HALF_LIFE = Family(
     columns=("social_half_life_90d", "halfway_date"),
-    measures={**_OBSERVED_DAYS, "buzz_total": Total(BUZZ, "mentions", BUZZ_DAYS)},
+    measures=_OBSERVED_DAYS,
     formulas={
+        "buzz_total": "aggregate(buzz_days.value, 0L, (total, mentions) -> total + mentions)",
         "halfway_date": halfway_date("sort_array(buzz_days, false)", "buzz_total"),
         "social_half_life_90d": "double(datediff(halfway_date, array_min(buzz_days.date)))",
     },

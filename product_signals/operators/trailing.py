@@ -1,29 +1,32 @@
 """Aggregates over trailing windows of product histories, at one cutoff or on many days at once.
 
 A ``Trailing`` measure is an ordinary SQL aggregate and a number of days. It runs as a filtered aggregate, whether its
-cutoff is one constant or a column of many, so a daily build and a backfill cannot drift apart. On many days, sums and
-latest values take a shortcut: they are carried along each product's timeline.
+cutoff is one constant or a column of many, so a daily build and a backfill cannot drift apart. On many days, sums, slopes,
+month totals and latest values take a shortcut: they are carried along each product's timeline, so a window of a year
+costs no more than one of a day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import literal, named
 from product_signals.operators.frames import stack_with_nulls
 from product_signals.operators.timeseries import PRODUCT, date_span, in_date_order
+from product_signals.sources.workspace import materialize
 
 PRODUCT_DAY = ("product_id", "date")
+# Up to this many products of a scope are sent to the scans, which then drop the rows of all others.
+MAX_BROADCAST_PRODUCTS = 1_000_000
+
 _ANY_DATE = "date IS NOT NULL"
 
 Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
-# Takes an aggregate and a lag, and names the column that holds the aggregate of all days up to that many days back.
-SoFar = Callable[[str, int], str]
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,6 +54,23 @@ class Signal:
         return rows.groupBy(*PRODUCT_DAY).agg(*named(**self.daily))
 
 
+@dataclass
+class Timeline:
+    """The running values that measures ask for on each product's days. A value asked for twice is computed once."""
+
+    windows: dict[str, str] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
+
+    def so_far(self, aggregate: str, lag: int) -> str:
+        """The column with an aggregate of all days up to ``lag`` days back."""
+        window = f"{aggregate} {in_date_order(frame=f'RANGE BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING')}"
+        return self.windows.setdefault(window, f"window_{len(self.windows)}")
+
+    def listed(self, mark: str) -> str:
+        """The column with all of a product's values of ``mark``, which should be null on most days."""
+        return self.marks.setdefault(mark, f"marks_{len(self.marks)}")
+
+
 @dataclass(frozen=True)
 class Trailing:
     """An aggregate of a signal's daily values over ``days`` days, or all its past, ending ``lag`` days back."""
@@ -74,41 +94,98 @@ class Trailing:
         end = f"date_sub({cutoff}, {self.lag})"
         return _dates_read(end, end, self.days, date)
 
-    def running(self, so_far: SoFar) -> str:
-        """A measure of the whole past in terms of running aggregates, with each row's date as its cutoff."""
-        return so_far(self.aggregate, self.lag)
+    @property
+    def can_run(self) -> bool:
+        """Whether ``running`` can state the measure."""
+        return self.days is None
 
+    def running(self, timeline: Timeline) -> str:
+        """The measure in terms of running aggregates, with each row's date as its cutoff."""
+        return timeline.so_far(self.aggregate, self.lag)
 
-class Total(Trailing):
-    """The sum of a whole-number expression; null if the window holds no value.
 
-    As the difference of two running sums, it costs the same for a year as for a day.
+class _FromSums(Trailing):
+    """A measure made of sums of whole numbers. Those are exact, so a window's is the difference of two running sums.
+
+    The expression must be null where the signal's values are, as they are on a timeline's other rows.
     """
 
+    can_run = True
+
+    def _so_far(self, timeline: Timeline, aggregate: str) -> tuple[str, str]:
+        """A sum or count over all days before the window, and over all days up to its end."""
+        before = "NULL" if self.days is None else timeline.so_far(aggregate, self.lag + self.days)
+        return f"coalesce({before}, 0L)", f"coalesce({timeline.so_far(aggregate, self.lag)}, 0L)"
+
+    def _in_window(self, timeline: Timeline, aggregate: str) -> str:
+        before, through = self._so_far(timeline, aggregate)
+        return f"({through} - {before})"
+
+
+class Total(_FromSums):
+    """The sum of a whole-number expression; null if the window holds no value."""
+
     @property
     def aggregate(self) -> str:
         return f"sum({self.expression})"
 
-    def running(self, so_far: SoFar) -> str:
-        total = so_far(self.aggregate, self.lag)
-        if self.days is None:
-            return total
-        reach = self.lag + self.days
-        last_seen = so_far(f"max(nvl2({self.expression}, date, NULL))", self.lag)
-        growth = f"{total} - coalesce({so_far(self.aggregate, reach)}, 0)"
-        return f"IF(datediff(date, {last_seen}) < {reach}, {growth}, NULL)"
+    def running(self, timeline: Timeline) -> str:
+        values = self._in_window(timeline, f"count({self.expression})")
+        return f"IF({values} > 0, {self._in_window(timeline, self.aggregate)}, NULL)"
+
 
+class MonthTotals(_FromSums):
+    """The sums of a whole-number expression by calendar month, oldest first, for the months that hold a value.
+
+    The window must be bounded. Its first and last month count only with their days inside it.
+    """
+
+    @property
+    def aggregate(self) -> str:
+        return f"sum({self.expression})"
 
-class Slope(Trailing):
-    """The least-squares change per day of an expression; null with fewer than two values."""
+    def at(self, cutoff: str) -> str:
+        last_month = f"trunc(date_sub({cutoff}, {self.lag}), 'month')"
+        months = [f"add_months({last_month}, {-back})" for back in reversed(range(self.days // 30 + 2))]
+        in_month = (f"date BETWEEN {month} AND last_day({month}) AND {self.covers(cutoff)}" for month in months)
+        return f"array_compact(array({', '.join(f'{self.aggregate} FILTER (WHERE {days})' for days in in_month)}))"
+
+    def running(self, timeline: Timeline) -> str:
+        """The running count and sum are marked wherever a month opens. Between two marks lies one month's total."""
+        count, value = f"count({self.expression})", self.expression
+        previous_day = timeline.so_far(f"max(nvl2({value}, date, NULL))", 1)
+        opens_month = f"{value} IS NOT NULL AND {previous_day} < trunc(date, 'month')"
+        mark = "struct({} AS days, {} AS total)".format
+        earlier = mark(f"{timeline.so_far(count, 0)} - 1", f"{timeline.so_far(self.aggregate, 0)} - ({value})")
+        openings = timeline.listed(f"IF({opens_month}, {earlier}, NULL)")
+        start, end = map(mark, self._so_far(timeline, count), self._so_far(timeline, self.aggregate))
+        inner = f"filter({openings}, mark -> mark.days > {start}.days AND mark.days < {end}.days)"
+        total = "(first, last) -> IF(last.days > first.days, last.total - first.total, NULL)"
+        return f"array_compact(zip_with(array({start}) || {inner}, {inner} || array({end}), {total}))"
+
+
+class Slope(_FromSums):
+    """The least-squares change per day of a whole-number expression; null with fewer than two values.
+
+    It comes from the exact sums of x, y, xy and x squared, so it has the same bits however the days were added up.
+    """
 
     @property
     def aggregate(self) -> str:
-        return f"regr_slope({self.expression}, unix_date(date))"
+        return self._fitted(lambda aggregate: aggregate)
 
     def at(self, cutoff: str) -> str:
-        # Days counted from the cutoff are small numbers, which keeps rounding errors small.
-        return f"(regr_slope({self.expression}, datediff(date, {cutoff})) FILTER (WHERE {self.covers(cutoff)}))"
+        return self._fitted(lambda aggregate: f"({aggregate} FILTER (WHERE {self.covers(cutoff)}))")
+
+    def running(self, timeline: Timeline) -> str:
+        return self._fitted(lambda aggregate: self._in_window(timeline, aggregate))
+
+    def _fitted(self, in_window: Callable[[str], str]) -> str:
+        wide = "CAST({} AS decimal(19, 0))".format
+        value, day = self.expression, f"nvl2({self.expression}, bigint(unix_date(date)), NULL)"
+        n = wide(in_window(f"count({value})"))
+        x, y, xy, xx = (in_window(f"sum({term})") for term in (day, value, f"{day} * {wide(value)}", f"{day} * {day}"))
+        return f"try_divide(double({n} * {xy} - {wide(x)} * {y}), double({n} * {xx} - {wide(x)} * {x}))"
 
 
 class Observed(Trailing):
@@ -131,12 +208,12 @@ class Latest(Trailing):
         return f"max({row})"
 
     def at(self, cutoff: str) -> str:
-        _, field = self.expression.split(".")
-        return f"{super().at(cutoff)}.{field}"
+        _, member = self.expression.split(".")
+        return f"{super().at(cutoff)}.{member}"
 
-    def running(self, so_far: SoFar) -> str:
-        row, field = self.expression.split(".")
-        return f"{so_far(f'last({row}, true)', self.lag)}.{field}"
+    def running(self, timeline: Timeline) -> str:
+        row, member = self.expression.split(".")
+        return f"{timeline.so_far(f'last({row}, true)', self.lag)}.{member}"
 
 
 @dataclass(frozen=True)
@@ -147,6 +224,11 @@ class Scope:
     last: dt.date | None
     products: DataFrame | None = None
 
+    @cached_property
+    def has_few_products(self) -> bool:
+        """Whether the products are given, and are few enough to send to every task."""
+        return self.products is not None and self.products.count() <= MAX_BROADCAST_PRODUCTS
+
 
 def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing], cutoff: dt.date | None) -> DataFrame:
     """The measures at one cutoff, for each product that the first measure's signal has a row for.
@@ -181,86 +263,98 @@ def measure_on(
     more to find their dates, unless a ``scope`` gives them.
 
     Every signal is first rolled up to days. Measures that cannot run along a timeline are worked out at the probes
-    only, each from the days of its own window.
+    only, each from the days of its own window. Probes that several of these steps need are stored once.
     """
-    if probes is not None and scope is None:
-        scope = Scope(*date_span(probes))
-    running: dict[str, Trailing] = {}
-    timeline, windowed = [], []
-    for signal, own in _by_signal(measures).items():
-        days = _days_in_scope(signal, tables[signal.table], list(own.values()), scope)
-        probes = days.select(*PRODUCT_DAY) if probes is None else probes
-        bounded = {name: measure for name, measure in own.items() if measure.days is not None}
-        if all(isinstance(measure, Total) for measure in bounded.values()):
-            bounded = {}
-        if bounded:
-            windowed += _within_windows(days, bounded, probes)
-        if len(bounded) < len(own):
-            timeline.append(days)
-            running |= {name: measure for name, measure in own.items() if name not in bounded}
-    carried = _along_timeline(timeline, running, probes, scope) if running else probes
-    joined = reduce(lambda left, right: left.join(right, list(PRODUCT_DAY), "left"), windowed, carried)
+    timelines, windowed = _steps(measures)
+    if probes is not None:
+        probes = materialize(probes) if len(timelines) + len(windowed) > 1 else probes
+        scope = scope or Scope(*date_span(probes))
+
+    def days_for(some: Mapping[str, Trailing]) -> list[DataFrame]:
+        groups = _by_signal(some).items()
+        return [_days_in_scope(signal, tables[signal.table], list(own.values()), scope) for signal, own in groups]
+
+    if probes is None:
+        probes = days_for(measures)[0].select(*PRODUCT_DAY)
+    keys = probes.select(*PRODUCT_DAY)
+    parts = [_along_timeline(days_for(some), some, keys if place else probes) for place, some in enumerate(timelines)]
+    parts = (parts or [probes]) + [_within_windows(*days_for(some), some, keys) for some in windowed]
+    joined = reduce(lambda left, right: left.join(right, list(PRODUCT_DAY), "left"), parts)
     return joined.selectExpr(*probes.columns, *measures)
 
 
+def _steps(measures: Mapping[str, Trailing]) -> tuple[list[dict[str, Trailing]], list[dict[str, Trailing]]]:
+    """The measures in groups that share a timeline, and in groups that share a join to the days of their windows.
+
+    A join multiplies rows by its reach, so only the measures that need it set that. Sums within it come along for free.
+    All latest values share one timeline, and a signal's sums have their own, so that other days do not slow them.
+    """
+    timelines: dict[Signal | None, dict[str, Trailing]] = {}
+    windowed: dict[tuple[Signal, bool], dict[str, Trailing]] = {}
+    for signal, own in _by_signal(measures).items():
+        joining = [one for one in own.values() if not one.can_run and not isinstance(one, Observed)]
+        reach = _lookback(joining) if joining else 0
+        for name, one in own.items():
+            if not one.can_run or (one.days is not None and one.days + one.lag <= reach):
+                windowed.setdefault((signal, isinstance(one, Observed)), {})[name] = one
+            else:
+                timelines.setdefault(None if isinstance(one, Latest) else signal, {})[name] = one
+    return list(timelines.values()), list(windowed.values())
+
+
 def _days_in_scope(signal: Signal, history: DataFrame, measures: Sequence[Trailing], scope: Scope | None) -> DataFrame:
     """The days that probes can see. Where only the latest of the far past counts, it becomes one opening day."""
     if scope is None:
         return signal.by_day(signal.rows(history))
+    if scope.has_few_products:
+        history = history.join(scope.products.hint("broadcast"), "product_id", "left_semi")
     dates = _dates_read(literal(scope.first), literal(scope.last), _lookback(measures))
-    if not all(isinstance(measure, Latest) and measure.days is None for measure in measures):
-        return signal.by_day(signal.rows(history, dates))
-    day = f"greatest(date, date_sub({literal(scope.first)}, {max(measure.lag for measure in measures)}))"
-    rows = signal.rows(history, dates, (*PRODUCT, day))
-    return signal.by_day(rows.selectExpr(*PRODUCT, f"{day} AS date", *signal.values))
-
-
-def _along_timeline(
-    days: Sequence[DataFrame], measures: Mapping[str, Trailing], probes: DataFrame, scope: Scope | None
-) -> DataFrame:
-    """The probes with measures that are carried through the days of several signals."""
-    windows: dict[str, str] = {}
-
-    def so_far(aggregate: str, lag: int) -> str:
-        window = f"{aggregate} {in_date_order(frame=f'RANGE BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING')}"
-        return windows.setdefault(window, f"window_{len(windows)}")
-
-    results = [f"{measure.running(so_far)} AS {name}" for name, measure in measures.items()]
-    timeline = stack_with_nulls([probes.selectExpr("*", "true AS wanted"), *days])
-    if scope and scope.products is not None:
-        # The window needs the same shuffle by product. Spark moves the join down to the scans if it can broadcast.
-        timeline = timeline.repartition(*PRODUCT).join(scope.products, "product_id", "left_semi")
-    return (
-        timeline.selectExpr(*probes.columns, "wanted", *(f"{window} AS {name}" for window, name in windows.items()))
-        .where("wanted")
-        .selectExpr(*probes.columns, *results)
-    )
-
-
-def _within_windows(days: DataFrame, measures: Mapping[str, Trailing], probes: DataFrame) -> list[DataFrame]:
-    """One signal's measures at the probes that have a day within reach.
+    if all(isinstance(measure, Latest) and measure.days is None for measure in measures):
+        day = f"greatest(date, date_sub({literal(scope.first)}, {max(measure.lag for measure in measures)}))"
+        rows = signal.rows(history, dates, (*PRODUCT, day)).selectExpr(*PRODUCT, f"{day} AS date", *signal.values)
+    else:
+        rows = signal.rows(history, dates)
+    if scope.products is None or scope.has_few_products:
+        return signal.by_day(rows)
+    # This join shuffles, so it must meet days rather than a best seller's raw rows.
+    return signal.by_day(rows).join(scope.products, "product_id", "left_semi")
+
+
+def _along_timeline(days: Sequence[DataFrame], measures: Mapping[str, Trailing], probes: DataFrame) -> DataFrame:
+    """The probes with measures that are carried through the days of some signals."""
+    timeline = Timeline()
+    results = [f"{measure.running(timeline)} AS {name}" for name, measure in measures.items()]
+    rows = stack_with_nulls([probes.selectExpr("*", "true AS wanted"), *days])
+    rows = rows.selectExpr("*", *(f"{window} AS {name}" for window, name in timeline.windows.items()))
+    if timeline.marks:
+        # Only probes and marked days are given the lists. They are in order already, so nothing is shuffled again.
+        all_days = in_date_order(frame="ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        lists = (f"collect_list({mark}) {all_days} AS {name}" for mark, name in timeline.marks.items())
+        marked = " OR ".join(f"{mark} IS NOT NULL" for mark in timeline.marks)
+        rows = rows.where(f"wanted OR {marked}").selectExpr("*", *lists)
+    return rows.where("wanted").selectExpr(*probes.columns, *results)
+
+
+def _within_windows(days: DataFrame, measures: Mapping[str, Trailing], probes: DataFrame) -> DataFrame:
+    """One signal's measures, which are all lists or all aggregates, at the probes that have a day within reach.
 
     The calendar is cut into blocks as long as the longest window, so a probe needs its own block and the one before.
     """
     reach = _lookback(measures.values())
     block, keys = f"floor(unix_date(date) / {reach})", [*PRODUCT, "block"]
     days = days.selectExpr("*", f"{block} AS block")
-    lists = {name: one for name, one in measures.items() if isinstance(one, Observed)}
-    aggregates = {name: one.at("cutoff") for name, one in measures.items() if name not in lists}
-    parts = []
-    if aggregates:
+    if not any(isinstance(one, Observed) for one in measures.values()):
         asking = probes.selectExpr(*PRODUCT, "date AS cutoff", f"explode(array({block} - 1, {block})) AS block")
         seen = days.join(asking, keys).where(_dates_read("cutoff", "cutoff", reach))
-        parts.append(seen.groupBy(*PRODUCT, "cutoff").agg(*named(**aggregates)).withColumnRenamed("cutoff", "date"))
-    if lists:
-        # Collecting a list for each probe would be slow, so each block is collected once and the probes pick from it.
-        by_block = days.groupBy(*keys).agg(*named(**{name: one.aggregate for name, one in lists.items()}))
-        offered = by_block.selectExpr(*PRODUCT, *lists, "explode(array(block, block + 1)) AS block")
-        nearby = offered.groupBy(*keys).agg(*named(**{name: f"flatten(collect_list({name}))" for name in lists}))
-        picked = {name: f"filter({name}, day -> {one.covers('date', 'day.date')})" for name, one in lists.items()}
-        asking = probes.selectExpr(*PRODUCT_DAY, f"{block} AS block")
-        parts.append(asking.join(nearby, keys).select(*PRODUCT_DAY, *named(**picked)))
-    return parts
+        aggregates = named(**{name: one.at("cutoff") for name, one in measures.items()})
+        return seen.groupBy(*PRODUCT, "cutoff").agg(*aggregates).withColumnRenamed("cutoff", "date")
+    # Collecting a list for each probe would be slow, so each block is collected once and the probes pick from it.
+    by_block = days.groupBy(*keys).agg(*named(**{name: one.aggregate for name, one in measures.items()}))
+    offered = by_block.selectExpr(*PRODUCT, *measures, "explode(array(block, block + 1)) AS block")
+    nearby = offered.groupBy(*keys).agg(*named(**{name: f"flatten(collect_list({name}))" for name in measures}))
+    picked = {name: f"filter({name}, day -> {one.covers('date', 'day.date')})" for name, one in measures.items()}
+    asking = probes.selectExpr(*PRODUCT_DAY, f"{block} AS block")
+    return asking.join(nearby, keys).select(*PRODUCT_DAY, *named(**picked))
 
 
 def _by_signal(measures: Mapping[str, Trailing]) -> dict[Signal, dict[str, Trailing]]:

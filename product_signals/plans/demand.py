@@ -32,6 +32,11 @@ def trend_slope(spark: SparkSession, data_dir: str, cutoff: DateLike | None = No
     return family_at_cutoff(spark, data_dir, TREND_SLOPE, cutoff)
 
 
+def rolling_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day trend and the seasonality of searches as they stood on every day on which a product was searched."""
+    return (TREND_SLOPE + SEASONALITY).on(read_tables(spark, data_dir, [SEARCH]))
+
+
 def seasonality_score(spark: SparkSession, data_dir: str, cutoff: DateLike | None = None) -> DataFrame:
     """Each product's best month of the last year as a multiple of its median month."""
     return family_at_cutoff(spark, data_dir, SEASONALITY, cutoff)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from product_signals import plans, streaming
 from product_signals.features.table import feature_history
-from product_signals.sources.schemas import HISTORIES, PPC, PROFITS, REVIEWS, SEARCH, SOCIAL
+from product_signals.sources.schemas import HISTORIES, PPC, PRICING, PROFITS, REVIEWS, SEARCH, SOCIAL
 from product_signals.sources.tables import read_tables
 from product_signals.specs import spec_names
 from tests.support import CUTOFF, ago, frame, session_settings, write_tables
@@ -58,10 +58,15 @@ def test_a_history_partitioned_by_date_is_pruned_to_the_window(spark, tmp_path,
     assert streaming.stream_trend_momentum(spark, str(tmp_path)).first().trend_sum_30d == 2
 
 
-def test_a_backfill_carries_only_latest_values_through_every_day(spark, small_dir, capsys):
-    history = feature_history(read_tables(spark, small_dir, HISTORIES), [ago(7 * week) for week in range(10)])
-    plan = explained(history, capsys)
-    assert len(re.findall(r"last\([^)]*\) windowspecdefinition", plan)) == plan.count("RangeFrame") == 8
+def test_a_backfill_reads_search_once_beside_its_probes_and_joins_no_long_window(spark, small_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        history = feature_history(read_tables(spark, small_dir, HISTORIES), [ago(7 * week) for week in range(10)])
+        plan = explained(history, capsys)
+    assert len(re.findall(f"Location: .*{SEARCH}", plan)) == 1
+    assert sorted(map(int, re.findall(r"Join condition: .*date_sub\(cutoff#\d+, (\d+)\)", plan))) == [7, 30, 30]
+    assert len(re.findall(r"last\([^)]*\) windowspecdefinition", plan)) == 8
+    # A frame that starts anywhere else would be summed anew on every day.
+    assert plan.count("RangeFrame") == plan.count("RangeFrame, unboundedpreceding")
 
 
 @pytest.mark.parametrize(
@@ -82,6 +87,23 @@ def test_a_refresh_drops_unchanged_products_before_their_timelines(spark, small_
     assert plan.index("Window") < plan.index("LeftSemi")
 
 
+def test_a_refresh_of_one_product_shuffles_no_days_of_the_others(spark, tmp_path):
+    days = [(f"p{product}", ago(age)) for product in range(200) for age in range(10)]
+    tables = {
+        SEARCH: [(product, "a", day, 1) for product, day in days],
+        REVIEWS: [(*day, 1, 4.0) for day in days],
+        SOCIAL: [(*day, 1, 0, 0, 0, 0.1) for day in days],
+        PRICING: [(*day, "north", 9.0, True) for day in days],
+        PPC: [(product, "a", day, 1.0, 1.0, 1.0, 0.1) for product, day in days],
+    }
+    histories = read_tables(spark, write_tables(tmp_path, tables), HISTORIES)
+    changes = frame(spark, "product_id string, changed_from date", [("p7", CUTOFF)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refreshed = feature_history(histories, [CUTOFF], changes=changes)
+        assert [row.trend_sum_30d for row in refreshed.collect()] == [10]
+        assert max(shuffled_row_counts(refreshed._jdf.queryExecution().executedPlan())) <= 25
+
+
 def test_a_best_sellers_raw_rows_are_never_shuffled(spark, tmp_path):
     days = [(number, ago(number % 20)) for number in range(20_000)]
     tables = {

@@ -5,12 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter
+from fractions import Fraction
 from statistics import linear_regression
 
 import pytest
 
-from product_signals.operators.trailing import Latest, Scope, Signal, Slope, Total, Trailing, measure_at, measure_on
-from tests.support import ago, assert_rows, frame
+from product_signals.operators.trailing import (
+    Latest,
+    MonthTotals,
+    Scope,
+    Signal,
+    Slope,
+    Total,
+    Trailing,
+    measure_at,
+    measure_on,
+)
+from tests.support import ago, assert_rows, frame, tuples
 
 WINDOWS = [(1, 0), (5, 0), (12, 4), (None, 0), (None, 9)]
 SOLD = Signal("sales", {"sold": "coalesce(sold, 0)"}, {"sold": "sum(sold)"})
@@ -64,3 +75,38 @@ def test_sums_alone_run_along_the_timeline(spark, tables):
     totals = {name: measure for name, measure in measures(WINDOWS).items() if isinstance(measure, Total)}
     days = {row[:2] for row in ROWS}
     assert_rows(measure_on(tables, totals), [(*day, *brute_force(*day, WINDOWS)[:: len(KINDS)]) for day in days])
+
+
+def test_month_totals_cut_the_first_and_last_month_and_skip_months_without_values(spark):
+    chance, windows = random.Random(3), [(1, 0), (30, 0), (61, 5), (365, 0)]
+    ages = {"dense": range(430), "sparse": chance.sample(range(430), 12), "single": [31], "absent": []}
+    rows = [(product, ago(age), chance.choice([None, -3, 0, 0, 70])) for product in ages for age in ages[product]]
+    tables = {"sales": frame(spark, "product_id string, date date, sold bigint", rows)}
+    known = Signal("sales", {"sold": "sold"}, {"sold": "sum(sold)"})
+    months = {f"months_{days}": MonthTotals(known, "sold", days, lag) for days, lag in windows}
+
+    def by_month(product: str, cutoff: dt.date, days: int, lag: int) -> list[int]:
+        totals = Counter()
+        for _, day, sold in (row for row in rows if row[0] == product and row[2] is not None):
+            if 0 <= (cutoff - day).days - lag < days:
+                totals[day.replace(day=1)] += sold
+        return [totals[month] for month in sorted(totals)]
+
+    probes = [(product, ago(age)) for product in ages for age in range(-35, 70)]
+    expected = {probe: [by_month(*probe, *window) for window in windows] for probe in probes}
+    measured = measure_on(tables, months, frame(spark, "product_id string, date date", probes))
+    assert_rows(measured, [(*probe, *totals) for probe, totals in expected.items()])
+    for cutoff in (ago(0), ago(30)):
+        at_cutoff = [(product, *expected[product, cutoff]) for product in ages if ages[product]]
+        assert_rows(measure_at(tables, months, cutoff), at_cutoff)
+
+
+def test_a_slope_is_exact_after_a_huge_past_and_has_the_same_bits_either_way(spark):
+    recent = {0: 10**16 + 7, 1: 10**16, 3: 10**16 + 1}
+    rows = [("p", ago(age), sold) for age, sold in {**recent, 6: 4 * 10**18, 7: 3 * 10**18}.items()]
+    tables = {"sales": frame(spark, "product_id string, date date, sold bigint", rows)}
+    slope = {"slope": Slope(SOLD, "sold", 5)}
+    centred = {Fraction(4, 3) - age: sold for age, sold in recent.items()}
+    exact = float(sum(x * y for x, y in centred.items()) / sum(x * x for x in centred))
+    assert tuples(measure_at(tables, slope, ago(0))) == [("p", exact)]
+    assert ("p", ago(0), exact) in tuples(measure_on(tables, slope))
