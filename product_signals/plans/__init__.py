@@ -16,6 +16,7 @@ from product_signals.plans.demand import (
     category_demand_rollup,
     category_season_index,
     monthly_volume,
+    rolling_demand_trend,
     rolling_trend_momentum,
     seasonality_score,
     trend_momentum,
@@ -37,8 +38,10 @@ from product_signals.plans.feature_table import (
     build_features_as_of,
     feature_backfill,
     feature_preview,
+    feature_snapshot_changes,
     publish_features,
     refresh_feature_history,
+    restore_feature_snapshot,
 )
 from product_signals.plans.keywords import (
     approx_keyword_reach,
@@ -123,6 +126,7 @@ __all__ = [
     "feature_outcome_correlation",
     "feature_preview",
     "feature_profile",
+    "feature_snapshot_changes",
     "features_with_outcomes",
     "feed_lateness",
     "gate_backtest",
@@ -150,8 +154,10 @@ __all__ = [
     "profit_quantiles_holdout",
     "publish_features",
     "refresh_feature_history",
+    "restore_feature_snapshot",
     "review_count_drops",
     "review_velocity",
+    "rolling_demand_trend",
     "rolling_trend_momentum",
     "run_scorecard",
     "running_counter",

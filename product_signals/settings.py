@@ -59,7 +59,8 @@ class Settings:
     """Every rule a job may need.
 
     ``append_history`` says whether publishing also extends the history tables. If ``history_database`` names a
-    database of the session's catalog, those tables are listed there too.
+    database of the session's catalog, those tables are listed there too. A snapshot is replaced only by rows that
+    number at least ``min_snapshot_share`` of its own.
     """
 
     readiness: Readiness = Readiness()
@@ -69,6 +70,7 @@ class Settings:
     decisions: Decisions = Decisions()
     append_history: bool = True
     history_database: str | None = None
+    min_snapshot_share: float = 0.0
 
     @classmethod
     def from_mapping(cls, config: Mapping[str, Any]) -> Settings:

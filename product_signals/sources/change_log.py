@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from product_signals.operators.frames import union_all
 from product_signals.sources.files import Folder
-from product_signals.sources.sinks import clustered_for_writing, write_snapshot
+from product_signals.sources.sinks import clustered_for_writing, write_in_place
 from product_signals.sources.tables import read_or_empty
 
 # This many parts of one size are folded into one of the next size.
@@ -43,7 +43,7 @@ class ChangeLog:
         rows = self.fold(union_all([changes.select(*self.columns), *absorbed]))
         if self.partition_by:
             rows = clustered_for_writing(rows, self.partition_by)
-        write_snapshot(rows, f"{self.path}/{own}", self.partition_by)
+        write_in_place(rows, f"{self.path}/{own}", self.partition_by)
         Folder(self.spark, f"{self.path}/{own}").mark(f"{_MARKER}{batch_id + 1}")
 
     def read(self, batches: int | None = None) -> DataFrame:

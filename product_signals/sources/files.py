@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,6 +22,10 @@ class Folder:
         """The path in full, with its file system."""
         return self._system.makeQualified(self._location).toString()
 
+    def child(self, name: str) -> Folder:
+        """A path inside this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def holds(self, uris: Iterable[str]) -> bool:
         """Whether any of these full paths is this one or lies inside it, also by way of a local symbolic link."""
         own = _resolved(self.uri())
@@ -54,6 +59,12 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to a path at which there is nothing yet, creating missing parents."""
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._location.suffix(f"/{pattern}")) or []
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,10 +14,14 @@ from product_signals.functions.expressions import literal
 from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.files import Folder
 from product_signals.sources.schemas import SchemaError
+from product_signals.sources.staging import StagedFolder, staged
 from product_signals.sources.tables import table_path
 
 _COMPLETE = "_COMPLETE"
 
+# Looks at a staged table before it goes live, and raises an error to hold it back.
+Audit = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Published:
@@ -31,12 +36,46 @@ class HistoryAppendError(RuntimeError):
     """The snapshot was replaced, and stays in place, but its rows could not be added to the history."""
 
 
-def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+class SnapshotRejectedError(ValueError):
+    """New rows failed their audit. The snapshot that they were to replace stays in place."""
+
+
+def write_snapshot(
+    rows: DataFrame, path: str, partition_by: str | None = None, audit: Audit | None = None
+) -> DataFrame:
     """Replace the table at ``path`` with the rows, creating missing folders, and return it as stored.
 
-    A path that holds any of the rows' own input files is refused, because they would be deleted before being read.
+    The rows are written beside the table and audited before they take its place, so a failure leaves the table as it
+    was. A path that holds any of the rows' own input files is refused.
+    """
+    refuse_own_input(rows, path)
+    with staged(rows.sparkSession, path) as spare:
+        written = write_in_place(rows, spare, partition_by)
+        if audit:
+            audit(written)
+    return read_back(rows, path, partition_by)
+
+
+def previous_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that the snapshot at ``path`` replaced; ``None`` after the first write and after a failed one."""
+    folder = StagedFolder(spark, path)
+    return spark.read.parquet(folder.spare.path) if folder.keeps_previous() else None
+
+
+def restore_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Let the snapshot at ``path`` trade places with the one it replaced, and return that. Doing so again undoes it."""
+    with staged(spark, path):
+        if previous_snapshot(spark, path) is None:
+            raise ValueError(f"no earlier snapshot of {path} is kept")
+    return spark.read.parquet(path)
+
+
+def write_in_place(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` without staging, and return it as stored.
+
+    A failure leaves no table. That suits scratch tables, and parts that a marker or a replay makes safe.
     """
-    _refuse_own_input(rows, path)
+    refuse_own_input(rows, path)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return read_back(rows, path, partition_by)
 
@@ -44,7 +83,7 @@ def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None)
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which is written from the rows only if no earlier run finished writing it."""
     if not is_finished(rows.sparkSession, path):
-        write_snapshot(rows, path)
+        write_in_place(rows, path)
         Folder(rows.sparkSession, path).mark(_COMPLETE)
     return read_back(rows, path)
 
@@ -88,7 +127,7 @@ def list_in_catalog(stored: DataFrame, name: str, path: str, partition_by: str |
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that the rows fall in and keep all others, so that repeating the write is harmless."""
-    _refuse_own_input(rows, path)
+    refuse_own_input(rows, path)
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
@@ -106,10 +145,11 @@ def publish(
 ) -> Published:
     """Replace ``snapshot/<table>.parquet`` and append the same rows to ``history/<table>.parquet``.
 
-    The history is fed from the stored snapshot, so the rows are computed once.
+    The history is fed from the stored snapshot, so the rows are computed once. If they cannot be computed, or are too
+    few for the ``min_snapshot_share`` of the settings, both stores stay as they were.
     """
     latest = snapshot_path(output_dir, table)
-    snapshot = write_snapshot(rows, latest)
+    snapshot = write_snapshot(rows, latest, audit=_keeps_share(latest, settings.min_snapshot_share))
     if not settings.append_history:
         return Published(latest, snapshot, None)
     path = history_path(output_dir, table)
@@ -138,7 +178,20 @@ def read_back(written: DataFrame, path: str, partition_by: str | None = None) ->
     return stored.to(written.schema.toNullable()) if partition_by else stored
 
 
-def _refuse_own_input(rows: DataFrame, path: str) -> None:
+def refuse_own_input(rows: DataFrame, path: str) -> None:
+    """Raise a ``ValueError`` if the path holds any of the files that the rows are read from."""
     target = Folder(rows.sparkSession, path)
     if target.exists() and target.holds(map(unquote, rows.inputFiles())):
         raise ValueError(f"cannot overwrite {path}, which holds this job's input; choose another output folder")
+
+
+def _keeps_share(path: str, share: float) -> Audit:
+    """An audit that catches a cut-off source: the new rows must number this share of those at ``path``."""
+
+    def audit(rows: DataFrame) -> None:
+        if share and Folder(rows.sparkSession, path).exists():
+            new, old = rows.count(), rows.sparkSession.read.parquet(path).count()
+            if new < share * old:
+                raise SnapshotRejectedError(f"kept {path}: {new} new rows are under {share:.0%} of its {old}")
+
+    return audit

@@ -12,6 +12,7 @@ from product_signals.concurrency import for_each
 from product_signals.functions.expressions import literal
 from product_signals.sources.files import Folder
 from product_signals.sources.schemas import SCHEMAS, SchemaError, column_types
+from product_signals.sources.staging import StagedFolder
 
 # A valid record has these columns, but some extracts lack them altogether. They are read as null.
 TOLERATED_COLUMNS = ("engagement_rate",)
@@ -35,9 +36,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        if (committed := StagedFolder(spark, path).readable_path()) == path:
             raise MissingTableError(table, path) from error
-        raise
+        return spark.read.parquet(committed)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

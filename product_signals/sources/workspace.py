@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from product_signals.sources.files import Folder, OwnFolder, unique_path
-from product_signals.sources.sinks import write_snapshot
+from product_signals.sources.sinks import write_in_place
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -65,6 +65,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_root(spark), "scratch")
-    stored = write_snapshot(rows, folder.path, partition_by)
+    stored = write_in_place(rows, folder.path, partition_by)
     folder.remove_at_exit()
     return stored

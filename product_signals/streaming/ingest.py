@@ -9,7 +9,7 @@ from product_signals.operators.frames import union_all
 from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.feed import QUARANTINE, check_records, store_routed
 from product_signals.sources.schemas import FEED, FEED_TARGETS
-from product_signals.sources.sinks import write_snapshot
+from product_signals.sources.sinks import write_in_place
 from product_signals.sources.tables import read_or_empty, stream_table, table_path
 from product_signals.sources.workspace import output_folder, scratch_folder
 from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch, on_same_days
@@ -33,7 +33,7 @@ def stream_ingest_feed(
         earlier = seen.read(batch_id).where(on_same_days(batch.selectExpr(_DAY_RECEIVED), "day"))
         new = batch.distinct().join(earlier, "record_id", "left_anti")
         with scratch_folder(spark) as scratch:
-            checked = write_snapshot(check_records(new), scratch, partition_by="route")
+            checked = write_in_place(check_records(new), scratch, partition_by="route")
             store_routed(checked, folder, f"batch_id={batch_id}")
             seen.add(batch_id, checked.selectExpr("record_id", _DAY_RECEIVED, "trunc(day, 'month') AS month"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from product_signals.functions.expressions import literal
 from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.files import Folder
-from product_signals.sources.sinks import write_snapshot
+from product_signals.sources.sinks import write_in_place
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def keep_current(table: ChangeLog, changes: DataFrame, pace: Pace) -> DataFrame:
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch's rows to a table as a partition that a replay of the batch replaces, and return them as stored."""
-    return write_snapshot(rows, f"{path}/batch_id={batch_id}")
+    return write_in_place(rows, f"{path}/batch_id={batch_id}")
 
 
 def on_same_days(batch: DataFrame, date: str = "date") -> str:
