@@ -38,6 +38,8 @@ class ChangeLog:
 
     def add(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's changes. Batches are numbered from 0 without gaps."""
+        if batch_id and not Folder(self.spark, self.path).has(f"*/{_MARKER}{batch_id}"):
+            raise ValueError(f"{self.path} lacks the batches before number {batch_id}; start again in a new folder")
         *kept, own = _parts(batch_id + 1)
         absorbed = [self._read_part(part) for part in _parts(batch_id) if part not in kept]
         rows = self.fold(union_all([changes.select(*self.columns), *absorbed]))
@@ -54,6 +56,11 @@ class ChangeLog:
         parts = [self._read_part(part) for part in _parts(batches) or ["none"]]
         return parts[0] if len(parts) == 1 else self.fold(union_all(parts))
 
+    def touched(self, batch_id: int) -> list[str]:
+        """The values, as text, of the partitions in the folder that a batch has just written."""
+        own, prefix = Folder(self.spark, f"{self.path}/{_parts(batch_id + 1)[-1]}"), f"{self.partition_by}="
+        return [name.removeprefix(prefix) for name in own.names(f"{prefix}*")]
+
     def _read_part(self, part: str) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/{part}", self.columns).select(*self.columns)
 

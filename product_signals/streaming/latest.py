@@ -8,11 +8,10 @@ from product_signals.features.reviews import READING_ORDER
 from product_signals.functions.expressions import named
 from product_signals.operators.frames import finite_numbers
 from product_signals.operators.timeseries import PRODUCT, identified, last_rows, latest_rows
-from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.schemas import COSTS, REVIEWS, column_types
 from product_signals.sources.tables import stream_table, table_path
 from product_signals.sources.workspace import output_folder
-from product_signals.streaming.running import CATCH_UP, Pace, keep_current
+from product_signals.streaming.running import CATCH_UP, CurrentTable, Pace
 
 
 def stream_latest_costs(
@@ -20,8 +19,8 @@ def stream_latest_costs(
 ) -> DataFrame:
     """Keep a table of each product's newest cost row, which a late older row never overwrites, and return it."""
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "current_costs")
-    current = ChangeLog(spark, path, column_types(COSTS), latest_rows)
-    return keep_current(current, finite_numbers(stream_table(spark, data_dir, COSTS, pace.max_files_per_batch)), pace)
+    costs = finite_numbers(stream_table(spark, data_dir, COSTS, pace.max_files_per_batch))
+    return CurrentTable(path, column_types(COSTS), latest_rows).follow(costs, pace)
 
 
 def stream_review_last_delta(
@@ -29,19 +28,19 @@ def stream_review_last_delta(
 ) -> DataFrame:
     """Keep each product's latest review count and its last change, and return the stored table.
 
-    A product's last two readings are all that any later row can be compared with, so only they are kept.
+    A product's last two readings are all that any later row can be compared with, so only they are logged.
     """
 
     def last_two(readings: DataFrame) -> DataFrame:
         return last_rows(readings, PRODUCT, READING_ORDER, 2).drop("recency")
 
+    def last_delta(readings: DataFrame) -> DataFrame:
+        reading = f"struct({', '.join(READING_ORDER)})"
+        step = f"IF(count(*) = 2, double(max({reading}).total_reviews - min({reading}).total_reviews), NULL)"
+        latest = readings.groupBy(*PRODUCT).agg(*named(last=f"max({reading})", rv_micro=step))
+        return latest.select(*PRODUCT, "last.*", "rv_micro")
+
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "review_last_delta")
-    current = ChangeLog(spark, path, {"product_id": "string", "date": "date", "total_reviews": "bigint"}, last_two)
-    reading = f"struct({', '.join(READING_ORDER)})"
-    step = f"IF(count(*) = 2, double(max({reading}).total_reviews - min({reading}).total_reviews), NULL)"
-    return (
-        keep_current(current, identified(stream_table(spark, data_dir, REVIEWS, pace.max_files_per_batch)), pace)
-        .groupBy(*PRODUCT)
-        .agg(*named(last=f"max({reading})", rv_micro=step))
-        .select(*PRODUCT, "last.*", "rv_micro")
-    )
+    columns = {"product_id": "string", "date": "date", "total_reviews": "bigint"}
+    reviews = identified(stream_table(spark, data_dir, REVIEWS, pace.max_files_per_batch))
+    return CurrentTable(path, columns, last_two, last_delta).follow(reviews, pace)

@@ -6,7 +6,7 @@ nothing in a state store: each batch is combined with stored tables, of which it
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from product_signals.functions.expressions import literal
 from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.files import Folder
-from product_signals.sources.sinks import write_in_place
+from product_signals.sources.sinks import read_back, replace_partitions, write_in_place, write_snapshot
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,36 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], p
         query.stop()
 
 
-def keep_current(table: ChangeLog, changes: DataFrame, pace: Pace) -> DataFrame:
-    """Fold a stream of changes into a table, and return the table."""
-    for_each_batch(changes, lambda batch, batch_id: table.add(batch_id, batch), table.path, pace)
-    return table.read()
+@dataclass(frozen=True)
+class CurrentTable:
+    """A plain Parquet table that a stream keeps up to date, and that any reader can use without the stream.
+
+    Each batch is first added to a change log in ``<path>.changes``, which has the ``columns`` and the ``fold``. The table
+    is then published as ``finish`` of the log's rows, so a replayed batch changes nothing. If the columns include
+    ``month``, both are partitioned by it, and a batch publishes only the months that it wrote to the log.
+    """
+
+    path: str
+    columns: Mapping[str, str]
+    fold: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def follow(self, changes: DataFrame, pace: Pace) -> DataFrame:
+        """Fold a stream of changes into the table, and return the table as stored, without ``month``."""
+        spark, month = changes.sparkSession, "month" if "month" in self.columns else None
+        log = ChangeLog(spark, f"{self.path}.changes", self.columns, self.fold, month)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            log.add(batch_id, batch)
+            current = self.finish(log.read(batch_id + 1))
+            if not month:
+                write_snapshot(current, self.path)
+            elif touched := log.touched(batch_id):
+                replace_partitions(current.where(f"month IN ({', '.join(map(literal, touched))})"), self.path, month)
+
+        for_each_batch(changes, store, self.path, pace)
+        nothing = self.finish(log.read(0))
+        return (read_back(nothing, self.path) if Folder(spark, self.path).is_folder() else nothing).drop("month")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:

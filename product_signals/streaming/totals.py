@@ -1,4 +1,4 @@
-"""Running totals of searches and mentions. Each batch is summed alone, and added to the stored sums on reading."""
+"""Running totals of searches and mentions. Each batch is summed alone, and then added to the stored sums."""
 
 from __future__ import annotations
 
@@ -15,11 +15,12 @@ from product_signals.sources.schemas import SEARCH, SOCIAL
 from product_signals.sources.sinks import write_snapshot
 from product_signals.sources.tables import stream_table, table_path
 from product_signals.sources.workspace import output_folder
-from product_signals.streaming.running import CATCH_UP, Pace, for_each_batch, keep_current
+from product_signals.streaming.running import CATCH_UP, CurrentTable, Pace, for_each_batch
 
 SLIDING_DAYS = 7
 
 _DAILY_SEARCHES = {"product_id": "string", "date": "date", "search_volume": "bigint", "row_count": "bigint"}
+_MEAN_ENGAGEMENT = "try_divide(engagement, engagement_rows)"
 
 
 def stream_daily_search_volume(
@@ -27,8 +28,9 @@ def stream_daily_search_volume(
 ) -> DataFrame:
     """Keep each product's daily search total up to date as keyword rows arrive, and return the stored totals."""
     path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "daily_search_volume")
-    searches = identified(_search_counts(spark, data_dir, pace))
-    return keep_current(ChangeLog(spark, path, _DAILY_SEARCHES, _summed_by_day), searches, pace)
+    searches = identified(_search_counts(spark, data_dir, pace)).selectExpr("*", "trunc(date, 'month') AS month")
+    totals = CurrentTable(path, {**_DAILY_SEARCHES, "month": "date"}, lambda rows: _summed_by_day(rows, "month"))
+    return totals.follow(searches, pace)
 
 
 def stream_trend_momentum(
@@ -65,17 +67,18 @@ def stream_sliding_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each product's mentions and mean engagement for every seven-day window, and return the stored windows."""
-    keys = {"product_id": "string", "window_end": "date"}
+    keys = {"product_id": "string", "window_end": "date", "month": "date"}
     sums = {"mentions": "bigint", "engagement": "double", "engagement_rows": "bigint"}
-    path = table_path(output_folder(spark, data_dir, output_dir, "stream"), "sliding_mentions")
-    windows = ChangeLog(spark, path, keys | sums, lambda rows: rows.groupBy(*keys).agg(*named(**BUZZ.daily)))
-
+    windows = CurrentTable(
+        table_path(output_folder(spark, data_dir, output_dir, "stream"), "sliding_mentions"),
+        keys | sums,
+        fold=lambda rows: rows.groupBy(*keys).agg(*named(**BUZZ.daily)),
+        finish=lambda rows: rows.select(*keys, "mentions", *named(engagement_avg=_MEAN_ENGAGEMENT)),
+    )
     social = stream_table(spark, data_dir, SOCIAL, pace.max_files_per_batch)
     window_ends = ", ".join(f"date_add(date, {days})" for days in range(SLIDING_DAYS))
     in_windows = BUZZ.rows(social).selectExpr("*", f"explode(array({window_ends})) AS window_end")
-    return keep_current(windows, in_windows, pace).selectExpr(
-        *keys, "mentions", "try_divide(engagement, engagement_rows) AS engagement_avg"
-    )
+    return windows.follow(in_windows.selectExpr("*", "trunc(window_end, 'month') AS month"), pace)
 
 
 def _search_counts(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -83,5 +86,6 @@ def _search_counts(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return searches.selectExpr(*PRODUCT_DAY, "coalesce(search_volume, 0) AS search_volume", "1L AS row_count")
 
 
-def _summed_by_day(searches: DataFrame) -> DataFrame:
-    return searches.groupBy(*PRODUCT_DAY).agg(*named(search_volume="sum(search_volume)", row_count="sum(row_count)"))
+def _summed_by_day(searches: DataFrame, *more_keys: str) -> DataFrame:
+    sums = named(search_volume="sum(search_volume)", row_count="sum(row_count)")
+    return searches.groupBy(*PRODUCT_DAY, *more_keys).agg(*sums)

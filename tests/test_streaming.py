@@ -27,6 +27,20 @@ STREAMED_TABLES = {
     "stream_sliding_mentions": [SOCIAL],
     "stream_trend_momentum": [SEARCH],
 }
+CURRENT_TABLES = {
+    "stream_daily_search_volume": "daily_search_volume",
+    "stream_latest_costs": "current_costs",
+    "stream_review_last_delta": "review_last_delta",
+    "stream_sliding_mentions": "sliding_mentions",
+    "stream_trend_momentum": "trend_momentum",
+}
+
+
+def assert_stored(result, output_dir: Path, name: str) -> None:
+    """Readers that know nothing of the stream find the rows that its job returned."""
+    path = str(output_dir / f"{CURRENT_TABLES[name]}.parquet")
+    assert_rows(result, pq.read_table(path, columns=result.columns))
+    assert_rows(result, result.sparkSession.read.parquet(path).drop("month"))
 
 
 def forget_last_commit(output_dir: Path) -> None:
@@ -53,6 +67,8 @@ def test_a_stream_survives_a_restart_that_replays_its_last_batch(spark, tmp_path
     result = job(spark, data_dir, f"{tmp_path}/out")
     assert not result.isEmpty()
     assert_matches_sql(result, spec_sql(name), data_dir)
+    if name in CURRENT_TABLES:
+        assert_stored(result, tmp_path / "out", name)
 
 
 def test_products_leave_the_momentum_snapshot_as_the_cutoff_advances(spark, tmp_path):
@@ -102,18 +118,41 @@ def test_every_repeat_of_a_hot_key_is_matched(spark, tmp_path):
     assert streaming.stream_search_cpc_join(spark, data_dir).count() == 75_000
 
 
-def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
+def test_a_small_batch_logs_only_its_own_rows_and_publishes_only_its_own_month(spark, tmp_path):
     searches = [(f"p{product}", "a", ago(age), 1) for product in range(50) for age in range(40)]
     data_dir = write_tables(tmp_path / "in", {SEARCH: searches})
+
+    def files(folder: str) -> set[Path]:
+        return set((tmp_path / "out" / f"daily_search_volume.parquet{folder}").rglob("part-*.parquet"))
+
     streaming.stream_daily_search_volume(spark, data_dir, f"{tmp_path}/out")
-    before = set((tmp_path / "out").rglob("part-*.parquet"))
+    before, february = files(".changes"), files("/month=2024-02-01")
     add_file(data_dir, SEARCH, searches[:3])
     totals = streaming.stream_daily_search_volume(spark, data_dir, f"{tmp_path}/out")
-    after = set((tmp_path / "out").rglob("part-*.parquet"))
+    after = files(".changes")
     assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 3
+    assert february and files("/month=2024-02-01") == february
     assert_rows(totals.groupBy("search_volume").count(), [(1, 1997), (2, 3)])
 
 
+@pytest.mark.parametrize("name", ["stream_daily_search_volume", "stream_review_last_delta"])
+def test_any_reader_finds_the_result_before_and_after_the_log_folds(spark, tmp_path, name):
+    (source,) = STREAMED_TABLES[name]
+    rows = awkward_tables()[source]
+    for files in (range(1), range(1, 8), range(8, 9)):
+        for start in files:
+            add_file(tmp_path / "in", source, rows[start::9])
+        result = getattr(streaming, name)(spark, f"{tmp_path}/in", f"{tmp_path}/out", Pace(max_files_per_batch=1))
+        assert_stored(result, tmp_path / "out", name)
+        forget_last_commit(tmp_path / "out")
+    assert_matches_sql(result, spec_sql(name), write_tables(tmp_path / "whole", {source: rows}))
+
+
+def test_a_change_log_refuses_a_batch_whose_forerunners_it_lacks(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks the batches before number 3"):
+        ChangeLog(spark, str(tmp_path), {"n": "bigint"}).add(3, frame(spark, "n bigint", [(1,)]))
+
+
 def test_a_change_log_folds_old_batches_and_tolerates_replays(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("product_signals.sources.change_log.PARTS_PER_FOLD", 3)
     log = ChangeLog(spark, str(tmp_path), {"n": "bigint"}, lambda rows: rows.selectExpr("sum(n) AS n"))
