@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from product_signals.concurrency import side_by_side
 from product_signals.features.family import Family, Tables
-from product_signals.operators.timeseries import DateLike, as_date, latest_date
+from product_signals.operators.timeseries import DateLike, as_date
+from product_signals.sources.footers import Span, stored_span
 from product_signals.sources.schemas import SEARCH
-from product_signals.sources.tables import read_table, read_tables
+from product_signals.sources.tables import conform, read_as_stored, read_tables
 
 
 def open_at_cutoff(
@@ -24,10 +25,18 @@ def open_at_cutoff(
     if cutoff is not None:
         day = as_date(cutoff)
         return read_tables(spark, data_dir, tables), day
-    search = read_table(spark, data_dir, SEARCH)
-    others = [table for table in tables if table != SEARCH]
-    day, opened = side_by_side(spark, lambda: latest_date(search), lambda: read_tables(spark, data_dir, others))
-    return {SEARCH: search, **opened}, day
+    opened, searched = open_with_span(spark, data_dir, tables)
+    return opened, searched.last
+
+
+def open_with_span(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> tuple[Tables, Span]:
+    """The search history and the named tables, with the span of the search history as its footers give it."""
+    stored = read_as_stored(spark, data_dir, SEARCH)
+    search, others = conform(stored, SEARCH), [table for table in tables if table != SEARCH]
+    span, opened = side_by_side(
+        spark, lambda: stored_span(stored, data_dir, SEARCH), lambda: read_tables(spark, data_dir, others)
+    )
+    return {SEARCH: search, **opened}, span
 
 
 def family_at_cutoff(spark: SparkSession, data_dir: str, family: Family, cutoff: DateLike | None) -> DataFrame:
