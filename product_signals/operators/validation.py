@@ -18,10 +18,7 @@ def validate_table(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     optional columns take their defaults; any other absent column is a ``SchemaError``. Ranges and keys are not
     checked.
     """
-    stored_types = dict(rows.dtypes)
-    require_columns(table, stored_types)
-    typed = {field: _typed(field, stored_types.get(field.name)) for field in SCHEMAS[table]}
-    faults = {field.name: _fault(field, stored_types.get(field.name), value) for field, value in typed.items()}
+    typed, faults = _checks(rows, table)
     any_fault = " OR ".join(faults.values())
     reasons = ", ".join(f"IF({fault}, '{name}', NULL)" for name, fault in faults.items())
     valid = rows.where(f"NOT ({any_fault})").selectExpr(*(f"{value} AS {field.name}" for field, value in typed.items()))
@@ -29,6 +26,28 @@ def validate_table(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def with_verdict(rows: DataFrame, table: str) -> DataFrame:
+    """Both parts of ``validate_table`` in one, without reasons, told apart by the ``verdict`` valid or rejected.
+
+    The columns must have their declared types already, because rejected rows keep their values as they came.
+    """
+    typed, faults = _checks(rows, table)
+    rejected, present = " OR ".join(faults.values()), rows.columns
+    values = (
+        f"IF({rejected}, {field.name if field.name in present else value}, {value}) AS {field.name}"
+        for field, value in typed.items()
+    )
+    return rows.selectExpr(*values, f"IF({rejected}, 'rejected', 'valid') AS verdict")
+
+
+def _checks(rows: DataFrame, table: str) -> tuple[dict[Field, str], dict[str, str]]:
+    """SQL for each declared column: its typed value, and whether it is at fault."""
+    stored_types = dict(rows.dtypes)
+    require_columns(table, stored_types)
+    typed = {field: _typed(field, stored_types.get(field.name)) for field in SCHEMAS[table]}
+    return typed, {field.name: _fault(field, stored_types.get(field.name), value) for field, value in typed.items()}
+
+
 def _typed(field: Field, stored_type: str | None) -> str:
     """The column's value in its declared type, or null if it has no usable one."""
     if stored_type is None:

@@ -9,8 +9,9 @@ from product_signals.features.family import WINDOWS
 from product_signals.functions.expressions import literal, named
 from product_signals.operators.frames import inline_table, stack_tables, union_all
 from product_signals.operators.timeseries import DateLike, distinct_products, gaps, identified, in_date_order
-from product_signals.operators.validation import validate_table
 from product_signals.plans.inputs import open_at_cutoff
+from product_signals.sources.footers import Span, stored_span
+from product_signals.sources.quarantine import store_validated
 from product_signals.sources.schemas import (
     DATED_TABLES,
     HISTORIES,
@@ -21,7 +22,6 @@ from product_signals.sources.schemas import (
     SEARCH,
     SOCIAL,
 )
-from product_signals.sources.sinks import write_snapshot
 from product_signals.sources.tables import read_as_stored, read_table, read_tables, table_path
 from product_signals.sources.workspace import output_folder
 
@@ -32,20 +32,37 @@ MIN_GAP_DAYS = min(WINDOWS)
 def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every raw table against its schema, and count its rows by the columns that they lack a value in.
 
-    Valid rows go to ``valid/``, which other jobs can take as their data folder, and the rest to ``quarantine/``.
+    Valid rows go to ``valid/``, which other jobs can take as their data folder, and the rest to ``quarantine/``. Each
+    source is read once, and its valid rows are counted as they are written.
     """
     folder = output_folder(spark, data_dir, output_dir, "validated")
 
-    def check(table: str) -> DataFrame:
-        valid, rejected = validate_table(read_as_stored(spark, data_dir, table), table)
-        kept = write_snapshot(valid, table_path(f"{folder}/valid", table))
-        set_aside = write_snapshot(rejected, table_path(f"{folder}/quarantine", table))
-        return kept.selectExpr("'' AS missing_columns").union(set_aside.selectExpr("missing_columns"))
+    def check(table: str) -> tuple[int, DataFrame]:
+        paths = (table_path(f"{folder}/{part}", table) for part in ("valid", "quarantine"))
+        return store_validated(read_as_stored(spark, data_dir, table), table, *paths)
 
+    valid_rows, quarantines = zip(*for_each(spark, check, RAW_TABLES))
+    rejected = stack_tables(dict(zip(RAW_TABLES, quarantines)), "missing_columns", "1L AS rows")
+    valid = inline_table(spark, rejected.columns, ((table, "", rows) for table, rows in zip(RAW_TABLES, valid_rows)))
     return (
-        stack_tables(dict(zip(RAW_TABLES, for_each(spark, check, RAW_TABLES))), "missing_columns")
+        rejected.union(valid.where("rows > 0"))
         .groupBy("table_name", "missing_columns")
-        .agg(*named(valid="missing_columns = ''", row_count="count(*)"))
+        .agg(*named(valid="missing_columns = ''", row_count="sum(rows)"))
+    )
+
+
+def history_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date range and size of every dated table, from the files' footers. It is cheap enough to poll."""
+
+    def span(table: str) -> tuple:
+        return table, *stored_span(read_as_stored(spark, data_dir, table), data_dir, table)
+
+    return inline_table(spark, ["table_name", *Span._fields], for_each(spark, span, DATED_TABLES)).selectExpr(
+        "table_name",
+        "date(first) AS first_date",
+        "date(last) AS latest_date",
+        "bigint(rows) AS row_count",
+        "bigint(rows - dated_rows) AS undated_rows",
     )
 
 

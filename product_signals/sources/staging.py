@@ -56,13 +56,14 @@ class StagedFolder:
 
 
 @contextmanager
-def staged(spark: SparkSession, path: str) -> Iterator[str]:
+def staged(spark: SparkSession, path: str, part: str | None = None) -> Iterator[str]:
     """Give a path to write the new content of ``path`` to. It goes live only if the block ends without an error.
 
-    The path may hold older content, so the block must overwrite every table in it.
+    The path may hold older content, so the block must overwrite every table in it. If a ``part`` is named, only that
+    subfolder goes live.
     """
     folder = StagedFolder(spark, path)
     folder.repair()
     yield folder.spare.path
-    folder.swap_in(folder.spare)
+    folder.swap_in(folder.spare.child(part) if part else folder.spare)
     spark.catalog.refreshByPath(path)

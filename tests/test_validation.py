@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from product_signals import plans
 from product_signals.operators.validation import validate_table
-from product_signals.sources.schemas import PREDICTIONS, PRODUCTS, PROFITS, REVIEWS, SCENARIOS, SEARCH, SchemaError
+from product_signals.sources.quarantine import store_validated
+from product_signals.sources.schemas import (
+    COSTS,
+    PREDICTIONS,
+    PRODUCTS,
+    PROFITS,
+    REVIEWS,
+    SCENARIOS,
+    SEARCH,
+    SchemaError,
+)
 from product_signals.sources.tables import read_table
 from tests.support import CUTOFF, INF, NAN, assert_rows, frame, write_tables
 
@@ -60,3 +72,30 @@ def test_compaction_accounts_for_every_row(spark, tmp_path):
     assert_rows(plans.compact_search_history(spark, data_dir, f"{tmp_path}/out"), [("p", "a", CUTOFF, 9, 4)])
     assert_rows(read_table(spark, f"{tmp_path}/out/quarantine", SEARCH), [keyless])
     assert_rows(plans.compact_search_history(spark, f"{tmp_path}/out"), [("p", "a", CUTOFF, 9, 1)])
+
+
+def test_storing_both_parts_reads_each_row_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+    reviews = frame(spark, REVIEWS, [("p", CUTOFF, 1, 4.0), ("p", CUTOFF, 2, 4.0), ("p", None, 1, NAN)])
+    valid_rows, quarantine = store_validated(reviews.where(counted()), REVIEWS, f"{tmp_path}/good", f"{tmp_path}/bad")
+    assert_rows(quarantine, [("p", None, 1, NAN, "date,rating_avg")])
+    assert (valid_rows, seen.value) == (2, 3)
+
+
+def test_the_stored_parts_are_those_of_the_split_whatever_the_source_looks_like(spark, tmp_path):
+    others = 1.0, 1.0, 1.0, 1.0, NAN
+    costs = frame(spark, COSTS, [("p", CUTOFF, 1.0, *others), ("q", CUTOFF, INF, *others)])
+    sources = [
+        costs,
+        costs.select(*reversed(costs.drop("landed").columns)),
+        costs.where("product_id = 'q'"),
+        costs.selectExpr("* EXCEPT (cogs)", "string(cogs) AS cogs", "'own column' AS verdict"),
+    ]
+    paths = f"{tmp_path}/valid", f"{tmp_path}/quarantine"
+    for source in sources:
+        valid_rows, _ = store_validated(source, COSTS, *paths)
+        for stored, part in zip(map(pq.read_table, paths), validate_table(source, COSTS)):
+            assert stored.column_names == part.columns
+            assert_rows(stored, part)
+        assert valid_rows == len(pq.read_table(paths[0]))
