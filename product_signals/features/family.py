@@ -9,7 +9,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 
 from product_signals.functions.expressions import finite, named
-from product_signals.operators.trailing import PRODUCT_DAY, Scope, Signal, Trailing, measure_at, measure_on
+from product_signals.operators.trailing import (
+    PRODUCT_DAY,
+    Scope,
+    Signal,
+    Trailing,
+    measure_at,
+    measure_days_at,
+    measure_on,
+)
 from product_signals.sources.schemas import SCHEMAS
 from product_signals.sources.tables import conform_all
 
@@ -46,6 +54,10 @@ class Family:
         """The features at one cutoff: a row for each product within reach of the first measure's history."""
         return self._finish(measure_at(conform_all(tables, self.tables), self.measures, cutoff), ["product_id"])
 
+    def from_days(self, days: Mapping[Signal, DataFrame], cutoff: dt.date | None) -> DataFrame:
+        """The features at one cutoff, from signals that are stored by day."""
+        return self._finish(measure_days_at(days, self.measures, cutoff), ["product_id"])
+
     def on(self, tables: Tables, probes: DataFrame | None = None, scope: Scope | None = None) -> DataFrame:
         """The features on each product and date of ``probes``, or on every day of the first measure's history."""
         measured = measure_on(conform_all(tables, self.tables), self.measures, probes, scope)

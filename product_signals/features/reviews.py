@@ -29,6 +29,7 @@ REVIEW_STEPS = Signal(
     values={"review": "struct(date, double(step) AS step)"},
     daily={"review": "max(review)"},
     prepare=_last_steps,
+    depth=2,
 )
 
 REVIEW_READINGS = Signal(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +14,8 @@ from product_signals.features.listing import COMPETITION_SHARE, readiness_family
 from product_signals.features.reviews import REVIEW_LAST_DELTA, REVIEW_VELOCITY
 from product_signals.features.social import SOCIAL_BURSTINESS, SOCIAL_ENGAGEMENT, SOCIAL_HALF_LIFE, SOCIAL_MOMENTUM
 from product_signals.functions.expressions import date_array, finite, literal, named
-from product_signals.operators.timeseries import DateLike, as_date, date_span, identified, latest_date
-from product_signals.operators.trailing import PRODUCT_DAY, Scope
+from product_signals.operators.timeseries import DateLike, as_date, identified, latest_date
+from product_signals.operators.trailing import PRODUCT_DAY, Scope, Signal
 from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.schemas import HISTORIES, SEARCH
 from product_signals.sources.tables import conform_all
@@ -90,8 +90,14 @@ def feature_table(tables: Tables, cutoff: DateLike | None = None, settings: Sett
     """
     tables = conform_all(tables, HISTORIES)
     day = latest_date(tables[SEARCH]) if cutoff is None else as_date(cutoff)
-    features = all_families(settings).at(tables, day).where(TRACKED)
-    return features.selectExpr("product_id", *_delivered(), f"date({literal(day)}) AS date")
+    return _stamped(all_families(settings).at(tables, day), day)
+
+
+def feature_table_from_days(
+    days: Mapping[Signal, DataFrame], cutoff: dt.date | None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The feature table at a cutoff, from signals that are stored by day."""
+    return _stamped(all_families(settings).from_days(days, cutoff), cutoff)
 
 
 def features_on(
@@ -118,9 +124,8 @@ def feature_history(
     return features_on(tables, _probes(tables[SEARCH], cutoffs, scope), settings, scope)
 
 
-def weekly_cutoffs(search: DataFrame) -> list[dt.date]:
-    """The latest search date and every seventh day before it, back to the start of the history."""
-    first, last = date_span(search)
+def weekly_cutoffs(first: dt.date | None, last: dt.date | None) -> list[dt.date]:
+    """The last day of a history and every seventh day before it, back to its first."""
     if last is None:
         return []
     return sorted(last - dt.timedelta(days=back) for back in range(0, (last - first).days + 1, 7))
@@ -142,6 +147,10 @@ def _probes(search: DataFrame, cutoffs: Sequence[dt.date], scope: Scope) -> Data
     return spans.selectExpr("product_id", f"explode({within_span}) AS date")
 
 
+def _stamped(features: DataFrame, cutoff: dt.date | None) -> DataFrame:
+    return features.where(TRACKED).selectExpr("product_id", *_delivered(), f"date({literal(cutoff)}) AS date")
+
+
 def _delivered() -> list[str]:
     """The feature columns in order and with their types. A value that overflowed is missing, not infinite."""
     return [

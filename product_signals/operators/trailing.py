@@ -9,12 +9,13 @@ costs no more than one of a day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
+from product_signals.concurrency import for_each
 from product_signals.functions.expressions import literal, named
 from product_signals.operators.frames import stack_with_nulls
 from product_signals.operators.timeseries import PRODUCT, date_span, in_date_order
@@ -25,6 +26,7 @@ PRODUCT_DAY = ("product_id", "date")
 MAX_BROADCAST_PRODUCTS = 1_000_000
 
 _ANY_DATE = "date IS NOT NULL"
+_LONGEST_MONTH = 31
 
 Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -35,12 +37,14 @@ class Signal:
 
     ``values`` are SQL expressions on a row, and ``daily`` the aggregates that combine a product's rows of one day.
     ``prepare(rows, grain)`` may reshape the rows first; ``grain`` names the groups that they will be reduced to.
+    ``depth`` is the number of a product's successive rows that one value rests on.
     """
 
     table: str
     values: Mapping[str, str]
     daily: Mapping[str, str]
     prepare: Prepare | None = None
+    depth: int = 1
 
     def rows(self, history: DataFrame, dates: str = _ANY_DATE, grain: Sequence[str] = PRODUCT_DAY) -> DataFrame:
         """The values of the history's rows whose date meets the condition ``dates``."""
@@ -237,15 +241,38 @@ def measure_at(tables: Mapping[str, DataFrame], measures: Mapping[str, Trailing]
     """
     day = literal(cutoff)
 
-    def reduce_signal(signal: Signal, own: Mapping[str, Trailing]) -> DataFrame:
-        dates = _dates_read(day, day, _lookback(own.values()))
-        rows = signal.rows(tables[signal.table], dates, PRODUCT)
+    def rows_of(signal: Signal, own: Collection[Trailing]) -> DataFrame:
+        rows = signal.rows(tables[signal.table], _dates_read(day, day, _lookback(own)), PRODUCT)
         # A sum of daily sums is the sum of the rows, and likewise for a maximum: those need no daily shuffle.
-        if any(measure.aggregate not in signal.daily.values() for measure in own.values()):
-            rows = signal.by_day(rows)
-        return rows.groupBy(*PRODUCT).agg(*named(**{name: measure.at(day) for name, measure in own.items()}))
+        return rows if all(measure.aggregate in signal.daily.values() for measure in own) else signal.by_day(rows)
 
-    parts = [reduce_signal(signal, own) for signal, own in _by_signal(measures).items()]
+    return _per_product(rows_of, measures, day)
+
+
+def measure_days_at(
+    days: Mapping[Signal, DataFrame], measures: Mapping[str, Trailing], cutoff: dt.date | None
+) -> DataFrame:
+    """``measure_at`` for signals that are stored by day, with their ``month``.
+
+    If the tables are bucketed alike by product, no row leaves its bucket's task.
+    """
+    day = literal(cutoff)
+
+    def rows_of(signal: Signal, own: Collection[Trailing]) -> DataFrame:
+        reach = _lookback(own)
+        months = _dates_read(day, day, reach and reach + _LONGEST_MONTH, "month")
+        return days[signal].where(f"{months} AND {_dates_read(day, day, reach)}").hint("merge")
+
+    return _per_product(rows_of, measures, day)
+
+
+def _per_product(
+    rows_of: Callable[[Signal, Collection[Trailing]], DataFrame], measures: Mapping[str, Trailing], cutoff: str
+) -> DataFrame:
+    parts = [
+        rows_of(signal, own.values()).groupBy(*PRODUCT).agg(*named(**{name: own[name].at(cutoff) for name in own}))
+        for signal, own in _by_signal(measures).items()
+    ]
     joined = reduce(lambda left, right: left.join(right, "product_id", "left"), parts)
     return joined.selectExpr("product_id", *measures)
 
@@ -276,10 +303,15 @@ def measure_on(
 
     if probes is None:
         probes = days_for(measures)[0].select(*PRODUCT_DAY)
-    keys = probes.select(*PRODUCT_DAY)
-    parts = [_along_timeline(days_for(some), some, keys if place else probes) for place, some in enumerate(timelines)]
-    parts = (parts or [probes]) + [_within_windows(*days_for(some), some, keys) for some in windowed]
-    joined = reduce(lambda left, right: left.join(right, list(PRODUCT_DAY), "left"), parts)
+
+    def worked_out(some: dict[str, Trailing]) -> DataFrame:
+        if some in windowed:
+            return _within_windows(*days_for(some), some, probes)
+        return _along_timeline(days_for(some), some, probes if some is timelines[0] else probes.select(*PRODUCT_DAY))
+
+    parts = ([] if timelines else [probes]) + for_each(probes.sparkSession, worked_out, timelines + windowed)
+    # Every part is as long as the probes, so none is worth broadcasting.
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), list(PRODUCT_DAY), "left"), parts)
     return joined.selectExpr(*probes.columns, *measures)
 
 

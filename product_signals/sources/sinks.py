@@ -84,12 +84,17 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which is written from the rows only if no earlier run finished writing it."""
     if not is_finished(rows.sparkSession, path):
         write_in_place(rows, path)
-        Folder(rows.sparkSession, path).mark(_COMPLETE)
+        mark_finished(rows.sparkSession, path)
     return read_back(rows, path)
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Note that the table at ``path`` is whole. The next write to it takes the note away."""
+    Folder(spark, path).mark(_COMPLETE)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_once`` has written a whole table at ``path``."""
+    """Whether a table at ``path`` is noted as whole."""
     return Folder(spark, path).has(_COMPLETE)
 
 

@@ -85,6 +85,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def scanned_rows(rows: DataFrame, folder: str) -> int:
+    """Run a plan that was made without adaptive execution, and count the rows that it reads from files in a folder."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    within = (scan for scan in scans if folder in scan.relation().location().rootPaths().toString())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in within)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of the folder."""
     with duckdb.connect() as connection:
