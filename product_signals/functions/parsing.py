@@ -12,6 +12,8 @@ from product_signals.functions.expressions import array_of, finite
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+STRING_TAG = "s"
+
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _NUMBER = _INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -54,6 +56,33 @@ def json_members(payload: str) -> str:
     )[0]"""
 
 
+def json_elements(text: str) -> str:
+    """The elements of a JSON array, each as JSON text, or null unless the text is exactly one array.
+
+    So that a string is never taken for an object or a number, every string, member names included, is given a leading
+    ``STRING_TAG``. The array is sealed as in ``json_members``.
+    """
+    seal = f"string(xxhash64({text}))"
+    tagged = f"""regexp_replace({text}, r'"({_STRING[1:]})', '"{STRING_TAG}$1')"""
+    return f"""transform(
+        array(from_json(concat('[', {tagged}, ',["', {seal}, '"]]'), 'array<array<string>>', {_STRICT_JSON})),
+        items -> IF(size(items) = 2 AND items[1] = array({seal}), items[0], NULL)
+    )[0]"""
+
+
+def element_members(element: str) -> str:
+    """The members of one of ``json_elements`` as an array of ``key`` and ``value``; null unless it is an object."""
+    return f"IF(startswith({element}, '{{'), map_entries(from_json({element}, 'map<string,string>')), NULL)"
+
+
+def typed_member(members: str, name: str, data_type: str) -> str:
+    """The last of ``element_members`` with a name, if it is a JSON string or a finite number as ``data_type`` asks."""
+    text = f"try_element_at(filter({members}, member -> member.key = '{STRING_TAG}{name}'), -1).value"
+    if data_type == "string":
+        return f"IF(startswith({text}, '{STRING_TAG}'), substring({text}, 2), NULL)"
+    return parse_text(text, data_type)
+
+
 def is_nested_member(payload: str, position: str, text: str) -> str:
     """Whether the member of ``json_members`` at a position (as in ``element_at``) is an object or an array.
 

@@ -3,6 +3,7 @@
 A job that stores tables takes ``output_dir`` too; without it, it writes to a new folder in the shared space.
 """
 
+from product_signals.plans.archiving import archive_histories
 from product_signals.plans.backtests import (
     cpc_asof_lookup,
     feature_outcome_correlation,
@@ -36,6 +37,8 @@ from product_signals.plans.economics import (
 from product_signals.plans.feature_table import (
     build_features,
     build_features_as_of,
+    build_features_bucketed,
+    build_features_incremental,
     feature_backfill,
     feature_preview,
     feature_snapshot_changes,
@@ -61,7 +64,13 @@ from product_signals.plans.modelling import (
     profit_quantiles_holdout,
     walk_forward_profit_scores,
 )
-from product_signals.plans.monitoring import compare_runs, feed_lateness, run_scorecard, validate_model_runs
+from product_signals.plans.monitoring import (
+    compare_runs,
+    feed_lateness,
+    reason_importance,
+    run_scorecard,
+    validate_model_runs,
+)
 from product_signals.plans.preparation import (
     clip_scores,
     compact_search_history,
@@ -73,6 +82,7 @@ from product_signals.plans.preparation import (
 from product_signals.plans.quality import (
     history_freshness,
     history_gaps,
+    history_spans,
     review_count_drops,
     source_coverage,
     validate_histories,
@@ -101,8 +111,11 @@ __all__ = [
     "approx_cpc_percentiles",
     "approx_keyword_reach",
     "approx_top_keywords",
+    "archive_histories",
     "build_features",
     "build_features_as_of",
+    "build_features_bucketed",
+    "build_features_incremental",
     "buzz_lead_lag",
     "calendar_fill_fixed_range",
     "calendar_fill_own_span",
@@ -135,6 +148,7 @@ __all__ = [
     "gate_transitions",
     "history_freshness",
     "history_gaps",
+    "history_spans",
     "keyword_ad_safety",
     "keyword_niches",
     "landed_cost",
@@ -153,6 +167,7 @@ __all__ = [
     "profit_probability_holdout",
     "profit_quantiles_holdout",
     "publish_features",
+    "reason_importance",
     "refresh_feature_history",
     "restore_feature_snapshot",
     "review_count_drops",

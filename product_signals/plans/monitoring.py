@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from product_signals.features.outcomes import outcomes
 from product_signals.functions.expressions import literal, named, utc_day
+from product_signals.functions.parsing import element_members, json_elements, typed_member
 from product_signals.operators.frames import stack_tables
 from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.operators.run_checks import VALID, check_predictions, check_runs
@@ -118,6 +119,51 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reason_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features drive each model version, and which way, from the reasons stored with its valid predictions.
+
+    A reason is an object in ``shap_top5_json`` with a text ``feature`` and a finite number ``value``; anything else
+    there is skipped. ``importance`` is a feature's absolute value per explained prediction. ``top_count`` says how often
+    it was the strongest reason, the first of equals.
+    """
+    runs, predictions = (rows.where(VALID) for rows in _checked(spark, data_dir))
+    feature, value = typed_member("members", "feature", "string"), typed_member("members", "value", "double")
+    objects = f"transform({json_elements('shap_top5_json')}, element -> {element_members('element')})"
+    stated = f"transform({objects}, members -> struct({feature} AS feature, {value} AS value))"
+    reasons = f"filter({stated}, reason -> reason.feature IS NOT NULL AND reason.value IS NOT NULL)"
+    tallies = {
+        "reason_count": "count(*)",
+        "positive_count": "count_if(reason.value > 0)",
+        "weight": "sum(abs(reason.value))",
+        "top_count": "count_if(place = strongest)",
+    }
+    by_run = (
+        predictions.selectExpr("run_id", f"{reasons} AS reasons")
+        .selectExpr("*", "transform(reasons.value, value -> abs(value)) AS strengths")
+        .selectExpr("run_id", "reasons", "array_position(strengths, array_max(strengths)) - 1 AS strongest")
+        .selectExpr("run_id", "strongest", "posexplode_outer(reasons) AS (place, reason)")
+        .where("place IS NOT NULL")
+        .groupBy("run_id", "reason.feature")
+        .agg(*named(**tallies))
+    )
+    by_version = materialize(
+        by_run.join(runs.select("run_id", "model_version"), "run_id")
+        .groupBy("model_version", "feature")
+        .agg(*named(**{name: f"sum({name})" for name in tallies}))
+    )
+    explained = by_version.groupBy("model_version").agg(*named(explained_predictions="sum(top_count)"))
+    hot = find_hot_keys(by_version, "model_version")
+    return salted_join(by_version, explained, ["model_version"], hot, "feature").selectExpr(
+        "model_version",
+        "feature",
+        "explained_predictions",
+        "reason_count",
+        "positive_count",
+        "weight / explained_predictions AS importance",
+        "top_count",
+    )
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late, and how far out of order, the feed's valid records for each dated table arrive.
 

@@ -45,6 +45,11 @@ CHOICES = {
     "keyword_coverage_pct": [0.5, 0.9, 0.95, 87.0],
     "rating_avg": [0.0, 2.5, 4.25, 5.0, 5.5],
     "net_profit_30d": [-250.0, 0.0, 12.5, 300.0, 9000.0],
+    "shap_top5_json": [
+        '[{"feature": "margin", "value": -2}, {"feature": "cpc", "value": 2.0}, {"feature": "cpc", "value": 0}]',
+        '[null, {"feature": "cpc", "value": "9"}, {"feature": "buzz", "value": 1e-1}]',
+        '[{"feature": "cut off", "value": 1}',
+    ],
     "string": ["alpha", "beta", "line\nbreak"],
     "bigint": [-1, 0, 0, 1, 2, 7, 40, 5_000_000_000],
     "double": [-0.5, 0.0, 0.25, 0.25, 1.0, 1.5],
