@@ -1,9 +1,9 @@
 """Aggregates over trailing windows of product histories, at one cutoff or on many days at once.
 
 A ``Trailing`` measure is an ordinary SQL aggregate and a number of days. It runs as a filtered aggregate, whether its
-cutoff is one constant or a column of many, so a daily build and a backfill cannot drift apart. On many days, sums, slopes,
-month totals and latest values take a shortcut: they are carried along each product's timeline, so a window of a year
-costs no more than one of a day.
+cutoff is one constant or a column of many, so a daily build and a backfill cannot drift apart. On many days, sums,
+slopes, month totals and latest values take a shortcut: they are carried along each product's timeline, so a window of a
+year costs no more than one of a day.
 """
 
 from __future__ import annotations

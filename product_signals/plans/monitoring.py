@@ -123,8 +123,8 @@ def reason_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive each model version, and which way, from the reasons stored with its valid predictions.
 
     A reason is an object in ``shap_top5_json`` with a text ``feature`` and a finite number ``value``; anything else
-    there is skipped. ``importance`` is a feature's absolute value per explained prediction. ``top_count`` says how often
-    it was the strongest reason, the first of equals.
+    there is skipped. ``importance`` is a feature's absolute value per explained prediction. ``top_count`` says how
+    often it was the strongest reason, the first of equals.
     """
     runs, predictions = (rows.where(VALID) for rows in _checked(spark, data_dir))
     feature, value = typed_member("members", "feature", "string"), typed_member("members", "value", "double")

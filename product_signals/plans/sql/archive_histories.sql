@@ -12,6 +12,7 @@ WITH retention(table_name, days, depth) AS (
 SELECT table_name,
     CASE WHEN horizon IS NULL OR date > horizon OR (date <= horizon AND product_id IS NOT NULL AND recency <= depth)
         THEN 'active' ELSE 'archive' END AS store,
-    coalesce(product_id, 'unknown') AS product_id, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date
+    coalesce(product_id, 'unknown') AS product_id,
+    count(*) AS row_count, min(date) AS first_date, max(date) AS last_date
 FROM ranked
 GROUP BY ALL

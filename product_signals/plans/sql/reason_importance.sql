@@ -8,7 +8,8 @@ WITH elements AS (
 ), members AS (
     -- The last member of a name counts.
     SELECT *, list_reverse(json_keys(element)) AS names, list_reverse(json_extract(element, '$.*')) AS contents,
-        contents[list_position(names, 'feature')] AS stated_feature, contents[list_position(names, 'value')] AS stated_value
+        contents[list_position(names, 'feature')] AS stated_feature,
+        contents[list_position(names, 'value')] AS stated_value
     FROM elements
     WHERE json_type(element) = 'OBJECT'
 ), reasons AS (

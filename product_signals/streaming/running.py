@@ -49,8 +49,8 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], p
 class CurrentTable:
     """A plain Parquet table that a stream keeps up to date, and that any reader can use without the stream.
 
-    Each batch is first added to a change log in ``<path>.changes``, which has the ``columns`` and the ``fold``. The table
-    is then published as ``finish`` of the log's rows, so a replayed batch changes nothing. If the columns include
+    Each batch is first added to a change log in ``<path>.changes``, which has the ``columns`` and the ``fold``. The
+    table is then published as ``finish`` of the log's rows, so a replayed batch changes nothing. If the columns include
     ``month``, both are partitioned by it, and a batch publishes only the months that it wrote to the log.
     """
 
