@@ -24,7 +24,7 @@ from product_signals.llm.shard_format import ShardReader, ShardWriter
 from product_signals.llm.tokens import ID_TYPE, Encoder
 from product_signals.llm.workers import SLICE_BYTES, map_batches, text_slices
 from product_signals.sources.files import Folder
-from product_signals.sources.sinks import write_snapshot
+from product_signals.sources.sinks import write_in_place
 from product_signals.sources.workspace import materialize
 
 SHARD_BYTES = 256 << 20
@@ -73,7 +73,7 @@ def write_token_shards(docs: DataFrame, folder: str, encoder: Encoder, shard_byt
     placed = ordered.selectExpr("*", "monotonically_increasing_id() AS position")
     files = materialize(map_batches(placed, write_files, _FILE_COLUMNS))
     manifest = with_total_before(files, ["position"], "n_tokens", "start").drop("position")
-    return write_snapshot(manifest, f"{folder}/manifest")
+    return write_in_place(manifest, f"{folder}/manifest")
 
 
 def read_token_shards(spark: SparkSession, folder: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
