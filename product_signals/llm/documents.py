@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import literal
+from product_signals.llm.bloom import BloomFilter
 from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.sources.workspace import materialize
 
@@ -21,6 +22,8 @@ ROW_KEY = f"CAST(struct(doc_id, xxhash64({TEXT})) AS struct<doc_id: bigint, vari
 
 # A row may carry a whole text, so a key is worth splitting over tasks from far fewer rows on than in other tables.
 HOT_ROWS = 256
+# The most 64-bit words in a broadcast filter of row keys. That is enough for four million keys.
+MAX_KEY_FILTER_WORDS = 1 << 20
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
@@ -59,6 +62,27 @@ def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return ranked.where(f"{rank} = 1").join(wanted.selectExpr(f"row AS {key}"), key, "left_semi").drop(key, rank)
 
 
+def attach(docs: DataFrame, facts: DataFrame, key: str = ROW_KEY) -> DataFrame:
+    """Every row of ``docs`` with the other columns of the ``row`` of a stored table that has its key, or with nulls.
+
+    Only the rows that may have facts are shuffled for the join, and the repeats of a row are spread over many tasks.
+    """
+    maybe, others = sift(docs, facts, key)
+    packed = maybe.selectExpr("struct(*) AS fields", f"{key} AS row", "monotonically_increasing_id() AS number")
+    hashed = (rows.selectExpr("*", "xxhash64(row) AS hashed") for rows in (materialize(packed), facts))
+    unknown = {field.name: F.lit(None).cast(field.dataType) for field in facts.drop("row").schema}
+    joined = join_balanced(*hashed, ["hashed", "row"], "number", "left")
+    return joined.select("fields.*", *unknown).union(others.withColumns(unknown))
+
+
+def sift(docs: DataFrame, keys: DataFrame, key: str = ROW_KEY) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the ``row`` column of a stored table, and the rows whose key surely is not.
+
+    A Bloom filter of bounded size sorts the rows where they are read.
+    """
+    return BloomFilter.of(keys, "xxhash64(row)", MAX_KEY_FILTER_WORDS).split(docs, f"xxhash64({key})")
+
+
 def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of ``doc_id``. Only about twice as many ever leave their tasks."""
     share = min(1.0, (2 * max_rows + 100) / max(rows.count(), 1))

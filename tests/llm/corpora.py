@@ -7,6 +7,7 @@ import random
 from collections.abc import Iterable, Sequence
 from functools import cache
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string
 CLASHING_NAMES = (
     *"row rank KEY key_ salt part size words tokens ids length offset fingerprint leader result document".split(),
     *"origin ticket copies weight host path keep quality spans position count node".split(),
+    *"found more fields hashed slot bits number salt own frequency phrase segment seen fault total place".split(),
     "a.b`c",
 )
 
@@ -73,6 +75,14 @@ def sample_rows(data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run a statement in DuckDB on a sample's documents and benchmark."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return connection.sql(sql).to_arrow_table()
+
+
 def nulls_first(doc_id: int | None) -> tuple:
     return doc_id is not None, doc_id or 0
 
