@@ -11,6 +11,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from product_signals.llm.collocations import mine_collocations
+from product_signals.llm.conversations import repair_conversations, repair_report
+from product_signals.llm.decontamination import find_contamination, remove_contamination
 from product_signals.llm.edit_search import edit_groups
 from product_signals.llm.exact_dedup import exact_duplicates
 from product_signals.llm.licenses import find_licenses
@@ -54,6 +57,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "labels")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items that a data folder's corpus must not hold."""
+    return read_as_stored(spark, data_dir, "benchmark")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat turns of a data folder."""
+    return read_as_stored(spark, data_dir, "conversations")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
     """A classifier trained on the folder's labelled documents."""
     return train_text_classifier(read_documents(spark, data_dir), read_labels(spark, data_dir))
@@ -175,6 +188,44 @@ def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return assemble_sequences(pack_pieces(_pieces(read_documents(spark, data_dir), tokenizer_dir)))
 
 
+def rank_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most closely bound phrases of two to five words.
+
+    The score is ``1000 a n / (l r)``: the phrase occurs ``a`` times among ``n`` words, and its parts ``l`` and ``r``
+    times.
+    """
+    return mine_collocations(read_documents(spark, data_dir)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )
+
+
+def scan_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each document shares with the benchmark in runs of ten, and the items that they are from."""
+    return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def decontaminate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with every passage that they share with the benchmark cut out."""
+    return remove_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and list the cheapest edits that mend it."""
+    return repair_report(read_conversations(spark, data_dir))
+
+
+def mend_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return repair_conversations(read_conversations(spark, data_dir))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -189,5 +240,10 @@ JOBS = {
         store_token_ids,
         pack_documents,
         training_sequences,
+        rank_collocations,
+        scan_contamination,
+        decontaminate_documents,
+        audit_conversations,
+        mend_conversations,
     )
 }
