@@ -6,6 +6,7 @@ import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.sources.files import Folder, OwnFolder, unique_path
 from product_signals.sources.sinks import write_in_place
 
+_materialized: ContextVar[list[OwnFolder]] = ContextVar("materialized")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session in local mode may go without naming one."""
@@ -67,4 +70,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = OwnFolder(spark, shared_root(spark), "scratch")
     stored = write_in_place(rows, folder.path, partition_by)
     folder.remove_at_exit()
+    _materialized.get([]).append(folder)
     return stored
+
+
+@contextmanager
+def materialized_folders() -> Iterator[list[OwnFolder]]:
+    """The folders that this thread materializes during the block, for a caller that can remove them sooner."""
+    token = _materialized.set([])
+    try:
+        yield _materialized.get()
+    finally:
+        _materialized.reset(token)

@@ -85,6 +85,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def shuffled_row_counts(node) -> list[int]:
+    """The rows written by each shuffle of a physical plan that has run without adaptive execution."""
+    children = node.children()
+    counts = [count for place in range(children.size()) for count in shuffled_row_counts(children.apply(place))]
+    if node.nodeName() == "Exchange":
+        counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 def scanned_rows(rows: DataFrame, folder: str) -> int:
     """Run a plan that was made without adaptive execution, and count the rows that it reads from files in a folder."""
     rows.collect()

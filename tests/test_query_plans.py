@@ -13,7 +13,7 @@ from product_signals.features.table import feature_history
 from product_signals.sources.schemas import HISTORIES, PPC, PRICING, PROFITS, REVIEWS, SEARCH, SOCIAL
 from product_signals.sources.tables import read_tables
 from product_signals.specs import spec_names
-from tests.support import CUTOFF, ago, frame, session_settings, write_tables
+from tests.support import CUTOFF, ago, frame, session_settings, shuffled_row_counts, write_tables
 
 READ_ONLY_JOBS = [
     name
@@ -27,14 +27,6 @@ def explained(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-def shuffled_row_counts(node) -> list[int]:
-    children = node.children()
-    counts = [count for place in range(children.size()) for count in shuffled_row_counts(children.apply(place))]
-    if node.nodeName() == "Exchange":
-        counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return counts
-
-
 @pytest.mark.parametrize("job", READ_ONLY_JOBS)
 def test_no_plan_runs_python_or_pairs_all_rows(spark, small_dir, capsys, job):
     plan = explained(getattr(plans, job)(spark, small_dir), capsys)
