@@ -6,8 +6,6 @@ the report has their checksums, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +35,13 @@ PACKED_END_ID = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 RECIPE = Recipe(budgets=(1.5,), max_passes=2)
 
-# The documents have no URL. A source stands for a host, and each of its languages for a path.
+# For documents without a URL, a source stands for a host, and each of its languages for a path.
 SITE = Site(host="source", path="lang")
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.product_signals.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs only"
 
-log = logging.getLogger(__name__)
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder."""
@@ -67,18 +63,28 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "conversations")
 
 
+def site_of(docs: DataFrame) -> Site:
+    """The hosts and paths of a text column named ``url`` if there is one, and otherwise sources and languages."""
+    return Site.from_url() if ("url", "string") in docs.dtypes else SITE
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
     """A classifier trained on the folder's labelled documents."""
     return train_text_classifier(read_documents(spark, data_dir), read_labels(spark, data_dir))
 
 
+def packing_encoder(tokenizer_dir: str | None = None) -> Encoder:
+    """The tokenizer and end id of the training sequences."""
+    return Encoder.from_file(TOKENIZER_FILE, PACKED_END_ID, tokenizer_dir)
+
+
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of the documents in the training sequences, with a checksum of its ids."""
     return pack_pieces(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    return cut_pieces(tokenize(docs, Encoder.from_file(TOKENIZER_FILE, PACKED_END_ID, tokenizer_dir)))
+    return cut_pieces(tokenize(docs, packing_encoder(tokenizer_dir)))
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,22 +133,28 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Replace card, account and phone numbers, addresses and dates with pseudonyms of the same format.
 
-    The key is the Spark setting ``spark.product_signals.pseudonym.secret``. Without it the job warns and uses a public
-    key, with which anyone can reverse the pseudonyms.
+    Unless given, the key is the Spark setting ``spark.product_signals.pseudonym.secret``; without either the job fails.
+    It adds ``pii_spans`` and ``n_replaced``, which replace any columns of those names.
     """
-    key = spark.conf.get(KEY_SETTING, _TRIAL_KEY)
-    if key == _TRIAL_KEY:
-        log.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_SETTING)
+    key = key or spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"set {KEY_SETTING} to a secret key")
     rewritten = pseudonymise(read_documents(spark, data_dir), key.encode())
     return rewritten.withColumn("n_replaced", F.size("pii_spans").cast("long"))
 
 
-def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what pseudonymising would replace. The key is public, so anyone can reverse the result."""
+    return pseudonymise_documents(spark, data_dir, _TRIAL_KEY)
+
+
+def rate_quality(spark: SparkSession, data_dir: str, site: Site | None = None) -> DataFrame:
     """Rate every document by its text and its site, and say whether to keep it."""
-    return rate_documents(read_documents(spark, data_dir), quality_classifier(spark, data_dir), SITE)
+    docs = read_documents(spark, data_dir)
+    return rate_documents(docs, quality_classifier(spark, data_dir), site or site_of(docs))
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +244,7 @@ JOBS = {
         scan_secrets,
         scan_licenses,
         pseudonymise_documents,
+        preview_pseudonyms,
         rate_quality,
         find_exact_copies,
         find_near_copies,

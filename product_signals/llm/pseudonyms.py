@@ -1,25 +1,18 @@
 """Replace personal data with keyed pseudonyms of the same format.
 
 A value is replaced only if it is valid, by its checksum, its number ranges or the calendar, and its pseudonym is
-valid too and just as long. The one exception is an unbroken run of 16 digits, which is taken for a mistyped card
-number if it fails the checksum. A pseudonym depends on the key and the value alone, not on separators, so mentions
-of one card or day stay linked across the corpus without a lookup table or a shuffle. Only a day whose month is
-written in full may get a second pseudonym, because the new month's name must be just as long.
+valid too. The one exception is an unbroken run of 16 digits, which is taken for a mistyped card number if it fails the
+checksum. A pseudonym depends on the key and the value alone, not on its layout or surroundings, so mentions of one card
+or day stay linked across the corpus without a lookup table or a shuffle. It is as long as the value, unless that spells
+out a month.
 
 Whoever has the key can reverse this. Names and street addresses have no format to validate, and are not found.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import ipaddress
 import re
-import string
-import unicodedata
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,180 +21,13 @@ from pyspark.sql import functions as F
 
 from product_signals.llm.documents import spare_name
 from product_signals.llm.feistel import Permuter
+from product_signals.llm.personal_formats import KINDS
 from product_signals.llm.workers import ship_package
 
 MIN_KEY_BYTES = 16
-# Dates in this period are replaced, by other dates in it.
-DAYS = range(dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal())
 
-# The numbers of an IPv4 address by their count of digits, and the three parts of a US social security number.
-_OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
-_MAX_MAILBOX_LENGTH = 64
-_USUAL_CARD_DIGITS = 16
-_MONTHS = "January February March April May June July August September October November December".split()
-_SHORT_MONTHS = [name[:3] for name in _MONTHS]
-_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
-
-
-def _email(value: str, permuter: Permuter) -> str:
-    mailbox, domain = value.split("@")
-    before, mailbox = mailbox[:-_MAX_MAILBOX_LENGTH], mailbox[-_MAX_MAILBOX_LENGTH:]
-    name = _permute_characters(_bare(mailbox), f"email {domain.lower()}", permuter)
-    return f"{before}{_in_layout_of(mailbox, name)}@{domain}"
-
-
-def _iban(value: str, permuter: Permuter) -> str | None:
-    def check_digits(account: str) -> str:
-        return f"{98 - int(''.join(str(int(one, 36)) for one in account + country + '00')) % 97:02}"
-
-    country, check, account = value[:2], value[2:4], _bare(value[4:])
-    if len(account) < 11 or check != check_digits(account):
-        return None
-    account = _permute_characters(account, f"iban {country}", permuter)
-    return _in_layout_of(value, country + check_digits(account) + account)
-
-
-def _card(value: str, permuter: Permuter) -> str | None:
-    def luhn_sum(digits: str) -> int:
-        return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1]))
-
-    digits = _bare(value)
-    error = luhn_sum(digits) % 10
-    # A mistyped card number still gives its owner away. Its pseudonym misses the checksum by just as much.
-    if error and not len(value) == len(digits) == _USUAL_CARD_DIGITS:
-        return None
-    body = digits[0] + _permute_characters(digits[1:-1], f"card {digits[0]}", permuter)
-    return _in_layout_of(value, f"{body}{(error - luhn_sum(body + '0')) % 10}")
-
-
-def _phone(value: str, permuter: Permuter) -> str:
-    digits = _bare(value)
-    # The start of the country code stays. North American numbers are the same with and without theirs.
-    kept, region = (2, digits[:2]) if re.match(r"\+[2-9]", value) else (len(digits) - 10, "1")
-    return _in_layout_of(value, digits[:kept] + _permute_characters(digits[kept:], f"phone {region}", permuter))
-
-
-def _ssn(value: str, permuter: Permuter) -> str | None:
-    parts = _permute_numbers(value.split("-"), _SSN_PARTS, "ssn", permuter)
-    return parts and "-".join(parts)
-
-
-def _ipv4(value: str, permuter: Permuter) -> str | None:
-    octets = value.split(".")
-    parts = _permute_numbers(octets, [_OCTETS[len(octet)] for octet in octets], "ipv4", permuter)
-    return parts and ".".join(parts)
-
-
-def _ipv6(value: str, permuter: Permuter) -> str | None:
-    try:
-        ipaddress.IPv6Address(value)
-    except ValueError:
-        return None
-    # Zeros that lead a group may be left out, so they stay, and the digit after them never becomes one.
-    groups = list(re.finditer("[1-9a-f][0-9a-f]*", value.lower()))
-    places = [(place, place == group.start()) for group in groups[1:] for place in range(*group.span())]
-    choices = ["abcdef" if value[place].isalpha() else string.digits[leads:] for place, leads in places]
-    digits = permuter.permute("ipv6", [value[place].lower() for place, _ in places], choices)
-    written = list(value)
-    for (place, _), digit in zip(places, digits):
-        written[place] = digit.upper() if value[place].isupper() else digit
-    return "".join(written) if places else None
-
-
-def _date(value: str, permuter: Permuter) -> str | None:
-    reading = _read_date(value)
-    if not reading:
-        return None
-    day, order = reading
-    first, separator, second, _, third = re.split(r"(\D)", value)
-    fields = dict(zip("ymd", _other_day(day, permuter).timetuple()))
-    return separator.join(f"{fields[name]:0{len(old)}}" for name, old in zip(order, (first, second, third)))
-
-
-def _worded_date(value: str, permuter: Permuter) -> str | None:
-    name, (number, year) = re.search("[A-Za-z]+", value)[0], re.findall(r"\d+", value)
-    names = _SHORT_MONTHS if name in _SHORT_MONTHS else _MONTHS
-    reading = _read_date(f"{year}-{names.index(name) + 1}-{number}")
-    if not reading:
-        return None
-    day = _other_day(reading[0], permuter)
-    while len(names[day.month - 1]) != len(name):
-        day = _other_day(day, permuter)
-    fields = {name: names[day.month - 1], number: f"{day.day:0{len(number)}}", year: str(day.year)}
-    return re.sub(r"\w+", lambda old: fields[old[0]], value)
-
-
-def _other_day(day: dt.date, permuter: Permuter) -> dt.date:
-    """A pseudonym that fits every numeric layout that the day itself fits, so that all of them can share it."""
-    form = _form_of(day)
-    alike = _days_of_form(form)
-    [place] = permuter.permute(f"date {form}", [bisect_left(alike, day)], [range(len(alike))])
-    return alike[place]
-
-
-def _form_of(day: dt.date) -> tuple[bool, ...]:
-    """What decides the layouts that fit a day, and so all that its pseudonym gives away.
-
-    That is whether the month and the day take two digits, whether the day cannot be mistaken for a month, and whether
-    the month's name is its own abbreviation.
-    """
-    return day.month > 9, day.day > 9, day.day > 12, _MONTHS[day.month - 1] in _SHORT_MONTHS
-
-
-@cache
-def _days_of_form(form: tuple[bool, ...]) -> list[dt.date]:
-    return [day for day in map(dt.date.fromordinal, DAYS) if _form_of(day) == form]
-
-
-def _read_date(value: str) -> tuple[dt.date, str] | None:
-    """The day, and the order of its fields. With slashes the month comes first if it can, and otherwise the day."""
-    numbers = re.split(r"\D", value)
-    for order in ["ymd"] if len(numbers[0]) == 4 else ["mdy", "dmy"] if "/" in value else ["dmy", "mdy"]:
-        try:
-            day = dt.date(*(int(numbers[order.index(name)]) for name in "ymd"))
-        except ValueError:
-            continue
-        return (day, order) if day.toordinal() in DAYS else None
-    return None
-
-
-class Kind(NamedTuple):
-    """The shape of a kind of value, and a function that gives its pseudonym, or ``None`` if it is not valid."""
-
-    pattern: str
-    replace: Callable[[str, Permuter], str | None]
-
-
-def _standing_alone(*shapes: str) -> str:
-    """Any of the shapes, unless it is part of a longer token or of a number with dots."""
-    return rf"(?a:(?<![^\W_])(?<!\d\.)(?:{'|'.join(shapes)})(?![^\W_]|\.\d))"
-
-
-KINDS = {
-    "email": Kind(r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+", _email),
-    "iban": Kind(
-        _standing_alone(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"), _iban
-    ),
-    "phone": Kind(
-        _standing_alone(
-            r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
-            r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
-            r"\+[2-9](?:[ -]?\d|[ -]?\(\d|\)[ -]?\d){7,14}",
-        ),
-        _phone,
-    ),
-    "card": Kind(_standing_alone(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
-    "ssn": Kind(_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "ipv4": Kind(_standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    # Global, private and link-local addresses. Their first group, which only names the kind, stays.
-    "ipv6": Kind(_standing_alone(r"(?i:(?:[23][\da-f]{3}(?!::)|f[c-e][\da-f]{2})(?:::?[\da-f]{1,4}){1,7})"), _ipv6),
-    "worded_date": Kind(_standing_alone(rf"\d\d? {_MONTH},? \d{{4}}", rf"{_MONTH}\.? \d\d?,? \d{{4}}"), _worded_date),
-    "date": Kind(
-        r"(?a:(?<![^\W_])(?<!\d\.)(?:\d{4}(?P<a>[-/.])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[-/.])\d\d?(?P=b)\d{4})(?!\.?\d))",
-        _date,
-    ),
-}
+# A value's kind, its start and end, and what is written in its place.
+Change = tuple[str, int, int, str]
 
 _ANY_KIND = re.compile("|".join(f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items()))
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -210,7 +36,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """The rows with personal data in ``text`` replaced, and ``pii_spans``: each one's ``kind``, ``start`` and ``end``.
 
-    The kinds are those of ``KINDS``. Offsets count code points, and hold before and after. A text without such data
+    The kinds are those of ``KINDS``. Offsets count code points in the new text. A text without such data
     stays as it is, and a null text stays null; both have no spans. Each row is treated on its own, whatever its id.
     Other columns pass through, but an earlier ``pii_spans`` is replaced. No rows give no rows.
     """
@@ -223,9 +49,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
         rewritten = []
         for row in pc.indices_nonzero(suspect).to_pylist():
             text = texts[row].as_py()
-            found = list(_find(text, permuter))
-            spans[row] = [(kind, start, start + len(pseudonym)) for kind, start, pseudonym in found]
-            rewritten.append(_overwritten(text, ((start, pseudonym) for _, start, pseudonym in found)))
+            new_text, spans[row] = _changed(text, _find(text, permuter))
+            rewritten.append(new_text)
         texts = pc.replace_with_mask(texts, suspect, pa.array(rewritten, texts.type))
         return pa.StructArray.from_arrays([texts, pa.array(spans, _SPANS)], ["text", "spans"])
 
@@ -241,8 +66,9 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
     permuter = _checked_permuter(key, -1)
 
     def original(text: str, spans: Sequence[dict]) -> str:
-        values = (KINDS[span["kind"]].replace(text[span["start"] : span["end"]], permuter) for span in spans)
-        return _overwritten(text, zip((span["start"] for span in spans), values))
+        places = (span.values() for span in spans)
+        changes = ((kind, start, end, KINDS[kind].replace(text[start:end], permuter)) for kind, start, end in places)
+        return _changed(text, changes)[0]
 
     def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
@@ -258,47 +84,22 @@ def _checked_permuter(key: bytes, step: int) -> Permuter:
     return Permuter(key, step)
 
 
-def _find(text: str, permuter: Permuter) -> Iterator[tuple[str, int, str]]:
-    """The kind, start and pseudonym of each valid value. An invalid one does not hide a valid one that it overlaps."""
+def _find(text: str, permuter: Permuter) -> Iterator[Change]:
+    """Each valid value with its pseudonym. An invalid one does not hide a valid one that it overlaps."""
     position = 0
     while match := _ANY_KIND.search(text, position):
-        pseudonym = KINDS[match.lastgroup].replace(match[0], permuter)
-        if pseudonym:
-            yield match.lastgroup, match.start(), pseudonym
-        position = match.end() if pseudonym else match.start() + 1
+        kind, start = KINDS[match.lastgroup], match.start()
+        value = kind.trim(match[0])
+        if pseudonym := kind.replace(value, permuter):
+            yield match.lastgroup, start, start + len(value), pseudonym
+        position = start + (len(value) if pseudonym else 1)
 
 
-def _overwritten(text: str, changes: Iterable[tuple[int, str]]) -> str:
-    parts, position = [], 0
-    for start, value in changes:
+def _changed(text: str, changes: Iterable[Change]) -> tuple[str, list[tuple[str, int, int]]]:
+    """The text after some changes in order, and the kind, start and end of each there."""
+    parts, spans, position, growth = [], [], 0, 0
+    for kind, start, end, value in changes:
         parts += text[position:start], value
-        position = start + len(value)
-    return "".join([*parts, text[position:]])
-
-
-def _bare(value: str) -> str:
-    return "".join(filter(str.isalnum, value))
-
-
-def _in_layout_of(value: str, bare: str) -> str:
-    """Letters and digits, set between the separators of another value."""
-    characters = iter(bare)
-    return "".join(next(characters) if old.isalnum() else old for old in value)
-
-
-def _permute_characters(characters: str, tweak: str, permuter: Permuter) -> str:
-    return "".join(permuter.permute(tweak, characters, [_alphabet_of(one) for one in characters]))
-
-
-def _permute_numbers(parts: list[str], choices: Sequence[Sequence], tweak: str, permuter: Permuter) -> list[str] | None:
-    numbers = [int(part) for part in parts]
-    if not all(number in allowed for number, allowed in zip(numbers, choices)):
-        return None
-    return [f"{number:0{len(part)}}" for number, part in zip(permuter.permute(tweak, numbers, choices), parts)]
-
-
-@cache
-def _alphabet_of(character: str) -> str:
-    """The characters of the same Unicode category nearby: for ASCII, the digits or the letters of one case."""
-    first, category = ord(character) & ~0x7F, unicodedata.category(character)
-    return "".join(other for other in map(chr, range(first, first + 0x80)) if unicodedata.category(other) == category)
+        spans.append((kind, start + growth, start + growth + len(value)))
+        position, growth = end, growth + len(value) - (end - start)
+    return "".join([*parts, text[position:]]), spans

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from product_signals.functions.expressions import named
 from product_signals.llm import jobs
 from product_signals.llm.quality import Site, drop_low_quality, estimate_spread, rate_documents
 from product_signals.llm.text_classifier import SIGNALS, TextClassifier, train_text_classifier
@@ -51,6 +55,30 @@ def test_sites_decide_unsure_texts_as_far_as_their_evidence_goes(spark):
     assert unsure["spam", "a"] < unsure["tiny", "a"] < overall and unsure["spam", "a"] < unsure["spam", "new"] < overall
 
 
+def test_posteriors_of_real_sites_are_those_of_conditioning_on_all_other_pages(spark, medium_dir):
+    draw, urls = random.Random(1), pq.read_table(f"{medium_dir}/pages.parquet")["url"].to_pylist()
+    leanings = defaultdict(draw.random)
+    # The texts are made up, so that hosts and their folders lean towards good or bad ones.
+    chances = [(leanings[tuple(url.split("/")[:3])] + leanings[tuple(url.split("/")[:4])]) / 2 for url in urls]
+    texts = [UNSURE if draw.random() < 0.2 else GOOD if chance > draw.gauss(0.5, 0.1) else BAD for chance in chances]
+    docs = frame(spark, "doc_id bigint, text string, url string", zip(range(len(urls)), texts, urls))
+    rated = rate_documents(docs, BY_LENGTH, jobs.site_of(docs))
+    sums = named(n="double(count(*))", good="sum(p_text)", squares="sum(p_text * p_text)")
+    spread = estimate_spread(rated.groupBy(*named(host_key="host"), "path").agg(*sums))
+    rows = rated.collect()
+    for row in rows:
+        others = [other for other in rows if other.host == row.host and other is not row]
+        paths = np.array([other.path for other in others], object)
+        covariance = spread.hosts + spread.paths * (paths[:, None] == paths) + spread.within * np.eye(len(others))
+        surprise = np.linalg.solve(covariance, [other.p_text - spread.mean for other in others])
+        p_host = spread.mean + spread.hosts * surprise.sum()
+        p_path = p_host + spread.paths * surprise[paths == row.path].sum()
+        odds = p_path / (1 - p_path) * row.p_text / (1 - row.p_text)
+        assert (row.p_host, row.p_path, row.p_quality) == pytest.approx((p_host, p_path, odds / (1 + odds)))
+    assert len({row.host for row in rows}) > 20
+    assert {row.keep for row in rows if texts[row.doc_id] == UNSURE} == {True, False}
+
+
 def test_the_spread_of_a_simulated_hierarchy_is_recovered(spark):
     draw, rows = np.random.default_rng(0), []
     for host, host_mean in enumerate(draw.normal(0.6, 0.2, 1500)):
