@@ -32,6 +32,12 @@ _GNU_WORDINGS = (
     "Free Software Foundation",
 )
 
+_GNU_VERSIONS = ("", "v2", "v3")
+_SHORT_GNU_WORDINGS = ("under {name}", "under the {name}", "GNU {name}", "License: {name}", "{name} license")
+
+# Licences whose SPDX identifier starts with their label, as Apache-2.0 and GPL-3.0-only do.
+_SPDX_LABELS = ("agpl", "apache", "bsd", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+
 _CREATIVE_COMMONS_NAMES = {
     "by": "Attribution",
     "by-sa": "Attribution-ShareAlike",
@@ -53,6 +59,16 @@ TEMPLATES = (
         for code, name in _CREATIVE_COMMONS_NAMES.items()
         for wording in _CREATIVE_COMMONS_WORDINGS
     ),
+    *(
+        Template(label, "gnu", wording.format(name=label + version))
+        for label in _GNU_NAMES
+        for version in _GNU_VERSIONS
+        for wording in _SHORT_GNU_WORDINGS
+    ),
+    *(
+        Template(label, "gnu" if label in _GNU_NAMES else label, f"SPDX-License-Identifier: {label}")
+        for label in _SPDX_LABELS
+    ),
     Template("cc0", "cc0", "CC0 1.0 Universal"),
     Template("apache", "apache", "under the Apache License, Version 2.0"),
     Template(

@@ -103,6 +103,20 @@ def test_every_licence_that_a_block_states_is_listed_once_and_no_lookalike(spark
     assert_rows(found, enumerate(notices.values()))
 
 
+def test_spdx_identifiers_and_short_gnu_names_get_their_labels(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "Licensed under GPLv3": "gpl",
+        "Released under the AGPL v3.": "agpl",
+        "Each file needs an SPDX-License-Identifier line": "",
+    }
+    found = find_licenses(corpus(spark, enumerate(notices))).selectExpr("doc_id", "array_join(matches.label, ',')")
+    assert_rows(found, enumerate(notices.values()))
+
+
 def test_odd_rows_match_brute_force(spark):
     texts = ["cc CC_by cc-BY", "mİt license, mit license, émit license", f"{prose(1, 40_000)} under the MIT license"]
     rows = [*odd_rows(100), *enumerate(texts, 20), (7, "All rights reserved"), (None, "Apache\nLicense")]
