@@ -18,7 +18,7 @@ from product_signals.llm.workers import ship_package
 from product_signals.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
-# A group leaves about one sequence unfilled, so groups of this size cost a few sequences in ten thousand.
+# About this many lengths are packed by one task.
 GROUP_PIECES = 20_000
 
 
@@ -48,7 +48,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     """Give every row a ``sequence_id`` and an ``offset`` there, so that few sequences hold all their ``length``.
 
     Pieces are dealt at random into groups of about ``group_pieces``, each with the same mix of lengths, and every
-    group is packed by ``bin_search``. Only lengths reach the packer. Offsets are gapless from 0.
+    group is packed by ``bin_search``. The groups' underfull sequences are then dealt into fewer groups and packed
+    again, until one group is left. Only lengths reach the packer. Offsets are gapless from 0.
 
     Repeated rows are pieces of their own. A null or zero length takes no room, and gets a null sequence and offset;
     one over ``capacity`` is an error. Other columns pass through, but an earlier ``sequence_id`` or ``offset`` is
@@ -60,17 +61,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     count, longest = keyed.selectExpr("count(*)", "coalesce(max(length), 0)").first()
     if longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit a sequence of {capacity}")
-    groups = max(1, math.ceil(count / group_pieces))
-
-    def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by("key")
-        bins, offsets = _place(group["length"].to_pylist(), capacity)
-        sequence_ids = bins * groups + group["group"][0].as_py()
-        return pa.table({key: group["key"], "sequence_id": sequence_ids, "offset": offsets})
-
     ship_package(pieces.sparkSession)
-    lengths = keyed.where("length > 0").selectExpr(f"{key} AS key", "length", f"pmod(xxhash64({key}), {groups}) group")
-    places = lengths.groupBy("group").applyInArrow(pack_group, f"{key} long, sequence_id long, offset long")
+    alone = keyed.where("length > 0").selectExpr(f"{key} AS key", "bigint(length) AS length", f"{key} AS sequence_id")
+    places = _repacked(alone, count, capacity, group_pieces).selectExpr(f"key AS {key}", "sequence_id", "offset")
     return keyed.join(places, key, "left").drop(key)
 
 
@@ -88,16 +81,32 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset of each length."""
-    waiting = defaultdict(list)
-    for row, length in enumerate(lengths):
+def _repacked(pieces: DataFrame, count: int, capacity: int, group_pieces: int) -> DataFrame:
+    """Pack whole sequences anew in groups. At most half of the pieces go on, so all passes cost at most two."""
+    groups = max(1, math.ceil(count / group_pieces))
+    dealt = pieces.groupBy(*named(group=f"pmod(xxhash64(sequence_id, {groups}), {groups})"))
+    columns = "key long, length long, sequence_id long, offset long, goes_on boolean"
+    placed = dealt.applyInArrow(lambda group: _place(group.sort_by("key"), capacity), columns)
+    if groups == 1:
+        return placed
+    placed = materialize(placed)
+    underfull = placed.where("goes_on")
+    return placed.where("NOT goes_on").union(_repacked(underfull, underfull.count(), capacity, group_pieces))
+
+
+def _place(group: pa.Table, capacity: int) -> pa.Table:
+    """The group in no more sequences than it came in, each named by the key of its first piece."""
+    lengths, waiting, as_they_came = group["length"].to_pylist(), defaultdict(list), defaultdict(list)
+    for row, (length, sequence_id) in enumerate(zip(lengths, group["sequence_id"].to_pylist())):
         waiting[length].append(row)
-    bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    for number, contents in enumerate(improve_by_swaps(best_fit(lengths, capacity), capacity)):
-        offset = 0
-        for length in contents:
-            row = waiting[length].pop()
-            bins[row], offsets[row] = number, offset
-            offset += length
-    return bins, offsets
+        as_they_came[sequence_id].append(length)
+    start = min(best_fit(lengths, capacity), list(as_they_came.values()), key=len)
+    firsts, offsets, goes_on = (np.zeros(len(lengths), kind) for kind in (np.int64, np.int64, bool))
+    placed = 0
+    for contents in sorted(improve_by_swaps(start, capacity), key=sum):
+        rows = [waiting[length].pop() for length in contents]
+        placed += len(rows)
+        firsts[rows], offsets[rows] = rows[0], np.cumsum(contents) - contents
+        goes_on[rows] = sum(contents) < capacity and 2 * placed <= len(lengths)
+    places = {"sequence_id": group["key"].take(firsts), "offset": offsets, "goes_on": goes_on}
+    return pa.table({"key": group["key"], "length": group["length"], **places})
