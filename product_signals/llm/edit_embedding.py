@@ -98,7 +98,7 @@ class Embedding:
         by_size, per_group = np.argsort(sizes), max(1, _WALKS_PER_GROUP // self.walks)
         for first in range(0, len(texts), per_group):
             group = by_size[first : first + per_group]
-            result[group] = self._walked(*_symbols(texts.take(group)), int(sizes[group[0]]))
+            result[group] = self._walked(*symbols_end_to_end(texts.take(group)), int(sizes[group[0]]))
         return result
 
     def coins(self, start: int, stop: int) -> np.ndarray:
@@ -130,7 +130,7 @@ class Embedding:
                     active, positions = active[unfinished], positions.compress(unfinished, axis=1)
                     coins = self.coins(step, step + _STEPS_PER_STRETCH)
                 due, coins = coins[: refill_step - step], coins[refill_step - step :]
-                _advance(symbols, positions, due)
+                advance(symbols, positions, due)
                 step += len(due)
             if not len(active):
                 break
@@ -156,7 +156,7 @@ def sample_values(step: int, symbols: np.ndarray) -> np.ndarray:
     return _scrambled(symbols.astype(np.uint16).astype(np.uint64), step) % 255 + 1
 
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def symbols_end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All the texts' symbols, and where each text starts. A 0 follows each text, and no walk moves on from it."""
     spans = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
     starts = np.cumsum(spans) - spans
@@ -166,7 +166,7 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols, starts
 
 
-def _advance(symbols: np.ndarray, positions: np.ndarray, coins: np.ndarray) -> None:
+def advance(symbols: np.ndarray, positions: np.ndarray, coins: np.ndarray) -> None:
     """Move the positions, by walk and text, one step for each row of coins."""
     if positions.size >= _FEW_WALKS:
         seen = np.empty(positions.shape, np.int16)

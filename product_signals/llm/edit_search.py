@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import literal, named
+from product_signals.llm.anchored_walks import anchored_bands
 from product_signals.llm.documents import join_balanced, texts_of
 from product_signals.llm.edit_distance import edit_distances
 from product_signals.llm.edit_embedding import Embedding
 from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates
-from product_signals.llm.workers import SLICE_BYTES, ship_package, slice_bounds
+from product_signals.llm.workers import SLICE_BYTES, map_texts, ship_package, slice_bounds
 from product_signals.operators.graph import connected_components
 from product_signals.sources.workspace import materialize
 
 # Near copies differ by at most this many edits per character of the longer text.
 MAX_EDIT_SHARE = 0.05
-# Many edits throw most walks out of step, so a search takes many. These bands propose over 90% of the pairs within
-# 5% of edits, and nearly all within 3%. Longer bands propose fewer unrelated pairs, which a huge corpus needs.
+# Many edits throw most walks out of step, so a search takes many. Their bands serve texts of up to about a thousand
+# characters, and anchored bands all but the shortest. Together they propose over 90% of near copies at any length.
 SEARCH_EMBEDDING = Embedding(walks=24, samples=42, band_samples=7)
 # The texts of a band with more members than this are not paired with one another, but meet through rare segments.
 CROWDED_BAND = 16
@@ -34,11 +35,11 @@ def edit_groups(
 ) -> DataFrame:
     """For every row: ``doc_id``, and as ``group_id`` the smallest id that a chain of near copies connects it with.
 
-    Two texts are linked if their fingerprints share a band and their edit distance is small enough. Equal texts are
-    searched once. The texts of a band are first checked against one of them, which joins a large group of near copies
-    in linear time. Only texts left outside the band's largest group are then checked against the rest, so no link
-    that could join two groups is lost. In a crowded band, as of pages with the same header, an exact filter picks
-    those pairs, and may add near copies from other crowded bands.
+    Two texts are linked if they share a band, of their fingerprints or of their anchored walks, and their edit distance
+    is small enough. Equal texts are searched once. The texts of a band are first checked against one of them, which
+    joins a large group of near copies in linear time. Only texts left outside the band's largest group are then checked
+    against the rest, so no link that could join two groups is lost. In a crowded band, as of pages with the same
+    header, an exact filter picks those pairs, and may add near copies from other crowded bands.
 
     Null and empty texts form one group, and repeated rows each get their row. Null ids name no group. Other columns
     are ignored, and no rows give no rows.
@@ -50,7 +51,9 @@ def edit_groups(
     fingerprinted = embedding.with_fingerprints(distinct, fingerprint="text")
     texts = materialize(fingerprinted.selectExpr("*", "monotonically_increasing_id() AS node", "length(text) AS size"))
 
-    bands = texts.selectExpr("node", "size", f"explode({embedding.bands('fingerprint')}) AS band")
+    worded = texts.select("node", "size", "fingerprint", "text")
+    banded = materialize(map_texts(worded, lambda some: [anchored_bands(some)], "anchored array<long>"))
+    bands = banded.selectExpr("node", "size", f"explode({embedding.bands('fingerprint')} || anchored) AS band")
     pivots = bands.groupBy("band").agg(*named(other="min(struct(node, size))", members="count(*)")).where("members > 1")
     members = materialize(join_balanced(bands, pivots, ["band"], "node"))
     links = _verified(members.where("node != other.node"), texts, max_edit_share)
@@ -64,34 +67,63 @@ def edit_groups(
     return join_balanced(rows, groups, ["digest"], "doc_id").select("doc_id", "group_id")
 
 
-def with_edits(pairs: DataFrame, one: str, other: str, name: str, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:
-    """Add the edit distance between two text expressions. It is null unless both are given and are near copies."""
+def with_comparison(pairs: DataFrame, one: str, other: str, name: str) -> DataFrame:
+    """Take given pairs through the steps of ``edit_groups``, and add a struct of ``shares_band`` and ``edits``.
 
-    def edits(ones: pa.Array, others: pa.Array) -> pa.Array:
-        # The size of a null text is NaN, which is close to no other.
-        sizes = np.array([pc.utf8_length(texts).to_numpy(zero_copy_only=False) for texts in (ones, others)])
-        limits = np.floor(max_edit_share * sizes.max(axis=0))
-        close = np.flatnonzero(abs(sizes[0] - sizes[1]) <= limits)
-        found = np.ma.masked_all(len(ones), np.int64)
-        for start, stop in slice_bounds(ones.take(close), SLICE_BYTES):
-            rows = close[start:stop]
-            coded = pa.concat_arrays([ones.take(rows), others.take(rows)]).dictionary_encode()
-            places = coded.indices.to_numpy().reshape(2, -1)
-            found[rows] = edit_distances(coded.dictionary.to_pylist(), *places, limits[rows])
-        return pa.array(found)
+    ``one`` and ``other`` are the prefixes of two ``text`` and ``fingerprint`` columns, the latter of
+    ``SEARCH_EMBEDDING``. Texts too unlike in length to be near copies count as sharing no band. ``edits`` is null
+    unless they share one and are near copies. A null text is empty. Every row stays with its other columns, and no rows
+    give no rows.
+    """
+
+    def compare(ones: pa.Array, others: pa.Array, fingerprints_meet: pa.Array) -> pa.Array:
+        shares = pc.and_(fingerprints_meet, ones.is_valid()).to_pylist()
+        for row in pc.indices_nonzero(pc.and_not(ones.is_valid(), fingerprints_meet)).to_pylist():
+            own, theirs = anchored_bands(pa.array([ones[row], others[row]])).to_pylist()
+            shares[row] = not set(own).isdisjoint(theirs)
+        shares = pa.array(shares, pa.bool_())
+        edits = _edits(pc.if_else(shares, ones, None), others, MAX_EDIT_SHARE)
+        return pa.StructArray.from_arrays([shares, edits], ["shares_band", "edits"])
 
     ship_package(pairs.sparkSession)
-    return pairs.withColumn(name, F.arrow_udf(edits, "long")(F.expr(one), F.expr(other)))
+    texts = [f"coalesce({side}text, '')" for side in (one, other)]
+    close = _close_in_size(*(f"length({text})" for text in texts), MAX_EDIT_SHARE)
+    bands = ", ".join(SEARCH_EMBEDDING.bands(f"{side}fingerprint") for side in (one, other))
+    given = *(f"IF({close}, {text}, NULL)" for text in texts), f"{close} AND arrays_overlap({bands})"
+    return pairs.withColumn(name, F.arrow_udf(compare, "shares_band boolean, edits long")(*map(F.expr, given)))
+
+
+def _edits(ones: pa.Array, others: pa.Array, max_edit_share: float) -> pa.Array:
+    """The edit distance of each pair. It is null unless both texts are given and are near copies."""
+    # The size of a null text is NaN, which is close to no other.
+    sizes = np.array([pc.utf8_length(texts).to_numpy(zero_copy_only=False) for texts in (ones, others)])
+    limits = np.floor(max_edit_share * sizes.max(axis=0))
+    close = np.flatnonzero(abs(sizes[0] - sizes[1]) <= limits)
+    found = np.ma.masked_all(len(ones), np.int64)
+    for start, stop in slice_bounds(ones.take(close), SLICE_BYTES):
+        rows = close[start:stop]
+        coded = pa.concat_arrays([ones.take(rows), others.take(rows)]).dictionary_encode()
+        places = coded.indices.to_numpy().reshape(2, -1)
+        found[rows] = edit_distances(coded.dictionary.to_pylist(), *places, limits[rows])
+    return pa.array(found)
+
+
+def _close_in_size(one: str, other: str, max_edit_share: float) -> str:
+    return f"abs({one} - {other}) <= {literal(float(max_edit_share))} * greatest({one}, {other})"
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
     """As links, the pairs of a ``node`` and an ``other`` whose texts are near copies."""
-    close = candidates.where(f"abs(size - other.size) <= {literal(float(max_edit_share))} * greatest(size, other.size)")
+
+    def edits(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return _edits(ones, others, max_edit_share)
+
+    close = candidates.where(_close_in_size("size", "other.size", max_edit_share))
     ordered = close.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS neighbour")
     pairs, contents = materialize(ordered.distinct()), texts.select("node", "text")
     halves = materialize(join_balanced(pairs, contents, ["node"], "neighbour"))
     both = join_balanced(halves, contents.toDF("neighbour", "other"), ["neighbour"], "node")
-    measured = with_edits(both, "text", "other", "edits", max_edit_share).select("node", "neighbour", "edits")
+    measured = both.select("node", "neighbour", F.arrow_udf(edits, "long")("text", "other").alias("edits"))
     return materialize(measured).where("edits IS NOT NULL").drop("edits")
 
 

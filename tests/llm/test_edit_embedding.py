@@ -11,12 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from product_signals.llm.anchored_walks import anchored_bands
 from product_signals.llm.edit_distance import edit_distance, edit_distances
 from product_signals.llm.edit_embedding import Embedding, sample_values, symbols_of
-from product_signals.llm.edit_search import CROWDED_BAND, SEARCH_EMBEDDING, edit_groups
+from product_signals.llm.edit_search import CROWDED_BAND, SEARCH_EMBEDDING, edit_groups, with_comparison
 from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates
 from tests.llm.corpora import components, corpus, odd_rows, prose, with_clashing_columns
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, frame, tuples
 
 EMBEDDING = Embedding()
 
@@ -125,6 +126,49 @@ def test_bands_propose_nine_in_ten_near_copies_and_no_unrelated_text():
     assert proposed(near) >= 0.9 and proposed(np.roll(near, 1, axis=0)) == 0
 
 
+@pytest.mark.parametrize("size", [40, 150, 600, 2_000, 8_000, 50_000])
+def test_recall_holds_at_every_length_for_scattered_edits_and_for_headers(size):
+    def bands(texts):
+        anchored = map(set, anchored_bands(pa.array(texts)).to_pylist())
+        # Longer texts must reach their recall without the bands of the whole walks.
+        if size > 1_000:
+            return list(anchored)
+        walks = SEARCH_EMBEDDING.fingerprints(pa.array(texts)).reshape(len(texts), -1, SEARCH_EMBEDDING.band_samples)
+        return [own | set(enumerate(map(bytes, whole))) for own, whole in zip(anchored, walks)]
+
+    texts = [prose(seed, size // 4)[:size] for seed in range(100 if size < 10_000 else 30)]
+    own = bands(texts)
+
+    def proposed(others):
+        return np.mean([not ours.isdisjoint(theirs) for ours, theirs in zip(own, bands(others))])
+
+    for share in (0.03, 0.05):
+        assert proposed([with_typos(text, int(share * size), seed) for seed, text in enumerate(texts)]) >= 0.9
+    for share in (0.02, 0.03, 0.05):
+        headers = (prose(1_000 + seed, size // 50 + 1)[: int(share * size)] for seed in count())
+        assert proposed([header + text for header, text in zip(headers, texts)]) >= 0.9
+    assert proposed(texts[1:] + texts[:1]) == 0
+
+
+def test_long_texts_are_linked_to_their_copies_with_a_header(spark):
+    texts = [prose(seed, 3_000)[: 5_000 + 70 * seed] for seed in range(100)]
+    copies = [prose(1_000 + seed, 60)[: len(text) // 50] + text for seed, text in enumerate(texts)]
+    found = edit_groups(corpus(spark, enumerate(texts + copies)))
+    assert_rows(found, [(doc_id, doc_id % 100) for doc_id in range(200)])
+
+
+def test_given_pairs_get_the_distance_that_the_full_table_gives(spark):
+    text, long = prose(1, 60), prose(2, 2_000)
+    pairs = [(text, other) for other in (with_typos(text, 9, 0), prose(3, 99)[: len(text)], text[:99])]
+    pairs += [(None, ""), ("a", None), (long, "#" * 300 + long)]
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    docs = with_clashing_columns(frame(spark, "id bigint, text string, other_text string", rows))
+    both = SEARCH_EMBEDDING.with_fingerprints(docs, fingerprint="text", other_fingerprint="other_text")
+    edits = [levenshtein(*pairs[0]), None, None, 0, None, 300]
+    found = with_comparison(both, "", "other_", "result").select("id", "result.*")
+    assert_rows(found, [(n, distance is not None, distance) for n, distance in enumerate(edits)])
+
+
 @pytest.mark.parametrize("share", [0.05, WIDEST_EDIT_SHARE])
 def test_rare_segments_find_every_near_copy_from_either_side(spark, share):
     originals = [prose(size, 80)[:size] for size in (3, 7, 19, 20, 39, 40, 133, 400)] + ["ab" * 50, "😀" * 40]
