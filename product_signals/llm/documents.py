@@ -49,17 +49,20 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each key in the ``row`` column of ``wanted``.
+def without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``leader`` of the ``row`` keys and their ``repeats``.
 
-    Among repeats, a hash of the other columns decides, so the choice does not depend on row order. Spark thins out
-    the repeats before the shuffle, and the join reuses that shuffle.
+    Only the rows that may be dropped or repeated are shuffled. Among repeats, a hash of the other columns decides, so
+    the choice does not depend on row order. Spark thins them out before the shuffle, and the join reuses that shuffle.
     """
+    affected = materialize(groups.where("row != leader OR repeats > 1").selectExpr("row", "row != leader AS dropped"))
+    maybe, untouched = sift(docs, affected)
     key, rank = spare_name(docs, "row"), spare_name(docs, "rank")
     others = [_column(name) for name in docs.columns if name.lower() != "text"]
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*others).cast("string")))
-    ranked = docs.withColumn(key, F.expr(ROW_KEY)).withColumn(rank, F.row_number().over(repeats))
-    return ranked.where(f"{rank} = 1").join(wanted.selectExpr(f"row AS {key}"), key, "left_semi").drop(key, rank)
+    ranked = maybe.withColumn(key, F.expr(ROW_KEY)).withColumn(rank, F.row_number().over(repeats))
+    dropped = affected.where("dropped").selectExpr(f"row AS {key}")
+    return ranked.where(f"{rank} = 1").join(dropped, key, "left_anti").drop(key, rank).union(untouched)
 
 
 def attach(docs: DataFrame, facts: DataFrame, key: str = ROW_KEY) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import literal, named
-from product_signals.llm.documents import HOT_ROWS, WHITESPACE, join_balanced, keep_once, keyed_texts
+from product_signals.llm.documents import HOT_ROWS, WHITESPACE, join_balanced, keyed_texts, sift, without_copies
 from product_signals.llm.workers import map_batches, text_slices
 from product_signals.operators.joins import find_hot_keys, salted_join
 from product_signals.sources.workspace import materialize
@@ -58,7 +58,7 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tu
 
 def drop_exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns and their texts as they were."""
-    return keep_once(docs, _grouped(docs, chunk_bytes, PRIMES).where("row = leader"))
+    return without_copies(docs, _grouped(docs, chunk_bytes, PRIMES))
 
 
 def polynomial_fingerprints(
@@ -147,8 +147,12 @@ def _grouped(docs: DataFrame, chunk_bytes: int, primes: tuple[int, int]) -> Data
 
 
 def _unlike_their_leader(docs: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The suspects with a chunk that differs from their leader's. The chunks of one text meet in different tasks."""
-    texts = keyed_texts(docs).join(suspects.select("row", "fingerprint", "leader"), "row")
+    """The suspects with a chunk that differs from their leader's. The chunks of one text meet in different tasks.
+
+    Only texts that may be suspects are shuffled, and each task sends one of a row's repeats.
+    """
+    maybe, _ = sift(docs, suspects)
+    texts = keyed_texts(maybe).dropDuplicates(["row"]).join(suspects.select("row", "fingerprint", "leader"), "row")
     chunks = materialize(_chunks(_tidied(texts), chunk_bytes))
     originals = chunks.where("row = leader").selectExpr("fingerprint", "leader", "offset", "text AS original")
     hot = find_hot_keys(suspects, "fingerprint", HOT_ROWS)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import named
-from product_signals.llm.documents import join_balanced, keep_once, keyed_texts
+from product_signals.llm.documents import join_balanced, keyed_texts, without_copies
 from product_signals.llm.gray_index import PAGE_NODES, hamming_links
 from product_signals.llm.workers import as_bytes, map_texts
 from product_signals.operators.graph import connected_components
@@ -40,8 +40,9 @@ def simhash_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of ``simhash_groups``, with the smallest id and with all its columns."""
-    _, leaders = _leaders(docs, shingle_words, max_bits, PAGE_NODES)
-    return keep_once(docs, leaders.where("first = leader").selectExpr("leader AS row"))
+    rows, leaders = _leaders(docs, shingle_words, max_bits, PAGE_NODES)
+    counted = materialize(rows.groupBy("row", "fingerprint").agg(*named(repeats="count(*)")))
+    return without_copies(docs, join_balanced(counted, leaders, ["fingerprint"], "row"))
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -19,7 +19,7 @@ from product_signals.llm.exact_dedup import (
     polynomial_fingerprints,
 )
 from tests.llm.corpora import corpus, nulls_first, odd_rows, prose, with_clashing_columns
-from tests.support import assert_rows, session_settings, tuples
+from tests.support import assert_rows, session_settings, shuffled_row_counts, tuples
 
 SPACING = [(20, "a b"), (21, "a \t\r\n b"), (22, " a b"), (23, "\na\x0bb"), (24, "a b"), (25, "A b"), (26, "ab")]
 
@@ -87,5 +87,13 @@ def test_the_filter_shuffles_the_texts_once_to_apply_its_verdicts(spark, small_d
     assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
 
 
+def test_rows_without_copies_pass_the_filter_unshuffled(spark, tmp_path):
+    corpus(spark, [(number, f"text {max(number, 20)}") for number in range(3_000)]).write.parquet(f"{tmp_path}/docs")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+        assert len(kept.collect()) == 2_980
+        assert max(shuffled_row_counts(kept._jdf.queryExecution().executedPlan())) < 100
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).count() == drop_exact_duplicates(corpus(spark, [])).count() == 0
