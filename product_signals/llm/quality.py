@@ -11,10 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import clamp, literal, named
-from product_signals.llm.documents import ROW_KEY, join_balanced, keyed_texts, null_as_value, spare_name
+from product_signals.llm.documents import ROW_KEY, attach, join_balanced, keyed_texts, null_as_value, spare_name
 from product_signals.llm.text_classifier import TextClassifier
 from product_signals.llm.workers import map_texts
 from product_signals.sources.workspace import materialize
@@ -70,11 +69,11 @@ def drop_low_quality(
     docs: DataFrame, classifier: TextClassifier, site: Site, min_quality: float = MIN_QUALITY
 ) -> DataFrame:
     """The rows that ``rate_documents`` keeps, with all their columns."""
-    key = spare_name(docs, "key")
-    rejected = _rated(docs, classifier, site, min_quality).where("NOT keep")
-    keys = materialize(rejected.selectExpr(f"struct(row, host, path) AS {key}").distinct())
-    own_key = F.expr(f"struct({ROW_KEY} AS row, string({site.host}) AS host, string({site.path}) AS path)")
-    return docs.withColumn(key, own_key).join(keys, key, "left_anti").drop(key)
+    key = "CAST(struct({}, {}, {}) AS struct<row: struct<doc_id: bigint, variant: bigint>, host: string, path: string>)"
+    flag, rejected = spare_name(docs, "rejected"), _rated(docs, classifier, site, min_quality).where("NOT keep")
+    verdicts = rejected.selectExpr(f"{key.format('row', 'host', 'path')} AS row", f"true AS {flag}").distinct()
+    judged = attach(docs, materialize(verdicts), key.format(ROW_KEY, site.host, site.path))
+    return judged.where(f"{flag} IS NULL").drop(flag)
 
 
 def _rated(docs: DataFrame, classifier: TextClassifier, site: Site, min_quality: float) -> DataFrame:

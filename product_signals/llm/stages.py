@@ -1,37 +1,64 @@
-"""Keep the result of each pipeline stage, so that a stopped run resumes where it was."""
+"""Run the stages of a pipeline in turn, storing each result, so that a stopped run resumes where it was."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from product_signals.operators.frames import union_all
 from product_signals.sources.sinks import is_finished, write_once
 from product_signals.sources.tables import table_path
+from product_signals.sources.workspace import materialize, materialized_folders
 
 log = logging.getLogger(__name__)
 
 
-def kept_result(compute: Callable[[], DataFrame], inputs: Sequence[DataFrame], folder: str, table: str) -> DataFrame:
-    """The stored result of ``compute``, which is called only if no run has finished it for these stored ``inputs``.
+class Stage(NamedTuple):
+    """A step from documents to a ``table``. ``settings`` describes all else that its result depends on."""
 
-    The result is a table in a data folder named ``<folder>-<stamp>``. The stamp changes with the name, size or time of
-    any input file, so changed inputs get a new folder, and no finished result is ever replaced. It does not cover code
-    or settings.
+    name: str
+    apply: Callable[[DataFrame], DataFrame]
+    table: str
+    settings: str
+
+
+def run_stages(
+    docs: DataFrame, stages: Sequence[Stage], other_inputs: Sequence[DataFrame], output_dir: str | None
+) -> DataFrame:
+    """The stored result of the last stage. A stage's scratch tables are removed as soon as its result is stored.
+
+    Without an ``output_dir`` the results are scratch too, and each goes once the next is stored. With one, a result is
+    a table in the data folder ``<stage>-<stamp>``, and is computed only if no run has finished it. The stamp changes
+    with the settings and with the name, size or time of any input file, so no finished result is ever replaced.
     """
-    spark = inputs[0].sparkSession
-    path = table_path(f"{folder}-{_stamp(inputs)}", table)
-    if is_finished(spark, path):
+    input_folders = []
+    for stage in stages:
+        with materialized_folders() as scratch:
+            docs = _kept_result(stage, docs, other_inputs, output_dir) if output_dir else stage.apply(docs)
+        with materialized_folders() as result_folders:
+            docs = docs if output_dir else materialize(docs)
+        for folder in scratch + input_folders:
+            folder.remove()
+        input_folders = result_folders
+    return docs
+
+
+def _kept_result(stage: Stage, docs: DataFrame, other_inputs: Sequence[DataFrame], output_dir: str) -> DataFrame:
+    path = table_path(f"{output_dir}/{stage.name}-{_stamp([docs, *other_inputs], stage.settings)}", stage.table)
+    if is_finished(docs.sparkSession, path):
         log.info("reusing %s", path)
-        return spark.read.parquet(path)
+        return docs.sparkSession.read.parquet(path)
     log.info("writing %s", path)
-    return write_once(compute(), path)
+    return write_once(stage.apply(docs), path)
 
 
-def _stamp(tables: Sequence[DataFrame]) -> str:
-    """A hash of the files that hold the tables' rows. No column is read."""
-    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
-    files = union_all(table.selectExpr(file) for table in tables).distinct()
-    return files.selectExpr("format_string('%016x', coalesce(bit_xor(file), 0L))").first()[0]
+def _stamp(tables: Sequence[DataFrame], settings: str) -> str:
+    """A hash of the settings and of the files that hold the tables' rows. No column is read."""
+    file = "xxhash64(file.file_path, file.file_size, file.file_modification_time) AS file"
+    origins = (table.select(table.metadataColumn("_metadata").alias("file")) for table in tables)
+    files = union_all(origin.selectExpr(file) for origin in origins).distinct().selectExpr("bit_xor(file)").first()[0]
+    return hashlib.sha256(f"{files} {settings}".encode()).hexdigest()[:16]

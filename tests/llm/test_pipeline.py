@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from product_signals.cli import main
 from product_signals.llm.jobs import JOBS
+from product_signals.llm.stages import Stage, run_stages
 from product_signals.sources.workspace import materialize
 from tests.llm.corpora import corpus, odd_rows, plain_ids, sample_rows, table_of, with_clashing_columns
 
@@ -69,6 +70,29 @@ def test_a_stopped_run_resumes_and_changed_documents_start_it_anew(spark, tmp_pa
     assert run() == [2, 3] and calls[3:] == ["drop", "fail"]
 
 
+def test_changed_weights_are_mixed_anew_even_beside_a_column_named_like_file_metadata(spark, tmp_path, monkeypatch):
+    rows = [(number, "one two", "en", "ab"[number % 2]) for number in range(100)]
+    pq.write_table(table_of(rows).append_column("_metadata", pa.array(["own"] * 100)), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "quality": [1]}), tmp_path / "labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", corpus_pipeline.mix_to_weights)])
+    for weights, larger in [((2, 1), "a"), ((1, 2), "b")]:
+        monkeypatch.setattr("product_signals.llm.jobs.SOURCE_WEIGHTS", weights)
+        mixed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        assert Counter((row.source, row["_metadata"]) for row in mixed).most_common(1) == [((larger, "own"), 100)]
+
+
+def test_each_stage_finds_only_its_input_left_in_the_scratch_folder(spark, tmp_path, monkeypatch):
+    left = []
+
+    def step(docs):
+        left.append(len(list(tmp_path.iterdir())))
+        return materialize(materialize(docs)).where(f"doc_id > {len(left)}")
+
+    monkeypatch.setattr("product_signals.sources.workspace.shared_root", lambda _: str(tmp_path))
+    kept = run_stages(corpus(spark, enumerate("abcde")), [Stage("step", step, "documents", "")] * 3, [], None)
+    assert [row.text for row in kept.collect()] == ["e"] and left == [0, 1, 1] and len(list(tmp_path.iterdir())) == 1
+
+
 def test_training_sequences_hold_every_token_once(spark, tmp_path):
     rows = odd_rows(long_words=5_000)
     pq.write_table(table_of(rows), tmp_path / "documents.parquet")
