@@ -17,34 +17,49 @@ from product_signals.cli import main
 from product_signals.llm import jobs
 from product_signals.llm.exact_dedup import drop_exact_duplicates
 from product_signals.llm.mixing import cyclic_weights, mix_sources
-from product_signals.llm.quality import drop_low_quality
-from product_signals.llm.simhash import drop_near_duplicates
-from product_signals.llm.stages import kept_result
-from product_signals.sources.workspace import materialize
+from product_signals.llm.packing import SEQUENCE_TOKENS
+from product_signals.llm.quality import MIN_QUALITY, Site, drop_low_quality
+from product_signals.llm.simhash import MAX_BITS, SHINGLE_WORDS, drop_near_duplicates
+from product_signals.llm.stages import Stage, run_stages
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects, and texts without words. Repeats fare alike."""
-    return drop_low_quality(docs, jobs.quality_classifier(spark, sf_dir), jobs.SITE)
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, site: Site | None = None) -> DataFrame:
+    """Drop what a classifier trained on the folder's labels rejects, and texts without words, null included.
+
+    Long texts are rated whole, and repeats fare alike. Columns of any name pass through, and no rows give no rows.
+    """
+    return drop_low_quality(docs, jobs.quality_classifier(spark, sf_dir), site or jobs.site_of(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of texts that differ only in white space. A null text counts as empty."""
+    """Keep one row, with the smallest id, of texts that differ only in white space. A null text counts as empty.
+
+    Long texts are compared whole, and repeats are copies. Columns of any name pass through, and no rows give no rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of SimHash neighbours. Texts without words are one group."""
-    return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
+    """Keep one row, with the smallest id, of each group of SimHash neighbours. Texts without words are one group.
+
+    Long texts are hashed whole, and repeats are copies. Columns of any name pass through, and no rows give no rows.
+    """
+    return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source, null included, meets its target. Repeats keep their id."""
+    """Repeat or leave out rows until each source, null included, meets its target. Repeats keep their id.
+
+    A null text has no size, and a long one is never cut. Columns of any name pass through, and no rows give no rows.
+    """
     return mix_sources(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS), jobs.RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence. A null text is just the end id."""
+    """Give every piece of every row, repeats included, its place in a sequence. A null text is just the end id.
+
+    Only a text longer than a sequence has several pieces. Other columns are ignored, and no rows give no rows.
+    """
     return jobs.packing_report(docs)
 
 
@@ -57,21 +72,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, site: Site | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet. No documents give no pieces.
 
     With an ``output_dir`` the results stay, each in a data folder that any corpus job can read, and a later run skips
-    the stages whose input has not changed. Without one they are removed when the application ends.
+    the stages whose input and settings have not changed. Without one, each is removed once the next is stored.
     """
-    docs, labels = jobs.read_documents(spark, sf_dir), jobs.read_labels(spark, sf_dir)
-    for name, stage in STAGES:
-        compute = partial(stage, spark, docs, sf_dir)
-        if output_dir:
-            table = "pieces" if stage is pack_sequences else "documents"
-            docs = kept_result(compute, [docs, labels], f"{output_dir}/{name}", table)
-        else:
-            docs = materialize(compute())
-    return docs
+    docs = jobs.read_documents(spark, sf_dir)
+    site = site or jobs.site_of(docs)
+    settings = {
+        filter_quality: (site, MIN_QUALITY),
+        remove_near_copies: (SHINGLE_WORDS, MAX_BITS),
+        mix_to_weights: (jobs.SOURCE_WEIGHTS, jobs.RECIPE),
+        pack_sequences: (jobs.packing_encoder(), SEQUENCE_TOKENS),
+    }
+    stages = [
+        Stage(
+            name,
+            partial(stage, spark, sf_dir=sf_dir, **({"site": site} if stage is filter_quality else {})),
+            "pieces" if stage is pack_sequences else "documents",
+            repr(settings.get(stage)),
+        )
+        for name, stage in STAGES
+    ]
+    return run_stages(docs, stages, [jobs.read_labels(spark, sf_dir)], output_dir)
 
 
 if __name__ == "__main__":
