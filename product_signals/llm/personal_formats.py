@@ -44,7 +44,7 @@ _CALLING_CODES = {
 }
 # Scripts that are written without spaces, or that attach particles to a word: Thai and Lao, Myanmar, Khmer, and those
 # of China, Japan and Korea. An address ends where its letters change to or from one of them.
-_UNSPACED = r"฀-໿က-ၿក-៿⺀-鿿가-퟿豈-﫿\U00020000-\U0003ffff"
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u2e80-\u9fff\uac00-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff"
 
 # The numbers of an IPv4 address by their count of digits, and the three parts of a US social security number.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
