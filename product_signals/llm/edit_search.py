@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import literal, named
 from product_signals.llm.anchored_walks import anchored_bands
-from product_signals.llm.documents import join_balanced, texts_of
+from product_signals.llm.bloom import BloomFilter
+from product_signals.llm.documents import MAX_KEY_FILTER_WORDS, join_balanced, texts_of
 from product_signals.llm.edit_distance import edit_distances
 from product_signals.llm.edit_embedding import Embedding
 from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates
@@ -54,8 +55,7 @@ def edit_groups(
     worded = texts.select("node", "size", "fingerprint", "text")
     banded = materialize(map_texts(worded, lambda some: [anchored_bands(some)], "anchored array<long>"))
     bands = banded.selectExpr("node", "size", f"explode({embedding.bands('fingerprint')} || anchored) AS band")
-    pivots = bands.groupBy("band").agg(*named(other="min(struct(node, size))", members="count(*)")).where("members > 1")
-    members = materialize(join_balanced(bands, pivots, ["band"], "node"))
+    members = _in_shared_bands(bands)
     links = _verified(members.where("node != other.node"), texts, max_edit_share)
     open_pairs = _unsettled_pairs(_with_component(members.drop("other"), links), texts, max_edit_share, crowded_band)
     links = links.unionByName(_verified(open_pairs, texts, max_edit_share))
@@ -112,6 +112,14 @@ def _close_in_size(one: str, other: str, max_edit_share: float) -> str:
     return f"abs({one} - {other}) <= {literal(float(max_edit_share))} * greatest({one}, {other})"
 
 
+def _in_shared_bands(bands: DataFrame) -> DataFrame:
+    """The rows of the bands with several ``members``, each with one of those as ``other``. Most bands have one."""
+    pivot = named(other="struct(min(node) AS node, min_by(size, node) AS size)", members="count(*)")
+    shared = materialize(bands.groupBy("band").agg(*pivot).where("members > 1"))
+    maybe, _ = BloomFilter.of(shared, "band", MAX_KEY_FILTER_WORDS).split(bands, "band")
+    return materialize(join_balanced(materialize(maybe), shared, ["band"], "node"))
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
     """As links, the pairs of a ``node`` and an ``other`` whose texts are near copies."""
 
