@@ -20,7 +20,7 @@ _UNKNOWN_WORD = -1
 
 @dataclass(frozen=True)
 class _WindowSet:
-    """The distinct windows of one width, ordered by hash. Each has one place in the items, and a range of them."""
+    """The windows of one width, ordered by hash. Each has one place in the items, and a range of them."""
 
     occupied: np.ndarray
     hashes: np.ndarray
@@ -93,7 +93,8 @@ class WindowIndex:
         hashes = np.ones(len(places), np.uint64)
         for column in columns:
             hashes = extended(hashes, column)
-        order = np.lexsort([*columns, hashes])
+        # Windows whose hashes collide may interleave. One of them then has several entries, which does no harm.
+        order = np.argsort(hashes)
         differs = [np.diff(column[order], prepend=_UNKNOWN_WORD) != 0 for column in columns]
         firsts = np.flatnonzero(np.logical_or.reduce(differs))
         occupied = np.zeros(1 << (_SLOTS_PER_WINDOW * len(firsts)).bit_length(), bool)
