@@ -24,7 +24,8 @@ from product_signals.sources.staging import staged
 from product_signals.sources.tables import read_table, table_path
 
 # Kept inside a state's folder, so that they are replaced together with its rows. Parquet readers skip them.
-_HORIZON, _SOURCE_FILES = "_HORIZON_", "_source/files"
+# A state of another depth finds no list of files, and starts over.
+_HORIZON, _SOURCE_FILES = "_HORIZON_", "_depth_{}/source_files"
 
 
 def histories_from_state(
@@ -46,7 +47,7 @@ def histories_from_state(
 
 def _advanced(source: ListedTable, state: Folder, cutoff: dt.date) -> DataFrame:
     spark, retention = source.rows.sparkSession, Retention.of(source.name)
-    horizon = retention.horizon(cutoff)
+    horizon, file_list = retention.horizon(cutoff), _SOURCE_FILES.format(retention.depth)
     stored_horizon = next((as_date(name.removeprefix(_HORIZON)) for name in state.names(f"{_HORIZON}*")), None)
     if stored_horizon and stored_horizon > horizon:
         return source.rows
@@ -54,11 +55,11 @@ def _advanced(source: ListedTable, state: Folder, cutoff: dt.date) -> DataFrame:
     def state_and_days_after(day: dt.date) -> list[DataFrame]:
         return [read_back(source.rows, state.path), source.rows.where(f"date > {literal(day)}")]
 
-    known, arrived = source.rows, source.rows_since(f"{state.path}/{_SOURCE_FILES}")
+    known, arrived = source.rows, source.rows_since(f"{state.path}/{file_list}")
     if arrived is not None:
         known = union_all([*state_and_days_after(stored_horizon), point_in_time(arrived, stored_horizon)])
     with staged(spark, state.path) as spare:
         write_in_place(retention.opening_rows(known, cutoff), spare)
-        write_once(source.files, f"{spare}/{_SOURCE_FILES}")
+        write_once(source.files, f"{spare}/{file_list}")
         Folder(spark, spare).mark(f"{_HORIZON}{horizon}")
     return union_all(state_and_days_after(horizon))
