@@ -1,6 +1,6 @@
 """Prepare a text corpus for training language models: scan, filter, deduplicate, mix, tokenize and pack it.
 
-Every operator takes a DataFrame with a ``doc_id`` and a ``text``, and they share these rules:
+Conversation repair takes chat turns. Every other operator takes a ``doc_id`` and a ``text``, under these rules:
 
 - A null text is an empty text, and every text is processed whole.
 - Ids need not be unique. A null id is an id like any other, and sorts first.
