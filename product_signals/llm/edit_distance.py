@@ -6,10 +6,14 @@ squared rather than with the length squared. All pairs take that step together,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import cache
+from itertools import groupby
 
 import numpy as np
 
+from product_signals.llm.words import extended
 from product_signals.llm.workers import code_points
 
 # Characters compared at once when diagonals slide, and diagonals followed at once. Both bound the memory taken.
@@ -17,6 +21,8 @@ _CELLS_PER_SLIDE = 1 << 18
 _DIAGONALS_PER_PASS = 1 << 16
 _UNREACHED = -(1 << 40)
 _OVER_LIMIT = -1
+# The runs of characters in a text are marked in a table with this many slots.
+_GRAM_SLOTS = 1 << 20
 
 
 def edit_distance(one: str, other: str, limit: int) -> int | None:
@@ -48,6 +54,45 @@ def edit_distances(
     return np.ma.masked_equal(distances, _OVER_LIMIT)
 
 
+def within_limits(
+    texts: Sequence[str], ones: Sequence[int], others: Sequence[int], limits: Sequence[int]
+) -> np.ndarray:
+    """Whether each pair of ``edit_distances`` has a distance. It is fastest if the pairs of one text come together.
+
+    A run of characters that only one of two texts has must hold an edit (Ukkonen, 1992). Most pairs that are far apart
+    have more such runs, end to end, than their limit, and so are never measured.
+    """
+
+    @cache
+    def slots(text: int, width: int) -> np.ndarray:
+        return (gram_hashes(texts[text], width) & (_GRAM_SLOTS - 1)).astype(np.int32)
+
+    ones, others, limits = (np.asarray(values, np.int64) for values in (ones, others, limits))
+    near, held = np.zeros(len(limits), bool), np.zeros(_GRAM_SLOTS, bool)
+    for one, pairs in groupby(range(len(limits)), ones.item):
+        # A longer text holds more runs by chance, so its runs must be longer to tell anything.
+        width = max(3, 2 * len(texts[one]).bit_length() // 5)
+        lacking_run = re.compile(rb"(?s)\x00.{0,%d}" % (width - 1))
+        held[slots(one, width)] = True
+        for pair in pairs:
+            present, limit = held.take(slots(others.item(pair), width)).tobytes(), limits.item(pair)
+            near[pair] = lacking_run.subn(b"", present, limit + 1)[1] <= limit
+        held[slots(one, width)] = False
+    slots.cache_clear()
+    near[near] = ~np.ma.getmaskarray(edit_distances(texts, ones[near], others[near], limits[near]))
+    return near
+
+
+def gram_hashes(text: str, width: int) -> np.ndarray:
+    """A hash of the run of ``width`` characters at each place."""
+    points = code_points(text).astype(np.uint64)
+    hashes = np.zeros(max(len(points) - width + 1, 0), np.uint64)
+    for shift in range(width):
+        hashes *= 1_000_003
+        hashes += points[shift : shift + len(hashes)]
+    return extended(hashes, np.uint64(width)).view(np.int64)
+
+
 def _follow_diagonals(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The distances of pairs, each a column with its two texts' starts, their sizes and its limit."""
     distances = np.full(pairs.shape[1], _OVER_LIMIT)

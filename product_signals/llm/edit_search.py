@@ -14,8 +14,10 @@ from product_signals.llm.bloom import BloomFilter
 from product_signals.llm.documents import MAX_KEY_FILTER_WORDS, join_balanced, texts_of
 from product_signals.llm.edit_distance import edit_distances
 from product_signals.llm.edit_embedding import Embedding
-from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates
-from product_signals.llm.workers import SLICE_BYTES, map_texts, ship_package, slice_bounds
+from product_signals.llm.pair_blocks import near_pairs
+from product_signals.llm.rare_segments import WIDEST_EDIT_SHARE, segment_candidates, size_class_of
+from product_signals.llm.shared_bands import shared_bands
+from product_signals.llm.workers import SLICE_BYTES, ship_package, slice_bounds
 from product_signals.operators.graph import connected_components
 from product_signals.sources.workspace import materialize
 
@@ -24,7 +26,7 @@ MAX_EDIT_SHARE = 0.05
 # Many edits throw most walks out of step, so a search takes many. Their bands serve texts of up to about a thousand
 # characters, and anchored bands all but the shortest. Together they propose over 90% of near copies at any length.
 SEARCH_EMBEDDING = Embedding(walks=24, samples=42, band_samples=7)
-# The texts of a band with more members than this are not paired with one another, but meet through rare segments.
+# Where a band has more texts of like size than this, they are not paired one by one, but meet through rare segments.
 CROWDED_BAND = 16
 
 
@@ -48,22 +50,20 @@ def edit_groups(
     if not 0 <= max_edit_share <= WIDEST_EDIT_SHARE:
         raise ValueError(f"max_edit_share must lie between 0 and {WIDEST_EDIT_SHARE}")
     digested = texts_of(docs).selectExpr("*", "sha2(text, 256) AS digest")
-    distinct = digested.groupBy("digest").agg(*named(first_id="min(doc_id)", text="first(text)"))
-    fingerprinted = embedding.with_fingerprints(distinct, fingerprint="text")
-    texts = materialize(fingerprinted.selectExpr("*", "monotonically_increasing_id() AS node", "length(text) AS size"))
-
-    worded = texts.select("node", "size", "fingerprint", "text")
-    banded = materialize(map_texts(worded, lambda some: [anchored_bands(some)], "anchored array<long>"))
-    bands = banded.selectExpr("node", "size", f"explode({embedding.bands('fingerprint')} || anchored) AS band")
-    members = _in_shared_bands(bands)
-    links = _verified(members.where("node != other.node"), texts, max_edit_share)
-    open_pairs = _unsettled_pairs(_with_component(members.drop("other"), links), texts, max_edit_share, crowded_band)
+    rows = materialize(digested.drop("text"))
+    distinct = _distinct_texts(digested, rows)
+    texts = materialize(distinct.selectExpr("*", "monotonically_increasing_id() AS node", "length(text) AS size"))
+
+    members = materialize(shared_bands(texts, embedding).join(texts.select("node", "size"), "node"))
+    pivots = members.groupBy("band").agg(*named(other="struct(min(node) AS node, min_by(size, node) AS size)"))
+    with_pivot = join_balanced(members, pivots, ["band"], "node").where("node != other.node")
+    links = _verified(with_pivot.selectExpr("struct(node, size) AS one", "other"), texts, max_edit_share)
+    open_pairs = _unsettled_pairs(_with_component(members, links), texts, max_edit_share, crowded_band)
     links = links.unionByName(_verified(open_pairs, texts, max_edit_share))
 
     grouped = _with_component(texts.select("node", "digest", "first_id"), links)
     firsts = grouped.groupBy("component").agg(*named(group_id="min(first_id)"))
     groups = join_balanced(grouped, firsts, ["component"], "node")
-    rows = materialize(digested.drop("text"))
     return join_balanced(rows, groups, ["digest"], "doc_id").select("doc_id", "group_id")
 
 
@@ -112,27 +112,17 @@ def _close_in_size(one: str, other: str, max_edit_share: float) -> str:
     return f"abs({one} - {other}) <= {literal(float(max_edit_share))} * greatest({one}, {other})"
 
 
-def _in_shared_bands(bands: DataFrame) -> DataFrame:
-    """The rows of the bands with several ``members``, each with one of those as ``other``. Most bands have one."""
-    pivot = named(other="struct(min(node) AS node, min_by(size, node) AS size)", members="count(*)")
-    shared = materialize(bands.groupBy("band").agg(*pivot).where("members > 1"))
-    maybe, _ = BloomFilter.of(shared, "band", MAX_KEY_FILTER_WORDS).split(bands, "band")
-    return materialize(join_balanced(materialize(maybe), shared, ["band"], "node"))
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """As links, the pairs of a ``node`` and an ``other`` whose texts are near copies."""
+def _distinct_texts(digested: DataFrame, digests: DataFrame) -> DataFrame:
+    """Each ``digest`` with its ``first_id`` and ``text``. Only the texts that may be repeated are shuffled."""
+    repeated = materialize(digests.groupBy("digest").count().where("count > 1"))
+    key = "xxhash64(digest)"
+    maybe, single = BloomFilter.of(repeated, key, MAX_KEY_FILTER_WORDS).split(digested, key)
+    merged = maybe.groupBy("digest").agg(*named(first_id="min(doc_id)", text="first(text)"))
+    return merged.unionByName(single.withColumnRenamed("doc_id", "first_id"))
 
-    def edits(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return _edits(ones, others, max_edit_share)
 
-    close = candidates.where(_close_in_size("size", "other.size", max_edit_share))
-    ordered = close.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS neighbour")
-    pairs, contents = materialize(ordered.distinct()), texts.select("node", "text")
-    halves = materialize(join_balanced(pairs, contents, ["node"], "neighbour"))
-    both = join_balanced(halves, contents.toDF("neighbour", "other"), ["neighbour"], "node")
-    measured = both.select("node", "neighbour", F.arrow_udf(edits, "long")("text", "other").alias("edits"))
-    return materialize(measured).where("edits IS NOT NULL").drop("edits")
+def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
+    return near_pairs(pairs.where(_close_in_size("one.size", "other.size", max_edit_share)), texts, max_edit_share)
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,19 +131,25 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _unsettled_pairs(members: DataFrame, texts: DataFrame, max_edit_share: float, crowded_band: int) -> DataFrame:
-    """Pairs that include all near copies that share a band and are not connected yet."""
-
-    def texts_among(some: DataFrame) -> DataFrame:
-        return texts.join(some.select("node", "component").distinct(), "node")
+    """Pairs that include all near copies that share a band and are not connected yet.
 
+    A cell is the part of a band in two adjacent size classes, so near copies that share a band also share a cell.
+    """
     sizes = members.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(*named(largest="max(struct(count, component)).component", groups="count(*)"))
-    divided = materialize(join_balanced(members, largest.where("groups > 1"), ["band"], "node"))
-    few, crowded = divided.where(f"members <= {crowded_band}"), divided.where(f"members > {crowded_band}")
-
-    others = few.where("component != largest").selectExpr("band", "struct(node, size, component) AS other")
-    pairs = few.join(others, "band").where("component != other.component").select("node", "size", "other")
+    divided = join_balanced(members, largest.where("groups > 1"), ["band"], "node")
+    cells = ", ".join(f"xxhash64(band, {size_class_of('size', max_edit_share)} + {step})" for step in (0, 1))
+    marked = materialize(divided.selectExpr("band", "node", "size", "component", "component != largest AS seeks"))
+    placed = marked.selectExpr("* EXCEPT (band)", f"explode(array({cells})) AS cell")
+    mixed = placed.groupBy("cell").agg(*named(members="count(*)", mixed="min(component) != max(component)"))
+    unsettled = materialize(join_balanced(placed, mixed.where("mixed").drop("mixed"), ["cell"], "node"))
+    few, crowded = unsettled.where(f"members <= {crowded_band}"), unsettled.where(f"members > {crowded_band}")
+
+    others = few.where("seeks").selectExpr("cell", "component AS theirs", "struct(node, size) AS other")
+    pairs = few.join(others, "cell").where("component != theirs").selectExpr("struct(node, size) AS one", "other")
     if crowded.isEmpty():
         return pairs
-    met = segment_candidates(texts_among(crowded.where("component != largest")), texts_among(crowded), max_edit_share)
-    return pairs.unionByName(met.select(*pairs.columns))
+    nodes = materialize(crowded.groupBy("node", "component").agg(*named(seeks="bool_or(seeks)")))
+    maybe, _ = BloomFilter.of(nodes, "xxhash64(node)", MAX_KEY_FILTER_WORDS).split(texts, "xxhash64(node)")
+    crowd = materialize(maybe.select("node", "size", "text").join(nodes, "node"))
+    return pairs.unionByName(segment_candidates(crowd.where("seeks"), crowd, max_edit_share))

@@ -1,8 +1,9 @@
 """Propose the near copies within a crowd of similar texts, without forming all its pairs.
 
-A text is cut into short segments. Each edit damages at most one, so a copy within ``k`` edits holds one of any
-``k + 1`` of them intact, at most ``k`` places away (Qin, Wang, Lu, Xiao and Lin, SIGMOD 2011). A text looks for its
-rarest ones. Pages that share a header thus meet only if they also share some of their own words, and no pair is lost.
+A text is cut into short segments. Each edit damages at most one, so a copy within ``k`` edits holds ``m`` of any
+``k + m`` of them intact, at most ``k`` places away (Qin, Wang, Lu, Xiao and Lin, SIGMOD 2011). A text looks for its
+rarest ones. Pages that share a header thus meet only if they also share several of their own words, and no pair is
+lost.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from product_signals.functions.expressions import TOLERANCE, literal
+from product_signals.llm.bloom import BloomFilter, may_hold
 from product_signals.llm.documents import join_balanced
-from product_signals.llm.workers import code_points, map_batches, text_slices
+from product_signals.llm.edit_distance import gram_hashes
+from product_signals.llm.workers import map_batches, text_slices
 from product_signals.sources.workspace import materialize
 
 # With more edits than this, a text may have too few segments for one to stay intact.
@@ -25,72 +28,79 @@ WIDEST_EDIT_SHARE = 0.3
 _LONGEST_SEGMENT = 32
 # The segments looked for cover about this share of a text, so all the rest may be boilerplate.
 _COVERED_SHARE = 0.43
-# Every character becomes a row, so texts are taken in small slices.
+# Texts must meet in this many segments, if they have enough of them. In a large crowd, many meet in one by chance.
+_MATCHES = 4
+# The most 64-bit words in the filter of the segments looked for: 16 MB, which is enough for eight million.
+_MAX_FILTER_WORDS = 1 << 21
+# Every character may become a row, so texts are taken in small slices.
 _SLICE_BYTES = 1 << 18
 
 
+def size_class_of(size: str, max_edit_share: float) -> str:
+    """SQL for a class of sizes. Those of near copies lie in the same class or in adjacent ones."""
+    return f"floor(ln(greatest({size}, 1)) / {literal(math.log1p(_edit_rate(max_edit_share)) + TOLERANCE)})"
+
+
 def segment_candidates(seekers: DataFrame, crowd: DataFrame, max_edit_share: float) -> DataFrame:
-    """Pairs of a ``node`` of the crowd and an ``other`` of the seekers that include all near copies among them.
+    """Pairs of ``one`` of the crowd and an ``other`` of the seekers that include all near copies among them.
 
-    Both tables have ``node``, ``size``, ``component`` and distinct, non-null ``text``s. Pairs within one component
-    are left out, and a pair may come several times.
+    Both tables have ``node``, ``size``, ``component`` and distinct, non-null ``text``s. Each side of a pair is a struct
+    of its ``node`` and ``size``. Pairs within one component are left out.
     """
-    # The most edits between a text and a near copy, which may be the longer one, per character of the text.
-    rate = max(max_edit_share / (1 - max_edit_share), TOLERANCE)
+    rate = _edit_rate(max_edit_share)
     width = min(int(_COVERED_SHARE / rate), _LONGEST_SEGMENT)
-    # The sizes of near copies lie in the same class or in adjacent ones.
-    size_class = f"floor(ln(size) / {literal(math.log1p(rate) + TOLERANCE)})"
-
-    segments = materialize(_unfolded(seekers, lambda text: _segments(text, width), "gram long, at long"))
-    counted = join_balanced(segments, segments.groupBy("gram").count(), ["gram"], "node")
-    ranked = counted.selectExpr(
-        "*",
-        f"floor(size * {literal(rate + TOLERANCE)}) AS edits",
-        "row_number() OVER (PARTITION BY node ORDER BY count, at) AS rarity",
+    size_class, edits = size_class_of("size", max_edit_share), f"floor(size * {literal(rate + TOLERANCE)})"
+
+    def every_segment(text: str, _: int) -> Sequence[np.ndarray]:
+        hashes = gram_hashes(text, width)
+        return hashes[::width], np.arange(0, len(hashes), width)
+
+    def sought_grams(text: str, own_class: int) -> Sequence[np.ndarray]:
+        keys = gram_hashes(text, width) ^ own_class
+        places = np.flatnonzero(may_hold(wanted.value, keys.view(np.uint64)))
+        distinct, first, numbers = np.unique(keys[places], return_index=True, return_inverse=True)
+        last = places[first]
+        np.maximum.at(last, numbers, places)
+        return distinct, places[first], last
+
+    segments = materialize(_unfolded(seekers, size_class, every_segment, "gram long, at long"))
+    common = segments.groupBy("gram").count().where("count > 1")
+    ranked = join_balanced(segments, common, ["gram"], "node", "left").selectExpr(
+        "*", "row_number() OVER (PARTITION BY node ORDER BY count NULLS FIRST, at) AS rarity"
+    )
+    rarest = materialize(ranked.where(f"rarity <= {edits} + {_MATCHES}").drop("count", "rarity"))
+    sought = rarest.selectExpr("*", "explode(array(-1, 0, 1)) AS step").selectExpr(
+        f"gram ^ ({size_class} + step) AS key", "at", "node AS seeker", "size", "component AS seeker_component"
     )
-    sought = ranked.where("rarity <= edits + 1").selectExpr(
-        "gram",
-        "at",
-        "edits",
-        "struct(node, size, component) AS other",
-        f"explode(sequence({size_class} - 1, {size_class} + 1)) AS size_class",
+    wanted = crowd.sparkSession.sparkContext.broadcast(BloomFilter.of(sought, "key", _MAX_FILTER_WORDS).to_array())
+    held = materialize(_unfolded(crowd, size_class, sought_grams, "key long, first long, last long"))
+    wanted.destroy()
+    return (
+        join_balanced(held.withColumnRenamed("size", "own_size"), sought, ["key"], "node")
+        .where(f"component != seeker_component AND at BETWEEN first - {edits} AND last + {edits}")
+        .groupBy("node", "own_size", "seeker", "size")
+        .count()
+        .where(f"count >= least({_MATCHES}, size div {width} - {edits})")
+        .selectExpr("struct(node, own_size AS size) AS one", "struct(seeker AS node, size) AS other")
     )
-    grams = _unfolded(crowd, lambda text: _distinct_grams(text, width), "gram long, first long, last long")
-    held = materialize(grams).selectExpr("*", f"{size_class} AS size_class")
-    met = join_balanced(held, sought, ["gram", "size_class"], "node")
-    return met.where("component != other.component AND at BETWEEN first - edits AND last + edits")
 
 
-def _unfolded(texts: DataFrame, unfold: Callable[[str], Sequence[np.ndarray]], columns: str) -> DataFrame:
-    """Replace each ``text`` with the rows that ``unfold`` makes of it."""
+def _edit_rate(max_edit_share: float) -> float:
+    """The most edits between a text and a near copy, which may be the longer one, per character of the text."""
+    return max(max_edit_share / (1 - max_edit_share), TOLERANCE)
+
+
+def _unfolded(
+    texts: DataFrame, size_class: str, unfold: Callable[[str, int], Sequence[np.ndarray]], columns: str
+) -> DataFrame:
+    """Replace each ``text`` with the rows that ``unfold`` makes of it and its size class."""
     kept = ("node", "size", "component")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for part in text_slices(batches, _SLICE_BYTES):
-            found = [unfold(text) for text in part["text"].to_pylist()]
+            found = list(map(unfold, part["text"].to_pylist(), part["size_class"].to_pylist()))
             owners = np.repeat(np.arange(len(found)), [len(arrays[0]) for arrays in found])
             yield *(part[name].take(owners) for name in kept), *map(np.concatenate, zip(*found))
 
-    return map_batches(texts.select(*kept, "text"), work, f"{texts.select(*kept).schema.toDDL()}, {columns}")
-
-
-def _segments(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and place of each whole segment."""
-    hashes = _gram_hashes(text, width)
-    return hashes[::width], np.arange(0, len(hashes), width)
-
-
-def _distinct_grams(text: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each distinct run of ``width`` characters, with its first and its last place."""
-    grams, first, numbers = np.unique(_gram_hashes(text, width), return_index=True, return_inverse=True)
-    last = first.copy()
-    np.maximum.at(last, numbers, np.arange(len(numbers)))
-    return grams, first, last
-
-
-def _gram_hashes(text: str, width: int) -> np.ndarray:
-    points = code_points(text)
-    hashes = np.zeros(max(len(points) - width + 1, 0), np.int64)
-    for shift in range(width):
-        hashes = hashes * 1_000_003 + points[shift : shift + len(hashes)]
-    return hashes
+    classed = texts.selectExpr(*kept, "text", f"{size_class} AS size_class")
+    return map_batches(classed, work, f"{texts.select(*kept).schema.toDDL()}, {columns}")

@@ -65,7 +65,7 @@ def likeness(ones, others):
 
 def segment_pairs(spark, texts, max_edit_share):
     crowd = corpus(spark, enumerate(texts)).selectExpr("doc_id node", "length(text) size", "doc_id component", "text")
-    return set(tuples(segment_candidates(crowd, crowd, max_edit_share).select("node", "other.node").distinct()))
+    return set(tuples(segment_candidates(crowd, crowd, max_edit_share).select("one.node", "other.node")))
 
 
 def test_fingerprints_are_samples_of_the_plain_walk_in_any_company():
