@@ -65,6 +65,15 @@ class Folder:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def merge_into(self, target: Folder) -> None:
+        """Move in all that the target lacks, with one rename for each new file or folder. Nothing is replaced."""
+        if not target.exists():
+            self.move_to(target)
+        elif self.is_folder():
+            for status in self._system.listStatus(self._location):
+                name = status.getPath().getName()
+                self.child(name).merge_into(target.child(name))
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._location.suffix(f"/{pattern}")) or []
 

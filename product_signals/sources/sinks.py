@@ -14,7 +14,7 @@ from product_signals.functions.expressions import literal
 from product_signals.settings import DEFAULTS, Settings
 from product_signals.sources.files import Folder
 from product_signals.sources.schemas import SchemaError
-from product_signals.sources.staging import StagedFolder, staged
+from product_signals.sources.staging import StagedFolder, appended, staged
 from product_signals.sources.tables import table_path
 
 _COMPLETE = "_COMPLETE"
@@ -102,16 +102,18 @@ def append_history(rows: DataFrame, path: str, partition_by: str | None = None)
     """Add the rows to the table at ``path``, creating it if absent, and return the whole table as stored.
 
     Columns are matched by name and must have the table's types. Nothing is merged: appending twice stores twice.
+    The rows are written beside the table first, so a failed or killed write adds none of them.
     """
     spark = rows.sparkSession
-    if Folder(spark, path).has(f"{partition_by}=*" if partition_by else "*.parquet"):
-        stored = spark.read.parquet(path)
-        differing = {name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)}
-        if differing:
-            raise SchemaError(f"cannot append to {path}: these columns differ: {', '.join(sorted(differing))}")
-        if not partition_by and stored.columns != rows.columns:
-            rows = rows.select(*stored.columns)
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    with appended(spark, path) as new_files:
+        if Folder(spark, path).has(f"{partition_by}=*" if partition_by else "*.parquet"):
+            stored = spark.read.parquet(path)
+            differing = {name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)}
+            if differing:
+                raise SchemaError(f"cannot append to {path}: these columns differ: {', '.join(sorted(differing))}")
+            if not partition_by and stored.columns != rows.columns:
+                rows = rows.select(*stored.columns)
+        rows.write.parquet(new_files, partitionBy=partition_by)
     return read_back(rows, path, partition_by)
 
 
@@ -160,7 +162,7 @@ def publish(
     path = history_path(output_dir, table)
     try:
         history = append_history(snapshot, path, history_partition)
-    except (SchemaError, PySparkException, Py4JJavaError) as error:
+    except (SchemaError, OSError, PySparkException, Py4JJavaError) as error:
         raise HistoryAppendError(f"wrote {latest}, but could not append to {path}: {error}") from error
     if settings.history_database:
         list_in_catalog(history, f"{settings.history_database}.{table}", path, history_partition)
