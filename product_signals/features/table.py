@@ -131,6 +131,20 @@ def weekly_cutoffs(first: dt.date | None, last: dt.date | None) -> list[dt.date]
     return sorted(last - dt.timedelta(days=back) for back in range(0, (last - first).days + 1, 7))
 
 
+def missing_cutoffs(stored: Sequence[dt.date], first: dt.date | None, last: dt.date | None, step: int) -> list[dt.date]:
+    """The cutoffs, oldest first, that a feature history lacks for a search history from ``first`` to ``last``.
+
+    They lie ``step`` days apart from the earliest stored cutoff on. If none is stored, they count back from ``last``.
+    """
+    if step < 1:
+        raise ValueError(f"cutoffs must be at least one day apart, got {step}")
+    if last is None:
+        return []
+    start = min(stored, default=first + dt.timedelta(days=(last - first).days % step))
+    due = {start + dt.timedelta(days=ahead) for ahead in range(0, (last - start).days + 1, step)}
+    return sorted(due.difference(stored))
+
+
 def _probes(search: DataFrame, cutoffs: Sequence[dt.date], scope: Scope) -> DataFrame:
     """The cutoffs between each product's first search row, or first change, and the end of its tracking."""
     spans = (

@@ -35,10 +35,12 @@ from product_signals.plans.economics import (
     unit_economics,
 )
 from product_signals.plans.feature_table import (
+    audit_feature_history,
     build_features,
     build_features_as_of,
     build_features_bucketed,
     build_features_incremental,
+    catch_up_feature_history,
     feature_backfill,
     feature_preview,
     feature_snapshot_changes,
@@ -112,6 +114,7 @@ __all__ = [
     "approx_keyword_reach",
     "approx_top_keywords",
     "archive_histories",
+    "audit_feature_history",
     "build_features",
     "build_features_as_of",
     "build_features_bucketed",
@@ -119,6 +122,7 @@ __all__ = [
     "buzz_lead_lag",
     "calendar_fill_fixed_range",
     "calendar_fill_own_span",
+    "catch_up_feature_history",
     "category_demand_rollup",
     "category_season_index",
     "clip_scores",

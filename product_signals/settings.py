@@ -61,6 +61,7 @@ class Settings:
     ``append_history`` says whether publishing also extends the history tables. If ``history_database`` names a
     database of the session's catalog, those tables are listed there too. A snapshot is replaced only by rows that
     number at least ``min_snapshot_share`` of its own. A bucketed build runs one task for each of ``product_buckets``.
+    A history that catches up is stored after every ``cutoffs_per_pass`` cutoffs.
     """
 
     readiness: Readiness = Readiness()
@@ -72,6 +73,7 @@ class Settings:
     history_database: str | None = None
     min_snapshot_share: float = 0.0
     product_buckets: int = 8
+    cutoffs_per_pass: int = 52
 
     @classmethod
     def from_mapping(cls, config: Mapping[str, Any]) -> Settings:
