@@ -1,8 +1,8 @@
 """Find and remove the passages that training texts share with benchmarks (Brown et al., 2020).
 
 The benchmark's normalised word windows are broadcast as a hash set, and every window of every text is looked up where
-the text lies. Each hit is verified, so the result is exact. A benchmark too large for one broadcast is split, and the
-texts are scanned once for each part.
+the text lies. Each hit is verified, so the result is exact. A benchmark too large for one broadcast is split. Its further
+parts then read only the texts that pass a Bloom filter of their windows, so they share one scan of the corpus.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import named
 from product_signals.llm.documents import TEXT, attach, keyed_texts, spare_name, texts_of, with_total_before
+from product_signals.llm.window_filter import suspect_texts
 from product_signals.llm.window_index import SEPARATORS, WindowIndex
 from product_signals.llm.words import Words
 from product_signals.llm.workers import SLICE_BYTES, map_batches, ship_package, slice_bounds, text_slices
@@ -113,10 +114,11 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, name: str, width: int,
     first, *others = _parts(benchmark, width, max_bytes)
     if not others:
         return docs.withColumn(name, _findings(_broadcast_index(first, width)))
+    suspects = suspect_texts(keyed_texts(docs), union_all(others), width)
 
     def stored_hits(part: DataFrame) -> DataFrame:
         index = _broadcast_index(part, width)
-        found = keyed_texts(docs).select("row", _findings(index).alias("found"))
+        found = suspects.select("row", _findings(index).alias("found"))
         hits = materialize(found.where("size(found.spans) > 0").distinct())
         index.destroy()
         return hits
