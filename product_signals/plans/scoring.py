@@ -34,6 +34,7 @@ from product_signals.sources.files import Folder
 from product_signals.sources.runs import ModelRun
 from product_signals.sources.schemas import PREDICTIONS, PROFITS, column_names
 from product_signals.sources.sinks import history_path, publish, snapshot_path
+from product_signals.sources.staging import finish_appends
 from product_signals.sources.workspace import materialize, output_folder
 
 RUN_PREFIX = "synth"
@@ -103,6 +104,7 @@ def model_run(
     tables, day = open_at_cutoff(spark, data_dir, [*model_families(settings).tables, PROFITS], cutoff)
     folder = output_folder(spark, data_dir, output_dir, PREDICTIONS)
     run = ModelRun(prefix, day, MODEL_VERSION)
+    finish_appends(spark, history_path(folder, PREDICTIONS))
     in_history = _stored_predictions(spark, history_path(folder, PREDICTIONS), run)
     if run.is_registered(spark, folder):
         stored = in_history or _stored_predictions(spark, snapshot_path(folder, PREDICTIONS), run)

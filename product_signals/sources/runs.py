@@ -11,6 +11,7 @@ from product_signals.functions.expressions import literal
 from product_signals.operators.frames import inline_table
 from product_signals.sources.schemas import MODEL_RUNS, column_names
 from product_signals.sources.sinks import append_history, write_snapshot
+from product_signals.sources.staging import finish_appends
 from product_signals.sources.tables import conform, read_or_empty, table_path
 
 
@@ -34,8 +35,10 @@ class ModelRun:
         return rows.selectExpr(f"{literal(self.run_id)} AS run_id", "*")
 
     def is_registered(self, spark: SparkSession, output_dir: str) -> bool:
-        """Whether ``model_runs.parquet`` lists a run with this id."""
-        listed = read_or_empty(spark, table_path(output_dir, MODEL_RUNS), {"run_id": "string"})
+        """Whether ``model_runs.parquet`` lists a run with this id, once any stopped append to it is finished."""
+        path = table_path(output_dir, MODEL_RUNS)
+        finish_appends(spark, path)
+        listed = read_or_empty(spark, path, {"run_id": "string"})
         return not listed.where(f"run_id = {literal(self.run_id)}").isEmpty()
 
     def register(self, spark: SparkSession, output_dir: str) -> DataFrame:

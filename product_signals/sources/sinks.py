@@ -102,7 +102,7 @@ def append_history(rows: DataFrame, path: str, partition_by: str | None = None)
     """Add the rows to the table at ``path``, creating it if absent, and return the whole table as stored.
 
     Columns are matched by name and must have the table's types. Nothing is merged: appending twice stores twice.
-    The rows are written beside the table first, so a failed or killed write adds none of them.
+    The rows are written in full before they are moved in, so a failed or killed write adds none of them.
     """
     spark = rows.sparkSession
     with appended(spark, path) as new_files:

@@ -4,8 +4,8 @@ A folder has a spare, ``_versions/spare/<name>`` beside it, where Parquet reader
 there in full, and the two then trade places. Nothing is deleted: the replaced content stays in the spare, from where it
 can be brought back, until the next write takes its place. A table thus takes at most twice its size.
 
-Files to be added are likewise written in full first, to a new folder under ``_versions/appending/<name>``. Spark's own
-append works inside the table, where the next one would commit the finished tasks of a killed job along with its own.
+Files to be added are likewise written in full first, each time to a new folder in the table's ``_appending``. Spark's
+own appends share one working folder, so the next would commit the finished tasks of a killed job along with its own.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from product_signals.sources.files import Folder, OwnFolder
 
 _WAS_LIVE, _WRITTEN = "_WAS_LIVE", "_WRITTEN"
-_NEW_FILES = "files"
+_APPENDING, _NEW_FILES = "_appending", "files"
 
 
 class StagedFolder:
@@ -27,8 +27,9 @@ class StagedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.live = Folder(spark, path)
-        self.spare = Folder(spark, _beside(self.live, "spare"))
-        self._parked = Folder(spark, _beside(self.live, "parked"))
+        parent, _, name = self.live.uri().rpartition("/")
+        self.spare = Folder(spark, f"{parent}/_versions/spare/{name}")
+        self._parked = Folder(spark, f"{parent}/_versions/parked/{name}")
 
     def readable_path(self) -> str:
         """Where the last committed content lies. That is the live folder, unless a swap stopped halfway."""
@@ -78,13 +79,13 @@ def appended(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new path to write more files of ``path`` to. They are added only if the block ends without an error.
 
     From then on the append counts: if the job stops while the files are moved in, ``finish_appends`` moves the rest.
-    A new table or partition appears in one rename.
+    A new partition appears in one rename.
     """
     table = Folder(spark, path)
     if table.exists() and not table.is_folder():
         raise NotADirectoryError(f"cannot append to {path}, which is a single file")
     finish_appends(spark, path)
-    batch = OwnFolder(spark, _beside(table, "appending"), "batch")
+    batch = OwnFolder(spark, f"{path}/{_APPENDING}", "batch")
     try:
         yield batch.child(_NEW_FILES).path
         batch.mark(_WRITTEN)
@@ -102,12 +103,7 @@ def appended(spark: SparkSession, path: str) -> Iterator[str]:
 def finish_appends(spark: SparkSession, path: str) -> None:
     """Move in what stopped appends to ``path`` had written in full. Any other write to it must do this first."""
     table = Folder(spark, path)
-    waiting = Folder(spark, _beside(table, "appending"))
+    waiting = table.child(_APPENDING)
     for batch in map(waiting.child, waiting.names("batch-*")):
         if batch.has(_WRITTEN) and batch.has(_NEW_FILES):
             batch.child(_NEW_FILES).merge_into(table)
-
-
-def _beside(folder: Folder, purpose: str) -> str:
-    parent, _, name = folder.uri().rpartition("/")
-    return f"{parent}/_versions/{purpose}/{name}"

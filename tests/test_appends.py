@@ -22,7 +22,7 @@ def refuse_moves_after(patch, allowed_moves):
     move, allowed = Folder.move_to, iter(range(allowed_moves))
 
     def move_until_refused(folder, target):
-        if "/appending/" in folder.path and next(allowed, None) is None:
+        if "/_appending/" in folder.path and next(allowed, None) is None:
             raise PermissionError("made to fail")
         move(folder, target)
 
@@ -69,7 +69,7 @@ def test_a_new_partition_appears_in_one_rename_and_no_staged_file_is_left(spark,
     append_history(numbers(spark, 0, 6).where("parity = 0"), path, "parity")
     refuse_moves_after(monkeypatch, 1)
     assert_rows(append_history(numbers(spark, 0, 6).where("parity = 1"), path, "parity"), numbers(spark, 0, 6))
-    assert not [file for file in (tmp_path / "_versions").rglob("*") if file.is_file()]
+    assert not list((tmp_path / "numbers.parquet" / "_appending").iterdir())
 
 
 def test_a_stopped_publication_does_not_double_the_rows_of_a_later_backfill(spark, tmp_path, monkeypatch):
@@ -80,3 +80,13 @@ def test_a_stopped_publication_does_not_double_the_rows_of_a_later_backfill(spar
     history = plans.feature_backfill(spark, data_dir, out)
     stored = append_history(history.limit(0), f"{out}/history/features.parquet", "date")
     assert_rows(stored.select("product_id", "date"), [("p", CUTOFF)])
+
+
+@pytest.mark.parametrize("allowed_moves", [0, 2], ids=["in its history", "in the register"])
+def test_a_model_run_that_stops_during_an_append_is_stored_once(spark, small_dir, tmp_path, monkeypatch, allowed_moves):
+    with monkeypatch.context() as patch, pytest.raises(OSError if allowed_moves else HistoryAppendError):
+        refuse_moves_after(patch, allowed_moves)
+        plans.score_products(spark, small_dir, str(tmp_path))
+    scored = plans.score_products(spark, small_dir, str(tmp_path)).select("product_id").distinct().collect()
+    assert scored and spark.read.parquet(f"{tmp_path}/model_runs.parquet").count() == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/history/predictions.parquet").select("product_id"), scored)
