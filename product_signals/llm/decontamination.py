@@ -1,8 +1,8 @@
 """Find and remove the passages that training texts share with benchmarks (Brown et al., 2020).
 
 The benchmark's normalised word windows are broadcast as a hash set, and every window of every text is looked up where
-the text lies. Each hit is verified, so the result is exact. A benchmark too large for one broadcast is split. Its further
-parts then read only the texts that pass a Bloom filter of their windows, so they share one scan of the corpus.
+the text lies. Each hit is verified, so the result is exact. A benchmark too large for one broadcast is split. Its
+further parts read only the texts that pass a Bloom filter of their windows, so they share one scan of the corpus.
 """
 
 from __future__ import annotations
