@@ -36,7 +36,7 @@ def model(spark, small_dir):
 
 def known_shapes(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, shortest) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -68,6 +68,15 @@ def test_odd_rows_and_edge_cases_match_plain_expressions(spark, model):
     assert_rows(shapes, [(row[0], known_shapes(row[1])) for row in rows])
 
 
+def test_an_assignment_spans_its_keyword_and_comes_before_the_shapes_in_its_value(spark, model, tmp_path):
+    docs = corpus(spark, [(1, f"😀 Token = '{'a' * 32}'")])
+    spans = [span for span in find_secrets(docs, model).first().spans if span.kind != "random"]
+    assert [(*span[:3], span.value_start) for span in spans] == [("assign", 2, 43, 11), ("hex", 11, 43, 11)]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.scan_secrets(spark, str(tmp_path)).first()
+    assert report.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_the_model_adds_a_bare_key_but_no_name_or_number(spark, model):
     docs = corpus(spark, [(1, f"é {KEY}== {' '.join(NAMES)} 4929175038264719 {'-' * 30}")])
     assert [span[:3] for span in find_secrets(docs, model).first().spans] == [("random", 2, 28)]
