@@ -61,6 +61,11 @@ def test_a_backfill_reads_search_once_beside_its_probes_and_joins_no_long_window
     assert plan.count("RangeFrame") == plan.count("RangeFrame, unboundedpreceding")
 
 
+def test_a_backfill_broadcasts_nothing_however_small_its_files_are(spark, tmp_path, capsys):
+    histories = read_tables(spark, write_tables(tmp_path, {SEARCH: [("p", "a", ago(7), 1)]}), HISTORIES)
+    assert "BroadcastExchange" not in explained(feature_history(histories, [ago(7), CUTOFF]), capsys)
+
+
 @pytest.mark.parametrize(
     ("job", "windows"), [(plans.features_with_outcomes, (365, 90, 30, 7)), (plans.gate_backtest, (7,))]
 )
