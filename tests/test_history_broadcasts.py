@@ -28,3 +28,7 @@ def test_a_catch_up_broadcasts_nothing(spark, data_dir, monkeypatch):
     monkeypatch.setattr(KeyedTable, "replace", lambda table, rows, cutoffs: passes.append(broadcast_joins(rows)))
     plans.catch_up_feature_history(spark, data_dir)
     assert passes == [set()]
+
+
+def test_a_profile_broadcasts_nothing(spark, data_dir):
+    assert not broadcast_joins(plans.feature_profile(spark, data_dir))
