@@ -32,3 +32,8 @@ def test_a_catch_up_broadcasts_nothing(spark, data_dir, monkeypatch):
 
 def test_a_profile_broadcasts_nothing(spark, data_dir):
     assert not broadcast_joins(plans.feature_profile(spark, data_dir))
+
+
+def test_an_audit_broadcasts_nothing(spark, data_dir, tmp_path):
+    plans.feature_backfill(spark, data_dir, f"{tmp_path}/out")
+    assert not broadcast_joins(plans.audit_feature_history(spark, data_dir, f"{tmp_path}/out"))
