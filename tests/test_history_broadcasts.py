@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from product_signals import plans
+from product_signals.features.table import feature_history
+from product_signals.operators import trailing
+from product_signals.sources import keyed_table
 from product_signals.sources.keyed_table import KeyedTable
-from product_signals.sources.schemas import SEARCH
-from tests.support import CUTOFF, ago, write_tables
+from product_signals.sources.schemas import HISTORIES, SEARCH
+from product_signals.sources.tables import read_tables
+from tests.support import CUTOFF, ago, frame, write_tables
 
 
 @pytest.fixture
@@ -37,3 +41,22 @@ def test_a_profile_broadcasts_nothing(spark, data_dir):
 def test_an_audit_broadcasts_nothing(spark, data_dir, tmp_path):
     plans.feature_backfill(spark, data_dir, f"{tmp_path}/out")
     assert not broadcast_joins(plans.audit_feature_history(spark, data_dir, f"{tmp_path}/out"))
+
+
+@pytest.mark.parametrize(("max_products", "expected"), [(1, {"LeftSemi"}), (0, set())])
+def test_a_refresh_broadcasts_only_a_counted_list_of_products(spark, data_dir, monkeypatch, max_products, expected):
+    monkeypatch.setattr(trailing, "MAX_BROADCAST_PRODUCTS", max_products)
+    changes = frame(spark, "product_id string, changed_from date", [("p", CUTOFF)])
+    refreshed = feature_history(read_tables(spark, data_dir, HISTORIES), [CUTOFF], changes=changes)
+    assert broadcast_joins(refreshed) == expected
+
+
+def test_an_upsert_does_not_broadcast_many_keys(spark, tmp_path, monkeypatch):
+    columns = {"product_id": "string", "date": "date"}
+    table, planned = KeyedTable(spark, f"{tmp_path}/days", columns, list(columns), keyed_table.BY_DATE), []
+    rows = frame(spark, "product_id string, date date", [("p", CUTOFF), ("q", CUTOFF)])
+    table.seed(rows)
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(KeyedTable, "_stage_and_apply", lambda table, new, _: planned.append(broadcast_joins(new)))
+    table.upsert(rows)
+    assert planned == [set()]
