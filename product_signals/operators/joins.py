@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from product_signals.functions.expressions import literal
@@ -17,6 +17,12 @@ MAX_HOT_KEYS = 1_000
 # The most rows of a parameter table that are written into a query plan.
 MAX_INLINE_ROWS = 256
 
+# A task can sort or group this many narrow rows in about a hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+# Few enough that no slot is hot by chance.
+_ROWS_PER_SLOT = MIN_ROWS_PER_SLICE // 4
+
 HotKeys = Mapping[str, int]
 
 
@@ -28,22 +34,50 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_ROWS_PER_SLICE)
     return {value: math.ceil(count / slice_rows) for value, count in largest.items() if count > slice_rows}
 
 
+def slot_of(keys: Iterable[str], row_count: int) -> str:
+    """SQL for a stand-in for a nearly unique key, whose values would cost as much to count as to join.
+
+    Thousands of keys share a slot, so there are few slots to count, and a much repeated key makes its slot hot.
+    """
+    return f"pmod(xxhash64({', '.join(keys)}), {1 + row_count // _ROWS_PER_SLOT})"
+
+
+def task_count(spark: SparkSession, row_count: int) -> int | None:
+    """Enough tasks to busy all cores and give none over ``ROWS_PER_TASK`` rows; ``None`` if one could hold them all."""
+    needed = math.ceil(row_count / ROWS_PER_TASK)
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    spread_by: str,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left join on ``keys`` that spreads the ``hot`` values of the first key over many tasks.
 
     A hot key's rows are cut into slices by the hash of the ``spread_by`` expression, and its lookup rows are copied
     to every slice. The salt depends on the row alone, so a retried task sends each row to the same place.
+
+    Given a number of ``tasks``, the two sides are merged in that many. Otherwise Spark chooses how to join them.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on).hint("merge")
+        return left.join(right, on, how)
+
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return joined(rows, lookup, list(keys))
     listed = ", ".join(map(literal, hot))
     sizes = ", ".join(f"{literal(value)}, {count}" for value, count in hot.items())
     slices = f"IF({keys[0]} IN ({listed}), map({sizes})[{keys[0]}], 1)"
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {slices})) AS salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS salt")
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    return joined(salted, copied, [*keys, "salt"]).drop("salt")
 
 
 def for_each_parameter_row(rows: DataFrame, parameters: DataFrame, spread_by: str) -> DataFrame:

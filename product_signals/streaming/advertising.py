@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.features.economics import ECONOMICS_INPUTS, safe_bids
 from product_signals.functions.expressions import TOLERANCE, literal
 from product_signals.operators.frames import finite_numbers
-from product_signals.operators.joins import find_hot_keys, salted_join
+from product_signals.operators.joins import find_hot_keys, salted_join, slot_of, task_count
 from product_signals.operators.timeseries import PRODUCT_KEYWORD, identified
 from product_signals.plans.inputs import open_at_cutoff
 from product_signals.settings import DEFAULTS, Settings
@@ -28,7 +28,6 @@ _EITHER_SIDE = {
     "click_share": "double",
     "is_search": "boolean",
     "batch_id": "bigint",
-    "arrival": "bigint",
     "month": "date",
 }
 
@@ -45,8 +44,7 @@ def stream_search_cpc_join(
     sides = ChangeLog(spark, f"{path}.sides", _EITHER_SIDE, partition_by="month")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        arrival = f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS arrival"
-        sides.add(batch_id, batch.selectExpr("*", *arrival, _MONTH))
+        sides.add(batch_id, batch.selectExpr("*", f"{batch_id}L AS batch_id", _MONTH))
         known = sides.read(batch_id + 1).where(on_same_days(batch))
         append_batch(_new_matches(known, batch_id), path, batch_id)
 
@@ -94,15 +92,23 @@ def _keyword_days(spark: SparkSession, data_dir: str, table: str, pace: Pace) ->
 
 
 def _new_matches(known: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs with a row of this batch. The searches of a much repeated key are spread over many tasks."""
-    keys = ["key_hash", *_KEYWORD_DAY]
-    hashed = known.selectExpr("*", f"xxhash64({', '.join(_KEYWORD_DAY)}) AS key_hash", f"batch_id = {batch_id} AS new")
-    searches, clicks = hashed.where("is_search"), hashed.where("NOT is_search")
-    hot = find_hot_keys(searches, "key_hash")
+    """The pairs with a row of this batch, from tasks small enough to sort their rows without spilling.
+
+    The searches of a much repeated key are spread over many tasks by their place in the stored files, which a retried
+    task finds unchanged.
+    """
+    row_count = known.count()
+    slotted = known.selectExpr("*", f"{slot_of(_KEYWORD_DAY, row_count)} AS slot", f"batch_id = {batch_id} AS new")
+    searches, clicks = slotted.where("is_search"), slotted.where("NOT is_search")
+    hot, tasks = find_hot_keys(searches, "slot"), task_count(known.sparkSession, row_count)
+    keys = ["slot", *_KEYWORD_DAY] if hot else list(_KEYWORD_DAY)
 
     def pairs(some_searches: DataFrame, some_clicks: DataFrame) -> DataFrame:
+        volumes = some_searches.select(*keys, "search_volume")
         costs = some_clicks.select(*keys, "cpc_p70", "click_share")
-        return salted_join(some_searches.select(*keys, "search_volume", "arrival"), costs, keys, hot, "arrival")
+        return salted_join(volumes, costs, keys, hot, "monotonically_increasing_id()", tasks=tasks)
 
-    matched = pairs(searches.where("new"), clicks).unionByName(pairs(searches.where("NOT new"), clicks.where("new")))
+    matched = pairs(searches.where("new"), clicks)
+    if batch_id:
+        matched = matched.unionByName(pairs(searches.where("NOT new"), clicks.where("new")))
     return matched.selectExpr("*", "search_volume * click_share * cpc_p70 AS est_spend").select(*_SPEND)

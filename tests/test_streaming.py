@@ -10,12 +10,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from product_signals import streaming
+from product_signals.operators import joins
 from product_signals.sources.change_log import ChangeLog
 from product_signals.sources.schemas import COSTS, FEED, PPC, REVIEWS, SEARCH, SOCIAL, SchemaError
 from product_signals.specs import spec_sql
+from product_signals.streaming import advertising
 from product_signals.streaming.running import Pace
 from tests.awkward_data import awkward_tables
-from tests.support import CUTOFF, add_file, ago, assert_matches_sql, assert_rows, frame, write_tables
+from tests.support import (
+    CUTOFF,
+    add_file,
+    ago,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    session_settings,
+    shuffled_row_counts,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_cpc_alerts": [PPC],
@@ -118,6 +130,26 @@ def test_every_repeat_of_a_hot_key_is_matched(spark, tmp_path):
     assert streaming.stream_search_cpc_join(spark, data_dir).count() == 75_000
 
 
+@pytest.mark.parametrize(("repeats", "slices"), [(1, 1), (12_000, 2)])
+def test_a_large_batch_shuffles_each_row_once_for_its_join(spark, tmp_path, monkeypatch, repeats, slices):
+    searches = [("p", "a", ago(age), 4) for age in [*range(1, 20), *[0] * repeats]]
+    data_dir = write_tables(tmp_path, {SEARCH: searches, PPC: [click(age) for age in range(20)]})
+    append, shuffled = advertising.append_batch, []
+
+    def noting_shuffles(rows, *others):
+        rows.collect()
+        shuffled.extend(shuffled_row_counts(rows._jdf.queryExecution().executedPlan()))
+        return append(rows, *others)
+
+    monkeypatch.setattr(advertising, "append_batch", noting_shuffles)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", len(searches) // 2)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        spend = streaming.stream_search_cpc_join(spark, data_dir)
+    costs, volumes = sorted(shuffled)
+    assert volumes == len(searches) and 19 + slices <= costs <= 20 * slices
+    assert_rows(spend.select("date", "est_spend"), [(day, 4.0) for _, _, day, _ in searches])
+
+
 def test_a_small_batch_logs_only_its_own_rows_and_publishes_only_its_own_month(spark, tmp_path):
     searches = [(f"p{product}", "a", ago(age), 1) for product in range(50) for age in range(40)]
     data_dir = write_tables(tmp_path / "in", {SEARCH: searches})
