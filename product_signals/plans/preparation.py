@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from product_signals.concurrency import for_each, side_by_side
 from product_signals.functions.expressions import clamp, finite, literal, named
 from product_signals.operators.frames import union_all
+from product_signals.operators.grouping import per_distinct_key
 from product_signals.operators.preparation import (
     SCORE_BOUNDS,
     Bounds,
@@ -64,7 +65,7 @@ def compact_search_history(spark: SparkSession, data_dir: str, output_dir: str |
     searches = read_table(spark, data_dir, SEARCH)
     keyed = "product_id IS NOT NULL AND keyword IS NOT NULL AND date IS NOT NULL"
     per_key = named(search_volume="max(search_volume)", source_rows="count(*)")
-    compacted = searches.where(keyed).groupBy("product_id", "keyword", "date").agg(*per_key)
+    compacted = per_distinct_key(searches.where(keyed), ["product_id", "keyword", "date"], per_key)
     stored, _ = side_by_side(
         spark,
         lambda: write_snapshot(compacted, table_path(folder, SEARCH)),

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from product_signals import plans
+from product_signals.operators import joins
 from product_signals.operators.validation import validate_table
+from product_signals.plans import preparation
 from product_signals.sources.quarantine import store_validated
 from product_signals.sources.schemas import (
     COSTS,
@@ -20,7 +22,7 @@ from product_signals.sources.schemas import (
     SchemaError,
 )
 from product_signals.sources.tables import read_table
-from tests.support import CUTOFF, INF, NAN, assert_rows, frame, write_tables
+from tests.support import CUTOFF, INF, NAN, assert_rows, frame, session_settings, shuffled_row_counts, write_tables
 
 
 def test_mistyped_columns_are_converted_only_without_loss(spark):
@@ -74,6 +76,19 @@ def test_compaction_accounts_for_every_row(spark, tmp_path):
     assert_rows(plans.compact_search_history(spark, f"{tmp_path}/out"), [("p", "a", CUTOFF, 9, 1)])
 
 
+@pytest.mark.parametrize("repeats", [2, 12_000])
+def test_a_large_compaction_takes_tasks_of_a_fixed_size_and_shrinks_hot_keys(spark, tmp_path, monkeypatch, repeats):
+    single = [("p", f"term {number}", CUTOFF, number) for number in range(5_000)]
+    data_dir = write_tables(tmp_path, {SEARCH: single + [("p", "a", CUTOFF, volume) for volume in range(repeats)]})
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(preparation, "write_snapshot", lambda rows, path: rows)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}):
+        compacted = plans.compact_search_history(spark, data_dir)
+        assert_rows(compacted.collect(), [*((*row, 1) for row in single), ("p", "a", CUTOFF, repeats - 1, repeats)])
+        assert compacted.select(F.spark_partition_id()).distinct().count() > 12
+        assert sum(shuffled_row_counts(compacted._jdf.queryExecution().executedPlan())) <= 5_002
+
+
 def test_storing_both_parts_reads_each_row_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
