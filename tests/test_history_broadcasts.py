@@ -1,4 +1,4 @@
-"""Jobs on the feature history send no table of products and cutoffs through the driver, however small its files."""
+"""Jobs on the feature history send no long table of probes through the driver, however small its files."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ from product_signals.sources.tables import read_tables
 from tests.support import CUTOFF, ago, frame, write_tables
 
 
+@pytest.fixture(autouse=True)
+def any_probes_are_many(monkeypatch):
+    monkeypatch.setattr(trailing, "MAX_BROADCAST_PROBES", 0)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     return write_tables(tmp_path / "in", {SEARCH: [("p", "a", day, 1) for day in (ago(7), CUTOFF)]})
