@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from product_signals.llm import pair_blocks
 from product_signals.llm.anchored_walks import anchored_bands
 from product_signals.llm.edit_distance import within_limits
 from product_signals.llm.edit_search import SEARCH_EMBEDDING
+from product_signals.llm.gram_sketches import may_be_within_limits, sketch
 from product_signals.llm.pair_blocks import PAGE_CHARACTERS, block_members, near_pairs
 from product_signals.llm.shared_bands import shared_bands
 from tests.llm.corpora import prose
@@ -87,3 +89,28 @@ def test_a_text_travels_once_for_all_its_pairs_in_a_block(spark):
     members = block_members(pairs_of(spark, texts, pairs), PAGE_CHARACTERS)
     assert members.count() == len(texts)
     assert_rows(members.selectExpr("node", "explode(partners)"), pairs)
+
+
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.text("abcdef\0😀", max_size=110), st.lists(st.tuples(st.integers(0, 110), st.text("ax", max_size=9))))
+def test_sketches_never_rule_out_a_pair_at_its_limit(text, edits):
+    edited = text
+    for place, new in edits[:4]:
+        edited = edited[:place] + new + edited[place + 1 :]
+    assert may_be_within_limits([sketch(text), sketch(edited)], [0, 1], [1, 0], [levenshtein(text, edited)] * 2).all()
+
+
+def test_texts_that_were_paired_by_chance_do_not_travel(spark, monkeypatch):
+    texts = [prose(seed, 300)[:600] for seed in range(20)]
+    texts.append(with_typos(texts[0], 10, 0))
+    join, sent = pair_blocks.join_balanced, []
+
+    def noting_texts(wanted, contents, *others):
+        if dict(contents.dtypes)["text"] == "string":
+            sent.extend(row.node for row in wanted.collect())
+        return join(wanted, contents, *others)
+
+    monkeypatch.setattr(pair_blocks, "join_balanced", noting_texts)
+    proposed = pairs_of(spark, texts, combinations(range(len(texts)), 2))
+    assert_rows(near_pairs(proposed, nodes_of(spark, texts), 0.05), [(20, 0)])
+    assert sorted(sent) == [0, 20]
